@@ -7,6 +7,7 @@ from deedmart.errors import MissingInputError
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import stage_lines
 from deedmart.models.star import DerivedStar
+from deedmart.sources.deliveries import RecordedDeliveries
 from deedmart.storage.scratch import scratch_path
 
 LINES = "mutation_lines"
@@ -44,6 +45,12 @@ def derived_star(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
     return DerivedStar(staged_lines(spark, data_dir), rules)
 
 
+def recorded_deliveries(spark: SparkSession, data_dir: str) -> RecordedDeliveries:
+    """The delivered extracts, as logged in the tables `extract_files` and `extract_rows`."""
+    files, rows = (read_table(spark, data_dir, name) for name in ("extract_files", "extract_rows"))
+    return RecordedDeliveries(files, rows)
+
+
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     """Where a job stores `name`: under `output` or, without one, in a folder that lasts for this run."""
     return f"{output.rstrip('/')}/{name}" if output else scratch_path(spark, name)

@@ -92,19 +92,14 @@ def _market_transfers(lines: DataFrame, rules: Rules) -> DataFrame:
 def _premises(lines: DataFrame, bundles: DataFrame, rules: Rules) -> DataFrame:
     """The bundles' premises. The source repeats them for each land use, so only the fullest use is counted."""
     key = [*bundles.columns, *_PREMISES]
+    place = [F.min(name).alias(name) for name in ("code_commune", "longitude", "latitude")]
     return (
         join_lookup(lines.where(rules.is_dwelling() | F.expr(_IS_OUTBUILDING)), bundles, ["id_mutation"])
         .withColumn("surface_bati", F.expr(f"if({_IS_OUTBUILDING}, NULL, surface_reelle_bati)"))
         .withColumn("nombre_pieces", F.expr(f"if({_IS_OUTBUILDING}, NULL, nombre_pieces)"))
         .groupBy(*key, "nature_culture", "surface_terrain")
-        .agg(F.count("*").alias("units"), *[F.min(name).alias(name) for name in ("code_commune", "longitude", "latitude")])
+        .agg(F.count("*").alias("units"), *place)
         .groupBy(*key)
-        .agg(
-            F.max("units").alias("units"),
-            F.max("surface_terrain").alias("surface_terrain"),
-            F.min("code_commune").alias("commune_key"),
-            F.min("longitude").alias("longitude"),
-            F.min("latitude").alias("latitude"),
-        )
-        .withColumn("type_bien_key", F.col("type_local"))
+        .agg(F.max("units").alias("units"), F.max("surface_terrain").alias("surface_terrain"), *place)
+        .selectExpr("*", "code_commune AS commune_key", "type_local AS type_bien_key")
     )

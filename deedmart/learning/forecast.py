@@ -71,10 +71,14 @@ def _total_forecast(totals: Mapping[int, int], origin: int) -> list[float]:
 def _candidates(counts: DataFrame, totals: Mapping[int, int], origins: list[int]) -> DataFrame:
     """For each department, origin and month after it: the `pooled` forecast, `last_year` and the `actual`."""
     by = ["code_departement", "month"]
+    total_weights = {
+        origin: sum(sales * SHARE_DECAY ** (origin - month) for month, sales in totals.items() if month < origin)
+        for origin in origins
+    }
     months = local_frame(
         counts.sparkSession,
         [
-            (origin, origin + step, total, sum(n * SHARE_DECAY ** (origin - m) for m, n in totals.items() if m < origin))
+            (origin, origin + step, total, total_weights[origin])
             for origin in origins
             for step, total in enumerate(_total_forecast(totals, origin))
         ],

@@ -80,7 +80,7 @@ def train_valuation(
 ) -> Valuation | None:
     """Learn from dated sales with the `DWELLING_COLUMNS` and `prix_m2`; None if there are none."""
     located = _located(sales)
-    inputs = located.selectExpr("*", "ln(prix_m2) AS price", *[f"{value} AS {name}" for name, value in features.items()])
+    inputs = located.withColumns({"price": F.ln("prix_m2")} | {name: F.expr(sql) for name, sql in features.items()})
     fits = fit_panel(inputs, "territory", "commune_key", "annee", "price", list(features))
     if not fits:
         return None
@@ -126,4 +126,4 @@ def valuation_errors(scored: DataFrame) -> DataFrame:
     errors = scored.selectExpr(
         "abs(estimated_price / valeur_fonciere - 1) AS model", "abs(baseline_price / valeur_fonciere - 1) AS baseline"
     )
-    return aggregate(errors, [], sale_count=F.count("*"), model_error=median("model"), baseline_error=median("baseline"))
+    return aggregate(errors, [], sales=F.count("*"), model_error=median("model"), baseline_error=median("baseline"))

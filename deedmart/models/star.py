@@ -1,6 +1,6 @@
 """The star schema as one object, and the flat view of it on which measures and reports work."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,9 @@ _REACHED_THROUGH = (
     | dict.fromkeys(COMMUNE_ATTRIBUTES, "commune_key")
     | dict.fromkeys(TYPE_ATTRIBUTES, "type_bien_key")
 )
-_FOLLOWS_FROM_KEY = CALENDAR_ATTRIBUTES | TYPE_ATTRIBUTES | dict.fromkeys(("commune_key", "code_commune"), "commune_key")
+_FOLLOWS_FROM_KEY = (
+    CALENDAR_ATTRIBUTES | TYPE_ATTRIBUTES | {"commune_key": "commune_key", "code_commune": "commune_key"}
+)
 
 WIDE_COLUMNS = (
     "id_mutation",
@@ -64,23 +66,31 @@ def with_attributes(sales: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 class Star:
-    """Staged lines, the fact built from them under `rules`, and the fact's three dimensions."""
+    """The fact built under `rules`, its three dimensions, and the staged lines behind them.
+
+    The lines are opened only when asked for, so a stored star can be used without reaching its source.
+    """
 
     def __init__(
         self,
-        lines: DataFrame,
         fact: DataFrame,
         communes: DataFrame,
         dates: DataFrame,
         types: DataFrame,
+        open_lines: Callable[[], DataFrame],
         rules: Rules = DEFAULT_RULES,
     ):
-        self.lines = lines
+        self.spark = fact.sparkSession
         self.fact = fact
         self.communes = communes
         self.dates = dates
         self.types = types
         self.rules = rules
+        self._open_lines = open_lines
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._open_lines()
 
     @property
     def marts(self) -> dict[str, DataFrame]:
@@ -99,7 +109,7 @@ class Star:
         keys = list(dict.fromkeys(_REACHED_THROUGH[name] for name in columns))
         if looked_up:
             fact, communes = concurrently(
-                self.lines.sparkSession, lambda: self._fact_columns(keys), lambda: self._commune_columns(looked_up)
+                self.spark, lambda: self._fact_columns(keys), lambda: self._commune_columns(looked_up)
             )
             flat = join_lookup(fact, communes, ["commune_key"], "left")
         else:
@@ -126,6 +136,7 @@ class DerivedStar(Star):
     """
 
     def __init__(self, lines: DataFrame, rules: Rules = DEFAULT_RULES):
+        self.spark = lines.sparkSession
         self.lines = lines
         self.rules = rules
 

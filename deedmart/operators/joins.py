@@ -1,45 +1,47 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.session import max_broadcast_bytes
-from deedmart.storage.files import Files
+from deedmart.operators.sizing import is_small
+from deedmart.session import shuffle_partitions
 
-HOT_SHARE = 0.001
-SALTS = 256
+MAX_HOT_KEYS = 1000
+
+_FILTERING = ("left_semi", "left_anti")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup with few rows per key. `how` is inner, left, left_semi or left_anti.
 
-    The lookup is broadcast if the files it is read from are small. Otherwise both sides are shuffled, and
-    keys holding more than `HOT_SHARE` of the rows are salted. Adaptive execution is not enough for that: it
-    leaves a skewed join alone when an aggregation on the same key comes directly before or after it.
+    The lookup is broadcast if the files it is read from are small. Otherwise both sides are shuffled, and hot
+    keys are salted. Adaptive execution is not enough for that: it leaves a skewed join alone when an
+    aggregation on the same key comes directly before or after it.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    key_hash = F.xxhash64(*on)
-    hot_hashes = rows.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1)
-    # Salting by input partition also spreads identical rows, and a retried task repeats the same salts.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    spark = lookup.sparkSession
-    paths = [unquote(uri) for uri in lookup.inputFiles()]
-    room = max_broadcast_bytes(spark)
-    for path in paths:
-        room -= Files(spark, path).size(path)
-        if room < 0:
-            return False
-    return bool(paths)
+    columns = rows.columns + ([] if how in _FILTERING else [name for name in lookup.columns if name not in on])
+    if is_small(lookup):
+        lookup = F.broadcast(lookup)
+    elif (salts := _salts_of_hot_keys(rows, on)) is not None:
+        # Salting by input partition also spreads identical rows, and a retried task repeats the same salts.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        on = [*on, "_salt"]
+    return rows.join(lookup, list(on), how).select(*columns)
+
+
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut a row's key so that none outweighs half a task; None if no key needs it."""
+    key = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})").first()
+    pieces = 2 * shuffle_partitions(rows.sparkSession)
+    salts = {item: math.ceil(count / total * pieces) for item, count in commonest if count * pieces > total}
+    if not salts:
+        return None
+    hot, entries = ", ".join(f"{item}L" for item in salts), ", ".join(f"{item}L, {n}" for item, n in salts.items())
+    return F.expr(f"if({key} IN ({hot}), map({entries})[{key}], 1)")
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,7 +55,7 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
         return left.withColumn("_total", total).select(*left.columns, "_total.*")
     renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in on})
     joined = left.join(renamed, F.expr(" AND ".join(f"`{name}` <=> `_right_{name}`" for name in on)), how)
-    if how in ("left_semi", "left_anti"):
+    if how in _FILTERING:
         return joined
     return joined.select(*[_merged_key(name, how) if name in on else name for name in left.columns], *values)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmart.operators.quantiles import has_large_group
+from deedmart.operators.sizing import has_large_group
 from deedmart.storage.scratch import checkpointed
 
 

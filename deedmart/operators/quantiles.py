@@ -1,7 +1,7 @@
 """Grouped aggregation with exact medians and quantiles, for groups of any size.
 
 Spark's `percentile` holds all distinct values of a group in one task. That is fine for a commune and fatal
-for a country, so groups are counted first. For a group above the limit, the values are never gathered:
+for a country, so groups are counted first, and only those under a limit are sorted whole. For the others,
 histograms, which combine on the map side, narrow down the range that holds each wanted rank until few enough
 values are left in it to sort. Both ways give the same number.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmart.operators.joins import join_lookup
+from deedmart.operators.sizing import has_large_group
 from deedmart.session import max_group_rows
 from deedmart.storage.scratch import checkpointed
 
@@ -35,34 +36,30 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether any group has more rows than one task may hold."""
-    return not rows.groupBy(*by).count().where(f"count > {max_group_rows(rows.sparkSession)}").isEmpty()
-
-
-def aggregate(rows: DataFrame, by: Sequence[str], **measures: Column | Quantile) -> DataFrame:
+def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quantile) -> DataFrame:
     """Like `groupBy(*by).agg(...)`, where a measure is an aggregate column or a `Quantile`.
 
     `rows` is read several times, so it should come from stored or checkpointed data.
     """
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     others = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
-    if not quantiles or not has_large_group(rows, by):
-        return rows.groupBy(*by).agg(*others, *_in_task(quantiles, "true")).select(*by, *measures)
+    if not quantiles:
+        return rows.groupBy(*by).agg(*others)
+    if not has_large_group(rows, by):
+        return _sort_each_group(rows, by, others, quantiles).select(*by, *measures)
 
     keyed = rows.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    ranges = checkpointed(_whole_ranges(keyed, quantiles))
-    large_groups = ranges.select("_group", F.lit(True).alias("_large")).distinct()
-    totals = (
-        join_lookup(keyed, large_groups, ["_group"], "left")
-        .groupBy("_group")
-        .agg(*others, *_in_task(quantiles, "_large IS NULL"))
-    )
-    selected = _select_ranks(_values(keyed, quantiles), ranges, quantiles)
-    return totals.join(selected, "_group", "left").select(
-        *[F.col("_group")[name].alias(name) for name in by],
-        *[F.coalesce(name, f"_{name}").alias(name) if name in quantiles else name for name in measures],
+    large = checkpointed(
+        keyed.groupBy("_group")
+        .agg(*others, F.count("*").alias("_rows"), _whole_ranges(quantiles).alias("_ranges"))
+        .where(F.col("_rows") > max_group_rows(rows.sparkSession))
     )
+    selected = _select_ranks(_values(keyed, quantiles), large.select("_group", F.inline("_ranges")), quantiles)
+    narrowed = large.join(selected, "_group", "left").select(*[f"_group.{name}" for name in by], *measures)
+    if not by:
+        return narrowed
+    small = join_lookup(keyed, large, ["_group"], "left_anti")
+    return narrowed.unionByName(_sort_each_group(small, by, others, quantiles).select(*by, *measures))
 
 
 def _fractions(quantiles: Mapping[str, Quantile]) -> dict[str, list[float]]:
@@ -72,26 +69,33 @@ def _fractions(quantiles: Mapping[str, Quantile]) -> dict[str, list[float]]:
     return by_column
 
 
-def _in_task(quantiles: Mapping[str, Quantile], condition: str) -> list[Column]:
-    """Built-in percentiles of the rows meeting `condition`. Quantiles of one column share one buffer."""
-    fractions = _fractions(quantiles)
-    columns = []
+def _between(lower: str, upper: str, position: str) -> str:
+    """Interpolate between the values at the two ranks around a position."""
+    blend = f"(ceil({position}) - {position}) * {lower} + ({position} - floor({position})) * {upper}"
+    return f"if({lower} = {upper}, {lower}, {blend})"
+
+
+def _sort_each_group(
+    rows: DataFrame, by: Sequence[str], others: Sequence[Column], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """Aggregate groups that are known to be small. Lists do not shrink on the map side, so rows shuffle first."""
+    lists = [F.expr(f"sort_array(collect_list(double(`{name}`))) AS `_{name}`") for name in _fractions(quantiles)]
+    picks = {}
     for name, quantile in quantiles.items():
-        wanted = fractions[quantile.column]
-        listed = ", ".join(f"{fraction}d" for fraction in wanted)
-        values = f"percentile(if({condition}, `{quantile.column}`, NULL), array({listed}))"
-        columns.append(F.expr(f"{values}[{wanted.index(quantile.fraction)}] AS `{name}`"))
-    return columns
+        position = f"((array_size(`_{quantile.column}`) - 1) * {quantile.fraction}d)"
+        lower, upper = (f"get(`_{quantile.column}`, int({bound}({position})))" for bound in ("floor", "ceil"))
+        picks[name] = F.expr(_between(lower, upper, position))
+    return (rows.repartition(*by) if by else rows).groupBy(*by).agg(*others, *lists).withColumns(picks)
 
 
 def _values(keyed: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
     """One row per non-null value, with its group and the number of its column."""
     columns = F.array(*[F.col(name).cast("double") for name in _fractions(quantiles)])
-    return keyed.select("_group", F.posexplode(columns).alias("_column", "value")).dropna(subset="value")
+    return keyed.select("_group", F.posexplode(columns).alias("_column", "value")).where("value IS NOT NULL")
 
 
-def _whole_ranges(keyed: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """For each column of each large group, the range of all its values and the ranks to find in it.
+def _whole_ranges(quantiles: Mapping[str, Quantile]) -> Column:
+    """Aggregate, for each column, the range of all its values and the ranks to find in it.
 
     A range holds the `size` values from `low` to `high`; `below` of the column's `total` values precede it.
     """
@@ -110,12 +114,7 @@ def _whole_ranges(keyed: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFr
                 total.alias("size"),
             )
         )
-    return (
-        keyed.groupBy("_group")
-        .agg(F.count("*").alias("rows"), F.array(*ranges).alias("ranges"))
-        .where(F.col("rows") > max_group_rows(keyed.sparkSession))
-        .select("_group", F.inline("ranges"))
-    )
+    return F.array(*ranges)
 
 
 def _within(values: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -126,9 +125,10 @@ def _within(values: DataFrame, ranges: DataFrame) -> DataFrame:
 def _narrow(values: DataFrame, ranges: DataFrame, limit: int) -> DataFrame:
     """Cut each range into bins and keep, as new ranges, the bins in which a wanted rank falls."""
     bins = f"least({MAX_BINS}, ceil(size / {limit}) * {BINS_PER_PORTION})"
+    own_bin = F.expr(f"if(value = high, {bins}, floor((value - low) / (high - low) * {bins}))")
     histogram = (
         _within(values, ranges)
-        .groupBy(*_SERIES, "low", F.expr(f"if(value = high, {bins}, floor((value - low) / (high - low) * {bins}))"))
+        .groupBy(*_SERIES, "low", own_bin)
         .agg(F.min("value").alias("bin_low"), F.max("value").alias("bin_high"), F.count("*").alias("bin_size"))
     )
     running = F.sum("bin_size").over(Window.partitionBy(*_SERIES, "low").orderBy("bin_low"))
@@ -149,7 +149,7 @@ def _narrow(values: DataFrame, ranges: DataFrame, limit: int) -> DataFrame:
 
 
 def _select_ranks(values: DataFrame, ranges: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """The quantiles of the large groups, each in a column named with a leading underscore."""
+    """The quantiles of each `_group` that has ranges."""
     limit = max_group_rows(values.sparkSession)
     too_wide = F.expr(f"size > {limit} AND low < high")
     while not ranges.where(too_wide).isEmpty():
@@ -169,16 +169,12 @@ def _select_ranks(values: DataFrame, ranges: DataFrame, quantiles: Mapping[str,
     )
     columns = list(_fractions(quantiles))
     return ranked.groupBy("_group").agg(
-        *[_interpolate(columns.index(q.column), q.fraction).alias(f"_{name}") for name, q in quantiles.items()]
+        *[_interpolate(columns.index(q.column), q.fraction).alias(name) for name, q in quantiles.items()]
     )
 
 
 def _interpolate(column_number: int, fraction: float) -> Column:
-    """Aggregate the values at the two ranks around a quantile, with the arithmetic of `percentile`."""
-    own_position = F.when(F.col("_column") == column_number, (F.col("total") - 1) * fraction)
-    lower, upper = (
-        F.max(F.when(F.col("rank") == bound(own_position), F.col("value"))) for bound in (F.floor, F.ceil)
-    )
-    position = F.max(own_position)
-    blend = (F.ceil(position) - position) * lower + (position - F.floor(position)) * upper
-    return F.when(lower == upper, lower).otherwise(blend)
+    """Aggregate a group's (`rank`, `value`) rows into one quantile of one column."""
+    position = f"if(_column = {column_number}, (total - 1) * {fraction}d, NULL)"
+    lower, upper = (f"max(if(rank = {bound}({position}), value, NULL))" for bound in ("floor", "ceil"))
+    return F.expr(_between(lower, upper, f"max({position})"))

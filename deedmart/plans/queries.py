@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmart.datasets import LINES, REVISIONS, derived_star, output_path, raw_lines, read_table, staged_lines, table_path
+from deedmart.datasets import (
+    LINES,
+    REVISIONS,
+    derived_star,
+    output_path,
+    raw_lines,
+    read_table,
+    recorded_deliveries,
+    staged_lines,
+    table_path,
+)
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.star import DATES, FACT
 from deedmart.plans import quarantine, refresh, revisions, scenarios
@@ -10,7 +20,6 @@ from deedmart.plans.export import export_star
 from deedmart.plans.warehouse import Warehouse
 from deedmart.quality import audits
 from deedmart.quality.suite import run_checks
-from deedmart.sources.queries import recorded_deliveries
 from deedmart.storage.table import Table
 
 

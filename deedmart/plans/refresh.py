@@ -61,7 +61,7 @@ def validate_each_extract(deliveries: Deliveries, rules: Rules = DEFAULT_RULES)
     dates, types = concurrently(
         spark, lambda: checkpointed(date_dimension(fact, within)), lambda: checkpointed(type_dimension(fact, within))
     )
-    failures = count_failures(Star(lines, fact, communes, dates, types, rules), within)
+    failures = count_failures(Star(fact, communes, dates, types, lambda: lines, rules), within)
     failed = failures.groupBy(*within).agg(F.sort_array(F.collect_list("check_name")).alias("names"))
 
     models = {

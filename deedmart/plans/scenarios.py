@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedmart.errors import CheckFailedError
 from deedmart.models.fact import FACT_COLUMNS, keep_dwellings, line_as_sale, retain_sales
-from deedmart.models.rules import DEFAULT_RULES, Rules
+from deedmart.models.rules import DEFAULT_RULES, THRESHOLDS, Rules
 from deedmart.operators.ordering import first_with_runner_up
 from deedmart.operators.quantiles import aggregate, median
 from deedmart.quality.checks import check_bounds
@@ -17,8 +17,6 @@ from deedmart.session import local_frame
 from deedmart.storage.scratch import checkpointed
 from deedmart.storage.table import Table
 
-THRESHOLDS = ("surface_bati_min", "prix_m2_min", "prix_m2_max")
-
 # For each rule set's id, the thresholds that it overrides.
 RuleSets = Mapping[int, Mapping[str, float]]
 

@@ -9,7 +9,7 @@ from deedmart.errors import MissingInputError
 from deedmart.models.dimensions import commune_dimension, date_dimension, type_dimension
 from deedmart.models.fact import fact_sales
 from deedmart.models.rules import DEFAULT_RULES, Rules
-from deedmart.models.staging import STAGING_VIEW, publish_staging, stage_lines
+from deedmart.models.staging import STAGING_VIEW, publish_staging
 from deedmart.models.star import COMMUNES, DATES, FACT, MARTS, TYPES, Star
 from deedmart.quality.audits import control_figures
 from deedmart.quality.suite import CHECKS, CheckReport, run_checks
@@ -17,6 +17,7 @@ from deedmart.reports.geography import top_communes
 from deedmart.reports.overview import median_by_year_type
 from deedmart.session import concurrently, local_frame
 from deedmart.sources.raw_table import open_source
+from deedmart.storage.files import Files
 from deedmart.storage.table import Table, Version
 
 # The models that are computed from the fact, and so are withheld when it fails a check.
@@ -33,7 +34,7 @@ class Build:
 
     def summary(self) -> DataFrame:
         """One row per model: its rows, its checks and whether it was published."""
-        spark = self.star.fact.sparkSession
+        spark = self.star.spark
         models = {STAGING_VIEW: self.star.lines, **self.star.marts}
         counts = concurrently(spark, *[rows.count for rows in models.values()])
         rows = [
@@ -85,8 +86,11 @@ class Warehouse:
             self.tables[name].read() if self.tables[name].exists() else derive(fact)
             for name, derive in _FROM_FACT.items()
         )
-        lines = stage_lines(open_source(self.spark, version.notes["source"]))
-        return Star(lines, fact, self.tables[COMMUNES].read(), dates, types, Rules.of(version.notes["rules"]))
+
+        def open_lines() -> DataFrame:
+            return publish_staging(open_source(self.spark, version.notes["source"]))
+
+        return Star(fact, self.tables[COMMUNES].read(), dates, types, open_lines, Rules.of(version.notes["rules"]))
 
     def review(self) -> dict[str, DataFrame]:
         """The tables to read before trusting a dashboard. Nothing in the warehouse is changed."""
@@ -111,9 +115,10 @@ class Warehouse:
         dates, types = concurrently(
             self.spark, lambda: store(DATES, date_dimension(fact)), lambda: store(TYPES, type_dimension(fact))
         )
-        return Star(lines, fact, communes, dates, types, rules), drafts
+        return Star(fact, communes, dates, types, lambda: lines, rules), drafts
 
     def _publish(self, drafts: dict[str, Version], names: Iterable[str], source: str, rules: Rules) -> None:
+        notes = {"source": Files(self.spark, source).absolute(source), "rules": asdict(rules)}
         # The fact goes last, so that a reader in between never meets a key that its dimension still lacks.
-        for name in sorted(names, key=FACT.__eq__):
-            self.tables[name].publish(drafts[name], {"source": source, "rules": asdict(rules)})
+        for name in sorted(names, key=lambda name: name == FACT):
+            self.tables[name].publish(drafts[name], notes)

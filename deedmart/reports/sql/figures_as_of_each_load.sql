@@ -1,4 +1,6 @@
-with loads as (select distinct strftime(loaded_at at time zone 'UTC', '%Y%m')::integer as load_month from mutation_lines),
+with loads as (
+    select distinct strftime(loaded_at at time zone 'UTC', '%Y%m')::integer as load_month from mutation_lines
+),
 sales as (
     select *, valeur_fonciere / surface_reelle_bati as prix_m2
     from @dwelling_lines join loads on strftime(loaded_at at time zone 'UTC', '%Y%m')::integer <= load_month

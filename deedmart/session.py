@@ -29,6 +29,10 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold. Larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
@@ -47,8 +51,8 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [job.result() for job in running]
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few in-memory rows as a DataFrame. Going through Arrow tells Spark their size, unlike a list."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

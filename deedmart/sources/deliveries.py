@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedmart.errors import MissingInputError
-from deedmart.session import local_frame
+from deedmart.session import local_frame, shuffle_partitions
 from deedmart.sources.extracts import accepted, classify_deliveries, parse_records
 from deedmart.storage.files import FileEntry, Files
 
-LINES_PER_BLOCK = 100_000
+LINES_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True, order=True)
@@ -79,9 +79,8 @@ class RecordedDeliveries(Deliveries):
         self._rows = rows
 
     def records(self, chosen: Collection[Delivery], clustered: bool = False) -> DataFrame:
-        ids = ", ".join(str(delivery.file_id) for delivery in chosen) or "NULL"
-        records = self._rows.where(f"file_id IN ({ids})").select("file_id", "line_text")
-        return records.hint("rebalance", "file_id") if clustered else records
+        records = self._rows.where(_is_among(chosen)).select("file_id", "line_text")
+        return _spread(records.withColumn("block", F.expr(_block()))).drop("block") if clustered else records
 
 
 class LandingFolder(Deliveries):
@@ -93,19 +92,25 @@ class LandingFolder(Deliveries):
 
     def __init__(self, spark: SparkSession, path: str):
         files = Files(spark, path)
-        found = [entry for depth in ("*", "*/*") for entry in files.entries(path, depth) if not entry.is_folder]
-        self._entries = {_file_id(entry): entry for entry in found}
+        entries = [entry for depth in ("*", "*/*") for entry in files.entries(path, depth)]
+        self._entries = {_file_id(entry): entry for entry in entries if not entry.is_folder}
         listing = [
             (file_id, entry.name, entry.modified_ms, _header(files, entry))
             for file_id, entry in self._entries.items()
         ]
-        log = local_frame(spark, listing, "file_id bigint, file_name string, received_at bigint, header_line string")
-        super().__init__(log.withColumn("received_at", F.timestamp_millis("received_at")))
+        found = local_frame(spark, listing, "file_id bigint, file_name string, modified_ms bigint, first_line string")
+        super().__init__(
+            found.withColumns(
+                {
+                    "received_at": F.timestamp_millis("modified_ms"),
+                    "header_line": F.expr(_without_return("first_line")),
+                }
+            )
+        )
 
     def records(self, chosen: Collection[Delivery], clustered: bool = False) -> DataFrame:
         """Always clustered: one task must unzip a whole file, so blocks of its lines go on to other tasks."""
-        ids = ", ".join(str(delivery.file_id) for delivery in chosen) or "NULL"
-        headers = self.log.select("file_id", "file_name", "header_line").where(f"file_id IN ({ids})")
+        headers = self.log.select("file_id", "file_name", "first_line").where(_is_among(chosen))
         text = self.spark.read.text([self._entries[delivery.file_id].path for delivery in chosen], lineSep="\n")
         # Lines equal to the header share block -1. One of them is the header, and any others are records.
         blocks = (
@@ -113,12 +118,31 @@ class LandingFolder(Deliveries):
             .join(headers, "file_name")
             .selectExpr(
                 "file_id",
-                r"if(endswith(header_line, '\r'), trim(TRAILING '\r' FROM value), value) AS line_text",
-                f"if(value = header_line, -1, monotonically_increasing_id() div {LINES_PER_BLOCK}) AS block",
+                f"{_without_return('value')} AS line_text",
+                f"if(value = first_line, -1, {_block()}) AS block",
             )
         )
         place = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("block"))
-        return blocks.withColumn("place", place).where("block >= 0 OR place > 1").select("file_id", "line_text")
+        numbered = _spread(blocks).withColumn("place", place)
+        return numbered.where("block >= 0 OR place > 1").select("file_id", "line_text")
+
+
+def _without_return(text: str) -> str:
+    """Drop a line's carriage return, in a file whose first line shows that its lines end with one."""
+    return rf"if(endswith(first_line, '\r'), trim(TRAILING '\r' FROM {text}), {text})"
+
+
+def _is_among(chosen: Collection[Delivery]) -> str:
+    return "file_id IN ({})".format(", ".join(str(delivery.file_id) for delivery in chosen) or "NULL")
+
+
+def _block() -> str:
+    return f"monotonically_increasing_id() div {LINES_PER_BLOCK}"
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    """Deal out whole blocks, so that a large file is shared among tasks and a small one stays in one."""
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), "file_id", "block")
 
 
 def _file_id(entry: FileEntry) -> int:

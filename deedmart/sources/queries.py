@@ -4,18 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmart.datasets import output_path, read_table
+from deedmart.datasets import output_path, read_table, recorded_deliveries
 from deedmart.sources import inventory
-from deedmart.sources.deliveries import RecordedDeliveries
 from deedmart.sources.extracts import classify_deliveries
 from deedmart.sources.raw_table import RawTable
 
 
-def recorded_deliveries(spark: SparkSession, data_dir: str) -> RecordedDeliveries:
-    files, rows = (read_table(spark, data_dir, name) for name in ("extract_files", "extract_rows"))
-    return RecordedDeliveries(files, rows)
-
-
 def source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that the extracts really have, and the needed ones that they lack."""
     return inventory.source_columns(classify_deliveries(read_table(spark, data_dir, "extract_files")))

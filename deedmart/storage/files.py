@@ -43,6 +43,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """A form of `path` that means the same from any working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedmart.errors import MissingInputError
+from deedmart.session import local_frame
 from deedmart.storage.files import Files
 
 WHOLE = "whole"
@@ -55,7 +56,8 @@ class Table:
             raise MissingInputError(f"No table at {self.path}")
         wanted = version.parts.keys() if parts is None else version.parts.keys() & set(parts)
         folders = [f"{self.path}/{version.parts[name]}" for name in sorted(wanted)]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        schema = StructType.fromJson(version.schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
 
     def replace(
         self, rows: DataFrame, part: str | Column = WHOLE, notes: Mapping[str, Any] | None = None

@@ -39,8 +39,8 @@ def stage_extract_records(records: DataFrame, deliveries: DataFrame, target: str
 
 def malformed_records(spark: SparkSession, target: str) -> DataFrame:
     """The records that `stage_extract_records` has set aside."""
-    stored = spark.read.parquet(f"{target}/records")
-    return stored.where("outcome = 'malformed'").select("row_id", "file_name", "rejected_text")
+    reader = spark.read.schema("row_id bigint, file_name string, rejected_text string, outcome string")
+    return reader.parquet(f"{target}/records").where("outcome = 'malformed'").drop("outcome")
 
 
 def maintain_fact(raw: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

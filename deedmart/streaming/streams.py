@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from deedmart.session import local_frame
 from deedmart.sources.extracts import RAW_COLUMNS
 from deedmart.storage.keyed import KeyedTable
 
@@ -60,7 +61,7 @@ def maintain(
     drain(updates.writeStream.outputMode("update").foreachBatch(apply), target)
     if not table.table.exists():
         # Nothing has arrived yet. Readers should still find a table, with its columns.
-        apply(spark.createDataFrame([], updates.schema), -1)
+        apply(local_frame(spark, [], updates.schema), -1)
     return table.read()
 
 
