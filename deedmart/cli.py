@@ -108,9 +108,9 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
     _conclude(spark, report)
 
 
-def review(spark: SparkSession, options: argparse.Namespace) -> None:
+def figures(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the control figures, the headline medians and the dearest communes."""
-    for title, table in Warehouse(spark, options.warehouse).review().items():
+    for title, table in Warehouse(spark, options.warehouse).figures().items():
         print(title)
         _show(table, options)
 
@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     command(validate, "landing", rules=True)
     command(build, "source", "warehouse", rules=True)
     command(check, "warehouse")
-    command(review, "warehouse")
+    command(figures, "warehouse")
     own = command(measure, "warehouse")
     own.add_argument("--by", nargs="*", default=[], metavar="COLUMN")
     own.add_argument("--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"))

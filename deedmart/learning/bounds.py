@@ -32,7 +32,7 @@ def adaptive_price_bounds(lines: DataFrame, rules: Rules = DEFAULT_RULES, deviat
         # The margin keeps a price that lies exactly on the limit, whichever way the sums were rounded.
         return f"abs(ln({price}) - mean) <= {deviations}d * deviation + 1e-12"
 
-    settled = F.expr(f"{is_close('lowest_prix_m2')} AND {is_close('highest_prix_m2')} OR deviation = 0")
+    settled = F.expr(f"{is_close('lowest_prix_m2')} AND {is_close('highest_prix_m2')}")
     start = prices.groupBy(*_MARKET).agg(*map(F.expr, _SPREAD))
     markets = checkpointed(start.selectExpr("*", "kept AS candidates", "0 AS rounds"))
     while not markets.where(~settled).isEmpty():

@@ -113,6 +113,18 @@ def fact_sales(
     return retain_sales(collapse_to_sale(keep_dwellings(lines, rules), within, carry), rules, [*within, *carry])
 
 
+def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sales that differ between two facts: their id, their `old` and `new` row, and the kind of `change`."""
+    row = F.struct(*FACT_COLUMNS)
+    change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+    return (
+        old.select("id_mutation", row.alias("old"))
+        .join(new.select("id_mutation", row.alias("new")), "id_mutation", "full")
+        .where("old IS DISTINCT FROM new")
+        .withColumn("change", F.expr(change))
+    )
+
+
 def retained_sale_lines(lines: DataFrame, fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drill from each sale back to all of its lines, land and outbuildings included."""
     prices = fact.selectExpr("id_mutation", "valeur_fonciere AS sale_price")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.operators.sizing import is_small
+from deedmart.operators.sizing import fits_broadcast
 from deedmart.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
@@ -22,7 +22,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     aggregation on the same key comes directly before or after it.
     """
     columns = rows.columns + ([] if how in _FILTERING else [name for name in lookup.columns if name not in on])
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif (salts := _salts_of_hot_keys(rows, on)) is not None:
         # Salting by input partition also spreads identical rows, and a retried task repeats the same salts.

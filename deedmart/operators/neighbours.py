@@ -12,7 +12,7 @@ Cells are cubes around the Earth's centre, so the poles and the date line need n
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmart.operators.joins import join_lookup
@@ -118,7 +118,7 @@ def _finest_level(spots: DataFrame, search: Search) -> int:
 def _cell_days(placed: DataFrame, search: Search) -> DataFrame:
     """For each cell and day: its `chunk`, and whether the cell has `enough` candidates for a spot of that day."""
 
-    def spots_older_than(days: int):
+    def spots_older_than(days: int) -> Column:
         frame = Window.partitionBy(*_CELL).orderBy("day").rangeBetween(Window.unboundedPreceding, -days - 1)
         return F.coalesce(F.sum("count").over(frame), F.lit(0))
 
@@ -127,7 +127,11 @@ def _cell_days(placed: DataFrame, search: Search) -> DataFrame:
         .count()
         .withColumns({"earlier": spots_older_than(0), "expired": spots_older_than(search.max_age_days)})
         .selectExpr(
-            *_CELL, "day", f"earlier div {CHUNK_SPOTS} AS chunk", f"earlier - expired >= {search.count} AS enough"
+            *_CELL,
+            "day",
+            # A busy day is a chunk of its own, so that its spots, which cannot serve each other, never meet.
+            f"earlier div {CHUNK_SPOTS} * 2 + int(count >= {CHUNK_SPOTS}) AS chunk",
+            f"earlier - expired >= {search.count} AS enough",
         )
     )
 

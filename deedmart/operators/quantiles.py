@@ -1,9 +1,9 @@
 """Grouped aggregation with exact medians and quantiles, for groups of any size.
 
-Spark's `percentile` holds all distinct values of a group in one task. That is fine for a commune and fatal
-for a country, so groups are counted first, and only those under a limit are sorted whole. For the others,
-histograms, which combine on the map side, narrow down the range that holds each wanted rank until few enough
-values are left in it to sort. Both ways give the same number.
+Spark's `percentile` holds all distinct values of a group in one task. That is fine for a commune and fatal for a
+country, so groups are counted first, and only those under a limit are sorted whole. For the others, histograms,
+which combine on the map side, narrow down the range that holds each wanted rank until few enough values are left
+in it to sort. Both ways give the same number.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,14 +22,27 @@ BINS_PER_PORTION = 64
 MAX_BINS = 65_536
 
 _SERIES = ["_group", "_column"]
+_AROUND = ("floor", "ceil")
 
 
 @dataclass(frozen=True)
 class Quantile:
-    """The value at position `fraction * (n - 1)` of a column's sorted, finite, non-null values."""
+    """The value at position `fraction * (n - 1)` of a column's sorted, finite, non-null values.
+
+    `shift` moves that position by a number of its standard errors, which gives the ends of a confidence interval.
+    """
 
     column: str
     fraction: float
+    shift: float = 0.0
+
+    def position(self, count: str) -> str:
+        """The position, from 0, among `count` values, as SQL."""
+        plain = f"(({count} - 1) * {self.fraction}d)"
+        if not self.shift:
+            return plain
+        standard_error = f"sqrt({count} * {self.fraction * (1 - self.fraction)}d)"
+        return f"greatest(0d, least({count} - 1, {plain} + {self.shift}d * {standard_error}))"
 
 
 def median(column: str) -> Quantile:
@@ -62,35 +75,33 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quanti
     return narrowed.unionByName(_sort_each_group(small, by, others, quantiles).select(*by, *measures))
 
 
-def _fractions(quantiles: Mapping[str, Quantile]) -> dict[str, list[float]]:
-    by_column: dict[str, list[float]] = {}
-    for quantile in quantiles.values():
-        by_column.setdefault(quantile.column, []).append(quantile.fraction)
-    return by_column
+def _columns(quantiles: Mapping[str, Quantile]) -> list[str]:
+    return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
 
 
-def _between(lower: str, upper: str, position: str) -> str:
+def _between(lower: str, upper: str, position: str) -> Column:
     """Interpolate between the values at the two ranks around a position."""
     blend = f"(ceil({position}) - {position}) * {lower} + ({position} - floor({position})) * {upper}"
-    return f"if({lower} = {upper}, {lower}, {blend})"
+    return F.expr(f"if({lower} = {upper}, {lower}, {blend})")
 
 
 def _sort_each_group(
     rows: DataFrame, by: Sequence[str], others: Sequence[Column], quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
     """Aggregate groups that are known to be small. Lists do not shrink on the map side, so rows shuffle first."""
-    lists = [F.expr(f"sort_array(collect_list(double(`{name}`))) AS `_{name}`") for name in _fractions(quantiles)]
+    lists = [F.expr(f"sort_array(collect_list(double(`{name}`))) AS `_{name}`") for name in _columns(quantiles)]
     picks = {}
     for name, quantile in quantiles.items():
-        position = f"((array_size(`_{quantile.column}`) - 1) * {quantile.fraction}d)"
-        lower, upper = (f"get(`_{quantile.column}`, int({bound}({position})))" for bound in ("floor", "ceil"))
-        picks[name] = F.expr(_between(lower, upper, position))
+        values = f"`_{quantile.column}`"
+        position = quantile.position(f"array_size({values})")
+        lower, upper = (f"get({values}, int({bound}({position})))" for bound in _AROUND)
+        picks[name] = _between(lower, upper, position)
     return (rows.repartition(*by) if by else rows).groupBy(*by).agg(*others, *lists).withColumns(picks)
 
 
 def _values(keyed: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
     """One row per non-null value, with its group and the number of its column."""
-    columns = F.array(*[F.col(name).cast("double") for name in _fractions(quantiles)])
+    columns = F.array(*[F.col(name).cast("double") for name in _columns(quantiles)])
     return keyed.select("_group", F.posexplode(columns).alias("_column", "value")).where("value IS NOT NULL")
 
 
@@ -100,21 +111,15 @@ def _whole_ranges(quantiles: Mapping[str, Quantile]) -> Column:
     A range holds the `size` values from `low` to `high`; `below` of the column's `total` values precede it.
     """
     ranges = []
-    for number, (column, fractions) in enumerate(_fractions(quantiles).items()):
-        total = F.count(column)
-        ranks = [bound((total - 1) * fraction) for fraction in fractions for bound in (F.floor, F.ceil)]
+    for number, column in enumerate(_columns(quantiles)):
+        total = f"count(`{column}`)"
+        positions = [quantile.position(total) for quantile in quantiles.values() if quantile.column == column]
+        ranks = ", ".join(f"{bound}({position})" for position in positions for bound in _AROUND)
         ranges.append(
-            F.struct(
-                F.lit(number).alias("_column"),
-                total.alias("total"),
-                F.array_distinct(F.array(*ranks)).alias("ranks"),
-                F.min(column).cast("double").alias("low"),
-                F.max(column).cast("double").alias("high"),
-                F.lit(0).cast("bigint").alias("below"),
-                total.alias("size"),
-            )
+            f"""struct({number} AS _column, {total} AS total, array_distinct(array({ranks})) AS ranks,
+                       double(min(`{column}`)) AS low, double(max(`{column}`)) AS high, 0L AS below, {total} AS size)"""
         )
-    return F.array(*ranges)
+    return F.array(*map(F.expr, ranges))
 
 
 def _within(values: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -167,14 +172,10 @@ def _select_ranks(values: DataFrame, ranges: DataFrame, quantiles: Mapping[str,
         .join(contents, [*_SERIES, "low"], "left")
         .selectExpr(*_SERIES, "total", f"inline({at_ranks}) AS (rank, value)")
     )
-    columns = list(_fractions(quantiles))
-    return ranked.groupBy("_group").agg(
-        *[_interpolate(columns.index(q.column), q.fraction).alias(name) for name, q in quantiles.items()]
-    )
 
+    def interpolated(quantile: Quantile) -> Column:
+        position = f"if(_column = {_columns(quantiles).index(quantile.column)}, {quantile.position('total')}, NULL)"
+        lower, upper = (f"max(if(rank = {bound}({position}), value, NULL))" for bound in _AROUND)
+        return _between(lower, upper, f"max({position})")
 
-def _interpolate(column_number: int, fraction: float) -> Column:
-    """Aggregate a group's (`rank`, `value`) rows into one quantile of one column."""
-    position = f"if(_column = {column_number}, (total - 1) * {fraction}d, NULL)"
-    lower, upper = (f"max(if(rank = {bound}({position}), value, NULL))" for bound in ("floor", "ceil"))
-    return F.expr(_between(lower, upper, f"max({position})"))
+    return ranked.groupBy("_group").agg(*[interpolated(quantile).alias(name) for name, quantile in quantiles.items()])

@@ -1,6 +1,6 @@
 """The two size checks by which operators choose between their direct form and their split form."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -9,20 +9,27 @@ from deedmart.session import max_broadcast_bytes, max_group_rows
 from deedmart.storage.files import Files
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files that `rows` is computed from fit in one broadcast. No job is run to find out."""
-    spark = rows.sparkSession
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    room = max_broadcast_bytes(spark)
-    for path in paths:
-        room -= Files(spark, path).size(path)
-        if room < 0:
-            return False
-    return bool(paths)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all the files that `rows` is computed from are small together. No job is run to find out."""
+    return _files_within(rows, max_broadcast_bytes(rows.sparkSession), Files.size)
 
 
 def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether any group has more rows than one task should hold. Groups are counted unless all is small."""
-    if is_small(rows):
+    """Whether any group has more rows than one task should hold.
+
+    Groups are counted, unless the footers of the files behind `rows` show too few rows to make a large one.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    if all(uri.endswith(".parquet") for uri in rows.inputFiles()) and _files_within(rows, limit, Files.parquet_rows):
         return False
-    return not rows.groupBy(*by).count().where(f"count > {max_group_rows(rows.sparkSession)}").isEmpty()
+    return not rows.groupBy(*by).count().where(f"count > {limit}").isEmpty()
+
+
+def _files_within(rows: DataFrame, limit: int, amount_in: Callable[[Files, str], int]) -> bool:
+    """Add up an amount over the input files, giving up once it passes `limit`. Without files, nothing is known."""
+    paths = [unquote(uri) for uri in rows.inputFiles()]
+    for path in paths:
+        limit -= amount_in(Files(rows.sparkSession, path), path)
+        if limit < 0:
+            return False
+    return bool(paths)

@@ -12,8 +12,8 @@ from deedmart.plans.export import export_star
 from deedmart.plans.warehouse import Build, Warehouse
 from deedmart.quality.suite import count_failures
 from deedmart.session import concurrently
-from deedmart.sources.deliveries import Deliveries, LandingFolder
-from deedmart.sources.raw_table import RawTable
+from deedmart.sources.deliveries import Deliveries
+from deedmart.sources.raw_table import ingest_extracts
 from deedmart.storage.scratch import checkpointed
 
 
@@ -22,9 +22,9 @@ def refresh_warehouse(landing: str, warehouse: Warehouse, exports: str, rules: R
 
     The star is rebuilt from all loaded lines, because a new line can undo a sale that was already published.
     """
-    raw = RawTable(warehouse.spark, f"{warehouse.path}/raw")
-    raw.ingest(LandingFolder(warehouse.spark, landing))
-    build = warehouse.build(raw.table.path, rules)
+    raw_table = f"{warehouse.path}/raw"
+    ingest_extracts(warehouse.spark, landing, raw_table)
+    build = warehouse.build(raw_table, rules)
     if build.checks.passed:
         export_star(warehouse, exports)
     return build

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedmart.measures.base import measure
 from deedmart.measures.comparisons import index_100
 from deedmart.models.dimensions import date_dimension
-from deedmart.models.fact import FACT_COLUMNS, fact_sales
+from deedmart.models.fact import fact_differences, fact_sales
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import drop_null_keys, stage_lines
 from deedmart.operators.joins import join_lookup
@@ -121,12 +121,7 @@ def refresh_fact(fact: Table, log: Table, revisions: DataFrame, rules: Rules = D
     stored = fact.read(version=current)
     old = join_lookup(stored, versions, ["id_mutation"], "left_semi")
     new = fact_sales(stage_lines(version_lines(revisions, versions)), rules)
-    differences = (
-        old.select("id_mutation", F.struct(*FACT_COLUMNS).alias("old"))
-        .join(new.select("id_mutation", F.struct(*FACT_COLUMNS).alias("new")), "id_mutation", "full")
-        .where("old IS DISTINCT FROM new")
-        .withColumn("fact_version", F.lit(current.number + 1))
-    )
+    differences = fact_differences(old, new).withColumn("fact_version", F.lit(current.number + 1))
     part = str(current.number + 1)
     log.publish(log.draft(differences, part, keep=log.current().parts))
     changes = log.read([part])
@@ -140,7 +135,7 @@ def fact_changes(fact: Table, log: Table, since_version: int = 0) -> DataFrame:
     applied = [str(number) for number in range(since_version + 1, fact.current().number + 1)]
     return log.read(applied).selectExpr(
         "id_mutation",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
+        "change",
         "old.date_key AS old_date",
         "new.date_key AS new_date",
         "old.valeur_fonciere AS old_price",

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedmart.errors import CheckFailedError
@@ -17,16 +17,22 @@ from deedmart.session import local_frame
 from deedmart.storage.scratch import checkpointed
 from deedmart.storage.table import Table
 
+MAX_RULE_SETS = 10_000
+
 # For each rule set's id, the thresholds that it overrides.
 RuleSets = Mapping[int, Mapping[str, float]]
 
 
 def read_rule_sets(table: DataFrame) -> RuleSets:
     """Turn a table of run parameters into rule sets. Null and NaN override nothing."""
-    return {
-        row.rule_set_id: {name: row[name] for name in THRESHOLDS if row[name] is not None and not math.isnan(row[name])}
-        for row in table.collect()
-    }
+    rows = table.head(MAX_RULE_SETS + 1)
+    if len(rows) > MAX_RULE_SETS:
+        raise ConfigurationError(f"Each rule set stores a whole fact; split the run into sets of {MAX_RULE_SETS}")
+
+    def overrides(row: Row) -> dict[str, float]:
+        return {name: row[name] for name in THRESHOLDS if row[name] is not None and not math.isnan(row[name])}
+
+    return {row.rule_set_id: overrides(row) for row in rows}
 
 
 def _is_sale(rules: Rules) -> Column:

@@ -1,4 +1,4 @@
-"""The stored warehouse: building it under test, reading it back and reviewing its figures."""
+"""The stored warehouse: building it under test, reading it back and giving its key figures."""
 
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
@@ -92,7 +92,7 @@ class Warehouse:
 
         return Star(fact, self.tables[COMMUNES].read(), dates, types, open_lines, Rules.of(version.notes["rules"]))
 
-    def review(self) -> dict[str, DataFrame]:
+    def figures(self) -> dict[str, DataFrame]:
         """The tables to read before trusting a dashboard. Nothing in the warehouse is changed."""
         star = self.star()
         return {

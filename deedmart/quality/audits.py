@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmart.functions.money import exact_sum
@@ -61,24 +61,42 @@ def deduplication_check(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return compare_totals(with_attributes(retain_sales(transfers, rules, carry=["once", "repeated"]), by), by)
 
 
+def _judge_transfers(lines: DataFrame, rules: Rules, **totals: Column) -> DataFrame:
+    """Every transfer with its `outcome`, and that outcome's `step` in the order in which the rules apply."""
+    outcomes = {
+        "no_dwelling": F.col("dwelling_typed") == 0,
+        "area": F.col("nb_locaux_batis") == 0,
+        "several_dwellings": F.col("nb_locaux_batis") > rules.max_dwellings,
+        "nature": ~rules.has_market_nature().eqNullSafe(True),
+        "price": F.expr("coalesce(valeur_fonciere, 0) <= 0"),
+        "too_cheap": F.col("prix_m2") < rules.prix_m2_min,
+        "too_dear": ~rules.has_plausible_unit_price().eqNullSafe(True),
+        "retained": F.lit(True),
+    }
+    transfers = collapse_transfers(lines, rules, dwelling_typed=F.count_if(rules.has_dwelling_type()), **totals)
+    return (
+        unit_price(transfers)
+        .withColumn("step", F.coalesce(*[F.when(applies, step) for step, applies in enumerate(outcomes.values(), 1)]))
+        .withColumn("outcome", F.element_at(F.lit(list(outcomes)), F.col("step")))
+    )
+
+
 def exclusion_reasons(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For every transfer, 'retained' or the first rule that keeps it out of the fact."""
-    transfers = collapse_transfers(
-        lines, rules, line_count=F.count("*"), dwelling_typed=F.count_if(rules.has_dwelling_type())
-    )
-    outcome = (
-        F.when(F.col("dwelling_typed") == 0, "no_dwelling")
-        .when(F.col("nb_locaux_batis") == 0, "area")
-        .when(F.col("nb_locaux_batis") > rules.max_dwellings, "several_dwellings")
-        .when(~rules.has_market_nature().eqNullSafe(True), "nature")
-        .when(F.expr("coalesce(valeur_fonciere, 0) <= 0"), "price")
-        .when(F.col("prix_m2") < rules.prix_m2_min, "too_cheap")
-        .when(rules.has_plausible_unit_price(), "retained")
-        .otherwise("too_dear")
+    transfers = _judge_transfers(lines, rules, line_count=F.count("*"))
+    return transfers.selectExpr("id_mutation", "line_count", "nb_locaux_batis AS dwelling_lines", "outcome")
+
+
+def cleaning_funnel(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per year, how many transfers reach each cleaning rule, and the number and value of those that stop there."""
+    transfers = _judge_transfers(
+        lines, rules, annee=F.expr("bigint(year(min(date_mutation)))"), price=F.max("valeur_fonciere")
     )
-    return unit_price(transfers).select(
-        "id_mutation", "line_count", F.col("nb_locaux_batis").alias("dwelling_lines"), outcome.alias("outcome")
+    steps = transfers.groupBy("annee", "step", "outcome").agg(
+        F.count("*").alias("transfer_count"), F.expr("sum(greatest(price, 0d)) AS total_price")
     )
+    reached = F.sum("transfer_count").over(Window.partitionBy("annee").orderBy(F.desc("step")))
+    return steps.withColumns({"reached": reached, "share_of_reached": F.col("transfer_count") / reached})
 
 
 def repeated_dwelling_ids(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

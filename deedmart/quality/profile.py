@@ -13,6 +13,7 @@ from deedmart.storage.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
+# The label under which lines without a premises type are counted.
 UNBUILT = "(non bâti)"
 # 2^14 registers give a standard error of 0.8 %, in 16 kB per sketch.
 SKETCH_LG_REGISTERS = 14

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.datasets import derived_star, output_path, raw_lines, read_table, staged_lines
-from deedmart.quality import audits, profile
+from deedmart.quality import audits, profile, repair
 from deedmart.storage.table import Table
 
 
@@ -39,6 +39,16 @@ def exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.exclusion_reasons(staged_lines(spark, data_dir))
 
 
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per year, how many transfers and how much value each cleaning rule removes."""
+    return audits.cleaning_funnel(staged_lines(spark, data_dir))
+
+
+def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales that mending plainly mistyped values would add, change or remove."""
+    return repair.repair_impact(raw_lines(spark, data_dir))
+
+
 def repeated_dwelling_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell true multi-dwelling transfers from those in which one dwelling is repeated."""
     return audits.repeated_dwelling_ids(staged_lines(spark, data_dir))

@@ -1,5 +1,6 @@
 """The 24 checks that a star must pass: keys, relationships, labels, price bounds and grain."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +12,8 @@ from deedmart.models.star import COMMUNES, DATES, FACT, TYPES, Star
 from deedmart.quality import checks
 from deedmart.session import local_frame
 
+logger = logging.getLogger(__name__)
+
 _DIMENSION_OF = {"date_key": DATES, "commune_key": COMMUNES, "type_bien_key": TYPES}
 _FACT_KEYS = ("mutation_key", "id_mutation")
 REQUIRED_FACT_COLUMNS = (*_FACT_KEYS, *_DIMENSION_OF, "valeur_fonciere", "surface_bati", "prix_m2")
@@ -87,11 +90,23 @@ class CheckReport:
 
 def count_failures(star: Star, within: Sequence[str] = ()) -> DataFrame:
     """The `count` of failures of each `check_name` that has any, from one plan that runs all the checks."""
-    offences = [check.offenders(star, within).selectExpr(*within, f"'{check.name}' AS check_name") for check in CHECKS]
+    offences = [
+        check.offenders(star, within).selectExpr(*within, f"'{check.name}' AS check_name")
+        for check in CHECKS
+        if check.rule != "not_null"
+    ]
+    # The many null checks of a model share one scan of it.
+    for model, rows in star.marts.items():
+        required = [check for check in CHECKS if (check.model, check.rule) == (model, "not_null")]
+        any_null = " OR ".join(f"{check.column} IS NULL" for check in required)
+        names = ", ".join(f"if({check.column} IS NULL, '{check.name}', NULL)" for check in required)
+        offences.append(rows.where(any_null).selectExpr(*within, f"explode(array_compact(array({names})))"))
     return reduce(DataFrame.union, offences).groupBy(*within, "check_name").count()
 
 
 def run_checks(star: Star) -> CheckReport:
     """Evaluate every check on a stored star, also after one has failed."""
     counts = dict(count_failures(star).collect())
+    if counts:
+        logger.warning("%d of %d checks failed: %s", len(counts), len(CHECKS), ", ".join(sorted(counts)))
     return CheckReport({check: counts.get(check.name, 0) for check in CHECKS})

@@ -1,5 +1,8 @@
 """Prices by place: rankings of communes, and gaps between a territory and the one around it."""
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from deedmart.models.staging import drop_null_keys
 from deedmart.models.star import Star
 from deedmart.operators.joins import join_lookup
 from deedmart.operators.ordering import top_ranked
+from deedmart.operators.quantiles import Quantile, aggregate, median
 
 _UNLESS_MASKED = "if(reliable_prix_m2 IS NULL, NULL, {0}) AS {0}"
 
@@ -50,6 +54,28 @@ def commune_gap_map(star: Star) -> DataFrame:
     )
 
 
+def median_confidence_intervals(star: Star, confidence: float = 0.95) -> DataFrame:
+    """How firmly its sales pin down each commune's median, per year and type: finer than a minimum count.
+
+    The interval comes from the ranks of the prices, so it assumes nothing about their distribution. It is null
+    where even the cheapest and the dearest sale would not enclose the true median that surely. `margin` is half
+    its width, as a fraction of the median.
+    """
+    by = ["commune_key", "annee", "type_bien_key"]
+    standard_errors = NormalDist().inv_cdf((1 + confidence) / 2)
+    cells = aggregate(
+        drop_null_keys(star.sales(*by, "prix_m2"), *by),
+        by,
+        sale_count=F.count("*"),
+        median_prix_m2=median("prix_m2"),
+        low_prix_m2=Quantile("prix_m2", 0.5, -standard_errors),
+        high_prix_m2=Quantile("prix_m2", 0.5, standard_errors),
+    )
+    enough = F.col("sale_count") >= 1 - math.log2(1 - confidence)
+    masked = cells.withColumns({end: F.when(enough, F.col(end)) for end in ("low_prix_m2", "high_prix_m2")})
+    return masked.withColumn("margin", F.expr("(high_prix_m2 - low_prix_m2) / 2 / median_prix_m2"))
+
+
 def gap_to_department(star: Star) -> DataFrame:
     """How far each commune lies above or below its own department, per year and property type."""
     by = ["commune_key", "annee", "type_bien_key", "code_departement"]

@@ -99,6 +99,11 @@ def commune_gap_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.commune_gap_map(derived_star(spark, data_dir))
 
 
+def median_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95 % confidence interval around every commune's median price per m²."""
+    return geography.median_confidence_intervals(derived_star(spark, data_dir))
+
+
 def gap_to_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each commune against its own department."""
     return geography.gap_to_department(derived_star(spark, data_dir))

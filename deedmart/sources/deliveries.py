@@ -4,8 +4,9 @@ import hashlib
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from deedmart.sources.extracts import accepted, classify_deliveries, parse_recor
 from deedmart.storage.files import FileEntry, Files
 
 LINES_PER_BLOCK = 50_000
+# Only the first line of each file is fetched while listing, which on an object store is mostly waiting.
+HEADER_READERS = 8
 
 
 @dataclass(frozen=True, order=True)
@@ -94,9 +97,11 @@ class LandingFolder(Deliveries):
         files = Files(spark, path)
         entries = [entry for depth in ("*", "*/*") for entry in files.entries(path, depth)]
         self._entries = {_file_id(entry): entry for entry in entries if not entry.is_folder}
+        with ThreadPoolExecutor(HEADER_READERS) as pool:
+            headers = pool.map(partial(_header, files), self._entries.values())
         listing = [
-            (file_id, entry.name, entry.modified_ms, _header(files, entry))
-            for file_id, entry in self._entries.items()
+            (file_id, entry.name, entry.modified_ms, header)
+            for (file_id, entry), header in zip(self._entries.items(), headers, strict=True)
         ]
         found = local_frame(spark, listing, "file_id bigint, file_name string, modified_ms bigint, first_line string")
         super().__init__(

@@ -100,6 +100,16 @@ class RawTable:
         self.table.publish(version, {"extracts": {name: asdict(held) for name, held in extracts.items()}})
 
 
+def ingest_extracts(spark: SparkSession, landing: str, raw_table: str) -> DataFrame:
+    """Load the new extracts of a landing folder into a raw table, and report on every file found."""
+    return RawTable(spark, raw_table).ingest(LandingFolder(spark, landing))
+
+
+def read_extracts(spark: SparkSession, landing: str) -> DataFrame:
+    """All extracts of a landing folder as one table of text, without storing them."""
+    return LandingFolder(spark, landing).lines()
+
+
 def open_source(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines at `path`, which is a raw table, a landing folder of extracts, or plain Parquet."""
     files = Files(spark, path)
@@ -107,5 +117,5 @@ def open_source(spark: SparkSession, path: str) -> DataFrame:
     if raw.table.exists():
         return raw.lines()
     if files.entries(path, "*.csv.gz*") or files.entries(path, "*/*.csv.gz*"):
-        return LandingFolder(spark, path).lines()
+        return read_extracts(spark, path)
     return read_parquet(spark, path)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,14 +51,28 @@ class Files:
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
+    def parquet_rows(self, path: str) -> int:
+        """The number of rows that a Parquet file's footer declares."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(self._conf, self._path(path))
+        with closing(reader):
+            return reader.getRecordCount()
+
     def entries(self, folder: str, pattern: str = "*") -> list[FileEntry]:
-        """What matches a glob pattern under a folder; nothing if the folder is absent."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        """What matches a glob pattern under a folder, in order of name; nothing if the folder is absent."""
         return [
             FileEntry(item.getPath().toString(), item.isDirectory(), item.getLen(), item.getModificationTime())
-            for item in self._fs.globStatus(self._path(f"{literal}/{pattern}")) or ()
+            for item in self._glob(folder, pattern)
         ]
 
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The path of the last of the `entries`, without fetching the details of the others."""
+        found = self._glob(folder, pattern)
+        return found[-1].getPath().toString() if found else None
+
+    def _glob(self, folder: str, pattern: str):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        return self._fs.globStatus(self._path(f"{literal}/{pattern}")) or ()
+
     def first_line(self, path: str) -> str | None:
         """The text before the first line feed, decompressed if need be, without reading any further."""
         location = self._path(path)
@@ -76,11 +91,8 @@ class Files:
         """Make a new small file appear whole or not at all."""
         folder = path.rsplit("/", 1)[0]
         unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        stream = self._fs.create(self._path(unfinished), False)
-        try:
+        with closing(self._fs.create(self._path(unfinished), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(unfinished, path)
 
     def move(self, source: str, target: str) -> None:
@@ -90,9 +102,6 @@ class Files:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise StorageError(f"Could not move {source} to {target}")
 
-    def set_modified(self, path: str, epoch_ms: int) -> None:
-        self._fs.setTimes(self._path(path), epoch_ms, -1)
-
     def temporary_folder(self, parent: str) -> str:
         """Make a new folder under `parent` that is removed again when the application ends."""
         folder = f"{parent.rstrip('/')}/deedmart-{uuid.uuid4().hex}"

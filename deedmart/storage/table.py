@@ -44,10 +44,8 @@ class Table:
 
     def current(self) -> Version:
         """The latest published version; number 0 before the first."""
-        published = [entry.path for entry in self._files.entries(f"{self.path}/versions", "*.json")]
-        if not published:
-            return Version(0, {}, {}, {})
-        return Version(**json.loads(self._files.first_line(max(published))))
+        latest = self._files.last_match(f"{self.path}/versions", "*.json")
+        return Version(**json.loads(self._files.first_line(latest))) if latest else Version(0, {}, {}, {})
 
     def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of some or all parts. The files of other parts are not even listed."""

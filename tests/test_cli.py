@@ -25,7 +25,7 @@ def test_the_usual_sequence_of_commands(run, tmp_path):
         ("select ./raw --departments 01 --years 2020 2021 --save ./selected", "false"),
         ("build ./selected ./warehouse --prix-m2-max 15000", "deduplicated"),
         ("check ./warehouse", "accepted_values"),
-        ("review ./warehouse", "804000.5"),
+        ("figures ./warehouse", "804000.5"),
         ("measure ./warehouse --by libelle --where annee 2021 --where annee 2022", "494000.0"),
         ("export ./warehouse ./exports --format csv", "type_bien_key,libelle,ordre_affichage"),
     ]:
@@ -43,7 +43,7 @@ def test_a_failed_check_fails_the_command(run, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["explore ./none", "ingest ./none ./raw", "review ./none", "export ./none ./out", "run wide_sales ./none"],
+    ["explore ./none", "ingest ./none ./raw", "figures ./none", "export ./none ./out", "run wide_sales ./none"],
 )
 def test_a_missing_input_fails_the_command(run, command):
     status, printed = run(command)

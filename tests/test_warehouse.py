@@ -55,14 +55,14 @@ def test_a_failed_fact_withholds_only_the_models_derived_from_it(spark, tmp_path
     assert (stored.fact.count(), stored.dates.count(), stored.rules) == (8, 1461, Rules(prix_m2_max=25000))
 
 
-def test_reviewing_changes_nothing_and_needs_a_warehouse(spark, tmp_path, warehouse):
+def test_reading_the_figures_changes_nothing_and_needs_a_warehouse(spark, tmp_path, warehouse):
     with pytest.raises(MissingInputError):
-        warehouse.review()
+        warehouse.figures()
     with pytest.raises(MissingInputError):
         export_star(warehouse, str(tmp_path / "exports"))
     warehouse.load(write_lines(spark, tmp_path / "lines", BOUNDARY_LINES))
     files = sorted(tmp_path.rglob("*"))
-    sizes = {name: len(rows.collect()) for name, rows in warehouse.review().items()}
+    sizes = {name: len(rows.collect()) for name, rows in warehouse.figures().items()}
     assert sizes == {"control_figures": 1, "median_by_year_type": 4, "top_communes": 0}
     assert sorted(tmp_path.rglob("*")) == files
 
