@@ -93,7 +93,11 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild and test the warehouse from a source."""
-    outcome = Warehouse(spark, options.warehouse).build(options.source, _rules(options))
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.no_checks:
+        warehouse.load(options.source, _rules(options))
+        return
+    outcome = warehouse.build(options.source, _rules(options))
     _show(outcome.summary(), options)
     _conclude(spark, outcome.checks)
 
@@ -179,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--save", help="a new folder for the selected lines, as Parquet")
     command(explore, "source")
     command(validate, "landing", rules=True)
-    command(build, "source", "warehouse", rules=True)
+    own = command(build, "source", "warehouse", rules=True)
+    own.add_argument("--no-checks", action="store_true", help="publish every model without testing it")
     command(check, "warehouse")
     command(figures, "warehouse")
     own = command(measure, "warehouse")

@@ -1,46 +1,20 @@
 """Plausibility bounds for the price per m² learned from each local market, instead of fixed nationwide."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import drop_null_keys
 from deedmart.models.star import DerivedStar
-from deedmart.operators.joins import join_lookup
-from deedmart.storage.scratch import checkpointed
-
-_MARKET = ["code_departement", "type_bien_key"]
-_SPREAD = (
-    "count(*) AS kept",
-    "min(prix_m2) AS lowest_prix_m2",
-    "max(prix_m2) AS highest_prix_m2",
-    "avg(ln(prix_m2)) AS mean",
-    "stddev_pop(ln(prix_m2)) AS deviation",
-)
+from deedmart.operators.clipping import clip_outliers
 
 
 def adaptive_price_bounds(lines: DataFrame, rules: Rules = DEFAULT_RULES, deviations: float = 3.0) -> DataFrame:
-    """Per department and type, drop log prices over `deviations` from the mean until none is left to drop.
+    """Per department and type, the prices per m² that survive dropping outliers again and again.
 
-    Trimming only ever removes the two ends, so a market's state is one row: the range still kept and its
-    moments. Each pass joins that row to the unchanged prices, for the markets that are still shrinking.
+    The candidates are the sales that the fact would hold without its fixed bounds. An outlier's logarithm lies
+    more than `deviations` standard deviations from the mean of those still left.
     """
-    candidates = DerivedStar(lines, rules.without_price_bounds()).sales(*_MARKET, "prix_m2")
-    prices = checkpointed(drop_null_keys(candidates, "code_departement"))
-
-    def is_close(price: str) -> str:
-        # The margin keeps a price that lies exactly on the limit, whichever way the sums were rounded.
-        return f"abs(ln({price}) - mean) <= {deviations}d * deviation + 1e-12"
-
-    settled = F.expr(f"{is_close('lowest_prix_m2')} AND {is_close('highest_prix_m2')}")
-    start = prices.groupBy(*_MARKET).agg(*map(F.expr, _SPREAD))
-    markets = checkpointed(start.selectExpr("*", "kept AS candidates", "0 AS rounds"))
-    while not markets.where(~settled).isEmpty():
-        trimmed = (
-            join_lookup(prices, markets.where(~settled), _MARKET)
-            .where(f"prix_m2 BETWEEN lowest_prix_m2 AND highest_prix_m2 AND {is_close('prix_m2')}")
-            .groupBy(*_MARKET, "candidates", F.expr("rounds + 1 AS rounds"))
-            .agg(*map(F.expr, _SPREAD))
-        )
-        markets = checkpointed(markets.where(settled).unionByName(trimmed))
-    return markets.select(*_MARKET, "candidates", "kept", "rounds", "lowest_prix_m2", "highest_prix_m2")
+    market = ["code_departement", "type_bien_key"]
+    candidates = DerivedStar(lines, rules.without_price_bounds()).sales(*market, "prix_m2")
+    bounds = clip_outliers(drop_null_keys(candidates, *market), market, "prix_m2", deviations)
+    return bounds.withColumnsRenamed({"passes": "rounds", "lowest": "lowest_prix_m2", "highest": "highest_prix_m2"})

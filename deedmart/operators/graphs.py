@@ -75,6 +75,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
     arcs = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    # With this filter stated up front, both sides of the self-join have the same plan and share one shuffle.
+    arcs = arcs.where("node IS NOT NULL")
     best = arcs.groupBy("node").agg(F.min(ranked("neighbour"))["node"].alias("best"))
     two_steps = join_lookup(best, best.selectExpr("node AS best", "best AS next_best"), ["best"])
     return two_steps.select("node", F.least(ranked("best"), ranked("next_best"))["node"].alias("component"))

@@ -83,13 +83,15 @@ def nearest_earlier(points: DataFrame, search: Search) -> DataFrame:
 
 def _spots(points: DataFrame, count: int) -> DataFrame:
     """Each kind, place and day with its position in metres. Its items tie, so `count` of them are enough."""
+    spot = Window.partitionBy(*_SPOT)
     return (
-        points.withColumn("place", F.row_number().over(Window.partitionBy(*_SPOT).orderBy("item")))
+        points.withColumn("place", F.row_number().over(spot.orderBy("item")))
         .where(f"place <= {count}")
-        .groupBy(*_SPOT)
-        .agg(F.collect_list("item").alias("items"))
+        .withColumn("items", F.collect_list("item").over(spot))
+        .where("place = 1")
         .selectExpr(
-            "*",
+            *_SPOT,
+            "items",
             "monotonically_increasing_id() AS spot",
             f"{EARTH_RADIUS_M} * cos(radians(latitude)) * cos(radians(longitude)) AS x",
             f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude)) AS y",

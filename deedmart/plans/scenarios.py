@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedmart.errors import CheckFailedError
+from deedmart.errors import CheckFailedError, ConfigurationError
 from deedmart.models.fact import FACT_COLUMNS, keep_dwellings, line_as_sale, retain_sales
 from deedmart.models.rules import DEFAULT_RULES, THRESHOLDS, Rules
 from deedmart.operators.ordering import first_with_runner_up

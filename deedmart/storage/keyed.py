@@ -1,4 +1,4 @@
-"""A table kept current by a stream of changes, at a cost per batch that depends only on the batch."""
+"""A table kept current by a stream of changes, without rewriting it for every batch."""
 
 from collections.abc import Sequence
 
