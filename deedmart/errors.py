@@ -22,4 +22,4 @@ class CheckFailedError(DeedmartError):
 
 
 class StorageError(DeedmartError):
-    """A file could not be put in place, usually because another writer got there first."""
+    """A file could not be read, or could not be put in place because another writer got there first."""

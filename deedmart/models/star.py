@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.errors import MissingColumnError
@@ -66,31 +66,17 @@ def with_attributes(sales: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 class Star:
-    """The fact built under `rules`, its three dimensions, and the staged lines behind them.
+    """Staged lines, the fact built from them under `rules`, and the fact's three dimensions."""
 
-    The lines are opened only when asked for, so a stored star can be used without reaching its source.
-    """
+    lines: DataFrame
+    fact: DataFrame
+    communes: DataFrame
+    dates: DataFrame
+    types: DataFrame
 
-    def __init__(
-        self,
-        fact: DataFrame,
-        communes: DataFrame,
-        dates: DataFrame,
-        types: DataFrame,
-        open_lines: Callable[[], DataFrame],
-        rules: Rules = DEFAULT_RULES,
-    ):
-        self.spark = fact.sparkSession
-        self.fact = fact
-        self.communes = communes
-        self.dates = dates
-        self.types = types
+    def __init__(self, spark: SparkSession, rules: Rules):
+        self.spark = spark
         self.rules = rules
-        self._open_lines = open_lines
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        return self._open_lines()
 
     @property
     def marts(self) -> dict[str, DataFrame]:
@@ -129,6 +115,27 @@ class Star:
         return self.communes.select("commune_key", *columns)
 
 
+class StoredStar(Star):
+    """A star whose four tables are stored. Its lines are opened only on demand, so the source may be out of reach."""
+
+    def __init__(
+        self,
+        fact: DataFrame,
+        communes: DataFrame,
+        dates: DataFrame,
+        types: DataFrame,
+        open_lines: Callable[[], DataFrame],
+        rules: Rules = DEFAULT_RULES,
+    ):
+        super().__init__(fact.sparkSession, rules)
+        self.fact, self.communes, self.dates, self.types = fact, communes, dates, types
+        self._open_lines = open_lines
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._open_lines()
+
+
 class DerivedStar(Star):
     """A star computed on demand from staged lines, for a report that has no stored warehouse to read.
 
@@ -136,9 +143,8 @@ class DerivedStar(Star):
     """
 
     def __init__(self, lines: DataFrame, rules: Rules = DEFAULT_RULES):
-        self.spark = lines.sparkSession
+        super().__init__(lines.sparkSession, rules)
         self.lines = lines
-        self.rules = rules
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -1,16 +1,19 @@
 """Exact nearest neighbours on the globe, among the points of a trailing window of days.
 
-A fixed grid compares every two points of a busy cell. Three things keep the work per point bounded instead:
+A fixed grid compares every two points of a busy cell. Four things keep the work per point small instead:
 
 * Points of one kind, place and day form one *spot*, which is searched once and offers only a few candidates.
-* Grids get finer until no cell is crowded. A spot whose own small cell already holds enough candidates need
-  not look beyond that cell's farthest corner.
+* Grids get finer until no cell is crowded. A spot whose own small cell already holds enough candidates need not
+  look beyond that cell's farthest corner.
+* A search that still meets a crowded cell goes down into only those parts of it that are near enough to matter.
 * A cell's spots are cut into chunks of consecutive days, and a search opens only the chunks in its window.
 
 Cells are cubes around the Earth's centre, so the poles and the date line need no special case.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +22,17 @@ from deedmart.operators.joins import join_lookup
 from deedmart.storage.scratch import checkpointed
 
 EARTH_RADIUS_M = 6_371_000
+# Each level's cells are this many times narrower than those above. The last level is finer than a micrometre.
 REFINEMENT = 3
 MAX_LEVEL = 20
 CHUNK_SPOTS = 64
+# A cell is crowded if one window has this many more spots than a single place could give it.
+CROWD_SPOTS = 1000
+# Going down stops at cells with this few candidates, which are counted by periods rather than by days.
+LEAF_SPOTS = 200
+PERIODS_PER_WINDOW = 8
+# Covers rounding in the coordinates, which is about a nanometre.
+MARGIN_M = 1e-7
 
 _SPOT = ["kind", "longitude", "latitude", "day"]
 _CELL = ["kind", "level", "cell_x", "cell_y", "cell_z"]
@@ -36,10 +47,9 @@ class Search:
     radius_m: float
     max_age_days: int
 
-    @property
-    def cell_side(self) -> str:
-        """The side of a cell at `level`, in metres, as SQL."""
-        return f"({2 * self.radius_m}d / power({REFINEMENT}, level))"
+    def cell_side(self) -> Column:
+        """The `side` of a cell at `level`, in metres."""
+        return F.expr(f"{2 * self.radius_m}d / power({REFINEMENT}, level) AS side")
 
 
 def nearest_earlier(points: DataFrame, search: Search) -> DataFrame:
@@ -50,29 +60,9 @@ def nearest_earlier(points: DataFrame, search: Search) -> DataFrame:
     equally distant points, the more recent comes first.
     """
     spots = checkpointed(_spots(points, search.count))
-    placed = _placed(spots, range(_finest_level(spots, search) + 1), search)
-    days = checkpointed(_cell_days(placed, search))
-    placed = join_lookup(placed, days, [*_CELL, "day"])
-    chunks = days.groupBy(*_CELL, "chunk").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-
-    probes = join_lookup(_probes(placed, search), chunks, _CELL).where(
-        f"first < day AND last >= day - {search.max_age_days}"
-    )
-    candidates = placed.selectExpr(*_CELL, "chunk", "struct(spot, day, x, y, z) AS other")
-    squared_chord = " + ".join(f"({axis} - other.{axis}) * ({axis} - other.{axis})" for axis in _AXES)
-    closest_first = Window.partitionBy("spot").orderBy("chord", "age", "other_spot")
-    nearest_spots = (
-        probes.join(candidates, [*_CELL, "chunk"])
-        .selectExpr(
-            "spot", "reach", "other.spot AS other_spot", "day - other.day AS age", f"sqrt({squared_chord}) AS chord"
-        )
-        .where(f"age BETWEEN 1 AND {search.max_age_days} AND chord <= reach")
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(f"place <= {search.count}")
-    )
-
     neighbours = (
-        nearest_spots.join(spots.selectExpr("spot AS other_spot", "explode(items) AS neighbour"), "other_spot")
+        _nearest_spots(spots, search)
+        .join(spots.selectExpr("spot AS other_spot", "explode(items) AS neighbour"), "other_spot")
         .withColumn("distance_m", F.expr(f"2 * {EARTH_RADIUS_M}d * asin(chord / 2 / {EARTH_RADIUS_M}d)"))
         .withColumn("position", F.row_number().over(Window.partitionBy("spot").orderBy("place", "neighbour")))
         .where(f"position <= {search.count} AND distance_m <= {search.radius_m}d")
@@ -100,25 +90,56 @@ def _spots(points: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _nearest_spots(spots: DataFrame, search: Search) -> DataFrame:
+    """For each `spot`, its nearest candidates as `other_spot`, with their `place` and straight-line `chord`."""
+    crowded = _crowded_cells(spots, search)
+    finest = len(crowded) + 2 if crowded else 1
+    placed = _placed(spots, range(finest + 1), search)
+    days = checkpointed(_cell_days(placed, search))
+    placed = join_lookup(placed, days.drop("count"), [*_CELL, "day"])
+    probes = _probes(placed, search)
+
+    # The finest level only serves to shorten the reach.
+    placed, days = (rows.where(f"level < {finest}") for rows in (placed, days))
+    if crowded:
+        probes, crowded_cells = checkpointed(probes), reduce(DataFrame.union, crowded)
+        light, heavy = (join_lookup(probes, crowded_cells, _CELL, how) for how in ("left_anti", "left_semi"))
+        probes = light.union(_descend(heavy, days, finest - 1, search))
+    chunks = days.groupBy(*_CELL, "chunk").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    opened = join_lookup(probes, chunks, _CELL).where(f"first < day AND last >= day - {search.max_age_days}")
+    candidates = placed.selectExpr(*_CELL, "chunk", "struct(spot, day, x, y, z) AS other")
+    chord = _length(f"{axis} - other.{axis}" for axis in _AXES)
+    return (
+        opened.join(candidates, [*_CELL, "chunk"])
+        .selectExpr("spot", "reach", "other.spot AS other_spot", "day - other.day AS age", f"{chord} AS chord")
+        .where(f"age BETWEEN 1 AND {search.max_age_days} AND chord <= reach")
+        .withColumn("place", F.row_number().over(Window.partitionBy("spot").orderBy("chord", "age", "other_spot")))
+        .where(f"place <= {search.count}")
+    )
+
+
 def _placed(spots: DataFrame, levels: range, search: Search) -> DataFrame:
     """Each spot with its cell at each of `levels`."""
     at_levels = spots.select("spot", "kind", "day", *_AXES, F.explode(F.lit(list(levels))).alias("level"))
-    return at_levels.selectExpr("*", *[f"floor({axis} / {search.cell_side}) AS cell_{axis}" for axis in _AXES])
+    sized = at_levels.select("*", search.cell_side())
+    return sized.selectExpr("*", *[f"floor({axis} / side) AS cell_{axis}" for axis in _AXES])
 
 
-def _finest_level(spots: DataFrame, search: Search) -> int:
-    """One level below the first at which no cell is crowded within a window. A single place never is."""
+def _crowded_cells(spots: DataFrame, search: Search) -> list[DataFrame]:
+    """The crowded cells of each level, down to the last level that has any."""
     window = F.expr(f"day div {search.max_age_days}")
-    crowded = 2 * search.max_age_days + CHUNK_SPOTS
+    by_level: list[DataFrame] = []
     for level in range(MAX_LEVEL):
-        cells = _placed(spots, range(level, level + 1), search).groupBy(*_CELL, window).count()
-        if cells.where(f"count > {crowded}").isEmpty():
-            return level + 1
-    return MAX_LEVEL
+        sizes = _placed(spots, range(level, level + 1), search).groupBy(*_CELL, window).count()
+        cells = checkpointed(sizes.where(f"count > {search.max_age_days + CROWD_SPOTS}").select(*_CELL))
+        if cells.isEmpty():
+            break
+        by_level.append(cells)
+    return by_level
 
 
 def _cell_days(placed: DataFrame, search: Search) -> DataFrame:
-    """For each cell and day: its `chunk`, and whether the cell has `enough` candidates for a spot of that day."""
+    """For each cell and day: its `count` of spots, its `chunk`, and whether they have `enough` candidates there."""
 
     def spots_older_than(days: int) -> Column:
         frame = Window.partitionBy(*_CELL).orderBy("day").rangeBetween(Window.unboundedPreceding, -days - 1)
@@ -131,6 +152,7 @@ def _cell_days(placed: DataFrame, search: Search) -> DataFrame:
         .selectExpr(
             *_CELL,
             "day",
+            "count",
             # A busy day is a chunk of its own, so that its spots, which cannot serve each other, never meet.
             f"earlier div {CHUNK_SPOTS} * 2 + int(count >= {CHUNK_SPOTS}) AS chunk",
             f"earlier - expired >= {search.count} AS enough",
@@ -138,19 +160,67 @@ def _cell_days(placed: DataFrame, search: Search) -> DataFrame:
     )
 
 
+def _cell_distances() -> tuple[Column, Column]:
+    """How far a spot lies from the nearest and from the farthest point of the cell on its row."""
+    offsets = [f"abs({axis} - (cell_{axis} + 0.5d) * side)" for axis in _AXES]
+    nearest = _length(f"greatest({offset} - side / 2, 0d)" for offset in offsets)
+    farthest = _length(f"{offset} + side / 2" for offset in offsets)
+    return F.expr(nearest), F.expr(f"{farthest} + {MARGIN_M}d")
+
+
+def _length(vector: Iterable[str]) -> str:
+    return "sqrt({})".format(" + ".join(f"({part}) * ({part})" for part in vector))
+
+
 def _probes(placed: DataFrame, search: Search) -> DataFrame:
     """Each spot with the distance within which its neighbours must lie (`reach`), once per cell to search.
 
     The search runs one level above the finest cell with enough candidates, where it touches only a few cells.
     """
-    side = search.cell_side
-    corner = " + ".join(f"power(abs({a} - (cell_{a} + 0.5d) * {side}) + {side} / 2, 2)" for a in _AXES)
-    # The margin covers rounding in the coordinates, which is about a nanometre.
+    nearest, farthest = _cell_distances()
     probes = placed.groupBy("spot", "kind", "day", *_AXES).agg(
-        F.expr(f"least({search.radius_m}d, min(sqrt({corner})) FILTER (WHERE enough)) + 1e-7 AS reach"),
+        F.least(F.lit(search.radius_m + MARGIN_M), F.min(F.when(F.col("enough"), farthest))).alias("reach"),
         F.expr("greatest(0, max(level - 1) FILTER (WHERE enough)) AS level"),
     )
+    probes = probes.select("*", search.cell_side())
     for axis in _AXES:
-        cells = f"sequence(floor(({axis} - reach) / {side}), floor(({axis} + reach) / {side}))"
-        probes = probes.withColumn(f"cell_{axis}", F.explode(F.expr(cells)))
-    return probes
+        first, last = (F.expr(f"floor(({axis} {sign} reach) / side)") for sign in "-+")
+        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    return probes.where(nearest <= F.col("reach"))
+
+
+def _descend(probes: DataFrame, days: DataFrame, last_level: int, search: Search) -> DataFrame:
+    """Replace each probe of a cell with many candidates by probes of that cell's parts, repeatedly.
+
+    At every step, the farthest point of any cell with enough candidates shortens the reach, and so rules out others.
+    """
+    periods = days.groupBy(*_CELL, F.expr(f"day * {PERIODS_PER_WINDOW} div {search.max_age_days}")).agg(
+        F.expr("struct(min(day) AS first, max(day) AS last, sum(count) AS spots) AS period")
+    )
+    cells = checkpointed(periods.groupBy(*_CELL).agg(F.collect_list("period").alias("periods")))
+
+    def spots_between(start: str, end: str) -> Column:
+        inside = f"period.{start} >= day - {search.max_age_days} AND period.{end} < day"
+        return F.expr(f"aggregate(periods, 0L, (seen, period) -> if({inside}, seen + period.spots, seen))")
+
+    nearest, farthest = _cell_distances()
+    shortest = F.min(F.when(spots_between("first", "last") >= search.count, farthest)).over(Window.partitionBy("spot"))
+    is_split = F.expr(f"at_most > {LEAF_SPOTS} AND level < {last_level}")
+    columns, settled = probes.columns, []
+    while True:
+        weighed = checkpointed(
+            join_lookup(probes, cells, _CELL)
+            .withColumn("at_most", spots_between("last", "first"))
+            .withColumn("reach", F.least("reach", shortest))
+            .where((F.col("at_most") > 0) & (nearest <= F.col("reach")))
+            .drop("periods")
+        )
+        settled.append(weighed.where(~is_split).select(*columns))
+        probes = weighed.where(is_split).select(*columns)
+        if probes.isEmpty():
+            return reduce(DataFrame.union, settled)
+        for axis in _AXES:
+            first = F.col(f"cell_{axis}") * REFINEMENT
+            probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, first + REFINEMENT - 1)))
+        probes = probes.withColumn("level", F.col("level") + 1).withColumn("side", search.cell_side())
+        probes = probes.where(nearest <= F.col("reach"))

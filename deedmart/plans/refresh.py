@@ -7,7 +7,7 @@ from deedmart.models.dimensions import commune_dimension, date_dimension, type_d
 from deedmart.models.fact import fact_sales
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import stage_lines
-from deedmart.models.star import Star
+from deedmart.models.star import StoredStar
 from deedmart.plans.export import export_star
 from deedmart.plans.warehouse import Build, Warehouse
 from deedmart.quality.suite import count_failures
@@ -61,7 +61,7 @@ def validate_each_extract(deliveries: Deliveries, rules: Rules = DEFAULT_RULES)
     dates, types = concurrently(
         spark, lambda: checkpointed(date_dimension(fact, within)), lambda: checkpointed(type_dimension(fact, within))
     )
-    failures = count_failures(Star(fact, communes, dates, types, lambda: lines, rules), within)
+    failures = count_failures(StoredStar(fact, communes, dates, types, lambda: lines, rules), within)
     failed = failures.groupBy(*within).agg(F.sort_array(F.collect_list("check_name")).alias("names"))
 
     models = {

@@ -10,7 +10,7 @@ from deedmart.models.dimensions import commune_dimension, date_dimension, type_d
 from deedmart.models.fact import fact_sales
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import STAGING_VIEW, publish_staging
-from deedmart.models.star import COMMUNES, DATES, FACT, MARTS, TYPES, Star
+from deedmart.models.star import COMMUNES, DATES, FACT, MARTS, TYPES, Star, StoredStar
 from deedmart.quality.audits import control_figures
 from deedmart.quality.suite import CHECKS, CheckReport, run_checks
 from deedmart.reports.geography import top_communes
@@ -90,7 +90,8 @@ class Warehouse:
         def open_lines() -> DataFrame:
             return publish_staging(open_source(self.spark, version.notes["source"]))
 
-        return Star(fact, self.tables[COMMUNES].read(), dates, types, open_lines, Rules.of(version.notes["rules"]))
+        rules = Rules.of(version.notes["rules"])
+        return StoredStar(fact, self.tables[COMMUNES].read(), dates, types, open_lines, rules)
 
     def figures(self) -> dict[str, DataFrame]:
         """The tables to read before trusting a dashboard. Nothing in the warehouse is changed."""
@@ -115,7 +116,7 @@ class Warehouse:
         dates, types = concurrently(
             self.spark, lambda: store(DATES, date_dimension(fact)), lambda: store(TYPES, type_dimension(fact))
         )
-        return Star(fact, communes, dates, types, lambda: lines, rules), drafts
+        return StoredStar(fact, communes, dates, types, lambda: lines, rules), drafts
 
     def _publish(self, drafts: dict[str, Version], names: Iterable[str], source: str, rules: Rules) -> None:
         notes = {"source": Files(self.spark, source).absolute(source), "rules": asdict(rules)}

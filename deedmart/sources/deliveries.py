@@ -3,17 +3,19 @@
 import hashlib
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedmart.errors import MissingInputError
+from deedmart.errors import MissingInputError, StorageError
 from deedmart.session import local_frame, shuffle_partitions
-from deedmart.sources.extracts import accepted, classify_deliveries, parse_records
+from deedmart.sources.extracts import NAME_PATTERN, accepted, classify_deliveries, parse_records
 from deedmart.storage.files import FileEntry, Files
 
 LINES_PER_BLOCK = 50_000
@@ -96,7 +98,7 @@ class LandingFolder(Deliveries):
     def __init__(self, spark: SparkSession, path: str):
         files = Files(spark, path)
         entries = [entry for depth in ("*", "*/*") for entry in files.entries(path, depth)]
-        self._entries = {_file_id(entry): entry for entry in entries if not entry.is_folder}
+        self._entries = _by_file_id([entry for entry in entries if not entry.is_folder])
         with ThreadPoolExecutor(HEADER_READERS) as pool:
             headers = pool.map(partial(_header, files), self._entries.values())
         listing = [
@@ -150,12 +152,22 @@ def _spread(blocks: DataFrame) -> DataFrame:
     return blocks.repartition(shuffle_partitions(blocks.sparkSession), "file_id", "block")
 
 
-def _file_id(entry: FileEntry) -> int:
-    if numbered := re.search(r"/file_id=(-?\d+)/[^/]+$", entry.path):
-        return int(numbered.group(1))
-    identity = f"{entry.path} {entry.size} {entry.modified_ms}"
-    return int.from_bytes(hashlib.blake2b(identity.encode(), digest_size=7).digest(), "big")
+def _by_file_id(entries: Collection[FileEntry]) -> dict[int, FileEntry]:
+    files_in = Counter(entry.folder for entry in entries)
+
+    def file_id(entry: FileEntry) -> int:
+        if files_in[entry.folder] == 1 and (numbered := re.search(r"/file_id=(0|-?[1-9][0-9]*)$", entry.folder)):
+            return int(numbered.group(1))
+        identity = f"{entry.path} {entry.size} {entry.modified_ms}"
+        return int.from_bytes(hashlib.blake2b(identity.encode(), digest_size=7).digest(), "big")
+
+    return {file_id(entry): entry for entry in entries}
 
 
 def _header(files: Files, entry: FileEntry) -> str | None:
-    return files.first_line(entry.path) if entry.size and entry.name.endswith(".csv.gz") else None
+    if not entry.size or not re.fullmatch(NAME_PATTERN, entry.name):
+        return None
+    try:
+        return files.first_line(entry.path)
+    except Py4JJavaError as error:
+        raise StorageError(f"Could not read {entry.path}: {error.java_exception.getMessage()}") from error

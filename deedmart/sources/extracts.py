@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from deedmart.functions.csv_text import split_record, unquote
 
-_NAME_PATTERN = r"^mutations_([0-9A-Z]+)_([0-9]{4})\.csv\.gz\z"
+NAME_PATTERN = r"mutations_([0-9A-Z]+)_([0-9]{4})\.csv\.gz"
+_WHOLE_NAME = rf"^{NAME_PATTERN}\z"
 
 # The publisher's columns, in their usual order. Any other column of an extract goes to `extra_fields`.
 RAW_COLUMNS = (
@@ -51,8 +52,8 @@ def classify_deliveries(log: DataFrame) -> DataFrame:
     return (
         log.selectExpr(
             "*",
-            f"nullif(regexp_extract(file_name, r'{_NAME_PATTERN}', 1), '') AS departement",
-            f"try_cast(regexp_extract(file_name, r'{_NAME_PATTERN}', 2) AS int) AS millesime",
+            f"nullif(regexp_extract(file_name, r'{_WHOLE_NAME}', 1), '') AS departement",
+            f"try_cast(regexp_extract(file_name, r'{_WHOLE_NAME}', 2) AS int) AS millesime",
             "coalesce(header_line, '') <> '' AS has_header",
         )
         .withColumn("arrival", F.row_number().over(arrival))

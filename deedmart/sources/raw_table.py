@@ -111,7 +111,10 @@ def read_extracts(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def open_source(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines at `path`, which is a raw table, a landing folder of extracts, or plain Parquet."""
+    """The raw lines at `path`, which is a raw table, a landing folder of extracts, or plain Parquet.
+
+    A landing folder is unzipped again by every job that reads it, so a large one should be ingested first.
+    """
     files = Files(spark, path)
     raw = RawTable(spark, path)
     if raw.table.exists():

@@ -24,6 +24,10 @@ class FileEntry:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def folder(self) -> str:
+        return self.path.rsplit("/", 1)[0]
+
 
 class Files:
     """The Hadoop file system that holds `root`: local disk, HDFS or an object store."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from deedmart.errors import MissingInputError
+from deedmart.errors import MissingInputError, StorageError
 from deedmart.sources import deliveries
 from deedmart.sources.deliveries import LandingFolder
 from deedmart.sources.inventory import redelivery_changes, select_extracts
@@ -114,6 +114,22 @@ def test_selecting_reads_only_the_requested_extracts(folder, landed, raw):
         select_extracts(raw, ["1"], [2021])
 
 
+def test_a_numbered_subfolder_names_its_file_only_if_it_is_alone(folder, landed):
+    for path in (f"file_id=7/{FIRST}", f"file_id=8/{FIRST}", f"file_id=8/{SECOND}"):
+        deliver(folder / path, [])
+    names = column_by(landed().log, "file_id", "file_name")
+    assert (len(names), names[7], 8 in names) == (3, FIRST, False)
+
+
+def test_an_extract_that_is_not_gzip_is_named_but_a_stray_file_is_not_opened(folder, landed):
+    folder.mkdir()
+    (folder / "notes.csv.gz").write_text("plain text")
+    assert bag(landed().log, "status") == {("ignored",): 1}
+    (folder / FIRST).write_text("plain text, though long enough to hold a gzip header")
+    with pytest.raises(StorageError, match=FIRST):
+        landed()
+
+
 def test_having_no_extract_is_a_failure(spark, folder, landed, raw):
     with pytest.raises(MissingInputError):
         open_source(spark, str(folder))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from deedmart.operators import neighbours
 from deedmart.operators.graphs import connected_components, follow_pointers
 from deedmart.operators.joins import join_groups, join_lookup
 from deedmart.operators.neighbours import EARTH_RADIUS_M, Search, nearest_earlier
@@ -115,7 +116,9 @@ def great_circle(first, second):
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(half))
 
 
-def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, either_scale):
+def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, either_scale, monkeypatch):
+    for limit in ("CROWD_SPOTS", "CHUNK_SPOTS", "LEAF_SPOTS"):
+        monkeypatch.setattr(neighbours, limit, 16)
     draw = random.Random(3)
     places = [
         *[(1.44 + draw.gauss(0, 0.0002), 43.6 + draw.gauss(0, 0.0002)) for _ in range(700)],
@@ -125,6 +128,8 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark
         *[(draw.uniform(-180, 180), draw.uniform(89.99, 90)) for _ in range(40)],
     ]
     points = [(item, draw.choice("aaab"), draw.randrange(-4, 12), *place) for item, place in enumerate(places)]
+    # A new estate beside the crowd, sold in one day.
+    points += [(len(places) + item, "a", 9, 1.445 + draw.gauss(0, 0.0001), 43.601) for item in range(100)]
     rows = stored(spark, points, "item int, kind string, day int, longitude double, latitude double")
     found = defaultdict(list)
     for row in sorted(nearest_earlier(rows, Search(count=3, radius_m=1000.0, max_age_days=8)).collect()):

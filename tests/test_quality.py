@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedmart.errors import CheckFailedError
-from deedmart.models.star import Star
+from deedmart.models.star import StoredStar
 from deedmart.quality.audits import control_figures
 from deedmart.quality.checks import check_deduplicated
 from deedmart.quality.profile import explore_source, unreadable_lines
@@ -16,7 +16,7 @@ from tests.builders import BOUNDARY_LINES, bag, column_by, line, raw_frame, star
 @pytest.fixture(scope="module")
 def star(spark):
     derived = star_of(spark, BOUNDARY_LINES)
-    return Star(*map(checkpointed, derived.marts.values()), lambda: derived.lines)
+    return StoredStar(*map(checkpointed, derived.marts.values()), lambda: derived.lines)
 
 
 def test_a_sound_star_passes_all_24_checks(star):
@@ -31,7 +31,7 @@ def test_a_star_damaged_in_every_way_fails_every_check(star):
         return checkpointed(kept.union(kept).union(nulls))
 
     types = star.types.withColumn("libelle", F.lit("Garage"))
-    broken = Star(
+    broken = StoredStar(
         damaged(star.fact.withColumn("prix_m2", F.expr("prix_m2 + if(prix_m2 > 300, 0.01, -0.01)")), "false"),
         damaged(star.communes, "commune_key = '01002'"),
         damaged(star.dates, "annee > 2021"),
