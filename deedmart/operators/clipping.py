@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.operators.joins import join_lookup
-from deedmart.session import max_group_rows
+from deedmart.operators.sizing import large_groups
 from deedmart.storage.scratch import checkpointed
 
 # Keeps a value that lies exactly on the limit, whichever way the sums were rounded.
@@ -24,8 +24,8 @@ def clip_outliers(rows: DataFrame, by: Sequence[str], column: str, deviations: f
     the `lowest` and `highest` value kept. `rows` is read several times, so it should be stored or checkpointed.
     """
     values = rows.select(*by, F.col(column).alias("value"))
-    large = checkpointed(values.groupBy(*by).count().where(F.col("count") > max_group_rows(rows.sparkSession)))
-    if large.isEmpty():
+    large = large_groups(values, by)
+    if large is None:
         return _clip_in_tasks(values, by, deviations)
     of_small, of_large = (join_lookup(values, large, by, how) for how in ("left_anti", "left_semi"))
     return _clip_in_tasks(of_small, by, deviations).union(_clip_by_passes(checkpointed(of_large), by, deviations))

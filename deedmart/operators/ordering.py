@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmart.operators.sizing import has_large_group
+from deedmart.operators.sizing import large_groups
 from deedmart.storage.scratch import checkpointed
 
 
@@ -38,7 +38,7 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     is lent to the next slice as a possible predecessor.
     """
     previous = F.lag(F.struct(*[name for name in rows.columns if name not in key]))
-    if not has_large_group(rows, key):
+    if large_groups(rows, key) is None:
         return rows.withColumn("previous", previous.over(Window.partitionBy(*key).orderBy(*order)))
 
     # Range bounds are sampled rows, so no slice but the last can be empty.

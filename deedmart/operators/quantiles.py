@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmart.operators.joins import join_lookup
-from deedmart.operators.sizing import has_large_group
+from deedmart.operators.sizing import large_groups
 from deedmart.session import max_group_rows
 from deedmart.storage.scratch import checkpointed
 
@@ -58,15 +58,11 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quanti
     others = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
     if not quantiles:
         return rows.groupBy(*by).agg(*others)
-    if not has_large_group(rows, by):
+    keyed = rows.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    large = large_groups(keyed, ["_group"], *others, _whole_ranges(quantiles).alias("_ranges"))
+    if large is None:
         return _sort_each_group(rows, by, others, quantiles).select(*by, *measures)
 
-    keyed = rows.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    large = checkpointed(
-        keyed.groupBy("_group")
-        .agg(*others, F.count("*").alias("_rows"), _whole_ranges(quantiles).alias("_ranges"))
-        .where(F.col("_rows") > max_group_rows(rows.sparkSession))
-    )
     selected = _select_ranks(_values(keyed, quantiles), large.select("_group", F.inline("_ranges")), quantiles)
     narrowed = large.join(selected, "_group", "left").select(*[f"_group.{name}" for name in by], *measures)
     if not by:

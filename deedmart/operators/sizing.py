@@ -1,12 +1,14 @@
-"""The two size checks by which operators choose between their direct form and their split form."""
+"""The size checks by which operators choose between their direct form and their split form."""
 
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from deedmart.session import max_broadcast_bytes, max_group_rows
 from deedmart.storage.files import Files
+from deedmart.storage.scratch import checkpointed
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -14,15 +16,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _files_within(rows, max_broadcast_bytes(rows.sparkSession), Files.size)
 
 
-def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether any group has more rows than one task should hold.
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the footers of the Parquet files behind `rows` show too few rows to make a large group."""
+    is_parquet = all(uri.endswith(".parquet") for uri in rows.inputFiles())
+    return is_parquet and _files_within(rows, max_group_rows(rows.sparkSession), Files.parquet_rows)
 
-    Groups are counted, unless the footers of the files behind `rows` show too few rows to make a large one.
-    """
-    limit = max_group_rows(rows.sparkSession)
-    if all(uri.endswith(".parquet") for uri in rows.inputFiles()) and _files_within(rows, limit, Files.parquet_rows):
-        return False
-    return not rows.groupBy(*by).count().where(f"count > {limit}").isEmpty()
+
+def large_groups(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame | None:
+    """The groups with more rows than one task should hold, checkpointed with `aggregates`; None without any."""
+    if fits_one_task(rows):
+        return None
+    groups = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *aggregates)
+    large = checkpointed(groups.where(F.col("_rows") > max_group_rows(rows.sparkSession)))
+    return None if large.isEmpty() else large
 
 
 def _files_within(rows: DataFrame, limit: int, amount_in: Callable[[Files, str], int]) -> bool:

@@ -1,9 +1,10 @@
+-- NaN is tested as text: Parquet statistics leave it out, and DuckDB would fold isnan() to false from them.
 with limits as (
     select
         rule_set_id,
-        coalesce(nullif(surface_bati_min, 'nan'), 9) as area,
-        coalesce(nullif(prix_m2_min, 'nan'), 300) as low,
-        coalesce(nullif(prix_m2_max, 'nan'), 20000) as high
+        if(surface_bati_min::text <> 'nan', surface_bati_min, 9) as area,
+        if(prix_m2_min::text <> 'nan', prix_m2_min, 300) as low,
+        if(prix_m2_max::text <> 'nan', prix_m2_max, 20000) as high
     from rule_sets
 ),
 sales as (

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.errors import ConfigurationError
+from deedmart.session import is_local
 from deedmart.storage.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 

@@ -13,7 +13,7 @@ from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import drop_null_keys, stage_lines, type_lines
 from deedmart.sources.extracts import classify_deliveries, parse_records
 from deedmart.storage.keyed import DELETED
-from deedmart.streaming.streams import drain, maintain, state_on_disk
+from deedmart.streaming.streams import drain, maintain
 
 
 def stage_extract_records(records: DataFrame, deliveries: DataFrame, target: str) -> DataFrame:
@@ -49,8 +49,7 @@ def maintain_fact(raw: DataFrame, target: str, rules: Rules = DEFAULT_RULES) ->
     judged = transfers.withColumn(DELETED, ~is_retained(rules).eqNullSafe(True))
     # A transfer that fails on its first line was never published, so there is nothing to retract.
     changes = assign_keys(judged.where(f"NOT {DELETED} OR nb_locaux_batis > 1"), carry=[DELETED])
-    with state_on_disk(raw.sparkSession):
-        return maintain(changes, ["id_mutation"], target)
+    return maintain(changes, ["id_mutation"], target, large_state=True)
 
 
 def maintain_commune_dimension(raw: DataFrame, target: str) -> DataFrame:

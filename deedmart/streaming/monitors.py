@@ -7,7 +7,7 @@ from deedmart.functions.calendar import utc_day
 from deedmart.functions.parsing import parse_price
 from deedmart.models.staging import drop_null_keys, type_lines
 from deedmart.storage.keyed import KeyedTable
-from deedmart.streaming.streams import maintain, state_on_disk
+from deedmart.streaming.streams import maintain
 
 LATE_AFTER_DAYS = 365
 
@@ -63,5 +63,4 @@ def track_latest_revisions(revisions: DataFrame, target: str) -> DataFrame:
             )
         )
 
-    with state_on_disk(revisions.sparkSession):
-        return maintain(totals, ["id_mutation"], target, latest_of_touched)
+    return maintain(totals, ["id_mutation"], target, latest_of_touched, large_state=True)

@@ -1,12 +1,11 @@
 """Opening a folder of arriving Parquet files as a stream, and running a query over what has arrived."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from deedmart.session import local_frame
+from deedmart.session import is_local, local_frame, unless_set
 from deedmart.sources.extracts import RAW_COLUMNS
 from deedmart.storage.keyed import KeyedTable
 
@@ -47,10 +46,12 @@ def maintain(
     key: Sequence[str],
     target: str,
     to_changes: Callable[[DataFrame, int], DataFrame] = lambda groups, batch_id: groups,
+    large_state: bool = False,
 ) -> DataFrame:
     """`drain` a streaming aggregation into the keyed table `<target>/table`, and return that table's rows.
 
-    `to_changes` turns the groups that a batch updated into changes of the table.
+    `to_changes` turns the groups that a batch updated into changes of the table. `large_state` says that the
+    number of groups grows with the data.
     """
     spark = updates.sparkSession
     table = KeyedTable(spark, f"{target}/table", key)
@@ -58,21 +59,13 @@ def maintain(
     def apply(groups: DataFrame, batch_id: int) -> None:
         table.apply(to_changes(groups, batch_id), batch_id)
 
-    drain(updates.writeStream.outputMode("update").foreachBatch(apply), target)
+    settings = dict(STATE_ON_DISK) if large_state else {}
+    if is_local(spark):
+        # State partitions are never coalesced, and on one machine Spark's default of 200 is all overhead.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with unless_set(spark, settings):
+        drain(updates.writeStream.outputMode("update").foreachBatch(apply), target)
     if not table.table.exists():
         # Nothing has arrived yet. Readers should still find a table, with its columns.
         apply(local_frame(spark, [], updates.schema), -1)
     return table.read()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started inside keep their state in RocksDB, unless the session has chosen otherwise."""
-    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

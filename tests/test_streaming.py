@@ -10,7 +10,7 @@ from deedmart.streaming.models import (
     stage_extract_records,
 )
 from deedmart.streaming.monitors import monitor_load_quality, track_latest_revisions
-from deedmart.streaming.streams import LINE_SCHEMA, RECORD_SCHEMA, REVISION_SCHEMA, read_stream
+from deedmart.streaming.streams import LINE_SCHEMA, RECORD_SCHEMA, REVISION_SCHEMA, STATE_ON_DISK, read_stream
 from tests.builders import bag, line, revision, star_of, stopped_before_publishing, write_lines
 
 BATCHES = [
@@ -32,6 +32,8 @@ def test_fact_inserts_and_retracts_sales(spark, tmp_path):
             with stopped_before_publishing("table"):
                 maintain_fact(stream, target)
         assert bag(maintain_fact(stream, target)) == bag(star_of(spark, seen).fact)
+    assert "RocksDB" in (tmp_path / "fact/checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
 
 
 def test_commune_dimension_counts_a_batch_once_even_if_it_is_replayed(spark, tmp_path):
