@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,16 @@ from deedmart.streaming import models, monitors
 from deedmart.streaming.streams import LINE_SCHEMA, RECORD_SCHEMA, REVISION_SCHEMA, read_stream
 
 _QUERY_PACKAGES = ("sources", "models", "quality", "plans", "measures", "reports", "learning")
+_REPORT_MODULES = (
+    "reports.overview",
+    "reports.trends",
+    "reports.geography",
+    "reports.typology",
+    "reports.links",
+    "reports.approximate",
+    "learning.indices",
+    "learning.forecast",
+)
 _STREAMS = {
     "records": (RECORD_SCHEMA, models.stage_extract_records),
     "fact": (LINE_SCHEMA, models.maintain_fact),
@@ -39,27 +49,48 @@ _STREAMS = {
 }
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of a `queries` module that turns a data folder into a DataFrame."""
+def _public_functions(modules: Iterable[str]) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in (import_module(f"deedmart.{package}.queries") for package in _QUERY_PACKAGES)
+        for module in (import_module(f"deedmart.{name}") for name in modules)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of a `queries` module. Each turns a data folder into a DataFrame."""
+    return _public_functions(f"{package}.queries" for package in _QUERY_PACKAGES)
+
+
+def star_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The reports that need nothing but a star."""
+
+    def required(function: Callable) -> list[str]:
+        return [name for name, item in inspect.signature(function).parameters.items() if item.default is item.empty]
+
+    functions = _public_functions(_REPORT_MODULES)
+    return {name: function for name, function in functions.items() if required(function) == ["star"]}
+
+
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _save_or_show(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        _show(rows, options)
+
+
 def _rules(options: argparse.Namespace) -> Rules:
     return Rules.of({name: getattr(options, name) for name in THRESHOLDS})
 
 
-def _conclude(spark: SparkSession, report: CheckReport) -> None:
-    report.to_frame(spark).show(len(CHECKS), truncate=False)
-    report.raise_if_failed()
+def _conclude(spark: SparkSession, checks: CheckReport) -> None:
+    checks.to_frame(spark).show(len(CHECKS), truncate=False)
+    checks.raise_if_failed()
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,9 +116,9 @@ def explore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and test a star from each landed extract alone, without publishing anything."""
-    report = checkpointed(validate_each_extract(LandingFolder(spark, options.landing), _rules(options)))
-    _show(report.orderBy("passed", "file_name"), options)
-    if failed := report.where("NOT passed").count():
+    extracts = checkpointed(validate_each_extract(LandingFolder(spark, options.landing), _rules(options)))
+    _show(extracts.orderBy("passed", "file_name"), options)
+    if failed := extracts.where("NOT passed").count():
         raise CheckFailedError(f"{failed} extract(s) failed a check")
 
 
@@ -105,11 +136,11 @@ def build(spark: SparkSession, options: argparse.Namespace) -> None:
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the checks on a stored warehouse, showing the offending rows of those that fail."""
     star = Warehouse(spark, options.warehouse).star()
-    report = run_checks(star)
-    for failed in report.failed():
+    checks = run_checks(star)
+    for failed in checks.failed():
         print(failed.name)
         _show(failed.offenders(star), options)
-    _conclude(spark, report)
+    _conclude(spark, checks)
 
 
 def figures(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,6 +159,11 @@ def measure(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(measures.orderBy(*options.by) if options.by else measures, options)
 
 
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compute one report from the stored warehouse."""
+    _save_or_show(star_reports()[options.name](Warehouse(spark, options.warehouse).star()), options)
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the four marts for a dashboard tool."""
     _show(export_star(Warehouse(spark, options.warehouse), options.exports, options.format), options)
@@ -154,11 +190,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     query = named_queries()[options.query]
     stores_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, options.data_dir, **({"output": options.output} if stores_tables else {}))
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        _show(result, options)
+    _save_or_show(query(spark, options.data_dir, **({"output": options.output} if stores_tables else {})), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -191,6 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--by", nargs="*", default=[], metavar="COLUMN")
     own.add_argument("--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"))
     own.add_argument("--base-year", type=int, default=BASE_YEAR)
+    own = command(report)
+    own.add_argument("name", choices=sorted(star_reports()), metavar="name", help="one of: %(choices)s")
+    own.add_argument("warehouse")
+    own.add_argument("--save", help="a new folder for the result, as Parquet")
     command(export, "warehouse", "exports").add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     command(refresh, "landing", "warehouse", "exports", rules=True)
     own = command(stream, "arrivals", "target")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MONTH_NAMES = "January February March April May June July August September October November December"
+
 # The calendar's columns, in order, as expressions of `date_key`.
 CALENDAR_ATTRIBUTES = {
     "date_key": "date_key",
@@ -10,7 +12,7 @@ CALENDAR_ATTRIBUTES = {
     "annee": "bigint(year(date_key))",
     "trimestre": "bigint(quarter(date_key))",
     "mois": "bigint(month(date_key))",
-    "nom_mois": "date_format(date_key, 'MMMM')",
+    "nom_mois": f"element_at(split('{_MONTH_NAMES}', ' '), month(date_key))",
     "jour_du_mois": "bigint(day(date_key))",
     "jour_semaine": "bigint(dayofweek(date_key) - 1)",
     "est_week_end": "dayofweek(date_key) IN (1, 7)",

@@ -1,10 +1,11 @@
 """Delivered extracts, found either as gzip files in a landing folder or recorded in two tables."""
 
 import hashlib
+import math
 import re
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -18,7 +19,8 @@ from deedmart.session import local_frame, shuffle_partitions
 from deedmart.sources.extracts import NAME_PATTERN, accepted, classify_deliveries, parse_records
 from deedmart.storage.files import FileEntry, Files
 
-LINES_PER_BLOCK = 50_000
+# Consecutive lines stay together, because the lines of one transfer compress well side by side.
+LINES_PER_DEAL = 10_000
 # Only the first line of each file is fetched while listing, which on an object store is mostly waiting.
 HEADER_READERS = 8
 
@@ -85,7 +87,10 @@ class RecordedDeliveries(Deliveries):
 
     def records(self, chosen: Collection[Delivery], clustered: bool = False) -> DataFrame:
         records = self._rows.where(_is_among(chosen)).select("file_id", "line_text")
-        return _spread(records.withColumn("block", F.expr(_block()))).drop("block") if clustered else records
+        if not clustered:
+            return records
+        sizes = dict(records.groupBy("file_id").count().collect())
+        return _spread(records.withColumn("block", F.expr(_block(self.spark, sizes)))).drop("block")
 
 
 class LandingFolder(Deliveries):
@@ -118,7 +123,8 @@ class LandingFolder(Deliveries):
     def records(self, chosen: Collection[Delivery], clustered: bool = False) -> DataFrame:
         """Always clustered: one task must unzip a whole file, so blocks of its lines go on to other tasks."""
         headers = self.log.select("file_id", "file_name", "first_line").where(_is_among(chosen))
-        text = self.spark.read.text([self._entries[delivery.file_id].path for delivery in chosen], lineSep="\n")
+        sizes = {delivery.file_id: self._entries[delivery.file_id].size for delivery in chosen}
+        text = self.spark.read.text([self._entries[file_id].path for file_id in sizes], lineSep="\n")
         # Lines equal to the header share block -1. One of them is the header, and any others are records.
         blocks = (
             text.select("value", "_metadata.file_name")
@@ -126,7 +132,7 @@ class LandingFolder(Deliveries):
             .selectExpr(
                 "file_id",
                 f"{_without_return('value')} AS line_text",
-                f"if(value = first_line, -1, {_block()}) AS block",
+                f"if(value = first_line, -1, {_block(self.spark, sizes)}) AS block",
             )
         )
         place = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("block"))
@@ -143,12 +149,16 @@ def _is_among(chosen: Collection[Delivery]) -> str:
     return "file_id IN ({})".format(", ".join(str(delivery.file_id) for delivery in chosen) or "NULL")
 
 
-def _block() -> str:
-    return f"monotonically_increasing_id() div {LINES_PER_BLOCK}"
+def _block(spark: SparkSession, sizes: Mapping[int, int]) -> str:
+    """Deal each file's lines into as many blocks as its share of all `sizes` deserves tasks, as SQL."""
+    per_task = sum(sizes.values()) / shuffle_partitions(spark)
+    large = ", ".join(f"{file_id}L, {math.ceil(size / per_task)}" for file_id, size in sizes.items() if size > per_task)
+    blocks = f"coalesce(map({large})[file_id], 1)" if large else "1"
+    return f"monotonically_increasing_id() div {LINES_PER_DEAL} % {blocks}"
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
-    """Deal out whole blocks, so that a large file is shared among tasks and a small one stays in one."""
+    """Shuffle whole blocks, so that a large file is shared among tasks and a small one stays in one."""
     return blocks.repartition(shuffle_partitions(blocks.sparkSession), "file_id", "block")
 
 

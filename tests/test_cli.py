@@ -1,8 +1,10 @@
 """The command line, from a landing folder to exports."""
 
+from pathlib import Path
+
 import pytest
 
-from deedmart.cli import main
+from deedmart.cli import main, named_queries
 from tests.builders import BOUNDARY_LINES, deliver, line, write_lines
 
 
@@ -27,6 +29,7 @@ def test_the_usual_sequence_of_commands(run, tmp_path):
         ("check ./warehouse", "accepted_values"),
         ("figures ./warehouse", "804000.5"),
         ("measure ./warehouse --by libelle --where annee 2021 --where annee 2022", "494000.0"),
+        ("report monthly_sales ./warehouse", "September"),
         ("export ./warehouse ./exports --format csv", "type_bien_key,libelle,ordre_affichage"),
     ]:
         status, printed = run(command)
@@ -50,6 +53,11 @@ def test_a_missing_input_fails_the_command(run, command):
     assert status == 1 and "No " in printed
 
 
+def test_every_named_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in catalogue] == []
+
+
 def test_named_queries_and_streams(spark, run, tmp_path):
     write_lines(spark, tmp_path / "mutation_lines.parquet", BOUNDARY_LINES)
     assert run("run fact_sales ./ --output ./tables --save ./result")[0] == 0

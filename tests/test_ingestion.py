@@ -44,7 +44,7 @@ def test_columns_are_matched_by_name_and_extra_ones_stay_available(folder, lande
 
 
 def test_a_file_cut_into_blocks_loses_only_its_header(folder, landed, monkeypatch):
-    monkeypatch.setattr(deliveries, "LINES_PER_BLOCK", 7)
+    monkeypatch.setattr(deliveries, "LINES_PER_DEAL", 7)
     deliver(folder / FIRST, "\n".join(["id_mutation", *["a", "id_mutation", "b"] * 20]))
     assert bag(landed().lines(), "id_mutation") == {("a",): 20, ("id_mutation",): 20, ("b",): 20}
 
