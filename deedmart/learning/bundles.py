@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.learning.valuation import DWELLING_COLUMNS, FEATURES, train_valuation
+from deedmart.learning.valuation import DWELLING_COLUMNS, FEATURES, Valuation, train_valuation
 from deedmart.models.fact import assign_keys, collapse_transfers, is_retained, unit_price
 from deedmart.models.rules import DEFAULT_RULES, OUTBUILDING, Rules
 from deedmart.models.staging import stage_lines
@@ -29,34 +29,21 @@ def split_bundled_prices(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     and it holds no shop or other premises whose value is unknown.
     """
     lines = stage_lines(raw, carry=["id_parcelle", "nature_culture"])
-    transfers = checkpointed(_market_transfers(lines, rules))
-    bundles = transfers.where("nb_locaux_batis + outbuildings > 1").selectExpr(
-        "id_mutation", "date_key", "annee", "valeur_fonciere AS transfer_price", "is_clear", "nb_locaux_batis"
-    )
-    model, premises = concurrently(
+    transfers, premises = concurrently(
         raw.sparkSession,
-        lambda: train_valuation(transfers.where("is_sale AND annee IS NOT NULL"), _FEATURES, rules),
-        lambda: checkpointed(_premises(lines, bundles, rules)),
+        lambda: checkpointed(_market_transfers(lines, rules)),
+        lambda: checkpointed(_premises(lines, rules)),
     )
-
-    # Without any sale to learn from, the price is split by floor area.
-    alone = premises.withColumn("outbuildings", F.lit(0))
-    valued = model.estimate(alone) if model else alone.withColumn("estimated_price", F.col("surface_bati"))
-    elasticity = max(model.fit.slopes["annexes"], 0.0) if model else 0.0
-    valued = checkpointed(valued)
-    totals = valued.groupBy("id_mutation").agg(
-        F.expr("sum(units * estimated_price) AS dwellings_value"),
-        F.expr(f"sum(if({_IS_OUTBUILDING}, 0, units)) AS dwelling_units"),
-        F.expr(f"sum(if({_IS_OUTBUILDING}, units, 0)) AS outbuilding_units"),
+    model = train_valuation(transfers.where("is_sale AND annee IS NOT NULL"), _FEATURES, rules)
+    bundles = transfers.where("nb_locaux_batis + outbuildings > 1").selectExpr(
+        "id_mutation",
+        "date_key",
+        "annee",
+        "valeur_fonciere AS transfer_price",
+        f"is_clear AND nb_locaux_batis > {rules.max_dwellings} AS is_recoverable",
     )
-    dwellings_share = f"power(1 + outbuilding_units / dwelling_units, -{elasticity!r}d)"
-    share = f"""if({_IS_OUTBUILDING},
-                   (1 - {dwellings_share}) * units / outbuilding_units,
-                   {dwellings_share} * units * estimated_price / dwellings_value)"""
-    dropped_by_fact = F.expr(f"is_clear AND nb_locaux_batis > {rules.max_dwellings}")
     return (
-        join_lookup(valued, totals, ["id_mutation"])
-        .withColumn("share", F.expr(share))
+        _with_shares(checkpointed(join_lookup(premises, bundles, ["id_mutation"])), model)
         .withColumn("allocated_price", F.expr("share * transfer_price"))
         .withColumn("prix_m2", F.expr("try_divide(allocated_price, units * surface_bati)"))
         .select(
@@ -69,7 +56,7 @@ def split_bundled_prices(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
             "share",
             "allocated_price",
             "prix_m2",
-            (dropped_by_fact & rules.has_plausible_unit_price()).eqNullSafe(True).alias("recovered"),
+            (F.col("is_recoverable") & rules.has_plausible_unit_price()).eqNullSafe(True).alias("recovered"),
         )
     )
 
@@ -89,12 +76,12 @@ def _market_transfers(lines: DataFrame, rules: Rules) -> DataFrame:
     return keyed.select("id_mutation", "date_key", "valeur_fonciere", "prix_m2", *DWELLING_COLUMNS, *extras)
 
 
-def _premises(lines: DataFrame, bundles: DataFrame, rules: Rules) -> DataFrame:
-    """The bundles' premises. The source repeats them for each land use, so only the fullest use is counted."""
-    key = [*bundles.columns, *_PREMISES]
+def _premises(lines: DataFrame, rules: Rules) -> DataFrame:
+    """Each transfer's dwellings and outbuildings. They are repeated per land use, so only the fullest use counts."""
+    key = ["id_mutation", *_PREMISES]
     place = [F.min(name).alias(name) for name in ("code_commune", "longitude", "latitude")]
     return (
-        join_lookup(lines.where(rules.is_dwelling() | F.expr(_IS_OUTBUILDING)), bundles, ["id_mutation"])
+        lines.where(rules.is_dwelling() | F.expr(_IS_OUTBUILDING))
         .withColumn("surface_bati", F.expr(f"if({_IS_OUTBUILDING}, NULL, surface_reelle_bati)"))
         .withColumn("nombre_pieces", F.expr(f"if({_IS_OUTBUILDING}, NULL, nombre_pieces)"))
         .groupBy(*key, "nature_culture", "surface_terrain")
@@ -103,3 +90,25 @@ def _premises(lines: DataFrame, bundles: DataFrame, rules: Rules) -> DataFrame:
         .agg(F.max("units").alias("units"), F.max("surface_terrain").alias("surface_terrain"), *place)
         .selectExpr("*", "code_commune AS commune_key", "type_local AS type_bien_key")
     )
+
+
+def _with_shares(premises: DataFrame, model: Valuation | None) -> DataFrame:
+    """Add each row's `share` of its transfer. Without a model, the dwellings share all of it by floor area.
+
+    Outbuildings together get the premium that their number per dwelling adds to a single sale.
+    """
+    if model:
+        valued = checkpointed(model.estimate(premises.withColumn("outbuildings", F.lit(0))))
+        elasticity = max(model.fit.slopes["annexes"], 0.0)
+    else:
+        valued, elasticity = premises.withColumn("estimated_price", F.col("surface_bati")), 0.0
+    totals = valued.groupBy("id_mutation").agg(
+        F.expr("sum(units * estimated_price) AS dwellings_value"),
+        F.expr(f"sum(if({_IS_OUTBUILDING}, 0, units)) AS dwelling_units"),
+        F.expr(f"sum(if({_IS_OUTBUILDING}, units, 0)) AS outbuilding_units"),
+    )
+    of_dwellings = F.pow(F.expr("1 + outbuilding_units / dwelling_units"), -elasticity)
+    share = F.when(F.expr(_IS_OUTBUILDING), (1 - of_dwellings) * F.expr("units / outbuilding_units")).otherwise(
+        of_dwellings * F.expr("units * estimated_price / dwellings_value")
+    )
+    return join_lookup(valued, totals, ["id_mutation"]).withColumn("share", share)

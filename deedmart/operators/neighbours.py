@@ -109,6 +109,7 @@ def _nearest_spots(spots: DataFrame, search: Search) -> DataFrame:
     opened = join_lookup(probes, chunks, _CELL).where(f"first < day AND last >= day - {search.max_age_days}")
     candidates = placed.selectExpr(*_CELL, "chunk", "struct(spot, day, x, y, z) AS other")
     chord = _length(f"{axis} - other.{axis}" for axis in _AXES)
+    # Both sides come straight from a shuffle, so adaptive execution splits a chunk that many spots open.
     return (
         opened.join(candidates, [*_CELL, "chunk"])
         .selectExpr("spot", "reach", "other.spot AS other_spot", "day - other.day AS age", f"{chord} AS chord")
