@@ -12,9 +12,9 @@ _DIGITS = 28
 
 def exact_sum(price: str, decimals: int = 2) -> Column:
     """Aggregate a column of prices, each rounded to `decimals`."""
-    fits = f"abs({price}) < 1e{_DIGITS - decimals - 1}"
-    fixed = f"sum(cast(if({fits}, {price}, {price} - {price}) AS decimal({_DIGITS}, {decimals})))"
-    return F.expr(f"struct({fixed} AS fixed, sum(if({fits}, 0, {price})) AS outsized)")
+    too_large = f"abs({price}) >= 1e{_DIGITS - decimals - 1}"
+    fixed = f"sum(cast(if({too_large}, 0, {price}) AS decimal({_DIGITS}, {decimals})))"
+    return F.expr(f"struct({fixed} AS fixed, sum(if({too_large}, {price}, 0)) AS outsized)")
 
 
 def add_exact_sums(sums: str) -> Column:

@@ -35,6 +35,13 @@ def read_rule_sets(table: DataFrame) -> RuleSets:
     return {row.rule_set_id: overrides(row) for row in rows}
 
 
+def _candidates(lines: DataFrame, widest: Rules) -> DataFrame:
+    """Each transfer's largest dwelling as a fact row, with the area of its second largest as `runner_up`."""
+    dwellings = keep_dwellings(lines, widest)
+    largest = first_with_runner_up(dwellings, ["id_mutation"], "surface_reelle_bati", descending=True)
+    return retain_sales(line_as_sale(largest), widest, carry=["runner_up"])
+
+
 def _is_sale(rules: Rules) -> Column:
     """A transfer has one dwelling exactly when the area limit falls between its two largest areas."""
     second_counts = (F.col("runner_up") > rules.surface_bati_min).eqNullSafe(True)
@@ -52,15 +59,12 @@ def rebuild_with_rules(
         [(number, *[float(getattr(rules, name)) for name in THRESHOLDS]) for number, rules in variants.items()],
         ", ".join(["rule_set_id bigint", *[f"{name} double" for name in THRESHOLDS]]),
     )
+    # Rules whose thresholds are columns judge each row by the rule set that it is paired with.
     row_rules = replace(defaults, **{name: F.col(name) for name in THRESHOLDS})
 
     lowest_area = min(rules.surface_bati_min for rules in (defaults, *variants.values()))
     widest = replace(defaults.without_price_bounds(), surface_bati_min=lowest_area)
-    largest = first_with_runner_up(keep_dwellings(lines, widest), ["id_mutation"], "surface_reelle_bati", True)
-    candidates = checkpointed(
-        retain_sales(line_as_sale(largest), widest, carry=["runner_up"]).withColumn("in_default", _is_sale(defaults))
-    )
-
+    candidates = checkpointed(_candidates(lines, widest).withColumn("in_default", _is_sale(defaults)))
     sales = (
         candidates.withColumn("limits", limits.agg(F.collect_list(F.struct("*"))).scalar())
         .select(*candidates.columns, F.inline("limits"))
