@@ -4,7 +4,7 @@
 `carry` names extra columns to take from a sale's dwelling line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,24 +52,47 @@ def keep_dwellings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return lines.where(rules.is_dwelling())
 
 
-def collapse_to_sale(dwellings: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+def _as_columns(aggregates: Mapping[str, str], clause: str = "") -> list[Column]:
+    return [F.expr(f"{aggregate} {clause} AS `{name}`") for name, aggregate in aggregates.items()]
+
+
+def collapse_to_sale(dwellings: DataFrame) -> DataFrame:
     """One row per transfer. Lines combine before the shuffle, so a transfer of any size is harmless."""
-    aggregates = _SALE_AGGREGATES | {name: f"min(`{name}`)" for name in carry}
-    return dwellings.groupBy(*within, "id_mutation").agg(
-        *[F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items()]
-    )
+    return dwellings.groupBy("id_mutation").agg(*_as_columns(_SALE_AGGREGATES))
 
 
-def collapse_transfers(lines: DataFrame, rules: Rules = DEFAULT_RULES, **totals: Column) -> DataFrame:
-    """`collapse_to_sale` for every transfer, even one without a dwelling, with `totals` over all its lines."""
-    sale = [f"{aggregate} FILTER (WHERE is_dwelling) AS {name}" for name, aggregate in _SALE_AGGREGATES.items()]
+def _collapse(
+    lines: DataFrame, rules: Rules, within: Sequence[str], extras: Sequence[Column], clause: str = ""
+) -> DataFrame:
+    """`collapse_to_sale` for judging by `rules`: a type or nature that they do not list comes out null.
+
+    Those two labels are aggregated as their number in the rules' lists. Without text to aggregate, Spark hashes
+    the lines instead of sorting them.
+    """
+    lists = {"type_local": F.lit(sorted(rules.dwelling_types)), "nature_mutation": F.lit(sorted(rules.natures))}
+    aggregates = _SALE_AGGREGATES | {name: f"min(int({name}_number) - 1)" for name in lists}
     return (
-        lines.withColumn("is_dwelling", rules.is_dwelling().eqNullSafe(True))
-        .groupBy("id_mutation")
-        .agg(*map(F.expr, sale), *[total.alias(name) for name, total in totals.items()])
+        lines.withColumns({f"{name}_number": F.array_position(labels, F.col(name)) for name, labels in lists.items()})
+        .groupBy(*within, "id_mutation")
+        .agg(*_as_columns(aggregates, clause), *extras)
+        .withColumns({name: F.get(labels, name) for name, labels in lists.items()})
     )
 
 
+def collapse_dwellings(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per transfer that has a dwelling, ready to be judged by `rules`."""
+    return _collapse(keep_dwellings(lines, rules), rules, within, [F.min(name).alias(name) for name in carry])
+
+
+def collapse_transfers(lines: DataFrame, rules: Rules = DEFAULT_RULES, **totals: Column) -> DataFrame:
+    """`collapse_dwellings` for every transfer, even one without a dwelling, with `totals` over all its lines."""
+    flagged = lines.withColumn("is_dwelling", rules.is_dwelling().eqNullSafe(True))
+    extras = [total.alias(name) for name, total in totals.items()]
+    return _collapse(flagged, rules, (), extras, "FILTER (WHERE is_dwelling)")
+
+
 def line_as_sale(dwellings: DataFrame) -> DataFrame:
     """What `collapse_to_sale` gives for lines already known to be their transfer's only dwelling."""
     return dwellings.withColumnRenamed("surface_reelle_bati", "surface_bati").withColumns(
@@ -110,7 +133,7 @@ def fact_sales(
     Dwelling lines are counted before nature and price are judged: filtering first would let a transfer of two
     dwellings pass as a sale of one.
     """
-    return retain_sales(collapse_to_sale(keep_dwellings(lines, rules), within, carry), rules, [*within, *carry])
+    return retain_sales(collapse_dwellings(lines, rules, within, carry), rules, [*within, *carry])
 
 
 def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedmart.functions.money import exact_sum
 from deedmart.models.fact import (
-    collapse_to_sale,
+    collapse_dwellings,
     collapse_transfers,
     is_single_sale,
     keep_dwellings,
@@ -161,7 +161,7 @@ def unexpected_labels(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def unit_price_outliers(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The single-dwelling market sales that the fact leaves out for a missing, token or mistyped price."""
-    candidates = unit_price(collapse_to_sale(keep_dwellings(lines, rules)).where(is_single_sale(rules)))
+    candidates = unit_price(collapse_dwellings(lines, rules).where(is_single_sale(rules)))
     problem = (
         F.when(F.isnull("prix_m2"), "missing").when(F.col("prix_m2") < rules.prix_m2_min, "low").otherwise("high")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.models.dimensions import COMMUNE_ATTRIBUTES, describe, former_code
-from deedmart.models.fact import assign_keys, collapse_to_sale, is_retained, keep_dwellings, unit_price
+from deedmart.models.fact import assign_keys, collapse_dwellings, is_retained, unit_price
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import drop_null_keys, stage_lines, type_lines
 from deedmart.sources.extracts import classify_deliveries, parse_records
@@ -44,8 +44,11 @@ def malformed_records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def maintain_fact(raw: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keep the fact current: insert a sale with its dwelling line, and retract it if a second one arrives."""
-    transfers = unit_price(collapse_to_sale(keep_dwellings(stage_lines(raw), rules)))
+    """Keep the fact current: insert a sale with its dwelling line, and retract it if a second one arrives.
+
+    The state is built under `rules`, so other rules need another `target`.
+    """
+    transfers = unit_price(collapse_dwellings(stage_lines(raw), rules))
     judged = transfers.withColumn(DELETED, ~is_retained(rules).eqNullSafe(True))
     # A transfer that fails on its first line was never published, so there is nothing to retract.
     changes = assign_keys(judged.where(f"NOT {DELETED} OR nb_locaux_batis > 1"), carry=[DELETED])

@@ -96,11 +96,11 @@ def test_flat_sales_reject_an_unknown_column(star):
         star.sales("annee", "colour")
 
 
-def test_fact_needs_one_shuffle_no_python_and_only_the_columns_it_uses(spark, sample_dir, capsys):
+def test_fact_needs_one_shuffle_no_sort_no_python_and_only_the_columns_it_uses(spark, sample_dir, capsys):
     derived_star(spark, sample_dir).fact.select("prix_m2").explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count(") Exchange") == 1
-    assert "partial_count" in plan and "Python" not in plan
+    assert "partial_count" in plan and "Python" not in plan and "Sort" not in plan
     assert "In(type_local, [Appartement,Maison])" in plan and "IsNotNull(id_mutation)" in plan
     assert "longitude" not in plan and "code_commune" not in plan
 
