@@ -66,19 +66,27 @@ def _collapse(
 ) -> DataFrame:
     """`collapse_to_sale` for judging by `rules`: a type or nature that they do not list comes out null.
 
-    Those two labels are aggregated as their number in the rules' lists. Without text to aggregate, Spark hashes
-    the lines instead of sorting them.
+    Those two labels are aggregated as ranks. Without text to aggregate, Spark hashes the lines instead of sorting.
     """
-    lists = {"type_local": F.lit(sorted(rules.dwelling_types)), "nature_mutation": F.lit(sorted(rules.natures))}
-    aggregates = _SALE_AGGREGATES | {name: f"min(int({name}_number) - 1)" for name in lists}
+    lists = {"type_local": sorted(set(rules.dwelling_types)), "nature_mutation": sorted(set(rules.natures))}
+    aggregates = _SALE_AGGREGATES | {name: f"min({name}_rank)" for name in lists}
     return (
-        lines.withColumns({f"{name}_number": F.array_position(labels, F.col(name)) for name, labels in lists.items()})
+        lines.withColumns({f"{name}_rank": _rank_among(F.col(name), labels) for name, labels in lists.items()})
         .groupBy(*within, "id_mutation")
         .agg(*_as_columns(aggregates, clause), *extras)
-        .withColumns({name: F.get(labels, name) for name, labels in lists.items()})
+        .withColumns({name: _label_at(F.col(name), labels) for name, labels in lists.items()})
     )
 
 
+def _rank_among(text: Column, labels: Sequence[str]) -> Column:
+    """A number that sorts like the text: odd for one of the sorted `labels`, even for a gap around them."""
+    return sum((text >= label).cast("int") + (text > label).cast("int") for label in labels)
+
+
+def _label_at(rank: Column, labels: Sequence[str]) -> Column:
+    return F.coalesce(*[F.when(rank == 2 * number + 1, label) for number, label in enumerate(labels)])
+
+
 def collapse_dwellings(
     lines: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from deedmart.datasets import derived_star
 from deedmart.errors import MissingColumnError
 from deedmart.models.commune_history import merge_commune_events
-from deedmart.models.fact import fact_sales
+from deedmart.models.fact import collapse_dwellings, fact_sales
 from deedmart.models.rules import Rules
 from deedmart.models.staging import STAGING_VIEW, publish_staging
 from deedmart.quality.audits import exclusion_reasons
@@ -64,6 +64,14 @@ def test_a_second_dwelling_counts_even_if_it_is_no_sale_itself(spark):
     assert star_of(spark, [line("a"), line("a", price=None, nature_mutation="Echange")]).fact.isEmpty()
 
 
+def test_lines_that_disagree_give_their_smallest_nature_if_the_rules_list_it(spark):
+    natures = {"listed": ["Vente", "vente", None], "unlisted": ["Vente", "Legs"], "both": ["Vente", "Echange"]}
+    lines = [line(name, nature_mutation=nature) for name, labels in natures.items() for nature in labels]
+    sales = collapse_dwellings(star_of(spark, lines).lines, Rules(natures=("Vente", "Echange")))
+    found = column_by(sales, "id_mutation", "nature_mutation")
+    assert found == {"listed": "Vente", "unlisted": None, "both": "Echange"}
+
+
 @pytest.mark.parametrize(
     ("rules", "changed"),
     [
