@@ -1,6 +1,7 @@
 """The size checks by which operators choose between their direct form and their split form."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,19 @@ from deedmart.storage.scratch import checkpointed
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the files that `rows` is computed from are small together. No job is run to find out."""
-    return _files_within(rows, max_broadcast_bytes(rows.sparkSession), Files.size)
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size())]
+    return bool(rows.inputFiles()) and sum(sizes) <= max_broadcast_bytes(rows.sparkSession)
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the footers of the Parquet files behind `rows` show too few rows to make a large group."""
-    is_parquet = all(uri.endswith(".parquet") for uri in rows.inputFiles())
-    return is_parquet and _files_within(rows, max_group_rows(rows.sparkSession), Files.parquet_rows)
+    paths = [unquote(uri) for uri in rows.inputFiles()]
+    if not paths or not all(path.endswith(".parquet") for path in paths):
+        return False
+    limit = max_group_rows(rows.sparkSession)
+    totals = accumulate(Files(rows.sparkSession, path).parquet_rows(path) for path in paths)
+    return all(total <= limit for total in totals)
 
 
 def large_groups(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame | None:
@@ -29,13 +36,3 @@ def large_groups(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
     groups = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *aggregates)
     large = checkpointed(groups.where(F.col("_rows") > max_group_rows(rows.sparkSession)))
     return None if large.isEmpty() else large
-
-
-def _files_within(rows: DataFrame, limit: int, amount_in: Callable[[Files, str], int]) -> bool:
-    """Add up an amount over the input files, giving up once it passes `limit`. Without files, nothing is known."""
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    for path in paths:
-        limit -= amount_in(Files(rows.sparkSession, path), path)
-        if limit < 0:
-            return False
-    return bool(paths)

@@ -106,9 +106,16 @@ class Files:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise StorageError(f"Could not move {source} to {target}")
 
-    def temporary_folder(self, parent: str) -> str:
-        """Make a new folder under `parent` that is removed again when the application ends."""
-        folder = f"{parent.rstrip('/')}/deedmart-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(Files):
+    """A new folder under `parent` that is removed again when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/deedmart-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(self.path))
+        self._fs.deleteOnExit(self._path(self.path))
+
+    def remove(self, name: str) -> None:
+        """Remove early what this run wrote here under `name`."""
+        self._fs.delete(self._path(f"{self.path}/{name}"), True)

@@ -1,45 +1,90 @@
 """Intermediate results of one run, kept on shared storage so that losing an executor loses nothing."""
 
-import tempfile
 import uuid
 from functools import cache
-from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.errors import ConfigurationError
-from deedmart.session import is_local
-from deedmart.storage.files import Files
+from deedmart.session import is_local, unless_set
+from deedmart.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir` or else Spark's warehouse, if every executor can reach that."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not is_local(spark):
+    warehouse = spark.conf.get(WAREHOUSE_DIR)
+    if warehouse.startswith("file:") and not is_local(spark):
         raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return warehouse
 
 
 @cache
-def _run_folder(spark: SparkSession, root: str) -> str:
-    return Files(spark, root).temporary_folder(root)
+def _run_folder(spark: SparkSession, root: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, root)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application ends."""
-    return f"{_run_folder(spark, shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark, shared_root(spark)).path}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and return a frame that reads the stored result.
+    """Compute `rows` once, now, and return a frame that reads the stored result until the application ends.
 
     Parquet is used rather than `DataFrame.checkpoint` because later passes can then skip columns, and because
     Spark plans later joins on the files' real size instead of an estimate that compounds in every loop.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    return _stored(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """Checkpoints that a job needs only for a while. Leaving its `with` block removes those that are left."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = _run_folder(spark, shared_root(spark))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._names)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `checkpointed`. The shuffle files behind `rows` are freed as soon as the result is stored."""
+        name = f"step-{uuid.uuid4().hex}"
+        with unless_set(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            stored = _stored(rows, f"{self._folder.path}/{name}")
+        self._names[stored] = name
+        return stored
+
+    def supersede(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, then release the `earlier` one."""
+        stored = self.store(rows)
+        self.release(earlier)
+        return stored
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a stored frame outlive the block."""
+        self._names.pop(stored, None)
+        return stored
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove the files of frames that `store` returned. Any other frame is passed over."""
+        for frame in frames:
+            if frame in self._names:
+                self._folder.remove(self._names.pop(frame))

@@ -10,7 +10,7 @@ from deedmart.errors import ConfigurationError, MissingInputError, StorageError
 from deedmart.session import local_frame
 from deedmart.storage import keyed
 from deedmart.storage.keyed import KeyedTable
-from deedmart.storage.scratch import CHECKPOINT_DIR, checkpointed, shared_root
+from deedmart.storage.scratch import CHECKPOINT_DIR, WAREHOUSE_DIR, Workspace, checkpointed, shared_root
 from deedmart.storage.table import Table
 from tests.builders import column_by
 
@@ -80,7 +80,26 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_workspace_removes_only_its_own_superseded_checkpoints(spark):
+    def exists(files):
+        return all(Path(uri.removeprefix("file://")).exists() for uri in files)
+
+    foreign = checkpointed(pairs(spark, a=1))
+    with Workspace(spark) as workspace:
+        first = workspace.supersede(foreign, foreign.withColumn("x", F.col("x") + 1))
+        second = workspace.supersede(first, first.withColumn("x", F.col("x") + 1))
+        assert (exists(first.inputFiles()), exists(second.inputFiles())) == (False, True)
+        result = workspace.keep(workspace.store(second))
+    assert not exists(second.inputFiles())
+    assert (content(foreign), content(result)) == ({"a": 1}, {"a": 3})
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used_if_executors_can_reach_it():
+    def root(master, warehouse):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return shared_root(SimpleNamespace(conf={WAREHOUSE_DIR: warehouse}, sparkContext=context))
+
+    assert root("local[2]", "file:/data/warehouse") == "file:/data/warehouse"
+    assert root("yarn", "hdfs:///warehouse") == "hdfs:///warehouse"
     with pytest.raises(ConfigurationError, match=CHECKPOINT_DIR):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        root("yarn", "file:/data/warehouse")
