@@ -208,7 +208,7 @@ def main_text(html: str) -> str:
 
     content = np.zeros(len(lines), bool)
     for region in _content_regions(page, prose * dense):
-        content[region.first : region.stop] = True
+        content[region] = True
     kept = (
         line.text
         for line, is_content, is_readable in zip(lines, content & eligible, readable, strict=True)
@@ -239,40 +239,45 @@ def _outside_furniture(blocks: list[_Element], prose: np.ndarray) -> np.ndarray:
     return eligible
 
 
-def _content_regions(page: _LineReader, weights: np.ndarray) -> Iterator[_Element]:
-    """The region with the most dense text, and those that rival it or are further parts of the same kind.
+def _content_regions(page: _LineReader, weights: np.ndarray) -> Iterator[slice]:
+    """The lines of the region with the most dense text, and of those that rival it or are parts of the same kind.
 
-    A line's region is its article or else its nearest container. Regions under the page's title, or marked as
-    article or main, go before all others.
+    Regions under the page's title, or marked as article or main, go before all others.
     """
-    region_of, marked = {None: page.blocks[0]}, set()
+    region_of = _regions(page.blocks)
+    titles = [block for block in page.blocks if block.tag == "h1"]
+    titled = {region_of[title] for title in titles if region_of[title].tag not in ("html", "body")}
+    marked = set()
     for block in page.blocks:
-        around = region_of[block.parent]
-        is_region = block.tag in CONTAINERS and (block.stop - block.first > 1 or block.tag in ("article", "main"))
-        region_of[block] = block if is_region and around.tag != "article" else around
-    titled = {region_of[block] for block in page.blocks if block.tag == "h1"}
-    for block in page.blocks:
-        has_title = block in titled and block.tag not in ("html", "body")
-        if block.tag in ("article", "main") or has_title or block.parent in marked:
+        if block.tag in ("article", "main") or block in titled or block.parent in marked:
             marked.add(block)
 
     votes: Counter[_Element] = Counter()
     for number in np.flatnonzero(weights):
         votes[region_of[page.lines[number].block]] += weights[number]
     regions = [region for region in votes if region in marked] or list(votes)
-    best = max(regions, key=votes.get, default=None)
+    if not regions:
+        return
+    best = max(regions, key=votes.get)
     for region in regions:
         alike = (region.parent, region.tag, region.classes) == (best.parent, best.tag, best.classes)
         if alike or votes[region] >= MIN_REGION_SHARE * votes[best]:
-            yield region
-    if best:
-        yield from _title_of(best, page.blocks)
+            yield slice(region.first, region.stop)
+    # The nearest title belongs to the article, with any lead after it, if it is close or in an element around it.
+    for title in [title for title in titles if title.first < best.stop][-1:]:
+        if best.first - title.stop <= 2 or (region_of[title] in titled and region_of[title].stop >= best.stop):
+            yield slice(title.first, title.stop if best.tag == "article" else best.first)
 
 
-def _title_of(region: _Element, blocks: list[_Element]) -> list[_Element]:
-    """The last top heading that starts before the region ends, unless a region of its own lies in between."""
-    headings = [block for block in blocks if block.tag == "h1" and block.first < region.stop]
-    return [heading for heading in headings[-1:] if region.first - heading.stop <= 2]
+def _regions(blocks: list[_Element]) -> dict[_Element | None, _Element]:
+    """Each block's region: its article, or else the nearest container of several lines but for a plain section."""
+    region_of = {None: blocks[0]}
+    for block in blocks:
+        around = region_of[block.parent]
+        is_box = block.tag in CONTAINERS and block.stop - block.first > 1 and (block.tag != "section" or block.classes)
+        is_region = around.tag != "article" and (is_box or block.tag in ("article", "main"))
+        region_of[block] = block if is_region else around
+    return region_of
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
