@@ -2,7 +2,8 @@
 
 Counts up to `RELIABLE_COUNT` are discounted as Good and Turing estimate. The mass that this frees in a context goes
 to the words not seen there, in proportion to their probability in the next shorter context, with the backoff weight
-that makes the context's probabilities sum to exactly one. What single words free goes to the unknown word.
+that makes the context's probabilities sum to exactly one. What single words free is shared equally among the
+words never seen, whose number is estimated from the rarest ones; so gibberish does not pass for likely text.
 
 Texts are packed into blocks of about `task_tokens` tokens. A block fetches the entries of its distinct n-grams from
 the partitions that hold them, then evaluates every token. Neither vocabulary nor counts reach the driver.
@@ -60,6 +61,12 @@ class Estimator:
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         return counts * self.discounts(order)[np.minimum(counts, RELIABLE_COUNT + 1).astype(np.intp)]
 
+    @property
+    def unseen_words(self) -> float:
+        """Chao's estimate of how many words the language has beyond those seen, and at least one."""
+        once, twice = self.tallies[0][1:3]
+        return max(1.0, once * (once - 1) / (2 * (twice + 1)))
+
     def as_context(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often the n-grams that end in these tokens are followed by anything."""
         return np.where(tokens == START, self.documents, counts)
@@ -69,7 +76,8 @@ class Estimator:
         order, counts = len(found), found[-1][0]
         if order == 1:
             freed = (self.tallies[0] * np.arange(RELIABLE_COUNT + 2) * (1 - self.discounts(1))).sum()
-            return np.where(counts > 0, self.discounted(1, counts), freed or 1) / (self.tokens + (freed == 0))
+            masses = np.where(counts > 0, self.discounted(1, counts), (freed or 1) / self.unseen_words)
+            return masses / (self.tokens + (freed == 0))
         context_counts, backoffs, spare = found[-2]
         totals = np.roll(self.as_context(tokens, context_counts) + spare, 1)
         weights = np.roll(np.where(backoffs > 0, backoffs, 1), 1)
