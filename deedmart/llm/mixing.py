@@ -28,8 +28,12 @@ Weigher = Callable[[DataFrame], DataFrame]
 
 def repeating_weights(pattern: Sequence[float]) -> Weigher:
     """Deal the weights of `pattern` in turn to the sources in order of code points, the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return lambda sources: sources.withColumn("weight", F.get(F.lit(list(map(float, pattern))), place % len(pattern)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+        return sources.withColumn("weight", F.get(F.lit(list(map(float, pattern))), place % len(pattern)))
+
+    return weigh
 
 
 def named_weights(weights: DataFrame) -> Weigher:
