@@ -16,7 +16,7 @@ from deedmart.models.dimensions import calendar_years
 from deedmart.models.rules import DEFAULT_RULES, HOUSE, Rules
 from deedmart.models.staging import drop_null_keys
 from deedmart.models.star import Star
-from deedmart.operators.joins import join_groups, join_lookup
+from deedmart.operators.joins import HotKeys, join_groups, join_lookup
 from deedmart.operators.quantiles import aggregate, median
 from deedmart.operators.regression import PanelFit, fit_panel
 from deedmart.session import concurrently
@@ -47,6 +47,11 @@ def _located(dwellings: DataFrame) -> DataFrame:
     return dwellings.selectExpr("*", "surface_bati IS NOT NULL AS territory", "left(commune_key, 2) AS department")
 
 
+def crowded_places(dwellings: DataFrame) -> HotKeys:
+    """The places, of all sizes, that hold a large share of some stored dwellings."""
+    return HotKeys(_located(dwellings), *[keys for keys, _ in PLACES])
+
+
 @dataclass(frozen=True)
 class Valuation:
     """A trained model. `places` holds, for each of `PLACES`, the count and total of its sales' levels."""
@@ -56,12 +61,13 @@ class Valuation:
     places: list[DataFrame]
     rules: Rules
 
-    def estimate(self, dwellings: DataFrame) -> DataFrame:
+    def estimate(self, dwellings: DataFrame, crowded: HotKeys | None = None) -> DataFrame:
         """Add `estimated_price`. An unknown place takes the level of the one around it."""
+        crowded = crowded or crowded_places(dwellings)
         valued = _located(dwellings).withColumn("level", F.lit(0.0))
         for (keys, prior_sales), totals in zip(PLACES, self.places, strict=True):
             shrunk = F.expr(f"coalesce((place_total + {prior_sales}d * level) / (place_sales + {prior_sales}d), level)")
-            valued = join_lookup(valued, totals, keys, "left").withColumn("level", shrunk)
+            valued = join_lookup(valued, totals, keys, "left", crowded).withColumn("level", shrunk)
             valued = valued.drop("place_total", "place_sales")
         unit_price = F.exp(F.col("level") + _explained(self.features, self.fit))
         plausible = F.least(F.greatest(unit_price, F.lit(self.rules.prix_m2_min)), F.lit(self.rules.prix_m2_max))
@@ -112,8 +118,9 @@ def score_latest_year(star: Star) -> DataFrame:
         lambda: checkpointed(measure(training, market, "reliable_prix_m2")),
         lambda: measure(training, [], "median_prix_m2"),
     )
-    valued = model.estimate(scored) if model else scored.withColumn("estimated_price", F.expr("double(NULL)"))
-    return join_groups(join_lookup(valued, local, market, "left"), overall, []).selectExpr(
+    crowded = crowded_places(scored)
+    valued = model.estimate(scored, crowded) if model else scored.withColumn("estimated_price", F.expr("double(NULL)"))
+    return join_groups(join_lookup(valued, local, market, "left", crowded), overall, []).selectExpr(
         "id_mutation",
         "valeur_fonciere",
         "estimated_price",

@@ -3,35 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.operators.joins import join_lookup
-from deedmart.storage.scratch import checkpointed
-
-JUMPS_PER_PASS = 3
+from deedmart.operators.joins import HotKeys, join_lookup
+from deedmart.storage.scratch import Workspace
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow (`node`, `target`) pointers, at most one per node, until a target that points nowhere.
 
     Returns (`node`, `target`, `hops`), both null for a node whose chain runs into a cycle. Every jump reuses
-    the paths of the pass before, so the distance covered multiplies with each pass.
+    the paths of the pass before, so the distance covered doubles with each pass.
     """
-    paths = checkpointed(pointers.selectExpr("node", "target", "1L AS hops", "false AS ended"))
-    open_before = None
-    while True:
-        onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
-        for _ in range(JUMPS_PER_PASS):
-            paths = join_lookup(paths, onward, ["target"], "left").selectExpr(
+    with Workspace(pointers.sparkSession) as workspace:
+        paths = workspace.store(pointers.selectExpr("node", "target", "1L AS hops", "false AS ended"))
+        open_before = None
+        while True:
+            onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
+            longer = join_lookup(paths, onward, ["target"], "left").selectExpr(
                 "node",
                 "coalesce(onward.target, target) AS target",
                 "hops + coalesce(onward.hops, 0) AS hops",
                 "coalesce(onward.ended, true) AS ended",
             )
-        paths = checkpointed(paths)
-        still_open = paths.where("NOT ended").count()
-        # A chain that ends has a node at every distance from its end, so only cycles make no progress.
-        if still_open in (0, open_before):
-            return paths.selectExpr("node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops")
-        open_before = still_open
+            paths = workspace.supersede(paths, longer)
+            still_open = paths.where("NOT ended").count()
+            # A chain that ends has a node at every distance from its end, so only cycles make no progress.
+            if still_open in (0, open_before):
+                ends = ["if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops"]
+                return workspace.keep(paths).selectExpr("node", *ends)
+            open_before = still_open
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,22 +40,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     much smaller graph of leaders; the labels are then handed back down. Nodes linked only to themselves are
     left out.
     """
-    edges = checkpointed(_simplified(edges))
-    passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        leaders = checkpointed(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        for end in ("source", "target"):
-            relabelled = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
-            edges = relabelled.drop(end).withColumnRenamed("component", end)
-        edges = checkpointed(_simplified(edges))
-
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        later = labels.selectExpr("node AS component", "component AS merged_into")
-        merged = join_lookup(leaders, later, ["component"], "left")
-        labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
-    return labels
+    with Workspace(edges.sparkSession) as workspace:
+        edges = workspace.store(_simplified(edges))
+        passes: list[DataFrame] = []
+        while not passes or not edges.isEmpty():
+            best = workspace.store(_best_neighbours(edges, seed=len(passes)))
+            passes.append(workspace.supersede(best, _leaders(best, seed=len(passes))))
+            hubs, relabelled = HotKeys(edges, ["source"], ["target"]), edges
+            for end in ("source", "target"):
+                relabelled = join_lookup(relabelled, passes[-1].withColumnRenamed("node", end), [end], hot_keys=hubs)
+                relabelled = relabelled.drop(end).withColumnRenamed("component", end)
+            edges = workspace.supersede(edges, _simplified(relabelled))
+
+        labels = passes.pop()
+        for leaders in reversed(passes):
+            later = labels.selectExpr("node AS component", "component AS merged_into")
+            merged = join_lookup(leaders, later, ["component"], "left")
+            labels = workspace.supersede(labels, merged.selectExpr("node", "coalesce(merged_into, component) component"))
+        return workspace.keep(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -64,19 +65,21 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where("source < target").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader: the better of its best neighbour and that neighbour's best neighbour.
+def _ranked(node: str, seed: int) -> Column:
+    """Nodes are ranked by a hash that changes with every pass, so that a chain shrinks by half whatever its ids."""
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
-    Nodes are ranked by a hash that changes with every pass, so that a chain shrinks by about half whatever
-    its ids. Looking two steps ahead collapses a star, such as one transfer of many parcels, at once.
-    """
-
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
+def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     arcs = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-    # With this filter stated up front, both sides of the self-join have the same plan and share one shuffle.
-    arcs = arcs.where("node IS NOT NULL")
-    best = arcs.groupBy("node").agg(F.min(ranked("neighbour"))["node"].alias("best"))
+    return arcs.groupBy("node").agg(F.min(_ranked("neighbour", seed))["node"].alias("best"))
+
+
+def _leaders(best: DataFrame, seed: int) -> DataFrame:
+    """Each node's leader: the better of its best neighbour and that neighbour's best neighbour.
+
+    Looking two steps ahead collapses a star, such as one transfer of many parcels, at once.
+    """
     two_steps = join_lookup(best, best.selectExpr("node AS best", "best AS next_best"), ["best"])
-    return two_steps.select("node", F.least(ranked("best"), ranked("next_best"))["node"].alias("component"))
+    leader = F.least(_ranked("best", seed), _ranked("next_best", seed))["node"]
+    return two_steps.select("node", leader.alias("component"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +10,58 @@ from pyspark.sql import functions as F
 from deedmart.operators.sizing import fits_broadcast
 from deedmart.session import shuffle_partitions
 
-MAX_HOT_KEYS = 1000
+# The most keys that Spark's frequent-items sketch can follow.
+SKETCH_CAPACITY = 1_000_000
 
 _FILTERING = ("left_semi", "left_anti")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+class HotKeys:
+    """The values of some keys that outweigh half a task among `rows`, which should be stored.
+
+    One pass finds those of all the keys, and only once a join asks. Joins that follow each other, or that repeat
+    in a loop, can then be salted without running their input to look at it.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._hashes = {tuple(key): "xxhash64({})".format(", ".join(f"`{name}`" for name in key)) for key in keys}
+
+    @cached_property
+    def _pieces(self) -> dict[tuple[str, ...], dict[int, int]]:
+        pieces = min(2 * shuffle_partitions(self._rows.sparkSession), SKETCH_CAPACITY)
+        followed = min(max(10 * pieces, 10_000), SKETCH_CAPACITY)
+        sketches = [f"approx_top_k({value}, {pieces}, {followed})" for value in self._hashes.values()]
+        total, *commonest = self._rows.selectExpr("count(*)", *sketches).first()
+        return {
+            key: {item: math.ceil(count / total * pieces) for item, count in found if count * pieces > total}
+            for key, found in zip(self._hashes, commonest, strict=True)
+        }
+
+    def salts(self, on: Sequence[str]) -> Column | None:
+        """Into how many pieces to cut a row's value of the longest key within `on`; None if none needs it."""
+        key = max((key for key in self._hashes if set(key) <= set(on)), key=len)
+        pieces, value = self._pieces[key], self._hashes[key]
+        if not pieces:
+            return None
+        hot, entries = ", ".join(f"{item}L" for item in pieces), ", ".join(f"{item}L, {n}" for item, n in pieces.items())
+        return F.expr(f"if({value} IN ({hot}), map({entries})[{value}], 1)")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Join many rows to a lookup with few rows per key. `how` is inner, left, left_semi or left_anti.
 
     The lookup is broadcast if the files it is read from are small. Otherwise both sides are shuffled, and hot
     keys are salted. Adaptive execution is not enough for that: it leaves a skewed join alone when an
-    aggregation on the same key comes directly before or after it.
+    aggregation on the same key comes directly before or after it. Unless `rows` is cheap to read, pass the
+    `hot_keys` of the stored table that it comes from.
     """
     columns = rows.columns + ([] if how in _FILTERING else [name for name in lookup.columns if name not in on])
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif (salts := _salts_of_hot_keys(rows, on)) is not None:
+    elif (salts := (hot_keys or HotKeys(rows, on)).salts(on)) is not None:
         # Salting by input partition also spreads identical rows, and a retried task repeats the same salts.
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -32,18 +69,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup, list(on), how).select(*columns)
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column | None:
-    """Into how many pieces to cut a row's key so that none outweighs half a task; None if no key needs it."""
-    key = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})").first()
-    pieces = 2 * shuffle_partitions(rows.sparkSession)
-    salts = {item: math.ceil(count / total * pieces) for item, count in commonest if count * pieces > total}
-    if not salts:
-        return None
-    hot, entries = ", ".join(f"{item}L" for item in salts), ", ".join(f"{item}L, {n}" for item, n in salts.items())
-    return F.expr(f"if({key} IN ({hot}), map({entries})[{key}], 1)")
-
-
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join two aggregated frames on their grouping columns, null matching null.
 
