@@ -2,19 +2,14 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.operators.joins import join_lookup
-from deedmart.operators.sizing import large_groups
-from deedmart.storage.scratch import checkpointed
+from deedmart.operators.joins import HotKeys, join_lookup
+from deedmart.storage.scratch import Workspace
 
-# Keeps a value that lies exactly on the limit, whichever way the sums were rounded.
-MARGIN = 1e-12
-
-_RESULT = {"candidates": "bigint", "kept": "bigint", "passes": "int", "lowest": "double", "highest": "double"}
+# Widens the limit by this share of itself, which keeps a value exactly on it whichever way the sums were rounded.
+MARGIN = 1e-9
 
 
 def clip_outliers(rows: DataFrame, by: Sequence[str], column: str, deviations: float) -> DataFrame:
@@ -22,56 +17,31 @@ def clip_outliers(rows: DataFrame, by: Sequence[str], column: str, deviations: f
 
     Returns each group's number of `candidates`, how many were `kept`, the number of `passes` that dropped any, and
     the `lowest` and `highest` value kept. `rows` is read several times, so it should be stored or checkpointed.
-    """
-    values = rows.select(*by, F.col(column).alias("value"))
-    large = large_groups(values, by)
-    if large is None:
-        return _clip_in_tasks(values, by, deviations)
-    of_small, of_large = (join_lookup(values, large, by, how) for how in ("left_anti", "left_semi"))
-    return _clip_in_tasks(of_small, by, deviations).union(_clip_by_passes(checkpointed(of_large), by, deviations))
-
-
-def _clip_in_tasks(values: DataFrame, by: Sequence[str], deviations: float) -> DataFrame:
-    """Small groups run all their passes in memory, after a single shuffle."""
 
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        kept, passes = group["value"].to_numpy(), 0
-        while True:
-            logs = np.log(kept)
-            close = np.abs(logs - logs.mean()) <= deviations * logs.std() + MARGIN
-            if close.all():
-                return pd.DataFrame([(*key, len(group), len(kept), passes, kept.min(), kept.max())])
-            kept, passes = kept[close], passes + 1
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in (*values.select(*by).dtypes, *_RESULT.items()))
-    return values.groupBy(*by).applyInPandas(clip, schema)
-
-
-def _clip_by_passes(values: DataFrame, by: Sequence[str], deviations: float) -> DataFrame:
-    """Large groups are never gathered.
-
-    Trimming only removes the two ends, so a group's state is one row: the range still kept and its moments. Each
-    pass joins that row to the unchanged values and aggregates them on the map side.
+    No group is ever gathered. Trimming only removes the two ends, so a group's state is one row: the range still
+    kept and its moments. Each pass joins that row to the unchanged values and aggregates them on the map side.
+    Logarithms are taken relative to a `pivot` from the group, so that rounding stays small beside its spread.
     """
 
     def is_close(value: str) -> str:
-        return f"abs(ln({value}) - mean) <= {deviations}d * deviation + {MARGIN}d"
+        return f"abs(ln({value}) - pivot - mean) <= {deviations * (1 + MARGIN)!r}d * deviation"
 
-    spread = [
-        F.count("*").alias("kept"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.avg(F.ln("value")).alias("mean"),
-        F.stddev_pop(F.ln("value")).alias("deviation"),
-    ]
-    settled = F.expr(f"{is_close('lowest')} AND {is_close('highest')}")
-    groups = checkpointed(values.groupBy(*by).agg(*spread).selectExpr("*", "kept AS candidates", "0 AS passes"))
-    while not groups.where(~settled).isEmpty():
-        trimmed = (
-            join_lookup(values, groups.where(~settled), by)
-            .where(f"value BETWEEN lowest AND highest AND {is_close('value')}")
-            .groupBy(*by, "candidates", F.expr("passes + 1 AS passes"))
-            .agg(*spread)
-        )
-        groups = checkpointed(groups.where(settled).unionByName(trimmed))
-    return groups.select(*by, *_RESULT)
+    values = rows.select(*by, F.col(column).alias("value"))
+    hot_keys = HotKeys(values, by)
+    extent = [F.count("*").alias("kept"), F.min("value").alias("lowest"), F.max("value").alias("highest")]
+    moments = [F.expr("avg(ln(value) - pivot) AS mean"), F.expr("stddev_pop(ln(value) - pivot) AS deviation")]
+    settled = F.expr(f"lowest = highest OR ({is_close('lowest')} AND {is_close('highest')})")
+
+    def measured(members: DataFrame) -> DataFrame:
+        groups = members.withColumn("pivot", F.ln("lowest")).groupBy(*by, "candidates", "passes", "pivot")
+        return groups.agg(*extent, *moments)
+
+    with Workspace(rows.sparkSession) as workspace:
+        whole = workspace.store(values.groupBy(*by).agg(*extent).selectExpr("*", "kept AS candidates", "0 AS passes"))
+        groups = workspace.supersede(whole, measured(join_lookup(values, whole, by, hot_keys=hot_keys)))
+        while not groups.where(~settled).isEmpty():
+            members = join_lookup(values, groups.where(~settled), by, hot_keys=hot_keys)
+            close = members.where(f"value BETWEEN lowest AND highest AND {is_close('value')}")
+            trimmed = measured(close.withColumn("passes", F.col("passes") + 1))
+            groups = workspace.supersede(groups, groups.where(settled).unionByName(trimmed))
+        return workspace.keep(groups).select(*by, "candidates", "kept", "passes", "lowest", "highest")
