@@ -4,16 +4,17 @@ Prices are spread far upwards, so the market is described by medians. Medians do
 computed from the sales themselves.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.operators.quantiles import Quantile, aggregate, median
+from deedmart.operators.quantiles import Quantile, aggregate, aggregate_overlapping, median
 
 MIN_RELIABLE_SALES = 30
 BASE_MEASURES = ("sale_count", "total_price", "median_price", "median_prix_m2", "median_area", "reliable_prix_m2")
+_MASKED = "reliable_prix_m2"
 
 # For each filtered column, the value it must have or a list of allowed values.
 Filters = Mapping[str, Any]
@@ -31,19 +32,28 @@ def reliable_median(min_sales: int = MIN_RELIABLE_SALES) -> Column:
     return F.expr(f"if(sale_count >= {min_sales}, median_prix_m2, NULL) AS reliable_prix_m2")
 
 
-def _aggregates() -> dict[str, Column | Quantile]:
-    return {
+def _aggregates(names: Sequence[str]) -> dict[str, Column | Quantile]:
+    """What must be aggregated for the named measures."""
+    needed = {*names, "sale_count", "median_prix_m2"} if _MASKED in names else set(names)
+    aggregates = {
         "sale_count": F.count("*"),
         "total_price": F.sum("valeur_fonciere"),
         "median_price": median("valeur_fonciere"),
         "median_prix_m2": median("prix_m2"),
         "median_area": median("surface_bati"),
     }
+    return {name: value for name, value in aggregates.items() if name in needed}
 
 
 def measure(sales: DataFrame, by: Sequence[str], *names: str, min_sales: int = MIN_RELIABLE_SALES) -> DataFrame:
     """The named `BASE_MEASURES` for each group of a flat `Star.sales` frame that has a sale."""
-    masked = "reliable_prix_m2"
-    needed = {*names, "sale_count", "median_prix_m2"} if masked in names else set(names)
-    groups = aggregate(sales, by, **{name: value for name, value in _aggregates().items() if name in needed})
-    return groups.select(*by, *[reliable_median(min_sales) if name == masked else name for name in names])
+    groups = aggregate(sales, by, **_aggregates(names))
+    return groups.select(*by, *[reliable_median(min_sales) if name == _MASKED else name for name in names])
+
+
+def measure_overlapping(
+    sales: DataFrame, cell: Sequence[str], expand: Callable[[DataFrame], DataFrame], by: Sequence[str], *names: str
+) -> DataFrame:
+    """`measure` for groups that share sales, such as subtotals and trailing periods. See `aggregate_overlapping`."""
+    groups = aggregate_overlapping(sales, cell, expand, by, **_aggregates(names))
+    return groups.select(*by, *[reliable_median() if name == _MASKED else name for name in names])

@@ -1,11 +1,12 @@
 """The measures under many saved dashboard selections at once, rather than with one query per selection."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.measures.base import BASE_MEASURES, measure
+from deedmart.measures.base import BASE_MEASURES, measure_overlapping
 from deedmart.measures.comparisons import BASE_YEAR, index_100, relative_change
 from deedmart.models.dimensions import calendar_years
 from deedmart.models.rules import HOUSE
@@ -18,7 +19,7 @@ FILTER_COLUMNS = ("code_commune", "code_departement", "mois", "nombre_pieces", "
 
 
 def matching_sales(sales: DataFrame, selections: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pair each sale with the rows of `selections` whose `wanted` struct it satisfies.
+    """Pair each sale, or cell of alike sales, with the rows of `selections` whose `wanted` struct it satisfies.
 
     A selection is filed under its most selective filter, or in a last slot if it has none. A sale looks up one
     slot per column, so it only meets selections that it already matches in part.
@@ -41,7 +42,8 @@ def _measure_each(sales: DataFrame, selections: DataFrame, columns: Sequence[str
     selections = selections.withColumn("wanted", F.struct(*columns))
     distinct = selections.select("wanted").distinct()
     numbered = checkpointed(distinct.withColumn("selection", F.monotonically_increasing_id()))
-    measured = measure(matching_sales(sales, numbered, columns), ["selection"], *names)
+    matching = partial(matching_sales, selections=numbered, columns=columns)
+    measured = measure_overlapping(sales, columns, matching, ["selection"], *names)
     return selections.join(numbered, "wanted").join(measured, "selection", "left")
 
 

@@ -6,20 +6,25 @@ which combine on the map side, narrow down the range that holds each wanted rank
 in it to sort. Both ways give the same number.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmart.operators.joins import join_lookup
-from deedmart.operators.sizing import large_groups
+from deedmart.operators.joins import HotKeys, join_lookup
+from deedmart.operators.sizing import fits_one_task, large_groups
 from deedmart.session import max_group_rows
-from deedmart.storage.scratch import checkpointed
+from deedmart.storage.scratch import Workspace, checkpointed
 
 # A range gets this many histogram bins for every task-sized portion of its values, up to the maximum.
 BINS_PER_PORTION = 64
 MAX_BINS = 65_536
+# Bins that all groups share are this many to a doubling of the value.
+SHARED_BINS = 128
+WEIGHTED_BINS = 4096
+# A weighted median is the mean of the values at these shares, so that rounding cannot decide an exact half.
+HALF_SHARES = (0.499999999, 0.500000001)
 
 _SERIES = ["_group", "_column"]
 _AROUND = ("floor", "ceil")
@@ -71,6 +76,92 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quanti
     return narrowed.unionByName(_sort_each_group(small, by, others, quantiles).select(*by, *measures))
 
 
+def aggregate_overlapping(
+    rows: DataFrame,
+    cell: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    /,
+    **measures: Column | Quantile,
+) -> DataFrame:
+    """`aggregate(expand(rows), by, ...)`, where `expand` repeats a row for each group that its `cell` is in.
+
+    `expand` must read only the `cell` columns and keep all others. A measure is a count, a sum or a `Quantile`.
+    Unless the rows are few, it is the cells that are expanded, with their totals and their histograms over shared
+    bins. Of the rows, only those in a bin that holds a wanted rank are then repeated.
+    """
+    quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
+    sums = {name: measure.alias(name) for name, measure in measures.items() if name not in quantiles}
+    if fits_one_task(rows):
+        return _sort_each_group(expand(rows), by, list(sums.values()), quantiles).select(*by, *measures)
+
+    cells = rows.groupBy(F.struct(*cell).alias("_cell")).agg(F.count("*").alias("_rows"), *sums.values())
+    expanded = expand(cells.select("*", "_cell.*"))
+    members = checkpointed(expanded.select("_cell", F.struct(*by).alias("_group"), "_rows", *sums))
+    values = _values(rows.withColumn("_group", F.struct(*cell)), quantiles).withColumnRenamed("_group", "_cell")
+    values = values.withColumn("_bin", _shared_bin(SHARED_BINS))
+    ranges = checkpointed(_wanted_bins(values, members, quantiles))
+    wanted = checkpointed(members.join(ranges, "_group").select("_cell", "_column", "_bin", "_group"))
+    candidates = checkpointed(join_lookup(values, wanted, ["_cell", "_column", "_bin"]).select(*_SERIES, "value"))
+    totals = members.groupBy("_group").agg(*[F.sum(name).alias(name) for name in ("_rows", *sums)])
+    selected = _select_ranks(candidates, ranges.drop("_bin"), quantiles)
+    return totals.join(selected, "_group", "left").select(*[f"_group.{name}" for name in by], *measures)
+
+
+def weighted_median(rows: DataFrame, by: Sequence[str], column: str, weight: str) -> DataFrame:
+    """Per group, as `column`, the value at which half of the positive weights is reached. Keys must not be null.
+
+    `rows` is read twice: a histogram finds the bin where that happens, and only that bin's values are sorted.
+    """
+
+    def weight_before(*series: str) -> Column:
+        return F.sum("weight").over(Window.partitionBy(*series).orderBy("value")) - F.col("weight")
+
+    values = rows.select(*by, F.col(column).alias("value"), F.col(weight).alias("weight"))
+    values = values.where("value IS NOT NULL AND weight > 0").withColumn("_bin", _shared_bin(WEIGHTED_BINS))
+    bins = values.groupBy(*by, "_bin").agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+    goals = (
+        bins.withColumns({"before": weight_before(*by), "total": F.sum("weight").over(Window.partitionBy(*by))})
+        .withColumn("share", F.explode(F.lit(list(HALF_SHARES))))
+        .where("before < share * total")
+        .groupBy(*by, "share")
+        .agg(F.max("_bin").alias("_bin"), F.expr("min(share * total - before) AS missing"))
+    )
+    inside = join_lookup(values, checkpointed(goals), [*by, "_bin"])
+    distinct = inside.groupBy(*by, "share", "missing", "value").agg(F.sum("weight").alias("weight"))
+    reached = distinct.withColumn("before", weight_before(*by, "share")).where("before < missing")
+    ends = [F.max(F.when(F.col("share") == share, F.col("value"))) for share in HALF_SHARES]
+    return reached.groupBy(*by).agg((sum(ends) / 2).alias(column))
+
+
+def _shared_bin(per_doubling: int) -> Column:
+    """A bin number that never falls as `value` rises, whatever its sign and size."""
+    return F.expr(f"floor(signum(value) * log2(1 + abs(value)) * {per_doubling})")
+
+
+def _wanted_bins(values: DataFrame, members: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Add up the histograms of each group's cells, and keep as ranges the bins in which a wanted rank falls."""
+    own = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")]
+    merged = [F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size")]
+    of_cells = values.groupBy("_cell", "_column", "_bin").agg(*own)
+    histogram = of_cells.join(members.select("_cell", "_group"), "_cell").groupBy(*_SERIES, "_bin").agg(*merged)
+    series = Window.partitionBy(*_SERIES)
+    ranks = ", ".join(_ranks(quantiles, column, "total") for column in _columns(quantiles))
+    return (
+        histogram.withColumn("total", F.sum("size").over(series))
+        .withColumn("below", F.sum("size").over(series.orderBy("_bin")) - F.col("size"))
+        .withColumn("ranks", F.expr(f"filter(array({ranks})[_column], rank -> rank >= below AND rank < below + size)"))
+        .where("array_size(ranks) > 0")
+    )
+
+
+def _ranks(quantiles: Mapping[str, Quantile], column: str, total: str) -> str:
+    """The ranks that a column's quantiles need among `total` values, as SQL."""
+    positions = [quantile.position(total) for quantile in quantiles.values() if quantile.column == column]
+    ranks = ", ".join(f"{bound}({position})" for position in positions for bound in _AROUND)
+    return f"array_distinct(array({ranks}))"
+
+
 def _columns(quantiles: Mapping[str, Quantile]) -> list[str]:
     return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
 
@@ -109,26 +200,24 @@ def _whole_ranges(quantiles: Mapping[str, Quantile]) -> Column:
     ranges = []
     for number, column in enumerate(_columns(quantiles)):
         total = f"count(`{column}`)"
-        positions = [quantile.position(total) for quantile in quantiles.values() if quantile.column == column]
-        ranks = ", ".join(f"{bound}({position})" for position in positions for bound in _AROUND)
         ranges.append(
-            f"""struct({number} AS _column, {total} AS total, array_distinct(array({ranks})) AS ranks,
+            f"""struct({number} AS _column, {total} AS total, {_ranks(quantiles, column, total)} AS ranks,
                        double(min(`{column}`)) AS low, double(max(`{column}`)) AS high, 0L AS below, {total} AS size)"""
         )
     return F.array(*map(F.expr, ranges))
 
 
-def _within(values: DataFrame, ranges: DataFrame) -> DataFrame:
+def _within(values: DataFrame, ranges: DataFrame, hot_keys: HotKeys) -> DataFrame:
     bounds = ranges.select(*_SERIES, "low", "high", "size")
-    return join_lookup(values, bounds, _SERIES).where("value BETWEEN low AND high")
+    return join_lookup(values, bounds, _SERIES, hot_keys=hot_keys).where("value BETWEEN low AND high")
 
 
-def _narrow(values: DataFrame, ranges: DataFrame, limit: int) -> DataFrame:
+def _narrow(values: DataFrame, ranges: DataFrame, limit: int, hot_keys: HotKeys) -> DataFrame:
     """Cut each range into bins and keep, as new ranges, the bins in which a wanted rank falls."""
     bins = f"least({MAX_BINS}, ceil(size / {limit}) * {BINS_PER_PORTION})"
     own_bin = F.expr(f"if(value = high, {bins}, floor((value - low) / (high - low) * {bins}))")
     histogram = (
-        _within(values, ranges)
+        _within(values, ranges, hot_keys)
         .groupBy(*_SERIES, "low", own_bin)
         .agg(F.min("value").alias("bin_low"), F.max("value").alias("bin_high"), F.count("*").alias("bin_size"))
     )
@@ -153,12 +242,16 @@ def _select_ranks(values: DataFrame, ranges: DataFrame, quantiles: Mapping[str,
     """The quantiles of each `_group` that has ranges."""
     limit = max_group_rows(values.sparkSession)
     too_wide = F.expr(f"size > {limit} AND low < high")
-    while not ranges.where(too_wide).isEmpty():
-        ranges = checkpointed(ranges.where(~too_wide).unionByName(_narrow(values, ranges.where(too_wide), limit)))
+    hot_keys = HotKeys(values, _SERIES)
+    with Workspace(values.sparkSession) as workspace:
+        while not ranges.where(too_wide).isEmpty():
+            narrower = _narrow(values, ranges.where(too_wide), limit, hot_keys)
+            ranges = workspace.supersede(ranges, ranges.where(~too_wide).unionByName(narrower))
+        workspace.keep(ranges)
 
     # Every range now holds either one repeated value or at most `limit` values.
     contents = (
-        _within(values, ranges.where("low < high"))
+        _within(values, ranges.where("low < high"), hot_keys)
         .groupBy(*_SERIES, "low")
         .agg(F.sort_array(F.collect_list("value")).alias("sorted"))
     )

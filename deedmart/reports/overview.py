@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.measures.base import BASE_MEASURES, measure
+from deedmart.measures.base import BASE_MEASURES, measure, measure_overlapping
 from deedmart.measures.comparisons import BASE_YEAR, base_100_index, year_over_year
 from deedmart.models.dimensions import calendar_years, date_dimension, each_period, type_dimension
 from deedmart.models.staging import drop_null_keys
@@ -63,11 +63,16 @@ def measures_with_totals(star: Star) -> DataFrame:
     """A department by year by type matrix with all its subtotals. A flag tells a subtotal from an unknown."""
     flags = {"code_departement": "all_departments", "annee": "all_years", "type_bien_key": "all_types"}
     sales = star.sales(*flags, "valeur_fonciere", "prix_m2")
-    # `cube` would do the same expansion, but could not split the large subtotals for their medians.
-    for column, flag in flags.items():
-        sales = sales.withColumn(flag, F.expr("explode(array(false, true))"))
-        sales = sales.withColumn(column, F.expr(f"if({flag}, NULL, {column})"))
-    return measure(sales, [*flags.values(), *flags], "sale_count", "total_price", "median_price", "median_prix_m2")
+
+    def subtotals(rows: DataFrame) -> DataFrame:
+        # `cube` would do the same expansion, but could not split the large subtotals for their medians.
+        for column, flag in flags.items():
+            rows = rows.withColumn(flag, F.expr("explode(array(false, true))"))
+            rows = rows.withColumn(column, F.expr(f"if({flag}, NULL, {column})"))
+        return rows
+
+    names = ("sale_count", "total_price", "median_price", "median_prix_m2")
+    return measure_overlapping(sales, list(flags), subtotals, [*flags.values(), *flags], *names)
 
 
 def price_distribution(star: Star) -> DataFrame:

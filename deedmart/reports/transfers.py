@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmart.functions.calendar import month_number, utc_day, year_month
-from deedmart.measures.base import measure
+from deedmart.measures.base import measure_overlapping
 from deedmart.models.fact import keep_dwellings, line_as_sale, retain_sales
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import drop_null_keys, stage_lines
@@ -64,9 +64,11 @@ def figures_as_of_each_load(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         lambda: checkpointed(with_attributes(dated, by).select(*by, "prix_m2", "month", "runner_up")),
         lambda: [row.month for row in loaded.select("month").distinct().collect()],
     )
-    published = (
-        sales.withColumn("load", F.explode(F.lit(load_months).cast("array<int>")))
-        .where("month <= load AND (runner_up IS NULL OR load < runner_up)")
-        .withColumn("load_month", year_month("load"))
-    )
-    return measure(published, ["load_month", *by], "sale_count", "median_prix_m2")
+
+    def published(rows: DataFrame) -> DataFrame:
+        shown = "filter(loads, load -> month <= load AND (runner_up IS NULL OR load < runner_up))"
+        with_loads = rows.withColumn("loads", F.lit(load_months).cast("array<int>"))
+        return with_loads.withColumn("load", F.expr(f"explode({shown})")).withColumn("load_month", year_month("load"))
+
+    cell = [*by, "month", "runner_up"]
+    return measure_overlapping(sales, cell, published, ["load_month", *by], "sale_count", "median_prix_m2")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmart.functions.calendar import each_of, month_number, months_of, year_month
-from deedmart.measures.base import measure
+from deedmart.measures.base import measure_overlapping
 from deedmart.measures.comparisons import BASE_YEAR, base_100_index, year_over_year
 from deedmart.models.dimensions import calendar_years, date_spine, each_period, type_dimension
 from deedmart.models.staging import drop_null_keys
@@ -47,14 +47,17 @@ def year_to_date_measures(star: Star) -> DataFrame:
     """Each department's sales, volume and median from January to each month, and the same a year earlier."""
     sales = star.sales("code_departement", "date_key", "valeur_fonciere", "prix_m2")
     months = months_of(calendar_years(sales))
-    placed = drop_null_keys(sales, "code_departement", "date_key")
-    rest_of_year = F.sequence(month_number("date_key"), F.year("date_key") * 12 + 11)
+    placed = drop_null_keys(sales, "code_departement", "date_key").withColumn("month", month_number("date_key"))
+
+    def rest_of_year(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.expr("explode(sequence(month, month - month % 12 + 11))"))
+
     by = ["code_departement", "month"]
-    periods = placed.withColumn("month", F.explode(rest_of_year))
+    periods = measure_overlapping(placed, by, rest_of_year, by, "sale_count", "total_price", "median_prix_m2")
     grid = placed.select("code_departement").distinct().withColumn("month", each_of(months))
     timeline = Window.partitionBy("code_departement").orderBy("month")
     return (
-        grid.join(measure(periods, by, "sale_count", "total_price", "median_prix_m2"), by, "left")
+        grid.join(periods, by, "left")
         .fillna(0, "sale_count")
         .select(
             "code_departement",
@@ -73,14 +76,16 @@ def rolling_year_median(star: Star) -> DataFrame:
     series = ["code_departement", "type_bien_key"]
     sales = star.sales(*series, "date_key", "prix_m2")
     months = months_of(calendar_years(sales))[11:]
-    placed = drop_null_keys(sales, "code_departement", "date_key")
-    own_month = month_number("date_key")
-    periods = placed.withColumn("month", F.explode(F.sequence(own_month, own_month + 11)))
-    full_periods = periods.where(f"month >= {months.start} AND month < {months.stop}")
+    placed = drop_null_keys(sales, "code_departement", "date_key").withColumn("month", month_number("date_key"))
+
+    def next_twelve_months(rows: DataFrame) -> DataFrame:
+        periods = rows.withColumn("month", F.expr("explode(sequence(month, month + 11))"))
+        return periods.where(f"month >= {months.start} AND month < {months.stop}")
+
     grid = placed.select(*series).distinct().withColumn("month", each_of(months))
     by = [*series, "month"]
     return (
-        grid.join(measure(full_periods, by, "sale_count", "reliable_prix_m2"), by, "left")
+        grid.join(measure_overlapping(placed, by, next_twelve_months, by, "sale_count", "reliable_prix_m2"), by, "left")
         .fillna(0, "sale_count")
         .select(*series, year_month("month").alias("annee_mois"), "sale_count", "reliable_prix_m2")
     )

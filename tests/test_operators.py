@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedmart.operators import neighbours
+from deedmart.operators.clipping import clip_outliers
 from deedmart.operators.graphs import connected_components, follow_pointers
 from deedmart.operators.joins import join_groups, join_lookup
 from deedmart.operators.neighbours import EARTH_RADIUS_M, Search, nearest_earlier
 from deedmart.operators.ordering import first_with_runner_up, top_ranked, with_previous
-from deedmart.operators.quantiles import Quantile, aggregate, median
+from deedmart.operators.quantiles import Quantile, aggregate, aggregate_overlapping, median, weighted_median
 from deedmart.operators.regression import fit_panel
 from deedmart.session import local_frame
 from deedmart.storage.scratch import checkpointed
@@ -24,6 +25,40 @@ def stored(spark, rows, schema):
     return checkpointed(local_frame(spark, rows, schema))
 
 
+def test_clipping_gives_the_same_answer_for_large_groups(spark):
+    groups = [("equal", 100_001, 0), ("outlier", 100_001, 1), ("three deviations", 360_000, 40_000)]
+    rows = local_frame(spark, groups, "name string, usual int, dear int").selectExpr(
+        "name", "explode(concat(array_repeat(2000d, usual), array_repeat(9000d, dear))) AS price"
+    )
+    assert set(bag(clip_outliers(checkpointed(rows), ["name"], "price", 3.0))) == {
+        ("equal", 100_001, 100_001, 0, 2000, 2000),
+        ("outlier", 100_002, 100_001, 1, 2000, 2000),
+        ("three deviations", 400_000, 400_000, 0, 2000, 9000),
+    }
+
+
+def test_overlapping_groups_have_exact_quantiles(spark, either_scale):
+    draw = random.Random(2)
+    values = [(draw.randrange(6), draw.choice([draw.gauss(0, 50), 7 + draw.random() / 1e6, None])) for _ in range(900)]
+
+    def trailing(rows):
+        return rows.withColumn("month", F.expr("explode(sequence(month, month + 2))"))
+
+    rows = stored(spark, values, "month int, x double")
+    found = aggregate_overlapping(rows, ["month"], trailing, ["month"], n=F.count("x"), low=Quantile("x", 0.1), mid=median("x"))
+    assert found.count() == 8
+    for month, *figures in found.collect():
+        own = [x for start, x in values if x is not None and start <= month <= start + 2]
+        assert figures == pytest.approx([len(own), *np.quantile(own, [0.1, 0.5])], rel=1e-12)
+
+
+def test_weighted_medians(spark, either_scale):
+    groups = {"half": [(1.0, 0.1)] * 3 + [(9.0, 0.3)], "heavy": [(1.0, 1), (2.0, 1), (5.0, 3), (None, 9), (0.5, None)]}
+    groups["one bin"] = [(1000 + step / 1000, 1.0) for step in range(101)]
+    rows = stored(spark, [(name, *pair) for name, pairs in groups.items() for pair in pairs], "g string, x double, w double")
+    assert column_by(weighted_median(rows, ["g"], "x", "w"), "g", "x") == {"half": 5, "heavy": 5, "one bin": 1000.05}
+
+
 def test_quantiles_are_exact_for_any_distribution(spark, either_scale):
     draw = random.Random(1)
     groups = {
