@@ -3,8 +3,8 @@
 A fixed grid compares every two points of a busy cell. Four things keep the work per point small instead:
 
 * Points of one kind, place and day form one *spot*, which is searched once and offers only a few candidates.
-* Grids get finer until no cell is crowded. A spot whose own small cell already holds enough candidates need not
-  look beyond that cell's farthest corner.
+* A crowded cell is cut into finer ones until none is crowded. A spot whose own small cell already holds enough
+  candidates need not look beyond that cell's farthest corner.
 * A search that still meets a crowded cell goes down into only those parts of it that are near enough to matter.
 * A cell's spots are cut into chunks of consecutive days, and a search opens only the chunks in its window.
 
@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmart.operators.joins import join_lookup
+from deedmart.operators.joins import HotKeys, join_lookup
 from deedmart.storage.scratch import checkpointed
 
 EARTH_RADIUS_M = 6_371_000
@@ -27,7 +27,7 @@ REFINEMENT = 3
 MAX_LEVEL = 20
 CHUNK_SPOTS = 64
 # A cell is crowded if one window has this many more spots than a single place could give it.
-CROWD_SPOTS = 1000
+CROWD_SPOTS = 400
 # Going down stops at cells with this few candidates, which are counted by periods rather than by days.
 LEAF_SPOTS = 200
 PERIODS_PER_WINDOW = 8
@@ -67,8 +67,9 @@ def nearest_earlier(points: DataFrame, search: Search) -> DataFrame:
         .withColumn("position", F.row_number().over(Window.partitionBy("spot").orderBy("place", "neighbour")))
         .where(f"position <= {search.count} AND distance_m <= {search.radius_m}d")
         .join(spots.select("spot", *_SPOT), "spot")
+        .select(*_SPOT, "position", "neighbour", "distance_m")
     )
-    return join_lookup(points, neighbours, _SPOT).select("item", "position", "neighbour", "distance_m")
+    return join_lookup(points, checkpointed(neighbours), _SPOT).select("item", "position", "neighbour", "distance_m")
 
 
 def _spots(points: DataFrame, count: int) -> DataFrame:
@@ -92,26 +93,29 @@ def _spots(points: DataFrame, count: int) -> DataFrame:
 
 def _nearest_spots(spots: DataFrame, search: Search) -> DataFrame:
     """For each `spot`, its nearest candidates as `other_spot`, with their `place` and straight-line `chord`."""
-    crowded = _crowded_cells(spots, search)
-    finest = len(crowded) + 2 if crowded else 1
-    placed = _placed(spots, range(finest + 1), search)
-    days = checkpointed(_cell_days(placed, search))
-    placed = join_lookup(placed, days.drop("count"), [*_CELL, "day"])
-    probes = _probes(placed, search)
-
-    # The finest level only serves to shorten the reach.
-    placed, days = (rows.where(f"level < {finest}") for rows in (placed, days))
+    by_level, crowded = _refined(spots, search)
+    offered = reduce(DataFrame.union, [_placed(own, level, search) for level, own in enumerate(by_level)])
+    # Each spot is also counted one level further down than it is offered, which only serves to shorten the reach.
+    counted = reduce(DataFrame.union, [_placed(own, level, search) for level, own in enumerate([spots, *by_level])])
+    days = checkpointed(_cell_days(counted, search))
+    busy_days = HotKeys(counted, [*_CELL, "day"])
+    counted, offered = (
+        join_lookup(rows, days.drop("count"), [*_CELL, "day"], hot_keys=busy_days) for rows in (counted, offered)
+    )
+
+    probes = checkpointed(_probes(counted, len(crowded), search))
     if crowded:
-        probes, crowded_cells = checkpointed(probes), reduce(DataFrame.union, crowded)
-        light, heavy = (join_lookup(probes, crowded_cells, _CELL, how) for how in ("left_anti", "left_semi"))
-        probes = light.union(_descend(heavy, days, finest - 1, search))
+        crowded_cells, popular = reduce(DataFrame.union, crowded), HotKeys(probes, _CELL)
+        light, heavy = (join_lookup(probes, crowded_cells, _CELL, how, popular) for how in ("left_anti", "left_semi"))
+        probes = light.union(_descend(heavy.where("level = last_level"), days, crowded_cells, search))
+    popular = HotKeys(probes, _CELL)
     chunks = days.groupBy(*_CELL, "chunk").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    opened = join_lookup(probes, chunks, _CELL).where(f"first < day AND last >= day - {search.max_age_days}")
-    candidates = placed.selectExpr(*_CELL, "chunk", "struct(spot, day, x, y, z) AS other")
+    opened = join_lookup(probes, chunks, _CELL, hot_keys=popular)
+    opened = opened.where(f"first < day AND last >= day - {search.max_age_days}")
+    candidates = checkpointed(offered.selectExpr(*_CELL, "chunk", "struct(spot, day, x, y, z) AS other"))
     chord = _length(f"{axis} - other.{axis}" for axis in _AXES)
-    # Both sides come straight from a shuffle, so adaptive execution splits a chunk that many spots open.
     return (
-        opened.join(candidates, [*_CELL, "chunk"])
+        join_lookup(opened, candidates, [*_CELL, "chunk"], hot_keys=popular)
         .selectExpr("spot", "reach", "other.spot AS other_spot", "day - other.day AS age", f"{chord} AS chord")
         .where(f"age BETWEEN 1 AND {search.max_age_days} AND chord <= reach")
         .withColumn("place", F.row_number().over(Window.partitionBy("spot").orderBy("chord", "age", "other_spot")))
@@ -119,24 +123,25 @@ def _nearest_spots(spots: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _placed(spots: DataFrame, levels: range, search: Search) -> DataFrame:
-    """Each spot with its cell at each of `levels`."""
-    at_levels = spots.select("spot", "kind", "day", *_AXES, F.explode(F.lit(list(levels))).alias("level"))
-    sized = at_levels.select("*", search.cell_side())
+def _placed(spots: DataFrame, level: int, search: Search) -> DataFrame:
+    """Each spot with its cell at `level`."""
+    sized = spots.select("spot", "kind", "day", *_AXES, F.lit(level).alias("level")).select("*", search.cell_side())
     return sized.selectExpr("*", *[f"floor({axis} / side) AS cell_{axis}" for axis in _AXES])
 
 
-def _crowded_cells(spots: DataFrame, search: Search) -> list[DataFrame]:
-    """The crowded cells of each level, down to the last level that has any."""
+def _refined(spots: DataFrame, search: Search) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The spots of each level and the crowded cells of each but the last. Only those cells' spots go further down."""
     window = F.expr(f"day div {search.max_age_days}")
-    by_level: list[DataFrame] = []
+    by_level, crowded = [spots], []
     for level in range(MAX_LEVEL):
-        sizes = _placed(spots, range(level, level + 1), search).groupBy(*_CELL, window).count()
-        cells = checkpointed(sizes.where(f"count > {search.max_age_days + CROWD_SPOTS}").select(*_CELL))
+        placed = _placed(by_level[-1], level, search)
+        full = placed.groupBy(*_CELL, window).count().where(f"count > {search.max_age_days + CROWD_SPOTS}")
+        cells = checkpointed(full.select(*_CELL).distinct())
         if cells.isEmpty():
             break
-        by_level.append(cells)
-    return by_level
+        crowded.append(cells)
+        by_level.append(checkpointed(join_lookup(placed, cells, _CELL, "left_semi").select("spot", "kind", "day", *_AXES)))
+    return by_level, crowded
 
 
 def _cell_days(placed: DataFrame, search: Search) -> DataFrame:
@@ -173,24 +178,25 @@ def _length(vector: Iterable[str]) -> str:
     return "sqrt({})".format(" + ".join(f"({part}) * ({part})" for part in vector))
 
 
-def _probes(placed: DataFrame, search: Search) -> DataFrame:
+def _probes(placed: DataFrame, finest: int, search: Search) -> DataFrame:
     """Each spot with the distance within which its neighbours must lie (`reach`), once per cell to search.
 
-    The search runs one level above the finest cell with enough candidates, where it touches only a few cells.
+    Cells are listed from the top down to `last_level`, one above the finest cell with enough candidates, so that a
+    few are touched at each level. Wherever a candidate lies, just one of them both is uncrowded and offers it.
     """
     nearest, farthest = _cell_distances()
     probes = placed.groupBy("spot", "kind", "day", *_AXES).agg(
         F.least(F.lit(search.radius_m + MARGIN_M), F.min(F.when(F.col("enough"), farthest))).alias("reach"),
-        F.expr("greatest(0, max(level - 1) FILTER (WHERE enough)) AS level"),
+        F.expr(f"least({finest}, greatest(0, max(level - 1) FILTER (WHERE enough))) AS last_level"),
     )
-    probes = probes.select("*", search.cell_side())
+    probes = probes.selectExpr("*", "explode(sequence(0, last_level)) AS level").select("*", search.cell_side())
     for axis in _AXES:
         first, last = (F.expr(f"floor(({axis} {sign} reach) / side)") for sign in "-+")
         probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
     return probes.where(nearest <= F.col("reach"))
 
 
-def _descend(probes: DataFrame, days: DataFrame, last_level: int, search: Search) -> DataFrame:
+def _descend(probes: DataFrame, days: DataFrame, crowded: DataFrame, search: Search) -> DataFrame:
     """Replace each probe of a cell with many candidates by probes of that cell's parts, repeatedly.
 
     At every step, the farthest point of any cell with enough candidates shortens the reach, and so rules out others.
@@ -198,7 +204,8 @@ def _descend(probes: DataFrame, days: DataFrame, last_level: int, search: Search
     periods = days.groupBy(*_CELL, F.expr(f"day * {PERIODS_PER_WINDOW} div {search.max_age_days}")).agg(
         F.expr("struct(min(day) AS first, max(day) AS last, sum(count) AS spots) AS period")
     )
-    cells = checkpointed(periods.groupBy(*_CELL).agg(F.collect_list("period").alias("periods")))
+    cells = periods.groupBy(*_CELL).agg(F.collect_list("period").alias("periods"))
+    cells = checkpointed(cells.join(crowded.withColumn("has_parts", F.lit(True)), _CELL, "left"))
 
     def spots_between(start: str, end: str) -> Column:
         inside = f"period.{start} >= day - {search.max_age_days} AND period.{end} < day"
@@ -206,7 +213,7 @@ def _descend(probes: DataFrame, days: DataFrame, last_level: int, search: Search
 
     nearest, farthest = _cell_distances()
     shortest = F.min(F.when(spots_between("first", "last") >= search.count, farthest)).over(Window.partitionBy("spot"))
-    is_split = F.expr(f"at_most > {LEAF_SPOTS} AND level < {last_level}")
+    is_split = F.expr(f"at_most > {LEAF_SPOTS} AND has_parts IS NOT NULL")
     columns, settled = probes.columns, []
     while True:
         weighed = checkpointed(
