@@ -5,19 +5,27 @@ grouping columns and filters of one dimension and keeps all the others.
 """
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.functions.calendar import CALENDAR_ATTRIBUTES
 from deedmart.measures.base import BASE_MEASURES, Filters, apply_filters, measure
-from deedmart.models.dimensions import COMMUNE_ATTRIBUTES, calendar_years
+from deedmart.models.dimensions import (
+    COMMUNE_ATTRIBUTES,
+    TYPE_ATTRIBUTES,
+    calendar_years,
+    date_dimension,
+    type_dimension,
+)
 from deedmart.models.rules import HOUSE
 from deedmart.models.staging import drop_null_keys
 from deedmart.models.star import Star, with_attributes
 from deedmart.operators.joins import join_groups
 from deedmart.operators.quantiles import aggregate, median
 from deedmart.session import concurrently
+from deedmart.storage.scratch import checkpointed
 
 BASE_YEAR = 2021
 
@@ -121,20 +129,51 @@ def territory_gap(
     return compared.withColumn("gap", relative_change("median_prix_m2", "baseline_prix_m2"))
 
 
+def report_cells(star: Star, sales: DataFrame, by: Sequence[str], filters: Filters | None) -> DataFrame:
+    """Every combination of the values of `by` that pass their own dimension's filters, whether sold or not.
+
+    A dimension's values come from its table, plus null if a sale has no row there. A fact column's come from the
+    sales, together with their communes. Only the calendar and the types, which are small, multiply the rest.
+    """
+
+    def values(dimension: DataFrame | None, owned: Collection[str]) -> DataFrame:
+        own_filters = {name: allowed for name, allowed in (filters or {}).items() if name in owned}
+        sources = [sales] if dimension is None else [sales, dimension]
+        own = [apply_filters(rows, own_filters).select(*[name for name in by if name in owned]) for rows in sources]
+        return reduce(DataFrame.union, own).distinct()
+
+    small = [(date_dimension, CALENDAR_ATTRIBUTES.keys()), (type_dimension, TYPE_ATTRIBUTES.keys())]
+    rest = set(by).difference(*[owned for _, owned in small])
+    if not rest:
+        cells = sales.sparkSession.range(1, numPartitions=1).drop("id")
+    else:
+        cells = values(star.communes if rest <= COMMUNE_ATTRIBUTES.keys() else None, {*rest, *COMMUNE_ATTRIBUTES})
+    for dimension_of, owned in small:
+        if owned & set(by):
+            listed = values(dimension_of(sales), owned).agg(F.collect_list(F.struct("*"))).scalar()
+            cells = cells.withColumn("_values", listed).select(*cells.columns, F.inline("_values"))
+    return cells.select(*by)
+
+
 def all_measures(
     star: Star, by: Sequence[str] = (), filters: Filters | None = None, base_year: int = BASE_YEAR
 ) -> DataFrame:
-    """All eleven measures for each group that has a sale, grouped and filtered on any columns of the star."""
-    inputs = ("date_key", "annee", "libelle", "valeur_fonciere", "surface_bati", "prix_m2")
+    """All eleven measures for each of the `report_cells`, grouped and filtered on any columns of the star.
+
+    A cell without sales has null measures, but a yearly change and a gap of -1 where these have a baseline.
+    """
+    inputs = ("date_key", "annee", "type_bien_key", "libelle", "valeur_fonciere", "surface_bati", "prix_m2")
     sales = star.sales(*by, *(filters or {}), *inputs)
+    cells = checkpointed(report_cells(star, sales, by, filters)) if by else None
     groups, *comparisons = concurrently(
         sales.sparkSession,
         lambda: measure(apply_filters(sales, filters), by, *BASE_MEASURES),
         lambda: year_over_year(sales, by, calendar_years(sales), filters).select(*by, "prior_prix_m2", "yoy_change"),
         lambda: base_100_index(sales, by, filters, base_year).select(*by, "index_100"),
         lambda: house_share(sales, by, filters).select(*by, "house_share"),
-        lambda: territory_gap(sales, by, filters).select(*by, F.col("gap").alias("territory_gap")),
+        lambda: territory_gap(sales, by, filters, cells=cells).select(*by, F.col("gap").alias("territory_gap")),
     )
+    groups = join_groups(cells, groups, by) if by else groups.withColumn("sale_count", F.expr("nullif(sale_count, 0)"))
     for comparison in comparisons:
         groups = join_groups(groups, comparison, by)
     return groups

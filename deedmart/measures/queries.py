@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmart.datasets import derived_star, read_table
-from deedmart.measures import comparisons, selections
+from deedmart.datasets import derived_star, output_path, read_table
+from deedmart.measures import comparisons, selections, site
+from deedmart.storage.table import Table
 
 
 def filtered_base_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +22,9 @@ def filtered_comparison_measures(spark: SparkSession, data_dir: str) -> DataFram
 def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all eleven measures side by side for every department and year."""
     return comparisons.all_measures(derived_star(spark, data_dir), ["code_departement", "annee"])
+
+
+def publish_dashboard_site(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all eleven measures for every territory, year and type that a visitor of the dashboard can select."""
+    cells = Table(spark, output_path(spark, output, "dashboard_cells"))
+    return cells.replace(site.site_cells(derived_star(spark, data_dir)))

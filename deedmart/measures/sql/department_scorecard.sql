@@ -1,5 +1,5 @@
 with sales as materialized (select * from @flat_sales),
-cells as (
+sold as materialized (
     select
         code_departement, annee, count(*) as sale_count, sum(valeur_fonciere) as total_price,
         median(valeur_fonciere) as median_price, median(prix_m2) as median_prix_m2,
@@ -8,15 +8,19 @@ cells as (
     from sales
     group by code_departement, annee
 ),
-years as (select annee, median(prix_m2) as territory from sales group by annee)
+departments as (select code_departement from @commune_dimension union select code_departement from sold),
+years as (select annee from @date_dimension union select annee from sold),
+territory as (select annee, median(prix_m2) as price from sales group by annee)
 select
-    c.* exclude (houses),
+    d.code_departement, y.annee, c.* exclude (code_departement, annee, houses),
     p.median_prix_m2 as prior_prix_m2,
-    c.median_prix_m2 / p.median_prix_m2 - 1 as yoy_change,
+    coalesce(c.median_prix_m2, 0) / p.median_prix_m2 - 1 as yoy_change,
     100 * c.median_prix_m2 / b.median_prix_m2 as index_100,
     nullif(c.houses, 0) / c.sale_count as house_share,
-    c.median_prix_m2 / territory - 1 as territory_gap
-from cells as c
-left join cells as p on p.code_departement is not distinct from c.code_departement and p.annee = c.annee - 1
-left join cells as b on b.code_departement is not distinct from c.code_departement and b.annee = 2021
-join years as y on y.annee is not distinct from c.annee
+    coalesce(c.median_prix_m2, 0) / t.price - 1 as territory_gap
+from departments as d
+cross join years as y
+left join sold as c on c.code_departement is not distinct from d.code_departement and c.annee is not distinct from y.annee
+left join sold as p on p.code_departement is not distinct from d.code_departement and p.annee = y.annee - 1
+left join sold as b on b.code_departement is not distinct from d.code_departement and b.annee = 2021
+left join territory as t on t.annee is not distinct from y.annee

@@ -6,6 +6,9 @@ import pytest
 
 from deedmart.measures.base import BASE_MEASURES, measure
 from deedmart.measures.comparisons import all_measures, base_100_index, house_share, territory_gap, year_over_year
+from deedmart.measures.selections import filtered_base_measures, filtered_comparison_measures
+from deedmart.measures.site import site_cells
+from deedmart.session import local_frame
 from tests.builders import BOUNDARY_LINES, column_by, star_of
 
 YEARS = range(2021, 2025)
@@ -76,3 +79,49 @@ def test_all_eleven_measures_under_one_selection(star):
     assert list(found) == pytest.approx(
         [1, 264000, 264000, 2200, 120, None, 2500.005, 2200 / 2500.005 - 1, 220000 / 2500.005, 1, 2200 / 1250 - 1]
     )
+
+
+def test_a_department_without_sales_in_a_year_has_a_cell_with_minus_one(star):
+    rows = all_measures(star, ["code_departement", "annee"]).collect()
+    cells = {row[:2]: (row.sale_count, row.yoy_change, row.territory_gap) for row in rows}
+    assert cells.keys() == {(department, year) for department in ("01", "2A") for year in YEARS}
+    assert cells["01", 2023] == (None, -1, None)
+    assert cells["2A", 2022] == (None, None, -1)
+    assert cells["2A", 2024] == (1, None, pytest.approx(20000 / 12000 - 1))
+
+
+def test_cells_follow_the_filters_of_their_own_dimension(star):
+    rows = all_measures(star, ["nom_commune", "libelle"], {"code_departement": "01", "annee": 2024})
+    gaps = {row[:2]: row.territory_gap for row in rows.collect()}
+    assert {name: gaps[name, "Appartement"] for name, _ in gaps} == {"Alpha": -1, "Beta": -2 / 3, "Gamma": -1}
+    assert len(gaps) == 6
+
+
+def test_saved_selections(spark, star):
+    columns = "filter_id bigint, annee int, trimestre int, mois int, code_departement string, code_commune string"
+    rows = [
+        (1, None, None, None, None, None, None, None),
+        (2, 2022, 1, None, "01", None, "Maison", None),
+        (3, 2023, None, None, None, "01002", None, None),
+        (4, 2021, 2, 3, None, None, None, None),
+    ]
+    saved = local_frame(spark, rows, f"{columns}, libelle string, nombre_pieces int")
+    base = {row[0]: row[1:] for row in filtered_base_measures(star, saved).collect()}
+    assert base[1] == pytest.approx((6, 1004000.5, 180000, 2600.005, 75, None))
+    assert (base[2], base[3], base[4]) == ((1, 264000, 264000, 2200, 120, None), (None,) * 6, (None,) * 6)
+
+    compared = {row[0]: row[1:] for row in filtered_comparison_measures(star, saved).collect()}
+    assert compared[1] == pytest.approx((2100, 2600.005 / 2100 - 1, 260000.5 / 2500.005, 0.5, 0))
+    assert compared[2] == pytest.approx((2000, 0.1, 110, 1, 0))
+    assert (compared[3], compared[4]) == ((300, -1, None, None, None), (None,) * 5)
+
+
+def test_the_site_has_every_cell(star):
+    cells = {row[:4]: row[4:] for row in site_cells(star).collect()}
+    assert len(cells) == (1 + 2 + 4) * (1 + 4) * (1 + 2)
+    assert cells[None, None, None, None][6:] == pytest.approx((2100, 2600.005 / 2100 - 1, 260000.5 / 2500.005, 0.5, 0))
+    assert cells[None, "01001", 2022, "Maison"] == pytest.approx(
+        (1, 264000, 264000, 2200, 120, None, 2000, 0.1, 110, 1, 2200 / 1250 - 1)
+    )
+    assert cells["01", None, 2023, None] == (*[None] * 6, 1250, -1, None, None, None)
+    assert cells[None, "01004", 2021, None] == (*[None] * 10, -1)
