@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.datasets import derived_star, output_path, raw_lines, read_table, staged_lines
 from deedmart.models.queries import commune_successors
-from deedmart.reports import approximate, geography, links, overview, transfers, trends, typology
+from deedmart.reports import approximate, decomposition, geography, links, overview, transfers, trends, typology
 from deedmart.storage.scratch import checkpointed
 from deedmart.storage.table import Table
 
@@ -84,6 +84,11 @@ def market_peak_and_fall(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.market_peak_and_fall(rolling_year_median(spark, data_dir))
 
 
+def price_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each department's yearly change in median price into a price effect and a change in what was sold."""
+    return decomposition.price_change_decomposition(derived_star(spark, data_dir))
+
+
 def top_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten dearest commune names with at least 50 sales."""
     return geography.top_communes(derived_star(spark, data_dir))
