@@ -1,6 +1,7 @@
 """A table kept current by a stream of changes, without rewriting it for every batch."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ class KeyedTable:
         self.table = Table(spark, path)
         self.key = list(key)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert rows, or remove those whose optional `deleted` column is true. Returns the changes as stored.
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Upsert rows, or remove those whose optional `deleted` column is true.
 
         Applying a batch again replaces its first attempt, which makes a restarted stream harmless.
         """
@@ -32,23 +33,18 @@ class KeyedTable:
         self.table.publish(version)
         if len(version.parts) > MAX_PENDING_BATCHES:
             self.compact()
-        return self.table.read([part], version).drop("_batch")
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, all of them or those matching `keys`, which has some of the key's columns."""
-        return self._current(keys).drop(DELETED, "_batch")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current().drop(DELETED, "_batch")
 
     def compact(self) -> None:
         """Fold the pending batches into the table, so that reading it is a plain scan again."""
         self.table.replace(self._current())
 
-    def _current(self, keys: DataFrame | None = None) -> DataFrame:
+    def _current(self) -> DataFrame:
         version = self.table.current()
-
-        def read(parts: set[str]) -> DataFrame:
-            rows = self.table.read(parts, version)
-            return rows if keys is None else join_groups(rows, keys, keys.columns, "left_semi")
-
+        read = partial(self.table.read, version=version)
         if version.parts.keys() == {WHOLE}:
             return read({WHOLE})
         pending = read(version.parts.keys() - {WHOLE})

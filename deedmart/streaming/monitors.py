@@ -1,12 +1,12 @@
 """Running views of what arrives: the quality of each load, and the latest version of each revised transfer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.functions.calendar import utc_day
 from deedmart.functions.parsing import parse_price
 from deedmart.models.staging import drop_null_keys, type_lines
-from deedmart.storage.keyed import KeyedTable
+from deedmart.operators.joins import SKETCH_CAPACITY
 from deedmart.streaming.streams import maintain
 
 LATE_AFTER_DAYS = 365
@@ -32,35 +32,25 @@ def monitor_load_quality(raw: DataFrame, target: str) -> DataFrame:
 def track_latest_revisions(revisions: DataFrame, target: str) -> DataFrame:
     """Keep one row per revised transfer, describing its latest version, as releases arrive in any order.
 
-    The stream totals each version, whose rows may be split over batches. Those totals are stored, and each
-    transfer that a batch touches is summed up again from its few versions.
+    A transfer's state in the stream is its number of lines per release, and the greatest flag and price of its
+    latest release. Those combine on the map side, and a batch only writes the transfers that it touches.
     """
-    key = ["id_mutation", "published_at"]
-    versions = KeyedTable(revisions.sparkSession, f"{target}/versions", key)
-    totals = (
+    # Spark's one aggregate that counts by value is a sketch, which is exact until it overflows.
+    lines_per_release = F.expr(f"approx_top_k(published_at, {SKETCH_CAPACITY}, {SKETCH_CAPACITY})")
+    states = (
         drop_null_keys(revisions, "id_mutation")
-        .groupBy(*key)
+        .groupBy("id_mutation")
         .agg(
-            F.bool_or("withdrawn").alias("withdrawn"),
-            F.count("*").alias("lines"),
-            F.max(parse_price("valeur_fonciere")).alias("price"),
+            lines_per_release.alias("releases"),
+            F.max(F.struct("published_at", "withdrawn", parse_price("valeur_fonciere").alias("price"))).alias("latest"),
         )
-    )
-
-    def latest_of_touched(changed: DataFrame, batch_id: int) -> DataFrame:
-        touched = versions.apply(changed, batch_id).select("id_mutation")
-        in_order = Window.partitionBy("id_mutation").orderBy("published_at")
-        return (
-            versions.read(touched)
-            .withColumns({"number": F.row_number().over(in_order), "next": F.lead("published_at").over(in_order)})
-            .where("next IS NULL")
-            .selectExpr(
-                *key,
-                "bigint(number) AS version_count",
-                "withdrawn",
-                "if(withdrawn, 0, lines) AS line_count",
-                "if(withdrawn, NULL, price) AS valeur_fonciere",
-            )
+        .selectExpr(
+            "id_mutation",
+            "latest.published_at",
+            "bigint(size(releases)) AS version_count",
+            "latest.withdrawn",
+            "if(latest.withdrawn, 0, array_max(releases).count) AS line_count",
+            "if(latest.withdrawn, NULL, latest.price) AS valeur_fonciere",
         )
-
-    return maintain(totals, ["id_mutation"], target, latest_of_touched, large_state=True)
+    )
+    return maintain(states, ["id_mutation"], target, large_state=True)
