@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.functions.money import add_exact_sums, exact_difference, exact_sum, exact_value
@@ -41,7 +41,11 @@ def check_accepted_values(
 
 def check_bounds(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sales whose price per m² is null or implausible."""
-    return sales.where(F.isnull("prix_m2") | ~rules.has_plausible_unit_price())
+    return sales.where(is_out_of_bounds(rules))
+
+
+def is_out_of_bounds(rules: Rules) -> Column:
+    return F.isnull("prix_m2") | ~rules.has_plausible_unit_price()
 
 
 def compare_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -4,8 +4,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedmart.errors import CheckFailedError
 from deedmart.models.star import COMMUNES, DATES, FACT, TYPES, Star
@@ -15,6 +17,7 @@ from deedmart.session import local_frame
 logger = logging.getLogger(__name__)
 
 _DIMENSION_OF = {"date_key": DATES, "commune_key": COMMUNES, "type_bien_key": TYPES}
+_ROW_RULES = ("not_null", "bounds")
 _FACT_KEYS = ("mutation_key", "id_mutation")
 REQUIRED_FACT_COLUMNS = (*_FACT_KEYS, *_DIMENSION_OF, "valeur_fonciere", "surface_bati", "prix_m2")
 
@@ -93,14 +96,17 @@ def count_failures(star: Star, within: Sequence[str] = ()) -> DataFrame:
     offences = [
         check.offenders(star, within).selectExpr(*within, f"'{check.name}' AS check_name")
         for check in CHECKS
-        if check.rule != "not_null"
+        if check.rule not in _ROW_RULES
     ]
-    # The many null checks of a model share one scan of it.
+    # The checks that look at one row at a time share one scan of their model.
     for model, rows in star.marts.items():
-        required = [check for check in CHECKS if (check.model, check.rule) == (model, "not_null")]
-        any_null = " OR ".join(f"{check.column} IS NULL" for check in required)
-        names = ", ".join(f"if({check.column} IS NULL, '{check.name}', NULL)" for check in required)
-        offences.append(rows.where(any_null).selectExpr(*within, f"explode(array_compact(array({names})))"))
+        failing = {
+            check.name: F.isnull(check.column) if check.rule == "not_null" else checks.is_out_of_bounds(star.rules)
+            for check in CHECKS
+            if check.model == model and check.rule in _ROW_RULES
+        }
+        names = F.array(*[F.when(fails, name) for name, fails in failing.items()])
+        offences.append(rows.where(reduce(or_, failing.values())).select(*within, F.explode(F.array_compact(names))))
     return reduce(DataFrame.union, offences).groupBy(*within, "check_name").count()
 
 
