@@ -1,17 +1,19 @@
 """Intermediate results of one run, kept on shared storage so that losing an executor loses nothing."""
 
 import uuid
+from collections.abc import Sequence
 from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.errors import ConfigurationError
-from deedmart.session import is_local, unless_set
+from deedmart.session import is_local, shuffle_partitions, unless_set
 from deedmart.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+MAX_BUCKETS = 100_000
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -51,6 +53,15 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Spark learns of buckets only through the catalog. The name is given up at once; the frame stays bucketed."""
+    spark, name = rows.sparkSession, f"deedmart_{uuid.uuid4().hex}"
+    rows.write.bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), *keys).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class Workspace:
     """Checkpoints that a job needs only for a while. Leaving its `with` block removes those that are left."""
 
@@ -64,11 +75,15 @@ class Workspace:
     def __exit__(self, *error: object) -> None:
         self.release(*self._names)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Like `checkpointed`. The shuffle files behind `rows` are freed as soon as the result is stored."""
+    def store(self, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        """Like `checkpointed`. The shuffle files behind `rows` are freed as soon as the result is stored.
+
+        The result can be grouped or joined on the columns `bucket_by` without being shuffled.
+        """
         name = f"step-{uuid.uuid4().hex}"
+        path = f"{self._folder.path}/{name}"
         with unless_set(rows.sparkSession, _FREE_SHUFFLE_FILES):
-            stored = _stored(rows, f"{self._folder.path}/{name}")
+            stored = _bucketed(rows, path, bucket_by) if bucket_by else _stored(rows, path)
         self._names[stored] = name
         return stored
 
