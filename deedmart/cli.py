@@ -16,6 +16,7 @@ from deedmart.datasets import read_parquet
 from deedmart.errors import CheckFailedError, ConfigurationError, DeedmartError
 from deedmart.measures.comparisons import BASE_YEAR, all_measures
 from deedmart.models.rules import THRESHOLDS, Rules
+from deedmart.plans import catalog
 from deedmart.plans.export import WRITE_OPTIONS, export_star
 from deedmart.plans.refresh import refresh_warehouse, validate_each_extract
 from deedmart.plans.warehouse import Warehouse
@@ -169,6 +170,12 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(export_star(Warehouse(spark, options.warehouse), options.exports, options.format), options)
 
 
+def register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Name the warehouse's current edition in the catalog, as staging.stg_mutations and marts.<mart>."""
+    catalog.register(Warehouse(spark, options.warehouse))
+    _show(spark.sql("SHOW TABLES IN marts").where("NOT isTemporary"), options)
+
+
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new extracts, rebuild and test the warehouse, and export it if every check passes."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -228,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("warehouse")
     own.add_argument("--save", help="a new folder for the result, as Parquet")
     command(export, "warehouse", "exports").add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
+    command(register, "warehouse")
     command(refresh, "landing", "warehouse", "exports", rules=True)
     own = command(stream, "arrivals", "target")
     own.add_argument("--table", choices=_STREAMS, required=True)

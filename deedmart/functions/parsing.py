@@ -3,6 +3,9 @@
 Spark's casts alone accept too much ('12F' is twelve, '2021-03' is a day), so a pattern guards each of them.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,28 +16,41 @@ DATE_PATTERN = (
 )
 
 
+@dataclass(frozen=True)
+class Reader:
+    """Called with a column's name, gives its typed value. `sql` gives the same as text, for views."""
+
+    sql: Callable[[str], str]
+
+    def __call__(self, column: str) -> Column:
+        return F.expr(self.sql(column))
+
+
 def _finite_number(text: str) -> str:
     value = f"try_cast({text} AS double)"
     return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('inf') THEN {value} END"
 
 
-def parse_number(column: str) -> Column:
+@Reader
+def parse_number(column: str) -> str:
     """A finite number with an optional sign, decimal point and exponent."""
-    return F.expr(_finite_number(f"`{column}`"))
+    return _finite_number(f"`{column}`")
 
 
-def parse_price(column: str) -> Column:
+@Reader
+def parse_price(column: str) -> str:
     """A number whose decimal mark may also be a comma."""
-    return F.expr(_finite_number(f"replace(`{column}`, ',', '.')"))
+    return _finite_number(f"replace(`{column}`, ',', '.')")
 
 
-def parse_integer(column: str) -> Column:
+@Reader
+def parse_integer(column: str) -> str:
     """A number rounded half away from zero; null beyond 32 bits."""
-    number = _finite_number(f"`{column}`")
-    return F.expr(f"try_cast(round({number}) AS int)")
+    return f"try_cast(round({parse_number.sql(column)}) AS int)"
 
 
-def parse_date(column: str) -> Column:
+@Reader
+def parse_date(column: str) -> str:
     """A real day written year first, with dashes or slashes. A time of day after it is dropped."""
     day = f"try_cast(replace(`{column}`, '/', '-') AS date)"
-    return F.expr(f"CASE WHEN `{column}` RLIKE r'{DATE_PATTERN}' THEN {day} END")
+    return f"CASE WHEN `{column}` RLIKE r'{DATE_PATTERN}' THEN {day} END"

@@ -147,13 +147,14 @@ def fact_sales(
 def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The sales that differ between two facts: their id, their `old` and `new` row, and the kind of `change`."""
     row = F.struct(*FACT_COLUMNS)
+    before, after = old.select("id_mutation", row.alias("old")), new.select("id_mutation", row.alias("new"))
+    return classify_changes(before.join(after, "id_mutation", "full"))
+
+
+def classify_changes(pairs: DataFrame) -> DataFrame:
+    """The rows whose `old` and `new` differ, with the kind of `change`."""
     change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    return (
-        old.select("id_mutation", row.alias("old"))
-        .join(new.select("id_mutation", row.alias("new")), "id_mutation", "full")
-        .where("old IS DISTINCT FROM new")
-        .withColumn("change", F.expr(change))
-    )
+    return pairs.where("old IS DISTINCT FROM new").withColumn("change", F.expr(change))
 
 
 def retained_sale_lines(lines: DataFrame, fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -31,6 +31,9 @@ SOURCE_COLUMNS = {
 }
 TYPED_COLUMNS = {name: parse for name, parse in SOURCE_COLUMNS.items() if parse}
 _RENAMED = {"nombre_pieces_principales": "nombre_pieces"}
+_TYPED = [
+    f"{parse.sql(name)} AS {_RENAMED.get(name, name)}" if parse else name for name, parse in SOURCE_COLUMNS.items()
+]
 
 
 def missing_columns(raw: DataFrame) -> list[str]:
@@ -43,10 +46,7 @@ def type_lines(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The 17 staging columns of every raw line, followed by the columns in `carry` as they are."""
     if missing := missing_columns(raw):
         raise MissingColumnError(f"The source lacks the column(s) {', '.join(missing)}")
-    typed = [
-        parse(name).alias(_RENAMED.get(name, name)) if parse else name for name, parse in SOURCE_COLUMNS.items()
-    ]
-    return raw.select(*typed, *carry)
+    return raw.selectExpr(*_TYPED, *carry)
 
 
 def drop_null_keys(rows: DataFrame, *keys: str) -> DataFrame:
@@ -59,6 +59,11 @@ def stage_lines(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return drop_null_keys(type_lines(raw, carry), "id_mutation")
 
 
+def staging_query(raw: str) -> str:
+    """`stage_lines` as a SQL query of the relation `raw`."""
+    return f"SELECT {', '.join(_TYPED)} FROM {raw} WHERE id_mutation IS NOT NULL"
+
+
 def publish_staging(raw: DataFrame) -> DataFrame:
     """Stage `raw` and make the result queryable as the view `stg_mutations`."""
     lines = stage_lines(raw)

@@ -26,12 +26,13 @@ def read_export(spark: SparkSession, folder: str, file_format: str, schema: Stru
 def export_star(warehouse: Warehouse, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write each mart to `<folder>/<mart>`, and report its rows, bytes and CSV header as read from the files.
 
-    All four are written aside before any takes its place, so a failed write leaves the earlier exports as they
-    were. The exports that are replaced are kept under `<folder>/_history`.
+    All four are written aside, under `<folder>.history`, where the exports that they replace are kept too. The fact
+    leaves the folder first and arrives last. So after a stop the folder never mixes editions, and it is complete
+    exactly when it holds the fact.
     """
     spark, files = warehouse.spark, Files(warehouse.spark, folder)
     marts = warehouse.star().marts
-    aside = f"{folder}/_history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    aside = f"{files.absolute(folder)}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def write(name: str) -> tuple[str, str | None, int, int]:
         target = f"{aside}/new/{name}"
@@ -45,6 +46,7 @@ def export_star(warehouse: Warehouse, folder: str, file_format: str = "parquet")
     for name in marts:
         if files.exists(f"{folder}/{name}"):
             files.move(f"{folder}/{name}", f"{aside}/replaced/{name}")
+    for name in reversed(marts):
         files.move(f"{aside}/new/{name}", f"{folder}/{name}")
     report = local_frame(spark, manifest, "table_name string, header string, row_count bigint, size_bytes bigint")
     return report if file_format == "csv" else report.drop("header")

@@ -15,7 +15,7 @@ from deedmart.datasets import (
 )
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.star import DATES, FACT
-from deedmart.plans import quarantine, refresh, revisions, scenarios
+from deedmart.plans import catalog, quarantine, refresh, revisions, scenarios
 from deedmart.plans.export import export_star
 from deedmart.plans.warehouse import Warehouse
 from deedmart.quality import audits
@@ -27,9 +27,11 @@ def _table(spark: SparkSession, output: str | None, name: str) -> Table:
     return Table(spark, output_path(spark, output, name))
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
+def _stored_warehouse(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
+    """The warehouse that `build_star` left under `output`, untouched. Without `output`, one built for this run."""
     warehouse = Warehouse(spark, output_path(spark, output, "warehouse"))
-    warehouse.load(table_path(data_dir, LINES))
+    if not output:
+        warehouse.load(table_path(data_dir, LINES))
     return warehouse
 
 
@@ -49,23 +51,23 @@ def build_star(
 
 
 def check_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the star and count the failures of each of its 24 checks."""
-    return run_checks(_loaded_warehouse(spark, data_dir, output).star()).to_frame(spark)
+    """Count the failures of each of the 24 checks on the stored star."""
+    return run_checks(_stored_warehouse(spark, data_dir, output).star()).to_frame(spark)
 
 
 def control_figures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the star and measure how far a naive sum of prices would overstate its market."""
-    return audits.control_figures(_loaded_warehouse(spark, data_dir, output).star())
+    """Measure how far a naive sum of prices would overstate the market of the stored star."""
+    return audits.control_figures(_stored_warehouse(spark, data_dir, output).star())
 
 
 def export_star_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the four marts as Parquet, and report each export's rows and size."""
-    return export_star(_loaded_warehouse(spark, data_dir, output), output_path(spark, output, "parquet"))
+    return export_star(_stored_warehouse(spark, data_dir, output), output_path(spark, output, "parquet"))
 
 
 def export_star_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the four marts as CSV, and report each export's header, rows and size."""
-    return export_star(_loaded_warehouse(spark, data_dir, output), output_path(spark, output, "csv"), "csv")
+    return export_star(_stored_warehouse(spark, data_dir, output), output_path(spark, output, "csv"), "csv")
 
 
 def validate_each_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,9 +84,9 @@ def quarantine_incomplete_sales(spark: SparkSession, data_dir: str, output: str
 
 def rebuild_with_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the fact under each saved rule set, and show what it gains and loses."""
-    rule_sets = scenarios.read_rule_sets(read_table(spark, data_dir, "rule_sets"))
-    facts = _table(spark, output, f"{FACT}_by_rule_set")
-    return scenarios.rebuild_with_rules(staged_lines(spark, data_dir), rule_sets, facts)
+    rule_sets = read_table(spark, data_dir, "rule_sets")
+    facts, index = (_table(spark, output, name) for name in (f"{FACT}_by_rule_set", "rule_set_facts"))
+    return scenarios.rebuild_with_rules(staged_lines(spark, data_dir), rule_sets, facts, index)
 
 
 def upsert_revised_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,6 +94,16 @@ def upsert_revised_lines(spark: SparkSession, data_dir: str, output: str | None
     return _revised_store(spark, data_dir, output, "revised_lines").lines()
 
 
+def republish_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the warehouse by name and as an export, then replace it by the edition that has the later releases."""
+    warehouse = Warehouse(spark, output_path(spark, output, "published"))
+    exports = output_path(spark, output, "published_exports")
+    first = catalog.publish_edition(warehouse, table_path(data_dir, LINES), exports)
+    revised = _revised_store(spark, data_dir, output, "published_lines")
+    second = catalog.publish_edition(warehouse, revised.location(), exports)
+    return first.selectExpr("1 AS edition", "*").union(second.selectExpr("2 AS edition", "*"))
+
+
 def refresh_fact_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply later releases to the stored fact, and list its inserts, updates and deletes."""
     fact, log = (_table(spark, output, f"{FACT}_{role}") for role in ("revised", "changes"))

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from deedmart.measures.base import measure
 from deedmart.measures.comparisons import index_100
 from deedmart.models.dimensions import date_dimension
-from deedmart.models.fact import fact_differences, fact_sales
+from deedmart.models.fact import classify_changes, fact_differences, fact_sales
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import drop_null_keys, stage_lines
-from deedmart.operators.joins import join_lookup
+from deedmart.operators.joins import HotKeys, join_lookup
 from deedmart.sources.extracts import RAW_COLUMNS
 from deedmart.storage.scratch import checkpointed
 from deedmart.storage.table import Table
 
 ROLLING_YEARS = 5
 
-_VERSIONS = "versions"
+_VERSIONS, _RETIRED, _NO_LINES = "versions", "retired", "no-lines"
+_PART = f"if(retired_lines IS NULL, coalesce(string(millesime), '{_VERSIONS}'), '{_RETIRED}')"
+_LINE_COUNT = "sum(coalesce(retired_lines, 1))"
 
 
 def latest_versions(revisions: DataFrame) -> DataFrame:
@@ -35,61 +37,78 @@ def version_lines(revisions: DataFrame, versions: DataFrame) -> DataFrame:
     return join_lookup(lines, versions.where("NOT withdrawn"), ["id_mutation", "revised_at"], "left_semi")
 
 
+def _newer_versions(revisions: DataFrame, held: DataFrame) -> DataFrame:
+    """The `latest_versions` that came after the `revised_at` held of their transfer, checkpointed."""
+    known = latest_versions(revisions).join(held.selectExpr("id_mutation", "revised_at AS held_at"), "id_mutation", "left")
+    return checkpointed(known.where("held_at IS NULL OR held_at < revised_at"))
+
+
+def _stacked(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)
+
+
 class LineStore:
     """Raw lines stored with one part per extract year, into which releases are merged.
 
-    One more part remembers the version held of each revised transfer, withdrawn ones included. It changes
-    together with the lines, so an old or replayed release is always recognised.
+    Two more parts change together with the lines. One remembers the version held of each revised transfer,
+    withdrawn ones included, so an old or replayed release is always recognised. The other has the number of
+    `retired_lines` of each transfer and year, so that releases can still correct the counts of retired years.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path)
 
     def years(self) -> list[int]:
-        return sorted(int(name) for name in self.table.current().parts if name != _VERSIONS)
+        return sorted(int(name) for name in self.table.current().parts.keys() - {_VERSIONS, _RETIRED, _NO_LINES})
 
     def lines(self) -> DataFrame:
         """All stored lines; `revised_at` is null on those that no release has touched."""
-        return self.table.read(map(str, self.years()))
+        return self.table.read(map(str, self.years())).drop("retired_lines")
+
+    def location(self) -> str:
+        """Where any Parquet reader finds the `lines`. If there are none, a file without rows gives their columns."""
+        if not self.years():
+            self.table.publish(self.table.draft(self.table.read([]), _NO_LINES, keep=self.table.current().parts))
+        return self.table.location({_NO_LINES, *map(str, self.years())})
+
+    def line_counts(self) -> DataFrame:
+        """The `line_count` of every extract year, retired ones included."""
+        counted = self.table.read([*map(str, self.years()), _RETIRED])
+        return counted.groupBy("millesime").agg(F.expr(_LINE_COUNT).alias("line_count"))
 
     def start(self, raw: DataFrame) -> None:
         """Store the starting lines, unless the store already has them."""
         if not self.table.exists():
-            untouched = F.lit(None).cast("timestamp").alias("revised_at")
-            self.table.replace(raw.select(*RAW_COLUMNS, "millesime", untouched), F.col("millesime"))
+            untouched = ["timestamp(NULL) AS revised_at", "bigint(NULL) AS retired_lines"]
+            self.table.replace(raw.selectExpr(*RAW_COLUMNS, "millesime", *untouched), F.col("millesime"))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply one or more whole releases in one step. Only the years that they touch are rewritten."""
-        held = self.table.read([_VERSIONS]).selectExpr("id_mutation", "revised_at AS held_at")
-        newer = checkpointed(
-            latest_versions(revisions)
-            .join(held, "id_mutation", "left")
-            .where("held_at IS NULL OR held_at < revised_at")
-        )
+        newer = _newer_versions(revisions, self.table.read([_VERSIONS]))
         if newer.isEmpty():
             return
-        added = version_lines(revisions, newer)
-        removed = join_lookup(self.lines(), newer, ["id_mutation"], "left_semi")
-        years = removed.select("millesime").union(added.select("millesime")).distinct()
-        touched = {_VERSIONS, *[str(row.millesime) for row in years.collect()]}
-
-        rows = (
-            join_lookup(self.table.read(touched), newer, ["id_mutation"], "left_anti")
-            .unionByName(added)
-            .unionByName(newer.select("id_mutation", "revised_at"), allowMissingColumns=True)
-        )
-        part = F.expr(f"coalesce(string(millesime), '{_VERSIONS}')")
-        self.table.publish(self.table.draft(rows, part, keep=self.table.current().parts.keys() - touched))
+        stored = self.table.read()
+        long_transfers = HotKeys(stored, ["id_mutation"])
+        added = _stacked(version_lines(revisions, newer), newer.select("id_mutation", "revised_at"))
+        removed = join_lookup(stored, newer, ["id_mutation"], "left_semi", long_transfers)
+        touched = {part for (part,) in _stacked(removed, added).select(F.expr(_PART)).distinct().collect()}
+        kept = join_lookup(self.table.read(touched), newer, ["id_mutation"], "left_anti", long_transfers)
+        self._rewrite(touched, _stacked(kept, added))
 
     def retire(self, keep_years: int = ROLLING_YEARS) -> None:
-        """Drop the extract years that have left the window ending with the newest one. No line is rewritten."""
+        """Reduce to counts, for good, the extract years that have left the window ending with the newest one."""
         years = self.years()
-        self.table.drop_parts(str(year) for year in years if year <= years[-1] - keep_years)
+        if old := {str(year) for year in years if year <= years[-1] - keep_years}:
+            transfers = self.table.read({*old, _RETIRED}).groupBy("id_mutation", "millesime")
+            counts = transfers.agg(F.expr(_LINE_COUNT).alias("retired_lines"))
+            self._rewrite({*old, _RETIRED}, _stacked(self.table.read([]), counts))
+
+    def _rewrite(self, parts: set[str], rows: DataFrame) -> None:
+        self.table.publish(self.table.draft(rows, F.expr(_PART), keep=self.table.current().parts.keys() - parts))
 
 
 def roll_window(store: LineStore, fact: Table, calendar: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Retire old years, rebuild the fact and the calendar, and index each year on the earliest one kept."""
-    before = store.lines().groupBy("millesime").agg(F.count("*").alias("line_count"))
     store.retire()
     kept = stage_lines(store.lines(), carry=["millesime"])
     sales = fact.replace(fact_sales(kept, rules, carry=["millesime"]))
@@ -97,7 +116,8 @@ def roll_window(store: LineStore, fact: Table, calendar: Table, rules: Rules = D
 
     figures = checkpointed(measure(sales, ["millesime"], "sale_count", "median_prix_m2"))
     return (
-        before.join(figures, "millesime", "left")
+        store.line_counts()
+        .join(figures, "millesime", "left")
         .withColumn("base", figures.agg(F.min_by("median_prix_m2", "millesime")).scalar())
         .select(
             "millesime",
@@ -111,29 +131,37 @@ def roll_window(store: LineStore, fact: Table, calendar: Table, rules: Rules = D
 
 
 def refresh_fact(fact: Table, log: Table, revisions: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Bring a stored fact up to date with all releases so far, and log the inserts, updates and deletes.
+    """Apply one or more whole releases to a stored fact, and log the `old` and `new` row of each revised transfer.
 
-    A sale depends only on its own transfer's lines, so only revised transfers are rebuilt. The changes are
-    logged first, under the number of the fact's next version: a restart replaces them instead of adding to them.
+    A sale depends only on its own transfer's lines, so only revised transfers are rebuilt. The log is written
+    first, under the number of the fact's next version: a restart replaces that part instead of adding to it. It
+    also tells which version of a transfer the fact holds, so an old or replayed release changes nothing.
     """
-    versions = checkpointed(latest_versions(revisions))
-    current = fact.current()
+    current, held = fact.current(), latest_versions(revisions).where("false")
+    if log.exists():
+        held = _applied(fact, log).groupBy("id_mutation").agg(F.max("revised_at").alias("revised_at"))
+    newer = _newer_versions(revisions, held)
     stored = fact.read(version=current)
-    old = join_lookup(stored, versions, ["id_mutation"], "left_semi")
-    new = fact_sales(stage_lines(version_lines(revisions, versions)), rules)
-    differences = fact_differences(old, new).withColumn("fact_version", F.lit(current.number + 1))
+    old = join_lookup(stored, newer, ["id_mutation"], "left_semi")
+    new = fact_sales(stage_lines(version_lines(revisions, newer)), rules)
+    entries = newer.select("id_mutation", "revised_at").join(fact_differences(old, new), "id_mutation", "left")
     part = str(current.number + 1)
-    log.publish(log.draft(differences, part, keep=log.current().parts))
-    changes = log.read([part])
-    if not changes.isEmpty():
+    log.publish(log.draft(entries.withColumn("fact_version", F.lit(int(part))), part, keep=log.current().parts))
+    if not newer.isEmpty():
+        changes = log.read([part]).where("change IS NOT NULL")
         unchanged = join_lookup(stored, changes, ["id_mutation"], "left_anti")
         fact.replace(unchanged.unionByName(changes.where("new IS NOT NULL").select("new.*")))
 
 
+def _applied(fact: Table, log: Table, since_version: int = 0) -> DataFrame:
+    return log.read(str(number) for number in range(since_version + 1, fact.current().number + 1))
+
+
 def fact_changes(fact: Table, log: Table, since_version: int = 0) -> DataFrame:
-    """The changes that `refresh_fact` has applied after a version of the fact, for its downstream copies."""
-    applied = [str(number) for number in range(since_version + 1, fact.current().number + 1)]
-    return log.read(applied).selectExpr(
+    """The net change of each sale since a version of the fact, by default its first, for its downstream copies."""
+    ends = [F.min_by("old", "fact_version").alias("old"), F.max_by("new", "fact_version").alias("new")]
+    net = _applied(fact, log, since_version).where("change IS NOT NULL").groupBy("id_mutation").agg(*ends)
+    return classify_changes(net).selectExpr(
         "id_mutation",
         "change",
         "old.date_key AS old_date",

@@ -1,38 +1,35 @@
-"""What the fact would be under other thresholds, for many sets of them in one pass over the lines."""
+"""What the fact would be under other thresholds, for any number of sets of them in one pass over the lines."""
 
-import math
-from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.errors import CheckFailedError, ConfigurationError
+from deedmart.errors import CheckFailedError
 from deedmart.models.fact import FACT_COLUMNS, keep_dwellings, line_as_sale, retain_sales
 from deedmart.models.rules import DEFAULT_RULES, THRESHOLDS, Rules
+from deedmart.operators.joins import join_lookup
 from deedmart.operators.ordering import first_with_runner_up
 from deedmart.operators.quantiles import aggregate, median
 from deedmart.quality.checks import check_bounds
-from deedmart.session import local_frame
 from deedmart.storage.scratch import checkpointed
 from deedmart.storage.table import Table
 
-MAX_RULE_SETS = 10_000
+# Prices per m² fall into bands that double in width. The last band has all prices from about a million.
+LAST_BAND = 20
 
-# For each rule set's id, the thresholds that it overrides.
-RuleSets = Mapping[int, Mapping[str, float]]
 
+def _band(unit_price: str) -> Column:
+    return F.floor(F.log2(F.least(F.greatest(unit_price, F.lit(1.0)), F.lit(2.0**LAST_BAND))))
 
-def read_rule_sets(table: DataFrame) -> RuleSets:
-    """Turn a table of run parameters into rule sets. Null and NaN override nothing."""
-    rows = table.head(MAX_RULE_SETS + 1)
-    if len(rows) > MAX_RULE_SETS:
-        raise ConfigurationError(f"Each rule set stores a whole fact; split the run into sets of {MAX_RULE_SETS}")
 
-    def overrides(row: Row) -> dict[str, float]:
-        return {name: row[name] for name in THRESHOLDS if row[name] is not None and not math.isnan(row[name])}
-
-    return {row.rule_set_id: overrides(row) for row in rows}
+def _completed(rule_sets: DataFrame, defaults: Rules) -> DataFrame:
+    """Each rule set with defaults for null and NaN, and with `fact_id`, the first id that has the same thresholds."""
+    thresholds = {name: F.lit(float(getattr(defaults, name))) for name in THRESHOLDS}
+    filled = rule_sets.select(
+        "rule_set_id", *[F.coalesce(F.nanvl(name, default), default).alias(name) for name, default in thresholds.items()]
+    )
+    return filled.join(filled.groupBy(*THRESHOLDS).agg(F.min("rule_set_id").alias("fact_id")), list(THRESHOLDS))
 
 
 def _candidates(lines: DataFrame, widest: Rules) -> DataFrame:
@@ -49,44 +46,46 @@ def _is_sale(rules: Rules) -> Column:
 
 
 def rebuild_with_rules(
-    lines: DataFrame, rule_sets: RuleSets, facts: Table, defaults: Rules = DEFAULT_RULES
+    lines: DataFrame, rule_sets: DataFrame, facts: Table, index: Table, defaults: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store each rule set's fact as its own part of `facts`, and compare it with the fact under `defaults`."""
+    """Store the fact of each row of `rule_sets` as a part of `facts`, and compare it with that under `defaults`.
+
+    Alike sets share one part, which `index` names in `fact_id`. A candidate sale is joined only to the distinct
+    sets whose price bounds touch its band, so a set with reversed bounds meets none.
+    """
     defaults.require_single_dwelling()
-    variants = {number: replace(defaults, **overrides) for number, overrides in rule_sets.items()}
-    limits = local_frame(
-        lines.sparkSession,
-        [(number, *[float(getattr(rules, name)) for name in THRESHOLDS]) for number, rules in variants.items()],
-        ", ".join(["rule_set_id bigint", *[f"{name} double" for name in THRESHOLDS]]),
-    )
-    # Rules whose thresholds are columns judge each row by the rule set that it is paired with.
+    index_draft = index.draft(_completed(rule_sets, defaults))
+    listed = index.read(version=index_draft)
+    distinct = listed.where("rule_set_id = fact_id AND prix_m2_min <= prix_m2_max").drop("rule_set_id")
+    banded = checkpointed(distinct.withColumn("band", F.explode(F.sequence(_band("prix_m2_min"), _band("prix_m2_max")))))
+    # Rules whose thresholds are columns judge each row by the rule set that it is joined to.
     row_rules = replace(defaults, **{name: F.col(name) for name in THRESHOLDS})
 
-    lowest_area = min(rules.surface_bati_min for rules in (defaults, *variants.values()))
+    (lowest_area,) = distinct.agg(F.least(F.min("surface_bati_min"), F.lit(defaults.surface_bati_min))).first()
     widest = replace(defaults.without_price_bounds(), surface_bati_min=lowest_area)
     candidates = checkpointed(_candidates(lines, widest).withColumn("in_default", _is_sale(defaults)))
     sales = (
-        candidates.withColumn("limits", limits.agg(F.collect_list(F.struct("*"))).scalar())
-        .select(*candidates.columns, F.inline("limits"))
+        join_lookup(candidates.withColumn("band", _band("prix_m2")), banded, ["band"])
         .where(_is_sale(row_rules))
-        .select("rule_set_id", *FACT_COLUMNS, "in_default")
+        .select("fact_id", *FACT_COLUMNS, "in_default")
     )
-    draft = facts.draft(sales, F.col("rule_set_id"))
+    draft = facts.draft(sales.hint("rebalance", "fact_id"), F.col("fact_id"))
     stored = facts.read(version=draft)
-    if not check_bounds(stored.join(limits, "rule_set_id"), row_rules).isEmpty():
+    if not check_bounds(join_lookup(stored, distinct, ["fact_id"]), row_rules).isEmpty():
         raise CheckFailedError("A rebuilt fact has prices outside its own bounds")
     facts.publish(draft)
+    index.publish(index_draft)
 
     figures = aggregate(
         stored,
-        ["rule_set_id"],
+        ["fact_id"],
         sale_count=F.count("*"),
         shared=F.count_if("in_default"),
         total_price=F.sum("valeur_fonciere"),
         median_prix_m2=median("prix_m2"),
     )
     return (
-        limits.join(figures, "rule_set_id", "left")
+        listed.join(figures, "fact_id", "left")
         .fillna(0, ["sale_count", "shared"])
         .withColumn("default_sales", candidates.agg(F.count_if("in_default")).scalar())
         .selectExpr(

@@ -1,6 +1,6 @@
 """The stored warehouse: building it under test, reading it back and giving its key figures."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,10 @@ class Build:
 
 
 class Warehouse:
-    """A folder with one table per mart. Staging stays a view: the fact notes which source it was built from."""
+    """A folder with one table per mart. Staging stays a view: the fact notes which source it was built from.
+
+    In the session that builds it, SQL finds each model under its own name. `catalog.register` names them for others.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -68,30 +71,38 @@ class Warehouse:
         star, drafts = self._draft(source, rules)
         checks = run_checks(star)
         withheld = tuple(_FROM_FACT) if checks.failed(FACT) else ()
-        self._publish(drafts, [name for name in MARTS if name not in withheld], source, rules)
+        self._publish(star, drafts, [name for name in MARTS if name not in withheld], source)
         return Build(star, checks, withheld)
 
     def load(self, source: str, rules: Rules = DEFAULT_RULES) -> None:
         """Rebuild and publish every model without testing it."""
-        _, drafts = self._draft(source, rules)
-        self._publish(drafts, MARTS, source, rules)
+        self._publish(*self._draft(source, rules), MARTS, source)
+
+    def edition(self) -> dict[str, Version]:
+        """The published version of each mart. Dimensions of a build that stopped before its fact do not count."""
+        fact = self.tables[FACT].current()
+        if not (fact.number and self.tables[COMMUNES].exists()):
+            raise MissingInputError(f"No warehouse at {self.path}")
+        versions = {FACT: fact}
+        for name in (COMMUNES, *_FROM_FACT):
+            version = self.tables[name].current()
+            while version.notes.get("fact_version", 0) > fact.number:
+                version = self.tables[name].version(version.number - 1)
+            if version.number:
+                versions[name] = version
+        return versions
 
     def star(self) -> Star:
         """The published star. A dimension that has only ever been withheld is computed from the fact."""
-        if not (self.tables[FACT].exists() and self.tables[COMMUNES].exists()):
-            raise MissingInputError(f"No warehouse at {self.path}")
-        version = self.tables[FACT].current()
-        fact = self.tables[FACT].read(version=version)
-        dates, types = (
-            self.tables[name].read() if self.tables[name].exists() else derive(fact)
-            for name, derive in _FROM_FACT.items()
-        )
+        edition = self.edition()
+        marts = {name: self.tables[name].read(version=version) for name, version in edition.items()}
+        dates, types = (marts[name] if name in marts else derive(marts[FACT]) for name, derive in _FROM_FACT.items())
+        notes = edition[FACT].notes
 
         def open_lines() -> DataFrame:
-            return publish_staging(open_source(self.spark, version.notes["source"]))
+            return publish_staging(open_source(self.spark, notes["source"]))
 
-        rules = Rules.of(version.notes["rules"])
-        return StoredStar(fact, self.tables[COMMUNES].read(), dates, types, open_lines, rules)
+        return StoredStar(marts[FACT], marts[COMMUNES], dates, types, open_lines, Rules.of(notes["rules"]))
 
     def figures(self) -> dict[str, DataFrame]:
         """The tables to read before trusting a dashboard. Nothing in the warehouse is changed."""
@@ -118,8 +129,11 @@ class Warehouse:
         )
         return StoredStar(fact, communes, dates, types, lambda: lines, rules), drafts
 
-    def _publish(self, drafts: dict[str, Version], names: Iterable[str], source: str, rules: Rules) -> None:
-        notes = {"source": Files(self.spark, source).absolute(source), "rules": asdict(rules)}
-        # The fact goes last, so that a reader in between never meets a key that its dimension still lacks.
+    def _publish(self, star: Star, drafts: dict[str, Version], names: Sequence[str], source: str) -> None:
+        origin = Files(self.spark, source).absolute(source)
+        notes = {"source": origin, "rules": asdict(star.rules), "fact_version": drafts[FACT].number}
+        # The fact goes last: publishing it is what switches readers to the new edition.
         for name in sorted(names, key=lambda name: name == FACT):
             self.tables[name].publish(drafts[name], notes)
+        for name in names:
+            star.marts[name].createOrReplaceTempView(name)

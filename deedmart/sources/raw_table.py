@@ -115,10 +115,21 @@ def open_source(spark: SparkSession, path: str) -> DataFrame:
 
     A landing folder is unzipped again by every job that reads it, so a large one should be ingested first.
     """
-    files = Files(spark, path)
     raw = RawTable(spark, path)
     if raw.table.exists():
         return raw.lines()
-    if files.entries(path, "*.csv.gz*") or files.entries(path, "*/*.csv.gz*"):
-        return read_extracts(spark, path)
-    return read_parquet(spark, path)
+    return read_extracts(spark, path) if _is_landing_folder(spark, path) else read_parquet(spark, path)
+
+
+def parquet_location(spark: SparkSession, path: str) -> str | None:
+    """Where plain SQL finds the rows of `open_source`; None unless they are in Parquet files."""
+    raw = RawTable(spark, path)
+    if raw.table.exists():
+        stored = raw.extract_names() & raw.table.current().parts.keys()
+        return raw.table.location(stored) if stored else None
+    return None if _is_landing_folder(spark, path) else path
+
+
+def _is_landing_folder(spark: SparkSession, path: str) -> bool:
+    files = Files(spark, path)
+    return any(files.last_match(path, pattern) for pattern in ("*.csv.gz*", "*/*.csv.gz*"))

@@ -6,7 +6,7 @@ table. Earlier folders are never touched, so a job can read a table while it wri
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -31,6 +31,9 @@ class Version:
     notes: dict[str, Any]
 
 
+_NO_VERSION = Version(0, {}, {}, {})
+
+
 class Table:
     """The table stored at `path`. It expects one writer at a time."""
 
@@ -45,7 +48,17 @@ class Table:
     def current(self) -> Version:
         """The latest published version; number 0 before the first."""
         latest = self._files.last_match(f"{self.path}/versions", "*.json")
-        return Version(**json.loads(self._files.first_line(latest))) if latest else Version(0, {}, {}, {})
+        return Version(**json.loads(self._files.first_line(latest))) if latest else _NO_VERSION
+
+    def version(self, number: int) -> Version:
+        """An earlier version, whose folders are still there."""
+        return Version(**json.loads(self._files.first_line(self._version_file(number)))) if number else _NO_VERSION
+
+    def location(self, parts: Collection[str] | None = None, version: Version | None = None) -> str:
+        """Where any Parquet reader finds what `read` returns: a folder or, for several parts, a glob."""
+        listed = (version or self.current()).parts
+        folders = sorted(folder for name, folder in listed.items() if parts is None or name in parts)
+        return f"{self._files.absolute(self.path)}/" + (folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}")
 
     def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of some or all parts. The files of other parts are not even listed."""
@@ -78,15 +91,7 @@ class Table:
     def publish(self, version: Version, notes: Mapping[str, Any] | None = None) -> None:
         """Switch readers to a draft. Fails if another version was published since it was drafted."""
         content = {**vars(version), "notes": {**version.notes, **(notes or {})}}
-        self._files.create(f"{self.path}/versions/{version.number:010d}.json", json.dumps(content))
-
-    def drop_parts(self, parts: Iterable[str]) -> None:
-        """Take whole parts out of the table without rewriting the others."""
-        current = self.current()
-        dropped = current.parts.keys() & set(parts)
-        if dropped:
-            remaining = {name: folder for name, folder in current.parts.items() if name not in dropped}
-            self.publish(Version(current.number + 1, current.schema, remaining, current.notes))
+        self._files.create(self._version_file(version.number), json.dumps(content))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version no longer reads. Their owner decides how long to keep them."""
@@ -97,6 +102,9 @@ class Table:
             unused += [name for name in self._parts_in(folder).values() or [folder] if name not in used]
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _write(self, rows: DataFrame, part: str | Column) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         if isinstance(part, str):

@@ -7,7 +7,7 @@ from deedmart.models.staging import stage_lines
 from deedmart.plans.revisions import LineStore, fact_changes, refresh_fact, roll_window
 from deedmart.storage.table import Table
 from deedmart.streaming.streams import REVISION_SCHEMA
-from tests.builders import bag, column_by, line, raw_frame, revision, star_of, stopped_before_publishing
+from tests.builders import bag, line, raw_frame, revision, star_of, stopped_before_publishing
 
 START = [
     *[line(name) for name in ("corrected", "withdrawn", "restored", "doubled", "republished", None)],
@@ -25,6 +25,8 @@ RELEASES = {
         revision(None, 9),
     ],
 }
+# The months of the releases that each run is given.
+ORDERS = [[(7, 8, 9)], [(7,), (8,), (9,), (8,)], [(9,), (8,), (7,)]]
 
 
 def releases(spark, *months):
@@ -38,7 +40,7 @@ def store(spark, tmp_path):
     return lines
 
 
-@pytest.mark.parametrize("merges", [[(7, 8, 9)], [(7,), (8,), (9,), (8,)], [(9,), (8,), (7,)]])
+@pytest.mark.parametrize("merges", ORDERS)
 def test_releases_give_the_same_lines_in_any_order_and_when_replayed(spark, store, merges):
     untouched_year = store.table.current().parts["2023"]
     for months in merges:
@@ -62,32 +64,36 @@ def test_a_stopped_merge_replaces_nothing(spark, store):
     assert bag(store.lines()) == before
 
 
-def test_the_window_retires_old_years_once_and_rebases_the_index(spark, tmp_path, store):
+@pytest.mark.parametrize("merges", ORDERS)
+def test_the_window_gives_the_same_rows_however_the_releases_came(spark, tmp_path, store, merges):
     fact, calendar = (Table(spark, str(tmp_path / name)) for name in ("fact", "calendar"))
-    store.merge(releases(spark, 7, 8, 9))
-    kept = {(2023, True, 1, 1, 1000, 100), (2026, True, 1, 1, 1500, 150)}
-    assert set(bag(roll_window(store, fact, calendar))) == {(2021, False, 6, 0, None, None), *kept}
+    for months in merges:
+        store.merge(releases(spark, *months))
+        with stopped_before_publishing("fact"):
+            roll_window(store, fact, calendar)
+    rows = {(2021, False, 6, 0, None, None), (2023, True, 1, 1, 1000, 100), (2026, True, 1, 1, 1500, 150)}
+    version = store.table.current()
+    assert set(bag(roll_window(store, fact, calendar))) == rows
+    assert store.table.current() == version
     assert (store.years(), fact.read().count(), calendar.read().count()) == ([2023, 2026], 2, 1461)
-    store.merge(releases(spark, 7))
-    assert set(bag(roll_window(store, fact, calendar))) == kept
 
 
-def test_the_refreshed_fact_equals_a_rebuild_and_logs_each_change_once(spark, tmp_path, store):
+@pytest.mark.parametrize("merges", ORDERS)
+def test_the_refreshed_fact_equals_a_rebuild_and_reports_net_changes(spark, tmp_path, store, merges):
     fact, log = (Table(spark, str(tmp_path / name)) for name in ("fact", "log"))
     fact.replace(star_of(spark, START).fact)
-    revisions = releases(spark, 7, 8, 9)
     with stopped_before_publishing("fact"):
-        refresh_fact(fact, log, revisions)
+        refresh_fact(fact, log, releases(spark, 7, 8, 9))
     assert fact_changes(fact, log).isEmpty()
 
-    refresh_fact(fact, log, revisions)
-    refresh_fact(fact, log, revisions)
-    store.merge(revisions)
+    for months in [*merges, merges[0]]:
+        refresh_fact(fact, log, releases(spark, *months))
+    store.merge(releases(spark, 7, 8, 9))
     assert bag(fact.read()) == bag(fact_sales(stage_lines(store.lines())))
-    assert column_by(fact_changes(fact, log), "id_mutation", "change") == {
-        "corrected": "update",
-        "withdrawn": "delete",
-        "doubled": "delete",
-        "new": "insert",
-    }
+    assert sorted(bag(fact_changes(fact, log), "id_mutation", "change", "old_price", "new_price").elements()) == [
+        ("corrected", "update", 200000, 220000),
+        ("doubled", "delete", 200000, None),
+        ("new", "insert", None, 150000),
+        ("withdrawn", "delete", 200000, None),
+    ]
     assert fact_changes(fact, log, since_version=fact.current().number).isEmpty()

@@ -49,8 +49,8 @@ def test_the_slower_of_two_writers_fails(spark, table):
 def test_parts_are_replaced_dropped_and_read_one_by_one(spark, table):
     table.replace(pairs(spark, a=1, b=2, c=3), F.col("key"))
     files_of_a = table.read(["a"]).inputFiles()
-    table.publish(table.draft(pairs(spark, b=20), F.col("key"), keep=["a", "c"]))
-    table.drop_parts(["c"])
+    table.publish(table.draft(pairs(spark, b=20), F.col("key"), keep=["a"]))
+    assert sorted(row.x for row in spark.read.parquet(table.location()).collect()) == [1, 20]
     assert content(table.read()) == {"a": 1, "b": 20}
     assert table.read(["a"]).inputFiles() == files_of_a
     assert content(table.read(["c"])) == {}
@@ -94,6 +94,15 @@ def test_a_workspace_removes_only_its_own_superseded_checkpoints(spark):
     assert (content(foreign), content(result)) == ({"a": 1}, {"a": 3})
 
 
+def test_a_bucketed_checkpoint_is_grouped_without_a_shuffle_and_leaves_no_name(spark):
+    names = spark.catalog.listTables()
+    with Workspace(spark) as workspace:
+        totals = workspace.store(pairs(spark, a=1, b=2), ["key"]).groupBy("key").agg(F.sum("x").alias("x"))
+        assert content(totals) == {"a": 1, "b": 2}
+        assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables() == names
+
+
 def test_without_a_checkpoint_folder_the_warehouse_is_used_if_executors_can_reach_it():
     def root(master, warehouse):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

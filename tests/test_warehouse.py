@@ -1,20 +1,27 @@
 """Building, exporting and refreshing the stored warehouse, also after failed checks and stops."""
 
 import csv
+import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedmart.datasets import LINES, table_path
 from deedmart.errors import MissingInputError
 from deedmart.models.fact import fact_sales
-from deedmart.models.rules import Rules
+from deedmart.models.rules import THRESHOLDS, Rules
 from deedmart.models.star import COMMUNES, DATES, FACT, MARTS, TYPES
+from deedmart.plans import queries
+from deedmart.plans.catalog import publish_edition
 from deedmart.plans.export import export_star, read_export
 from deedmart.plans.quarantine import quarantine_incomplete_sales
 from deedmart.plans.refresh import refresh_warehouse, refreshed_sales, validate_each_extract
 from deedmart.plans.scenarios import rebuild_with_rules
 from deedmart.plans.warehouse import Warehouse
+from deedmart.session import local_frame
 from deedmart.sources.deliveries import LandingFolder
+from deedmart.sources.raw_table import ingest_extracts
+from deedmart.storage.files import Files
 from deedmart.storage.table import Table
 from tests.builders import (
     BOUNDARY_LINES,
@@ -28,6 +35,8 @@ from tests.builders import (
     write_lines,
 )
 
+RULE_SETS = "rule_set_id bigint, surface_bati_min double, prix_m2_min double, prix_m2_max double"
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -42,6 +51,7 @@ def test_a_failed_fact_withholds_only_the_models_derived_from_it(spark, tmp_path
     with stopped_before_publishing(FACT):
         warehouse.build(source)
     assert warehouse.star().fact.count() == 6
+    assert [version.number for version in warehouse.edition().values()] == [1, 1, 1, 1]
 
     build = warehouse.build(source, Rules(prix_m2_max=25000))
     assert set(bag(build.summary())) == {
@@ -142,11 +152,95 @@ def test_quarantine_and_published_fact_share_out_the_sales_on_every_run(spark, t
     assert (published.read().count(), held.read().count()) == (1, 0)
 
 
-def test_each_rule_set_stores_the_fact_that_a_plain_rebuild_gives(spark, tmp_path):
-    lines, facts = star_of(spark, BOUNDARY_LINES).lines, Table(spark, str(tmp_path))
+@pytest.fixture
+def rule_tables(spark, tmp_path):
+    return [Table(spark, str(tmp_path / name)) for name in ("facts", "index")]
+
+
+def test_each_rule_set_stores_the_fact_that_a_plain_rebuild_gives(spark, rule_tables):
+    lines = star_of(spark, BOUNDARY_LINES).lines
     rule_sets = {1: {"surface_bati_min": 5}, 2: {"prix_m2_max": 3000}, 3: {"prix_m2_min": 9, "prix_m2_max": 1}}
-    report = rebuild_with_rules(lines, rule_sets, facts)
-    assert set(bag(report, "rule_set_id", "gained", "lost")) == {(1, 1, 1), (2, 0, 3), (3, 0, 6)}
+    rule_sets[4] = {"prix_m2_min": -math.inf, "prix_m2_max": math.inf}
+    rows = [(number, *map(overrides.get, THRESHOLDS)) for number, overrides in rule_sets.items()]
+    report = rebuild_with_rules(lines, local_frame(spark, rows, RULE_SETS), *rule_tables)
+    assert set(bag(report, "rule_set_id", "gained", "lost")) == {(1, 1, 1), (2, 0, 3), (3, 0, 6), (4, 2, 0)}
     for number, overrides in rule_sets.items():
         rebuilt = fact_sales(lines, Rules(**overrides))
-        assert bag(facts.read([str(number)]), *rebuilt.columns) == bag(rebuilt)
+        assert bag(rule_tables[0].read([str(number)]), *rebuilt.columns) == bag(rebuilt)
+
+
+def test_any_number_of_alike_rule_sets_share_their_facts(spark, rule_tables):
+    kinds = [(None, None, None), (9.0, math.nan, None), (None, None, 3000.0)]
+    rule_sets = local_frame(spark, [(number, *kinds[number % 3]) for number in range(10_001)], RULE_SETS)
+    report = rebuild_with_rules(star_of(spark, BOUNDARY_LINES).lines, rule_sets, *rule_tables)
+    assert column_by(report, "rule_set_id", "sale_count") == {n: 3 if n % 3 == 2 else 6 for n in range(10_001)}
+    assert rule_tables[0].current().parts.keys() == {"0", "2"}
+    assert bag(rule_tables[1].read(), "fact_id") == {(0,): 6668, (2,): 3333}
+
+
+def test_queries_that_read_a_stored_warehouse_leave_it_alone(spark, tmp_path):
+    data_dir, output = str(tmp_path), str(tmp_path / "output")
+    readers = [queries.control_figures, queries.check_suite, queries.export_star_parquet, queries.export_star_csv]
+    write_lines(spark, tmp_path / f"{LINES}.parquet", [*BOUNDARY_LINES, line("nowhere", commune=None)])
+    for query in readers:
+        with pytest.raises(MissingInputError):
+            query(spark, data_dir, output)
+
+    queries.build_star(spark, data_dir, output, Rules(prix_m2_max=3000))
+    tables = Warehouse(spark, f"{output}/warehouse").tables
+    figures, *_ = [query(spark, data_dir, output) for query in readers]
+    assert figures.first().sale_count == 4
+    assert [table.current().number for table in tables.values()] == [1, 1, 0, 0]
+
+    fact = tables[FACT].read()
+    tables[FACT].replace(fact.union(fact.where("id_mutation = 'plain'").withColumn("prix_m2", F.lit(1.0))))
+    assert set(bag(queries.check_suite(spark, data_dir, output).where("NOT passed"), "rule", "column_name")) == {
+        ("not_null", "commune_key"),
+        ("unique", "id_mutation"),
+        ("unique", "mutation_key"),
+        ("bounds", "prix_m2"),
+    }
+
+
+def test_sql_and_the_export_folder_show_only_the_current_edition(spark, tmp_path):
+    warehouse, exports = Warehouse(spark, str(tmp_path / "it's a warehouse")), tmp_path / "exports"
+    publish_edition(warehouse, write_lines(spark, tmp_path / "first", BOUNDARY_LINES), str(exports))
+    deliver(tmp_path / "landing/mutations_01_2021.csv.gz", [line("a"), line("a", kind=None)])
+    deliver(tmp_path / "landing/mutations_02_2021.csv.gz", [line("b", commune="02001")])
+    ingest_extracts(spark, str(tmp_path / "landing"), str(tmp_path / "raw"))
+    assert publish_edition(warehouse, str(tmp_path / "raw"), str(exports)).collect() == [
+        ("staging.stg_mutations", 3, 600_000, None),
+        ("marts.fct_mutation", 2, 400_000, 2),
+        ("marts.dim_commune", 2, None, 2),
+        ("marts.dim_date", 365, None, 365),
+        ("marts.dim_type_bien", 1, None, 1),
+    ]
+    assert {path.name for path in exports.iterdir()} == set(MARTS)
+    assert [spark.sql(f"SELECT * FROM {name}").count() for name in MARTS] == [2, 2, 365, 1]
+
+    spark.sql("DROP TABLE marts.fct_mutation")
+    for statement in max((tmp_path / "it's a warehouse/catalog").glob("*.sql")).read_text().splitlines():
+        spark.sql(statement)
+    assert spark.newSession().table("marts.fct_mutation").count() == 2
+
+
+@pytest.mark.parametrize("moves", [1, 4, 6, 7])
+def test_a_stopped_export_never_mixes_editions_or_passes_for_complete(spark, tmp_path, warehouse, monkeypatch, moves):
+    exports, move, allowed = tmp_path / "exports", Files.move, iter(range(moves))
+
+    def failing(files, source, target):
+        if next(allowed, None) is None:
+            raise RuntimeError("simulated stop")
+        move(files, source, target)
+
+    warehouse.load(write_lines(spark, tmp_path / "lines", BOUNDARY_LINES))
+    export_star(warehouse, str(exports))
+    earlier = set(exports.rglob("part-*"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated stop"):
+        patch.setattr(Files, "move", failing)
+        export_star(warehouse, str(exports))
+    left = set(exports.rglob("part-*"))
+    assert not (exports / FACT).exists() and (left <= earlier or left.isdisjoint(earlier))
+
+    export_star(warehouse, str(exports))
+    assert {path.name for path in exports.iterdir()} == set(MARTS)
