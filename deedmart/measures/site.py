@@ -47,7 +47,8 @@ def site_cells(star: Star, base_year: int = BASE_YEAR) -> DataFrame:
     everywhere = measured.where("code_departement IS NULL AND code_commune IS NULL")
     baselines = everywhere.selectExpr("annee", "libelle", "median_prix_m2 AS baseline")
     labels = [row.libelle for row in type_dimension(sales).collect()]
-    cells = join_groups(join_groups(_grid(communes, years, labels), baselines, ["annee", "libelle"]), measured, SELECTION)
+    grid = join_groups(_grid(communes, years, labels), baselines, ["annee", "libelle"])
+    cells = join_groups(grid, measured, SELECTION)
 
     def elsewhere(value: str, where: str, *same: str) -> Column:
         return F.expr(f"max(if({where}, {value}, NULL))").over(Window.partitionBy(*TERRITORY, *same))

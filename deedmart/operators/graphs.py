@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for leaders in reversed(passes):
             later = labels.selectExpr("node AS component", "component AS merged_into")
             merged = join_lookup(leaders, later, ["component"], "left")
-            labels = workspace.supersede(labels, merged.selectExpr("node", "coalesce(merged_into, component) component"))
+            renamed = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
+            labels = workspace.supersede(labels, renamed)
         return workspace.keep(labels)
 
 

@@ -44,7 +44,8 @@ class HotKeys:
         pieces, value = self._pieces[key], self._hashes[key]
         if not pieces:
             return None
-        hot, entries = ", ".join(f"{item}L" for item in pieces), ", ".join(f"{item}L, {n}" for item, n in pieces.items())
+        hot = ", ".join(f"{item}L" for item in pieces)
+        entries = ", ".join(f"{item}L, {n}" for item, n in pieces.items())
         return F.expr(f"if({value} IN ({hot}), map({entries})[{value}], 1)")
 
 

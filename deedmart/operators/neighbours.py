@@ -140,7 +140,8 @@ def _refined(spots: DataFrame, search: Search) -> tuple[list[DataFrame], list[Da
         if cells.isEmpty():
             break
         crowded.append(cells)
-        by_level.append(checkpointed(join_lookup(placed, cells, _CELL, "left_semi").select("spot", "kind", "day", *_AXES)))
+        inside = join_lookup(placed, cells, _CELL, "left_semi")
+        by_level.append(checkpointed(inside.select("spot", "kind", "day", *_AXES)))
     return by_level, crowded
 
 

@@ -39,7 +39,8 @@ def version_lines(revisions: DataFrame, versions: DataFrame) -> DataFrame:
 
 def _newer_versions(revisions: DataFrame, held: DataFrame) -> DataFrame:
     """The `latest_versions` that came after the `revised_at` held of their transfer, checkpointed."""
-    known = latest_versions(revisions).join(held.selectExpr("id_mutation", "revised_at AS held_at"), "id_mutation", "left")
+    held = held.selectExpr("id_mutation", "revised_at AS held_at")
+    known = latest_versions(revisions).join(held, "id_mutation", "left")
     return checkpointed(known.where("held_at IS NULL OR held_at < revised_at"))
 
 

@@ -26,8 +26,8 @@ def _band(unit_price: str) -> Column:
 def _completed(rule_sets: DataFrame, defaults: Rules) -> DataFrame:
     """Each rule set with defaults for null and NaN, and with `fact_id`, the first id that has the same thresholds."""
     thresholds = {name: F.lit(float(getattr(defaults, name))) for name in THRESHOLDS}
-    filled = rule_sets.select(
-        "rule_set_id", *[F.coalesce(F.nanvl(name, default), default).alias(name) for name, default in thresholds.items()]
+    filled = rule_sets.select("rule_set_id", *THRESHOLDS).withColumns(
+        {name: F.coalesce(F.nanvl(name, default), default) for name, default in thresholds.items()}
     )
     return filled.join(filled.groupBy(*THRESHOLDS).agg(F.min("rule_set_id").alias("fact_id")), list(THRESHOLDS))
 
@@ -57,7 +57,8 @@ def rebuild_with_rules(
     index_draft = index.draft(_completed(rule_sets, defaults))
     listed = index.read(version=index_draft)
     distinct = listed.where("rule_set_id = fact_id AND prix_m2_min <= prix_m2_max").drop("rule_set_id")
-    banded = checkpointed(distinct.withColumn("band", F.explode(F.sequence(_band("prix_m2_min"), _band("prix_m2_max")))))
+    bands = F.sequence(_band("prix_m2_min"), _band("prix_m2_max"))
+    banded = checkpointed(distinct.withColumn("band", F.explode(bands)))
     # Rules whose thresholds are columns judge each row by the rule set that it is joined to.
     row_rules = replace(defaults, **{name: F.col(name) for name in THRESHOLDS})
 

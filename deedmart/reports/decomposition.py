@@ -44,7 +44,7 @@ def price_change_decomposition(star: Star) -> DataFrame:
         median_prix_m2=median("prix_m2"),
         comparable_prix_m2=median("comparable"),
     )
-    constant_mix = weighted_median(weighed, _BY, "prix_m2", "weight").withColumnRenamed("prix_m2", "constant_mix_prix_m2")
+    constant_mix = weighted_median(weighed, _BY, "prix_m2", "weight")
     return (
         years.join(constant_mix, _BY, "left")
         .select(
@@ -53,8 +53,8 @@ def price_change_decomposition(star: Star) -> DataFrame:
             "matched_sales",
             "median_prix_m2",
             _in_year(-1, "median_prix_m2", "code_departement").alias("prior_prix_m2"),
-            "constant_mix_prix_m2",
-            (F.col("constant_mix_prix_m2") / _in_year(-1, "comparable_prix_m2", "code_departement")).alias("price_factor"),
+            F.col("prix_m2").alias("constant_mix_prix_m2"),
+            (F.col("prix_m2") / _in_year(-1, "comparable_prix_m2", "code_departement")).alias("price_factor"),
         )
         .where("prior_prix_m2 IS NOT NULL")
         .withColumn("mix_factor", F.expr("median_prix_m2 / prior_prix_m2 / price_factor"))

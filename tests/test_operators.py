@@ -45,7 +45,8 @@ def test_overlapping_groups_have_exact_quantiles(spark, either_scale):
         return rows.withColumn("month", F.expr("explode(sequence(month, month + 2))"))
 
     rows = stored(spark, values, "month int, x double")
-    found = aggregate_overlapping(rows, ["month"], trailing, ["month"], n=F.count("x"), low=Quantile("x", 0.1), mid=median("x"))
+    measures = {"n": F.count("x"), "low": Quantile("x", 0.1), "middle": median("x")}
+    found = aggregate_overlapping(rows, ["month"], trailing, ["month"], **measures)
     assert found.count() == 8
     for month, *figures in found.collect():
         own = [x for start, x in values if x is not None and start <= month <= start + 2]
@@ -55,7 +56,8 @@ def test_overlapping_groups_have_exact_quantiles(spark, either_scale):
 def test_weighted_medians(spark, either_scale):
     groups = {"half": [(1.0, 0.1)] * 3 + [(9.0, 0.3)], "heavy": [(1.0, 1), (2.0, 1), (5.0, 3), (None, 9), (0.5, None)]}
     groups["one bin"] = [(1000 + step / 1000, 1.0) for step in range(101)]
-    rows = stored(spark, [(name, *pair) for name, pairs in groups.items() for pair in pairs], "g string, x double, w double")
+    values = [(name, *pair) for name, pairs in groups.items() for pair in pairs]
+    rows = stored(spark, values, "g string, x double, w double")
     assert column_by(weighted_median(rows, ["g"], "x", "w"), "g", "x") == {"half": 5, "heavy": 5, "one bin": 1000.05}
 
 

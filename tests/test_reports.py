@@ -42,7 +42,8 @@ def communes(spark):
 
 
 def test_top_communes_pools_namesakes_needs_fifty_sales_and_breaks_ties_by_name(communes):
-    assert geography.top_communes(communes).collect() == [(1, "Able", 3000, 50), (2, "Twin", 3000, 50), (3, None, 3000, 50)]
+    ranked = geography.top_communes(communes).collect()
+    assert ranked == [(1, "Able", 3000, 50), (2, "Twin", 3000, 50), (3, None, 3000, 50)]
 
 
 def test_commune_extremes_keeps_namesakes_apart_needs_thirty_sales_and_breaks_ties_by_code(communes):
@@ -65,8 +66,9 @@ def test_rooms_areas_and_seasons(spark):
         + sales(1, 5000, area="9.5", nombre_pieces_principales="3", day="2023-02-01")
         + sales(1, 4000, area="30", kind=FLAT, day="2021-02-01"),
     )
-    assert set(bag(typology.type_by_rooms(star))) == {(0, 1, 1000, 0, None), (3, 3, 2000, 0, None), (None, 0, None, 1, 4000)}
-    assert set(bag(typology.area_distribution(star))) == {("Maison", 0, 1, 0.25), ("Maison", 20, 3, 0.75), (FLAT, 30, 1, 1)}
+    rooms, areas = typology.type_by_rooms(star), typology.area_distribution(star)
+    assert set(bag(rooms)) == {(0, 1, 1000, 0, None), (3, 3, 2000, 0, None), (None, 0, None, 1, 4000)}
+    assert set(bag(areas)) == {("Maison", 0, 1, 0.25), ("Maison", 20, 3, 0.75), (FLAT, 30, 1, 1)}
     assert overview.seasonality_by_type(star).collect() == [
         (1, "February", "Maison", 3, 2000),
         (2, "February", FLAT, 1, 4000),
@@ -118,7 +120,10 @@ def test_a_shift_towards_a_dear_commune_is_mix_and_not_price(spark, either_scale
 
 
 def test_a_sale_takes_the_name_valid_on_its_day(spark):
-    versions = [("01001", "Old", date(2020, 1, 1), date(2022, 1, 1)), ("01001", "New", date(2022, 1, 1), date(2023, 1, 1))]
+    versions = [
+        ("01001", "Old", date(2020, 1, 1), date(2022, 1, 1)),
+        ("01001", "New", date(2022, 1, 1), date(2023, 1, 1)),
+    ]
     history = local_frame(spark, versions, "code_commune string, nom_commune string, valid_from date, valid_to date")
     days = ["2019-12-31", "2021-12-31", "2022-01-01", "2023-01-01", "never"]
     star = star_of(spark, [*[line(day, day=day) for day in days], line("other", commune="09999")])
@@ -136,7 +141,8 @@ def test_the_funnel_accounts_for_every_transfer_of_a_year(spark):
 
 def test_repairs_add_change_and_remove_sales(spark):
     # Made-up typing mistakes.
-    lines = [line("unit", area="100 m²"), line("zero", commune="1001"), line("two"), line("two", kind="maison"), line("fine")]
+    lines = [line("unit", area="100 m²"), line("zero", commune="1001"), line("fine")]
+    lines += [line("two"), line("two", kind="maison")]
     assert set(bag(repair_impact(raw_frame(spark, lines)))) == {
         ("unit", "insert", None, None, 2000),
         ("zero", "update", "commune_key", 2000, 2000),
@@ -146,6 +152,7 @@ def test_repairs_add_change_and_remove_sales(spark):
 
 def test_confidence_intervals_cover_the_true_median_as_often_as_promised(spark):
     draw = random.Random(0)
-    lines = [sales(1, 2500 * math.exp(draw.gauss(0, 0.3)), commune=f"{code:05d}")[0] for code in range(500) for _ in range(30)]
+    codes = [f"{code:05d}" for code in range(500)] * 30
+    lines = [sales(1, 2500 * math.exp(draw.gauss(0, 0.3)), commune=code)[0] for code in codes]
     intervals = geography.median_confidence_intervals(star_of(spark, lines))
     assert 0.92 <= intervals.where("2500 BETWEEN low_prix_m2 AND high_prix_m2").count() / 500 <= 0.98
