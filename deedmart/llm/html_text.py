@@ -291,4 +291,5 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     def extracted(sources: pa.Array) -> pa.Array:
         return pa.array((main_text(source.as_py()) for source in sources), pa.string(), size=len(sources))
 
-    return pages.withColumn("text", extracted(text_or_empty(html))).withColumn("n_chars", F.expr("bigint(length(text))"))
+    with_text = pages.withColumn("text", extracted(text_or_empty(html)))
+    return with_text.withColumn("n_chars", F.length("text").cast("bigint"))

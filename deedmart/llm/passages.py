@@ -222,7 +222,9 @@ def _aligned(chained: DataFrame, words: DataFrame, rules: PassageRules) -> DataF
 
     def passages_of(chain: Record, text: pa.ListScalar, source: pa.ListScalar) -> Iterator[Record]:
         offset, source_offset = chain["offset"], chain["source_offset"]
-        matches = [Match(one["at"] - offset, one["source_at"] - source_offset, one["length"]) for one in chain["matches"]]
+        matches = [
+            Match(one["at"] - offset, one["source_at"] - source_offset, one["length"]) for one in chain["matches"]
+        ]
         for found in align_chain(matches, text.values.to_numpy().tolist(), source.values.to_numpy().tolist()):
             length = found.stop - found.start
             if length >= rules.min_words and found.edits <= rules.max_edit_share * length:
@@ -269,5 +271,6 @@ def _runs(windows: DataFrame, rules: PassageRules) -> DataFrame:
         later.withColumn("run", run)
         .groupBy("doc_id", "source_id", "shift", "run")
         .agg(F.min("at").alias("start"), (F.max("at") + rules.min_words).alias("stop"))
-        .selectExpr("* EXCEPT (shift, run)", "start + shift AS source_start", "stop + shift AS source_stop", "0 AS edits")
+        .selectExpr("*", "start + shift AS source_start", "stop + shift AS source_stop", "0 AS edits")
+        .drop("shift", "run")
     )

@@ -41,7 +41,7 @@ def test_a_moved_passage_keeps_its_anchors(spark):
 
 @pytest.mark.parametrize(
     ("left", "right", "expected"),
-    [(None, "", 1), (" \n", None, 1), (None, "word", 0), ("word", "word", 1), ("one", "other", 0), ("a " * 9, "a " * 9, 1)],
+    [(None, "", 1), (" \n", None, 1), (None, "word", 0), ("a", "a", 1), ("a", "b", 0), ("a " * 9, "a " * 9, 1)],
 )
 def test_likeness_of_short_and_missing_texts(spark, left, right, expected):
     assert compared(spark, left, right, likeness) == expected

@@ -17,21 +17,22 @@ CHATTER = " ".join(prose(70, 7))
 COMMENTS = f"<div><b>someone</b> wrote<p>{CHATTER}</p></div>" * 6
 
 LAYOUTS = {
-    "semantic tags": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1></header>
-        {BODY}<aside>{CHATTER}</aside><footer>Filed under news</footer></article><section id="comments">{COMMENTS}
-        </section></main><footer>{CHATTER}</footer>""",
+    "semantic tags": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>
+        <header><h1>{TITLE}</h1></header>{BODY}<aside>{CHATTER}</aside><footer>Filed under news</footer></article>
+        <section id="comments">{COMMENTS}</section></main><footer>{CHATTER}</footer>""",
     "named boxes": f"""<body class="has-sidebar"><div class="cookieBanner">{CHATTER}</div><div class="post">{STORY}
         <div class="ad-slot">{CHATTER}</div><form><label>Mail</label><input></form></div>
         <div class="sidebar"><p>{CHATTER}</div><ol class="commentlist">{COMMENTS}</ol>""",
     "nameless boxes": f"""<div>{LINKS}</div><div>We use cookies.</div><div><div class="a">{STORY}{LINKS}</div>
-        <div class="b"><h3>About</h3><p>A few words on us.</p>{LINKS}</div><div>{COMMENTS}</div></div><div>(c) us</div>""",
+        <div class="b"><h3>About</h3><p>A few words on us.</p>{LINKS}</div><div>{COMMENTS}</div></div>
+        <div>(c) us</div>""",
     "title apart": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div class='x'>{BODY}</div><div>{COMMENTS}</div></div>",
     "a table": f"<table><tr><td colspan=2>Site<tr><td>{LINKS}<td>{STORY}<td>Buy now<p>Cheap<tr><td>(c) us</table>",
     "a box per paragraph": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>(c) us</div>",
     "line breaks": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{'<br> <br/>'.join(PARAGRAPHS)}</div>",
     "sections": f"<div><h1>{TITLE}</h1><section>{BODY.replace('</p>', '</p></section><section>', 4)}</section></div>",
     "a form around it all": f'<form><div class="menu">{LINKS}</div><div class="content-sidebar">{STORY}</div></form>',
-    "no end tags": f'<p class="ad">{CHATTER}<h1>{TITLE}</h1>{BODY.replace("</p>", "<b>")}<!-- <p>never closed <a href="',
+    "no end tags": f'<p class="ad">{CHATTER}<h1>{TITLE}</h1>{BODY.replace("</p>", "<b>")}<!-- <p>open <a href="',
 }
 
 
@@ -47,7 +48,7 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
         ("<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; <b>bo</b>ld<br>on </p>", "a&b <i> é😀 bold on"),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         ("<p>seen<span hidden>no</span><i style='display: none'>no</i><noscript>no</noscript>", "seen"),
-        ("<article><p>Read <a href=x>this report</a> today.<ul><li>one<li>two</ul>", "Read this report today.\n\none\n\ntwo"),
+        ("<article><p>Read <a href=x>this</a> today.<ul><li>one<li>two</ul>", "Read this today.\n\none\n\ntwo"),
         (f"<nav>{LINKS}</nav><footer>(c) us</footer>", ""),
         (f"<![odd]></div></p><p>x &#{'9' * 5000};", "x \N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep" + "<a" * 20_000, "deep"),

@@ -75,7 +75,8 @@ def test_scores_equal_the_textbook_model(spark, order, min_long_count):
     training = [*zipf_texts(150, 1), None, "", " \t\n", "W0 É é\vw1", "w0 " * 3000]
     texts = [*training, *zipf_texts(40, 2), "never seen before"]
     model = KatzModel.fit(documents(spark, training), order, min_long_count, task_tokens=1500)
-    scored, expected = by_id(model.score(documents(spark, texts), waves=2)), TextbookKatz(training, order, min_long_count)
+    scored = by_id(model.score(documents(spark, texts), waves=2))
+    expected = TextbookKatz(training, order, min_long_count)
 
     counts = expected.followers[()]
     assert model.parts > 3
@@ -95,7 +96,8 @@ def test_every_context_of_the_textbook_model_sums_to_one():
 
 def test_without_training_everything_is_unknown_and_every_row_is_scored(spark):
     model = KatzModel.fit(documents(spark, []), order=2)
-    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, None)]).withColumns({"block": F.lit(1), "score": F.lit("x")})
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, None)])
+    docs = docs.withColumns({"block": F.lit(1), "score": F.lit("x")})
     assert Counter(map(tuple, model.score(docs, waves=1).collect())) == {(1, 3, 0, 0, 0): 2, (None, 1, 0, 0, 0): 1}
     assert model.score(documents(spark, []), waves=1).isEmpty()
 

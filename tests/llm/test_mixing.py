@@ -81,7 +81,7 @@ def test_indices_are_permuted(spark, size):
 
 
 def test_odd_rows(spark):
-    rows = [(1, " a\tb\n", "s"), (1, " a\tb\n", "s"), (2, None, "s"), (3, "", "mute"), (None, "x", "s"), (4, "y z", "t")]
+    rows = [*[(1, " a\tb\n", "s")] * 2, (2, None, "s"), (3, "", "mute"), (None, "x", "s"), (4, "y z", "t")]
     docs = local_frame(spark, [*rows, (5, "long " * 20_000, "s")], SCHEMA).withColumn("size", F.lit("mine"))
     weights = named_weights(local_frame(spark, [("s", 1), ("mute", 9)], "source string, weight int"))
     mix = plan_mix(docs, weights, Recipe(share=9, max_epochs=2))

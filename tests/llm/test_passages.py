@@ -85,8 +85,9 @@ def test_no_long_run_survives_in_two_documents(spark, either_scale):
 
 def test_odd_rows(spark):
     shared, long = "\n".join(prose(60, 1)), " ".join(prose(80_000, 2))
-    rows = [(1, shared), (1, shared), (2, f" é\t{shared}\n\nend "), (3, None), (4, ""), (None, shared), (5, long), (6, long)]
-    found = by_id(remove_repeated_passages(documents(spark, rows).withColumns({"start": F.lit(0), "passages": F.lit(0)})))
+    rows = [(1, shared), (1, shared), (2, f" é\t{shared}\n\nend "), (3, None), (4, ""), (None, shared)]
+    docs = documents(spark, [*rows, (5, long), (6, long)]).withColumns({"start": F.lit(0), "passages": F.lit(0)})
+    found = by_id(remove_repeated_passages(docs))
     expected = {1: shared, 2: " é\tend ", 3: None, 4: "", None: shared, 5: long, 6: ""}
     assert {number: row.text for number, row in found.items()} == expected
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
