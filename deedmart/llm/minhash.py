@@ -70,12 +70,13 @@ class MinHashScheme:
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row per set: the lowest bits of its least member under each permutation. Zeros for an empty set."""
         sizes = np.array([len(members) for members in sets])
-        members = np.concatenate(sets).astype(np.uint32)
+        # Multiplying by an odd number permutes the odd numbers, and unlike zero, none of them is a fixed point.
+        members = np.concatenate(sets).astype(np.uint32) | np.uint32(1)
         starts = offsets_of(sizes)[:-1][sizes > 0]
         multipliers = np.random.default_rng(self.seed).integers(2**32, size=self.length, dtype=np.uint32) | np.uint32(1)
         least = np.array([np.minimum.reduceat(members * multiplier, starts) for multiplier in multipliers])
         signatures = np.zeros((len(sets), self.length), np.uint16)
-        signatures[sizes > 0] = least.T & np.uint32(2**self.bits - 1)
+        signatures[sizes > 0] = least.T >> np.uint32(1) & np.uint32(2**self.bits - 1)
         return signatures
 
     def as_matrix(self, signatures: pa.Array) -> np.ndarray:
