@@ -76,8 +76,10 @@ EXCEPTIONS = (
 )
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A word or stem is considered if its toxic documents exceed twice its clean ones by this many.
+MIN_LEAD = 3
 FITTING_STEPS = 300
-# An entry earns a weight only for the toxic documents that it explains beyond this many.
+# A new entry earns a weight only for the toxic documents that it explains beyond this many.
 MIN_SUPPORT = 1.5
 # A starting weight counts as much as seeing its entry this many times.
 PRIOR_EXPOSURE = 2.0
@@ -215,7 +217,10 @@ def _suspect_patterns(examples: DataFrame, max_entries: int) -> list[str]:
         .agg(F.expr("sum(if(toxic, documents, 0)) AS in_toxic"), F.expr("sum(if(toxic, 0, documents)) AS in_clean"))
     )
     lead = F.expr("in_toxic - 2 * in_clean")
-    return [row.pattern for row in counts.where(lead >= 3).orderBy(lead.desc(), "pattern").limit(max_entries).collect()]
+    suspects = counts.where(lead >= MIN_LEAD).orderBy(lead.desc(), "pattern").limit(max_entries).collect()
+    # A stem that is in the same documents as a longer pattern could only add false matches.
+    needless = {(pattern[:-1][: size + 1], *found) for pattern, *found in suspects for size in STEM_LENGTHS}
+    return [row.pattern for row in suspects if tuple(row) not in needless]
 
 
 def _fitted_weights(examples: DataFrame, candidates: Lexicon, workspace: Workspace) -> np.ndarray:
@@ -245,5 +250,5 @@ def _fitted_weights(examples: DataFrame, candidates: Lexicon, workspace: Workspa
         rates = weights[entry] * exposure
         chances = -np.expm1(-np.bincount(document, rates) - 1e-3)
         blame = np.bincount(entry, rates / chances[document], len(prior))
-        weights = (np.maximum(blame - MIN_SUPPORT, 0) + prior * PRIOR_EXPOSURE) / seen
+        weights = (np.maximum(blame - MIN_SUPPORT * (prior == 0), 0) + prior * PRIOR_EXPOSURE) / seen
     return weights
