@@ -98,24 +98,23 @@ def _nearest_spots(spots: DataFrame, search: Search) -> DataFrame:
     # Each spot is also counted one level further down than it is offered, which only serves to shorten the reach.
     counted = reduce(DataFrame.union, [_placed(own, level, search) for level, own in enumerate([spots, *by_level])])
     days = checkpointed(_cell_days(counted, search))
-    busy_days = HotKeys(counted, [*_CELL, "day"])
+    busy = HotKeys(counted, _CELL, [*_CELL, "day"])
     counted, offered = (
-        join_lookup(rows, days.drop("count"), [*_CELL, "day"], hot_keys=busy_days) for rows in (counted, offered)
+        join_lookup(rows, days.drop("count"), [*_CELL, "day"], hot_keys=busy) for rows in (counted, offered)
     )
 
-    probes = checkpointed(_probes(counted, len(crowded), search))
+    probes = _probes(counted, len(crowded), search)
     if crowded:
-        crowded_cells, popular = reduce(DataFrame.union, crowded), HotKeys(probes, _CELL)
-        light, heavy = (join_lookup(probes, crowded_cells, _CELL, how, popular) for how in ("left_anti", "left_semi"))
+        probes, crowded_cells = checkpointed(probes), reduce(DataFrame.union, crowded)
+        light, heavy = (join_lookup(probes, crowded_cells, _CELL, how, busy) for how in ("left_anti", "left_semi"))
         probes = light.union(_descend(heavy.where("level = last_level"), days, crowded_cells, search))
-    popular = HotKeys(probes, _CELL)
     chunks = days.groupBy(*_CELL, "chunk").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    opened = join_lookup(probes, chunks, _CELL, hot_keys=popular)
+    opened = join_lookup(probes, chunks, _CELL, hot_keys=busy)
     opened = opened.where(f"first < day AND last >= day - {search.max_age_days}")
     candidates = checkpointed(offered.selectExpr(*_CELL, "chunk", "struct(spot, day, x, y, z) AS other"))
     chord = _length(f"{axis} - other.{axis}" for axis in _AXES)
     return (
-        join_lookup(opened, candidates, [*_CELL, "chunk"], hot_keys=popular)
+        join_lookup(opened, candidates, [*_CELL, "chunk"], hot_keys=busy)
         .selectExpr("spot", "reach", "other.spot AS other_spot", "day - other.day AS age", f"{chord} AS chord")
         .where(f"age BETWEEN 1 AND {search.max_age_days} AND chord <= reach")
         .withColumn("place", F.row_number().over(Window.partitionBy("spot").orderBy("chord", "age", "other_spot")))

@@ -101,10 +101,14 @@ def aggregate_overlapping(
     values = _values(rows.withColumn("_group", F.struct(*cell)), quantiles).withColumnRenamed("_group", "_cell")
     values = values.withColumn("_bin", _shared_bin(SHARED_BINS))
     ranges = checkpointed(_wanted_bins(values, members, quantiles))
-    wanted = checkpointed(members.join(ranges, "_group").select("_cell", "_column", "_bin", "_group"))
-    candidates = checkpointed(join_lookup(values, wanted, ["_cell", "_column", "_bin"]).select(*_SERIES, "value"))
+    wanted = members.join(ranges, "_group").selectExpr("_cell", "_bin", *_SERIES, "low", "low < high AS varies")
+    # Nothing before or after is grouped on this key, so adaptive execution can split a hot bin.
+    candidates = values.join(wanted, ["_cell", "_column", "_bin"])
+    if ranges.where(_too_wide(rows)).isEmpty():
+        selected = _pick_ranks(candidates.where("varies"), ranges, quantiles)
+    else:
+        selected = _select_ranks(checkpointed(candidates.select(*_SERIES, "value")), ranges.drop("_bin"), quantiles)
     totals = members.groupBy("_group").agg(*[F.sum(name).alias(name) for name in ("_rows", *sums)])
-    selected = _select_ranks(candidates, ranges.drop("_bin"), quantiles)
     return totals.join(selected, "_group", "left").select(*[f"_group.{name}" for name in by], *measures)
 
 
@@ -238,23 +242,24 @@ def _narrow(values: DataFrame, ranges: DataFrame, limit: int, hot_keys: HotKeys)
     )
 
 
+def _too_wide(rows: DataFrame) -> Column:
+    return F.expr(f"size > {max_group_rows(rows.sparkSession)} AND low < high")
+
+
 def _select_ranks(values: DataFrame, ranges: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
     """The quantiles of each `_group` that has ranges."""
-    limit = max_group_rows(values.sparkSession)
-    too_wide = F.expr(f"size > {limit} AND low < high")
-    hot_keys = HotKeys(values, _SERIES)
+    limit, too_wide, hot_keys = max_group_rows(values.sparkSession), _too_wide(values), HotKeys(values, _SERIES)
     with Workspace(values.sparkSession) as workspace:
         while not ranges.where(too_wide).isEmpty():
             narrower = _narrow(values, ranges.where(too_wide), limit, hot_keys)
             ranges = workspace.supersede(ranges, ranges.where(~too_wide).unionByName(narrower))
         workspace.keep(ranges)
+    return _pick_ranks(_within(values, ranges.where("low < high"), hot_keys), ranges, quantiles)
 
-    # Every range now holds either one repeated value or at most `limit` values.
-    contents = (
-        _within(values, ranges.where("low < high"), hot_keys)
-        .groupBy(*_SERIES, "low")
-        .agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-    )
+
+def _pick_ranks(inside: DataFrame, ranges: DataFrame, quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """The quantiles, from ranges that each hold one repeated value or else few values, which are `inside`."""
+    contents = inside.groupBy(*_SERIES, "low").agg(F.sort_array(F.collect_list("value")).alias("sorted"))
     at_ranks = "transform(ranks, rank -> struct(rank, if(low = high, low, sorted[int(rank - below)]) AS value))"
     ranked = (
         ranges.where("size > 0")

@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.errors import MissingInputError, StorageError
+from deedmart.operators.joins import join_lookup
 from deedmart.session import local_frame, shuffle_partitions
 from deedmart.sources.extracts import NAME_PATTERN, accepted, classify_deliveries, parse_records
 from deedmart.storage.files import FileEntry, Files
-from deedmart.storage.scratch import scratch_path
+from deedmart.storage.scratch import checkpointed
 
 # Consecutive lines stay together, because the lines of one transfer compress well side by side.
 LINES_PER_DEAL = 10_000
 # Only the first line of each file is fetched while listing, which on an object store is mostly waiting.
 HEADER_READERS = 8
 
-_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1", "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
-
 
 @dataclass(frozen=True, order=True)
 class Delivery:
@@ -127,23 +126,13 @@ class LandingFolder(Deliveries):
         """Always clustered. One task must unzip a whole file; it writes Parquet, which any number can then read."""
         if not chosen:
             return local_frame(self.spark, [], "file_id bigint, line_text string")
-        unzipped = _without_headers(self.spark, [self._entries[delivery.file_id].path for delivery in chosen])
-        headers = self.log.select("file_id", "file_name", "first_line").where(_is_among(chosen))
-        return unzipped.join(headers, "file_name").selectExpr("file_id", f"{_without_return('value')} AS line_text")
-
-
-def _without_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The (`value`, `file_name`) of all lines but the first of some gzip files, stored without a shuffle.
-
-    A session of its own gives every file a task to itself, so a line's place in its task is that in its file.
-    """
-    unzipping = spark.newSession()
-    for name, value in _ONE_FILE_PER_TASK.items():
-        unzipping.conf.set(name, value)
-    lines = unzipping.read.text(paths, lineSep="\n").select("value", "_metadata.file_name")
-    folder = scratch_path(spark, "unzipped")
-    lines.where("monotonically_increasing_id() > shiftleft(bigint(spark_partition_id()), 33)").write.parquet(folder)
-    return spark.read.schema("value string, file_name string").parquet(folder)
+        text = self.spark.read.text([self._entries[delivery.file_id].path for delivery in chosen], lineSep="\n")
+        numbered = text.selectExpr("value", "_metadata.file_name", "monotonically_increasing_id() AS place")
+        unzipped = checkpointed(numbered)
+        listed = self.log.select("file_id", "file_name", "first_line").where(_is_among(chosen))
+        headers = unzipped.groupBy("file_name").agg(F.min("place").alias("header_place")).join(listed, "file_name")
+        below = join_lookup(unzipped, checkpointed(headers), ["file_name"]).where("place > header_place")
+        return below.selectExpr("file_id", f"{_without_return('value')} AS line_text")
 
 
 def _without_return(text: str) -> str:
