@@ -5,12 +5,15 @@ Documents with equal shingle sets are first reduced to one. The signatures of th
 
 Only pairs that would join two classes matter, so a bucket's pairs are never all listed. The search goes in three
 steps, each on the buckets that still span several classes: a bucket's most central member meets all others; every
-member outside its largest class meets its nearest partner; those still outside meet all their partners. A group of
-near copies is thus settled by about one comparison per member, and the last step leaves no candidate untried.
+member outside its largest class meets its nearest partner; those still outside meet each class in which they have
+a partner. After the first step, counting each document's shingles that occur in other classes rules out, exactly,
+most of those that only come close. A group of near copies thus costs about one comparison per member, and no
+possible link is left untried.
 """
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,16 @@ from deedmart.llm.components import smallest_reachable
 from deedmart.llm.documents import broadcast_if_small, one_row_per_id
 from deedmart.llm.minhash import PROBE_SHIFT, MinHashScheme
 from deedmart.llm.words import offsets_of, portions
+from deedmart.operators.joins import join_lookup
 from deedmart.storage.scratch import Workspace
 
-# A bucket is compared in tiles of about this many members by as many.
-TILE_SIDE = 256
+# A bucket is compared in tiles of about this many members by as many, and a tile so many pairs at a time.
+TILE_SIDE = 4096
+PAIRS_PER_STEP = 1 << 16
+# A class is cut into strips of about this many members, and a document's set is sent once to each strip.
+STRIP_MEMBERS = 64
+
+_Values = Column | np.ndarray
 
 
 def near_duplicate_classes(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
@@ -40,12 +49,11 @@ def near_duplicate_classes(docs: DataFrame, scheme: MinHashScheme = MinHashSchem
     texts = one_row_per_id(identified).select("doc_id", text_or_empty())
     with Workspace(docs.sparkSession) as workspace:
         sketches = workspace.store(_sketches(texts, scheme))
-        originals = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original"))
-        sketches = workspace.supersede(sketches, sketches.join(originals, "digest", "left").drop("digest"))
-        signatures = sketches.where("doc_id = original").select("doc_id", "signature")
-        classes = _classes(_bucket_members(signatures, scheme, workspace), texts, scheme, workspace)
+        sketches = workspace.supersede(sketches, _with_originals(sketches, workspace))
+        signatures = sketches.where("doc_id = original AND n_shingles > 0").drop("original")
+        classes = _classes(signatures, texts, scheme, workspace)
         named = sketches.join(classes.withColumnRenamed("doc_id", "original"), "original", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(component_id, original, doc_id) AS component_id"
+            "doc_id", "n_shingles", "coalesce(component_id, original) AS component_id"
         )
         return workspace.keep(workspace.store(named.selectExpr("*", "doc_id = component_id AS kept")))
 
@@ -73,8 +81,17 @@ def _sketches(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
 
 
+def _with_originals(sketches: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace `digest` by `original`, the first document with the same non-empty set."""
+    by_set = sketches.where("n_shingles > 0").groupBy("digest")
+    groups = by_set.agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    copied = workspace.store(groups.where("n > 1").drop("n"))
+    marked = join_lookup(sketches, copied, ["digest"], "left")
+    return marked.withColumn("original", F.coalesce("original", "doc_id")).drop("digest")
+
+
 def _bucket_members(signatures: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
-    """(`key`, `doc_id`, `signature`, `centrality`) for the keys that several documents have.
+    """(`key`, `doc_id`, `centrality`) for the keys that several documents have.
 
     Of buckets with the same members only the first is kept. A document's centrality is the total size of its
     buckets, which is greatest for the text that its group was copied from.
@@ -89,37 +106,55 @@ def _bucket_members(signatures: DataFrame, scheme: MinHashScheme, workspace: Wor
     buckets = keys.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     shared = buckets.where("size > 1").groupBy("members").agg(F.min("key").alias("key"), F.sum("size").alias("weight"))
     members = keys.join(broadcast_if_small(workspace.store(shared.drop("members"))), "key")
-    central = members.select("key", "doc_id", F.sum("weight").over(Window.partitionBy("doc_id")).alias("centrality"))
-    return workspace.store(central.join(signatures, "doc_id"))
+    centrality = F.sum("weight").over(Window.partitionBy("doc_id"))
+    return workspace.store(members.select("key", "doc_id", centrality.alias("centrality")))
 
 
-def _classes(members: DataFrame, texts: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
-    """(`doc_id`, `component_id`) for the documents that have a link."""
-    centre = F.max(F.struct("centrality", "doc_id"))["doc_id"]
-    centres = members.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("size"))
-    roles = members.join(centres, "key").selectExpr(
-        "key", "doc_id", "signature", "size", "doc_id AS component_id", "doc_id = centre AS asks", "1L AS askers"
-    )
-    tried = workspace.store(_candidates(roles, scheme, nearest_only=False))
-    classes = smallest_reachable(_confirmed(tried, texts, scheme, workspace), workspace)
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """(`doc_id`, `shingles`) for the ids in the stored table `wanted`."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            sets = [members.view(np.int64) for members in scheme.shingle_sets(portion["text"])]
+            yield pa.record_batch({"doc_id": portion["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
+
+    chosen = texts.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+    return chosen.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
-    remaining = roles.where("NOT asks")
+
+def _classes(signatures: DataFrame, texts: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
+    """(`doc_id`, `component_id`) for the documents that have a link."""
+    members = _bucket_members(signatures, scheme, workspace)
+    sets = workspace.store(_shingle_sets(texts, members, scheme))
+    roles = _around_centres(members, workspace)
+    pairs = _candidates(roles, signatures.withColumn("shareable", F.col("n_shingles")), scheme, nearest_only=False)
+    classes = smallest_reachable(workspace.store(_confirmed(pairs, sets, scheme)), workspace)
+
+    remaining = _unsettled(roles.where("NOT asks"), classes, workspace)
+    profiles = signatures.join(_shareable(remaining, sets, workspace), "doc_id")
+    profiles = workspace.store(profiles.where(f"100 * shareable >= {scheme.percent} * n_shingles"))
     for nearest_only in (True, False):
-        remaining = workspace.supersede(remaining, _unsettled(remaining, classes))
-        candidates = _candidates(remaining, scheme, nearest_only).join(tried, ["left", "right"], "left_anti")
-        pairs = workspace.store(candidates)
+        remaining = _unsettled(remaining.join(profiles, "doc_id", "left_semi"), classes, workspace)
+        pairs = workspace.store(_candidates(remaining, profiles, scheme, nearest_only))
         if pairs.isEmpty():
             break
-        tried = tried.union(pairs)
-        links = _confirmed(pairs, texts, scheme, workspace)
-        if not links.isEmpty():
-            classes = smallest_reachable(links.union(classes), workspace)
+        links = _confirmed(pairs, sets, scheme) if nearest_only else _links_into_classes(pairs, remaining, sets, scheme)
+        classes = smallest_reachable(workspace.store(links).union(classes), workspace)
     return classes
 
 
-def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _around_centres(members: DataFrame, workspace: Workspace) -> DataFrame:
+    """The members in their first roles: each is a class of its own, and the most central of a bucket asks."""
+    centre = F.max(F.struct("centrality", "doc_id"))["doc_id"]
+    centres = members.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("size"))
+    return join_lookup(members, workspace.store(centres), ["key"]).selectExpr(
+        "key", "doc_id", "doc_id AS component_id", "size", "1L AS askers", "doc_id = centre AS asks"
+    )
+
+
+def _unsettled(members: DataFrame, classes: DataFrame, workspace: Workspace) -> DataFrame:
     """The members of buckets that span several classes. Those outside their bucket's largest class ask."""
-    labelled = members.select("key", "doc_id", "signature").join(broadcast_if_small(classes), "doc_id", "left")
+    labelled = members.select("key", "doc_id").join(broadcast_if_small(classes), "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     buckets = (
         labelled.groupBy("key", "component_id")
@@ -131,12 +166,34 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("askers"),
         )
     )
-    roles = labelled.join(buckets.where("askers > 0"), "key")
-    return roles.withColumn("asks", F.expr("component_id != largest")).drop("largest")
+    roles = labelled.join(broadcast_if_small(workspace.store(buckets.where("askers > 0"))), "key")
+    return workspace.store(roles.withColumn("asks", F.expr("component_id != largest")).drop("largest"))
 
 
-def _candidates(roles: DataFrame, scheme: MinHashScheme, nearest_only: bool) -> DataFrame:
-    """Pairs of an asking member and another of its bucket, of different classes and within the distance."""
+def _shareable(members: DataFrame, sets: DataFrame, workspace: Workspace) -> DataFrame:
+    """How many of each member's shingles any other class has. No partner can share more than those."""
+    labels = members.select("doc_id", "component_id").distinct()
+    shingles = sets.join(broadcast_if_small(labels), "doc_id").withColumn("shingle", F.explode("shingles"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component_id) < max(component_id) AS crosses"))
+    crossing = workspace.store(spread.where("crosses").select("shingle"))
+    return shingles.join(crossing, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shareable"))
+
+
+class _Side(NamedTuple):
+    """Members of a tile, one array per field."""
+
+    doc_id: np.ndarray
+    component_id: np.ndarray
+    n_shingles: np.ndarray
+    shareable: np.ndarray
+    signature: np.ndarray
+
+    def at(self, places: np.ndarray) -> "_Side":
+        return _Side(*(field[places] for field in self))
+
+
+def _candidates(roles: DataFrame, profiles: DataFrame, scheme: MinHashScheme, nearest_only: bool) -> DataFrame:
+    """Each asking member, as `left`, with its nearest possible partner or else every class that has one, as `right`."""
 
     def strips(count: str) -> Column:
         return F.ceil(F.col(count) / TILE_SIDE)
@@ -147,63 +204,70 @@ def _candidates(roles: DataFrame, scheme: MinHashScheme, nearest_only: bool) ->
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), strips(count) - 1))
 
-    fields = ["key", "doc_id", "component_id", "signature"]
-    asking = roles.where("asks").select(*fields, "asks", own("askers").alias("row"), every("size").alias("column"))
-    asked = roles.select(*fields, F.lit(False), every("askers"), own("size"))
-    tiles = asking.union(asked).groupBy("key", "row", "column")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = scheme.probes()
         for batch in batches:
-            ids, classes, signatures, asks = batch["members"].flatten().flatten()
-            ids, classes, asks = (column.to_numpy(zero_copy_only=False) for column in (ids, classes, asks))
-            signatures, pairs = scheme.as_matrix(signatures), [np.empty((2, 0), np.int64)]
+            *numbers, signatures = batch["members"].flatten().flatten()
+            asks, *numbers = (column.to_numpy(zero_copy_only=False) for column in numbers)
+            members, pairs = _Side(*numbers, scheme.as_matrix(signatures)), [np.empty((2, 0), np.int64)]
             bounds = pairwise(offsets_of(batch["members"].value_lengths()))
             for key, (start, stop) in zip(batch["key"].to_pylist(), bounds, strict=True):
-                tile = slice(start, stop)
-                earlier = probes[: key >> PROBE_SHIFT]
-                near = _near(signatures[tile], classes[tile], asks[tile], earlier, scheme.max_distance, nearest_only)
-                pairs.append(ids[tile][near])
-            yield pa.record_batch(list(np.sort(np.hstack(pairs), axis=0)), ["left", "right"])
-
-    gathered = tiles.agg(F.collect_list(F.struct(*fields[1:], "asks")).alias("members"))
+                asking, asked = (start + np.flatnonzero(asks[start:stop] == role) for role in (True, False))
+                others, earlier = members.at(asked), probes[: key >> PROBE_SHIFT]
+                for step in np.array_split(asking, len(asking) * len(asked) // PAIRS_PER_STEP + 1):
+                    pairs.append(_near(members.at(step), others, earlier, scheme, nearest_only))
+            yield pa.record_batch(list(np.hstack(pairs)), ["left", "right"])
+
+    described = roles.join(profiles, "doc_id")
+    rows = described.where("asks").select(
+        "key", own("askers").alias("row"), every("size").alias("column"), "asks", *_Side._fields
+    )
+    columns = described.select("key", every("askers"), own("size"), F.lit(False), *_Side._fields)
+    tiles = rows.union(columns).groupBy("key", "row", "column")
+    gathered = tiles.agg(F.collect_list(F.struct("asks", *_Side._fields)).alias("members"))
     return gathered.mapInArrow(compare, "left bigint, right bigint").distinct()
 
 
-def _near(
-    signatures: np.ndarray, classes: np.ndarray, asks: np.ndarray, earlier: np.ndarray, limit: int, nearest_only: bool
-) -> np.ndarray:
-    """The near pairs of one tile, as two rows of places. A pair that agrees on an `earlier` probe is left to it."""
-    askers, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
-    distances = (signatures[askers, None] != signatures[asked]).sum(axis=2, dtype=np.uint16)
-    rows, columns = np.nonzero((distances <= limit) & (classes[askers, None] != classes[asked]))
-    for probe in earlier:
-        if not len(rows):
-            break
-        values = signatures[:, probe]
-        differ = (values[askers[rows]] != values[asked[columns]]).any(axis=1)
-        rows, columns = rows[differ], columns[differ]
-    if nearest_only:
-        by_distance = np.argsort(distances[rows, columns], kind="stable")
-        first = by_distance[np.unique(rows[by_distance], return_index=True)[1]]
-        rows, columns = rows[first], columns[first]
-    return np.array([askers[rows], asked[columns]])
+def _near(askers: _Side, others: _Side, earlier: np.ndarray, scheme: MinHashScheme, nearest_only: bool) -> np.ndarray:
+    """The possible links between two sides, as two rows of ids, but for pairs that agree on an `earlier` probe."""
+    most_shared = np.minimum.outer(askers.shareable, others.shareable)
+    possible = _similar_enough(most_shared, np.add.outer(askers.n_shingles, others.n_shingles), scheme)
+    rows, columns = np.nonzero(possible & np.not_equal.outer(askers.component_id, others.component_id))
+    equal = askers.signature[rows] == others.signature[columns]
+    distances = scheme.length - np.count_nonzero(equal, axis=1)
+    near = np.flatnonzero(distances <= scheme.max_distance)
+    for probes in np.split(earlier, [4, 16]):
+        near = near[~equal[near][:, probes].all(axis=2).any(axis=1)]
+    if not nearest_only:
+        return np.unique([askers.doc_id[rows[near]], others.component_id[columns[near]]], axis=1)
+    near = near[np.argsort(distances[near], kind="stable")]
+    nearest = near[np.unique(rows[near], return_index=True)[1]]
+    return np.sort([askers.doc_id[rows[nearest]], others.doc_id[columns[nearest]]], axis=0)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
-    """The stored pairs whose full shingle sets are similar enough."""
+def _similar_enough(shared: _Values, sizes: _Values, scheme: MinHashScheme) -> _Values:
+    """100 * shared >= percent * (sizes - shared), rearranged so that `shared` is computed once."""
+    return (100 + scheme.percent) * shared >= scheme.percent * sizes
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
-            sets = [members.view(np.int64) for members in scheme.shingle_sets(portion["text"])]
-            yield pa.record_batch({"doc_id": portion["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    wanted = broadcast_if_small(pairs.selectExpr("explode(array(left, right)) AS doc_id").distinct())
-    shingled = texts.join(wanted, "doc_id", "left_semi").mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
-    sets = workspace.store(shingled)
+def _is_link(scheme: MinHashScheme) -> Column:
+    """Whether the full shingle sets `one` and `other` are similar enough."""
+    shared, sizes = F.expr("bigint(size(array_intersect(one, other)))"), F.expr("bigint(size(one)) + size(other)")
+    return _similar_enough(shared, sizes, scheme)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
     paired = pairs.join(sets.toDF("left", "one"), "left").join(sets.toDF("right", "other"), "right")
-    # 100 * shared >= percent * (sizes - shared), rearranged so that the sets are intersected once.
-    shared = F.size(F.array_intersect("one", "other")).cast("bigint")
-    sizes = F.size("one").cast("bigint") + F.size("other")
-    similar = paired.where((100 + scheme.percent) * shared >= scheme.percent * sizes)
-    return workspace.supersede(sets, similar.select("left", "right"))
+    return paired.where(_is_link(scheme)).select("left", "right")
+
+
+def _links_into_classes(pairs: DataFrame, members: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The pairs of a document and a class in which it is linked to any of `members`."""
+    labels = members.selectExpr("doc_id", "component_id AS right").distinct()
+    strips = labels.groupBy("right").agg(F.ceil(F.count("*") / STRIP_MEMBERS).alias("strips"))
+    asking = pairs.join(strips, "right").join(sets.toDF("left", "one"), "left")
+    asked = labels.join(strips, "right").join(sets.toDF("doc_id", "other"), "doc_id")
+    meeting = asking.selectExpr("left", "one", "right", "explode(sequence(0, strips - 1)) AS strip").join(
+        asked.selectExpr("other", "right", "pmod(xxhash64(doc_id), strips) AS strip"), ["right", "strip"]
+    )
+    return meeting.where(_is_link(scheme)).select("left", "right").distinct()
