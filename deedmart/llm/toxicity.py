@@ -8,6 +8,7 @@ root of the text's length, and read as a rate of offence: the score is the chanc
 """
 
 import math
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -84,6 +85,8 @@ MIN_SUPPORT = 1.5
 # A starting weight counts as much as seeing its entry this many times.
 PRIOR_EXPOSURE = 2.0
 
+# No word has a letter three times in a row, so such a run of signs is only punctuation.
+_ORNAMENT = re.compile(r"[$@€]{3,}")
 _PASSES_FOR = {lookalike: letter for letter, lookalikes in LOOKALIKES.items() for lookalike in lookalikes}
 
 
@@ -105,7 +108,7 @@ _FOLDING = _Folding()
 
 def folded_words(text: str) -> list[str]:
     """The words of a text in lower case, with look-alikes replaced and invisible characters dropped."""
-    return unicodedata.normalize("NFKC", text).translate(_FOLDING).split()
+    return _ORNAMENT.sub(" ", unicodedata.normalize("NFKC", text)).translate(_FOLDING).split()
 
 
 def _pattern(entry: str) -> str:

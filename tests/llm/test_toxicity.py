@@ -21,6 +21,7 @@ MATCHER = Matcher(Lexicon.of({"loser": 1, "idiot*": 2, "go away": 0.5, "away": 0
         ("l0s3r, 1o$er", 2),
         ("lоѕеr ｌｏｓｅｒ lo​ser", 3),
         ("closer losers", 0),
+        ("loser$$$", 1),
         ("1d10t idiotic", 4),
         ("go\n away", 0.75),
         ("an idiot-proof plan with no loser", 0),
