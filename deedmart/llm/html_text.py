@@ -42,7 +42,7 @@ ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words of a class, id or role that name what surrounds an article, and words that merely describe a layout.
+# Words of a class, id or role that name what surrounds an article, the article itself, or merely a layout.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot
@@ -50,6 +50,7 @@ FURNITURE_WORDS = frozenset(
     recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget widgets""".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 SMOOTHING_SIGMA = 1.0
@@ -160,10 +161,11 @@ class _LineReader(HTMLParser):
         for name in f"{element.classes or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}".split():
             parts = {part.lower() for part in _NAME_WORDS.findall(name)}
             if parts.isdisjoint(LAYOUT_WORDS):
-                words |= parts & FURNITURE_WORDS
-        if self._open_tags["article"] or element.tag in HEADINGS:
+                words |= (parts & FURNITURE_WORDS) - ({"header"} if parts & ARTICLE_WORDS else set())
+        if self._open_tags["article"] or self._open_tags["main"] or element.tag in HEADINGS:
             words.discard("header")
-        element.furniture = bool(words) and element.tag not in ("html", "body", "main")
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        element.furniture = bool(words) and not in_code and element.tag not in ("html", "body", "main")
         hidden = "hidden" in attrs or ("style" in attrs and _HIDING_STYLE.search(attrs["style"] or ""))
         element.unseen = bool(element.unseen or hidden or (element.furniture and element.tag not in BLOCKS))
 

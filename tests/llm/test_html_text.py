@@ -27,6 +27,7 @@ LAYOUTS = {
         <div class="b"><h3>About</h3><p>A few words on us.</p>{LINKS}</div><div>{COMMENTS}</div></div>
         <div>(c) us</div>""",
     "title apart": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div class='x'>{BODY}</div><div>{COMMENTS}</div></div>",
+    "an entry header": f'<div class="header">Site</div><div><div class="entry-header"><h1>{TITLE}</h1></div>{BODY}',
     "a table": f"<table><tr><td colspan=2>Site<tr><td>{LINKS}<td>{STORY}<td>Buy now<p>Cheap<tr><td>(c) us</table>",
     "a box per paragraph": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>(c) us</div>",
     "line breaks": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{'<br> <br/>'.join(PARAGRAPHS)}</div>",
@@ -46,6 +47,7 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
     ("html", "text"),
     [
         ("<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; <b>bo</b>ld<br>on </p>", "a&b <i> é😀 bold on"),
+        ('<pre>x = 1\n<span class="comment"># one</span></pre>', "x = 1 # one"),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         ("<p>seen<span hidden>no</span><i style='display: none'>no</i><noscript>no</noscript>", "seen"),
         ("<article><p>Read <a href=x>this</a> today.<ul><li>one<li>two</ul>", "Read this today.\n\none\n\ntwo"),
@@ -53,7 +55,7 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
         (f"<![odd]></div></p><p>x &#{'9' * 5000};", "x \N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep" + "<a" * 20_000, "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_text_and_broken_markup(html, text):
     assert main_text(html) == text
