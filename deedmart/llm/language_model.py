@@ -6,7 +6,7 @@ that makes the context's probabilities sum to exactly one. What single words fre
 words never seen, whose number is estimated from the rarest ones; so gibberish does not pass for likely text.
 
 Texts are packed into blocks of about `task_tokens` tokens. A block fetches the entries of its distinct n-grams from
-the partitions that hold them, then evaluates every token. Neither vocabulary nor counts reach the driver.
+the partitions that hold them, then evaluates every token. Neither vocabulary nor counts are ever collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from deedmart.llm import partitioned
 from deedmart.llm.columns import text_or_empty
-from deedmart.llm.partitioned import TABLE, Record, look_up, merge_sums, pack, partial_sums, unpack, unpack_keys
+from deedmart.llm.partitioned import SUMS, TABLE, Record, look_up, merge_sums, pack, partial_sums, unpack
 from deedmart.llm.words import offsets_of, portions, split_words
 from deedmart.storage.scratch import Workspace
 
@@ -105,15 +105,17 @@ class KatzModel:
         """
         with Workspace(docs.sparkSession) as workspace:
             blocks = workspace.store(_blocks(docs, task_tokens))
-            tokens, documents = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum(F.size("lengths"))).first())
+            tokens, documents = blocks.agg(F.sum("n_tokens"), F.sum(F.size("lengths"))).fillna(0).first()
             parts = partitioned.parts_for(tokens, task_tokens)
             vocabulary = workspace.keep(workspace.store(_vocabulary(blocks, parts)))
-            counts = workspace.keep(workspace.supersede(blocks, _counts(blocks, vocabulary, parts, order, min_long_count)))
+            counts = workspace.store(_counts(blocks, vocabulary, parts, order, min_long_count))
+            workspace.release(blocks)
             estimator = _estimator(counts, order, tokens, documents)
             ngrams = counts.drop("tally")
             for length in range(2, order + 1):
                 backoffs = workspace.store(_backoffs(counts, ngrams, parts, length, estimator))
-                ngrams = ngrams.union(workspace.keep(backoffs))
+                ngrams = ngrams.union(backoffs)
+            ngrams = workspace.keep(workspace.store(ngrams))
         return cls(order, estimator, vocabulary, ngrams, parts, task_tokens)
 
     def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
@@ -143,9 +145,11 @@ class KatzModel:
                 yield dict(zip(["doc_id", *per_token], row, strict=True))
 
         with Workspace(docs.sparkSession) as workspace:
-            blocks = workspace.store(_blocks(docs, self.task_tokens))
+            spelled = workspace.store(_blocks(docs, self.task_tokens))
             ddl = f"block bigint, {_DOCUMENTS}, tokens binary"
-            blocks = workspace.supersede(blocks, _with_word_ids(blocks, self.vocabulary, self.parts, order, with_tokens, ddl))
+            encoded = _with_word_ids(spelled, self.vocabulary, self.parts, order, with_tokens, ddl)
+            blocks = workspace.store(encoded)
+            workspace.release(spelled)
             scores = []
             for wave in range(waves):
                 own = blocks.where(F.col("block") % waves == wave)
@@ -179,7 +183,7 @@ def _blocks(docs: DataFrame, task_tokens: int) -> DataFrame:
 
 def _vocabulary(blocks: DataFrame, parts: int) -> DataFrame:
     """Word hashes with their ids. Partitions take ids in turn, frequent words first, which keeps n-grams short."""
-    schema = partitioned.arrow_schema(TABLE)
+    schema = partitioned.arrow_schema(SUMS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in partitioned.records(batches):
@@ -191,7 +195,7 @@ def _vocabulary(blocks: DataFrame, parts: int) -> DataFrame:
         ids[0, np.argsort(-counts[0], kind="stable")] = FIRST_WORD + part + parts * np.arange(counts.shape[1])
         return {"keys": words, "values": ids}
 
-    return merge_sums(blocks.select("words", "codes").mapInArrow(count, TABLE), number)
+    return merge_sums(blocks.select("words", "codes").mapInArrow(count, SUMS), number)
 
 
 def _with_word_ids(
@@ -256,17 +260,18 @@ def _counts(blocks: DataFrame, vocabulary: DataFrame, parts: int, order: int, mi
         kept = np.flatnonzero(counts[0] >= (min_long_count if len(grams) > 2 else 1))
         return {
             "keys": grams.take(kept, axis=1),
-            "values": np.vstack([counts[0][kept], np.zeros((_FIELDS - 1, len(kept)))]),
+            "values": counts.take(kept, axis=1),
             "tally": np.bincount(np.minimum(counts[0], beyond).astype(np.intp), minlength=beyond + 1),
         }
 
-    partial = _with_word_ids(blocks, vocabulary, parts, order, count, TABLE)
+    partial = _with_word_ids(blocks, vocabulary, parts, order, count, SUMS)
     return merge_sums(partial, tally, f"{TABLE}, tally array<bigint>")
 
 
 def _estimator(counts: DataFrame, order: int, tokens: int, documents: int) -> Estimator:
     tallies = np.zeros((order, RELIABLE_COUNT + 3))
-    for length, count, seen in counts.select("width", F.posexplode("tally")).groupBy("width", "pos").sum("col").collect():
+    totals = counts.select("width", F.posexplode("tally")).groupBy("width", "pos").sum("col")
+    for length, count, seen in totals.collect():
         tallies[length - 1, count] = seen
     return Estimator(tokens, documents, int(tallies[0].sum()), tallies[:, :-1])
 
@@ -274,6 +279,10 @@ def _estimator(counts: DataFrame, order: int, tokens: int, documents: int) -> Es
 def _backoffs(counts: DataFrame, ngrams: DataFrame, parts: int, length: int, estimator: Estimator) -> DataFrame:
     """The backoff weights of the contexts of the n-grams of one length. `ngrams` has those of shorter contexts."""
 
+    def end_to_end(block: Record) -> np.ndarray:
+        """A partition's n-grams as one text, in which the shorter model can then score each one's last token."""
+        return partitioned.unpack_keys(block["keys"]).T.ravel()
+
     def sum_by_context(block: Record, tokens: np.ndarray, found: list[np.ndarray]) -> Iterator[Record]:
         totals = estimator.as_context(tokens, found[-1][0])[length - 2 :: length]
         shorter = estimator.probabilities(tokens, found)[length - 1 :: length]
@@ -287,10 +296,7 @@ def _backoffs(counts: DataFrame, ngrams: DataFrame, parts: int, length: int, est
         # Where every count is reliable, nothing is freed; one more occurrence is then supposed.
         spare = kept >= totals
         backoffs = (totals + spare - kept) / (totals + spare) / (1 - shorter)
-        return {"keys": contexts, "values": np.vstack([np.zeros(len(totals)), backoffs, spare])}
+        return {"keys": contexts, "values": np.vstack([backoffs, spare]), "field": 1}
 
     own = counts.where(F.col("width") == length).selectExpr("bigint(part) AS block", "keys", "values")
-    partial = _with_ngrams(
-        own, ngrams, parts, length - 1, lambda block: unpack_keys(block["keys"]).T.ravel(), sum_by_context, TABLE
-    )
-    return merge_sums(partial, normalise)
+    return merge_sums(_with_ngrams(own, ngrams, parts, length - 1, end_to_end, sum_by_context, SUMS), normalise)

@@ -22,7 +22,9 @@ from pyspark.sql.types import StructType
 
 from deedmart.llm.words import combine, offsets_of
 
-TABLE = "width int, part int, keys binary, values binary"
+PARTITION = ("width", "part")
+SUMS = "width int, part int, keys binary, values binary"
+TABLE = f"{SUMS}, field int"
 
 Record = dict[str, Any]
 
@@ -35,7 +37,7 @@ def pack(matrix: np.ndarray) -> bytes:
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=len(stored) * matrix.shape[1])
     pieces = [np.array(matrix.shape, np.uint32).tobytes(), used.tobytes()]
     for row, byte in stored:
-        pieces += [stream.compress(planes[row, :, byte].tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        pieces += [stream.compress(planes[row, :, byte].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*pieces, stream.flush()])
 
 
@@ -60,23 +62,45 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return keys
 
 
-def _ordinals(keys: np.ndarray) -> np.ndarray:
-    """One integer per key, in the keys' order and equal only for equal keys. Keys must not be negative."""
+def _ordinals(keys: np.ndarray, bits: int = 63) -> np.ndarray:
+    """One integer per key, in the keys' order and equal only for equal keys. Keys must not be negative.
+
+    Leading parts are replaced by their rank where the integers would otherwise take more than `bits`.
+    """
     ordinals = keys[0]
     for part in keys[1:]:
         radix = int(part.max(initial=0)) + 1
-        if (int(ordinals.max(initial=0)) + 1) * radix >= 2**63:
-            ordinals = np.unique(ordinals, return_inverse=True)[1]
+        if (int(ordinals.max(initial=0)) + 1) * radix > 2**bits:
+            ordinals = _ranked(ordinals)[1]
         ordinals = ordinals * radix + part
     return ordinals
 
 
+def _ranked(ordinals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct value, in ascending order of the values, and every value's rank among those."""
+    shift = len(ordinals).bit_length()
+    if int(ordinals.max(initial=0)).bit_length() + shift <= 64:
+        # Sorting values with their places in the low bits is several times faster than an indirect sort.
+        tagged = np.sort((ordinals << shift | np.arange(len(ordinals))).view(np.uint64)).view(np.int64)
+        order, ascending = tagged & (1 << shift) - 1, tagged >> shift
+    else:
+        order = np.argsort(ordinals)
+        ascending = ordinals[order]
+    is_new = np.ones(len(order), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return order[np.flatnonzero(is_new)], ranks
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place among them of each given key."""
-    ordinals, places = np.unique(_ordinals(keys), return_inverse=True)
-    examples = np.empty(len(ordinals), np.intp)
-    examples[places] = np.arange(len(places))
-    return keys.take(examples, axis=1), places
+    examples, places = _ranked(_ordinals(keys, 64 - max(keys.shape[1].bit_length(), 1)))
+    return _columns(keys, examples), places
+
+
+def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.stack([row[places] for row in matrix])
 
 
 def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,26 +126,28 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def partial_sums(keys: np.ndarray, values: np.ndarray, parts: int) -> Iterator[Record]:
-    """Inside a task: add up the values by key, and give them as `TABLE` rows for `merge_sums`."""
+    """Inside a task: add up the values by key, and give them as rows of `SUMS` for `merge_sums`."""
     keys, sums = _sum_by_key(keys, values)
     for part, places in _by_part(keys, parts):
         own_keys, own_sums = keys.take(places, axis=1), sums.take(places, axis=1)
         yield {"width": len(keys), "part": part, "keys": pack_keys(own_keys), "values": pack(own_sums)}
 
 
-def merge_sums(partial: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], Record], ddl: str = TABLE) -> DataFrame:
-    """Complete `partial_sums`. `finish` turns a partition's number, keys and sums into its `keys` and `values`."""
+def merge_sums(
+    partial: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], Record], ddl: str = TABLE
+) -> DataFrame:
+    """Make a table of `partial_sums`. `finish` turns a partition's number, keys and sums into its row."""
     schema = arrow_schema(ddl)
 
     def merge(group: tuple, rows: pa.Table) -> pa.Table:
         width, part = (field.as_py() for field in group)
         keys = np.hstack([unpack_keys(packed.as_py()) for packed in rows["keys"]])
         values = np.hstack([unpack(packed.as_py(), np.float64) for packed in rows["values"]])
-        row = finish(part, *_sum_by_key(keys, values))
+        row = {"field": 0} | finish(part, *_sum_by_key(keys, values))
         row |= {"width": width, "part": part, "keys": pack_keys(row["keys"]), "values": pack(row["values"])}
         return pa.Table.from_pylist([row], schema)
 
-    return partial.groupBy("width", "part").applyInArrow(merge, ddl)
+    return partial.groupBy(*PARTITION).applyInArrow(merge, ddl)
 
 
 def look_up(
@@ -136,7 +162,7 @@ def look_up(
     """Fetch from `table` the values of the keys that each row of `blocks`, named by its `block`, asks for.
 
     `keys_of` gives a row's keys, one matrix per width. `finish` gets the row and a matrix of `fields` values for
-    each, and returns rows of `ddl`. A key has the sum of its values in all rows of its partition, or zeros.
+    each, and returns rows of `ddl`. A row of `table` gives its keys' values from number `field` on. Others are 0.
     """
     request_ddl = "width int, part int, block bigint, keys binary"
     answer_ddl = "block bigint, width int, part int, values binary"
@@ -158,7 +184,7 @@ def look_up(
             return answer_schema.empty_table()
         keys = [unpack_keys(packed.as_py()) for packed in (*requests["keys"], *stored["keys"])]
         ordinals = np.split(_ordinals(np.hstack(keys)), offsets_of([one.shape[1] for one in keys])[1:-1])
-        values = [unpack(packed.as_py(), np.float64) for packed in stored["values"]]
+        values = [list(enumerate(unpack(row["values"], np.float64), row["field"])) for row in stored.to_pylist()]
         known = list(zip(ordinals[len(requests) :], values, strict=True))
         answers = [pack(_matching(wanted, known, fields)) for wanted in ordinals[: len(requests)]]
         return requests.select(["block", "width", "part"]).append_column("values", pa.array(answers, pa.binary()))
@@ -169,23 +195,27 @@ def look_up(
         found = []
         for keys in keys_of(block):
             distinct, places = _distinct(keys)
-            values = np.empty((fields, distinct.shape[1]))
+            values, arrival, filled = np.empty((fields, distinct.shape[1])), np.empty(distinct.shape[1], np.intp), 0
             for part, own in _by_part(distinct, parts):
-                values[:, own] = unpack(answered[len(keys), part], np.float64)
-            found.append(values.take(places, axis=1))
+                values[:, filled : filled + len(own)] = unpack(answered[len(keys), part], np.float64)
+                arrival[own] = np.arange(filled, filled := filled + len(own))
+            found.append(values.take(arrival[places], axis=1))
         return pa.Table.from_pylist(list(finish(block, found)), schema)
 
-    requests = blocks.mapInArrow(ask, request_ddl).groupBy("width", "part")
-    answers = requests.cogroup(table.groupBy("width", "part")).applyInArrow(answer, answer_ddl)
+    requests = blocks.mapInArrow(ask, request_ddl).groupBy(*PARTITION)
+    answers = requests.cogroup(table.groupBy(*PARTITION)).applyInArrow(answer, answer_ddl)
     return answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(gather, ddl)
 
 
-def _matching(wanted: np.ndarray, known: list[tuple[np.ndarray, np.ndarray]], fields: int) -> np.ndarray:
+def _matching(wanted: np.ndarray, known: list[tuple[np.ndarray, list]], fields: int) -> np.ndarray:
     found = np.zeros((fields, len(wanted)))
     for ordinals, values in known:
         if len(ordinals):
             places = np.searchsorted(ordinals[:-1], wanted)
-            found += values.take(places, axis=1) * (ordinals[places] == wanted)
+            hits = np.flatnonzero(ordinals[places] == wanted)
+            places = places[hits]
+            for field, row in values:
+                found[field, hits] = row[places]
     return found
 
 
