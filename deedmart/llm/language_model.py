@@ -6,7 +6,8 @@ that makes the context's probabilities sum to exactly one. What single words fre
 words never seen, whose number is estimated from the rarest ones; so gibberish does not pass for likely text.
 
 Texts are packed into blocks of about `task_tokens` tokens. A block fetches the entries of its distinct n-grams from
-the partitions that hold them, then evaluates every token. Neither vocabulary nor counts are ever collected.
+the partitions that hold them, then evaluates every token. Blocks and tables are stored in buckets, so only
+questions and answers are shuffled. Neither vocabulary nor counts are ever collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from deedmart.llm import partitioned
 from deedmart.llm.columns import text_or_empty
-from deedmart.llm.partitioned import SUMS, TABLE, Record, look_up, merge_sums, pack, partial_sums, unpack
+from deedmart.llm.partitioned import PARTITION, SUMS, TABLE, Record, look_up, merge_sums, pack, partial_sums, unpack
 from deedmart.llm.words import offsets_of, portions, split_words
 from deedmart.storage.scratch import Workspace
 
@@ -104,18 +105,18 @@ class KatzModel:
         leaves the mass of singletons to the backoff. Without documents, every token is unknown.
         """
         with Workspace(docs.sparkSession) as workspace:
-            blocks = workspace.store(_blocks(docs, task_tokens))
+            blocks = workspace.store(_blocks(docs, task_tokens), ["block"])
             tokens, documents = blocks.agg(F.sum("n_tokens"), F.sum(F.size("lengths"))).fillna(0).first()
             parts = partitioned.parts_for(tokens, task_tokens)
-            vocabulary = workspace.keep(workspace.store(_vocabulary(blocks, parts)))
-            counts = workspace.store(_counts(blocks, vocabulary, parts, order, min_long_count))
+            vocabulary = workspace.keep(workspace.store(_vocabulary(blocks, parts), PARTITION))
+            counts = workspace.store(_counts(blocks, vocabulary, parts, order, min_long_count), PARTITION)
             workspace.release(blocks)
             estimator = _estimator(counts, order, tokens, documents)
             ngrams = counts.drop("tally")
             for length in range(2, order + 1):
-                backoffs = workspace.store(_backoffs(counts, ngrams, parts, length, estimator))
+                backoffs = workspace.store(_backoffs(counts, ngrams, parts, length, estimator), PARTITION)
                 ngrams = ngrams.union(backoffs)
-            ngrams = workspace.keep(workspace.store(ngrams))
+            ngrams = workspace.keep(workspace.store(ngrams, PARTITION))
         return cls(order, estimator, vocabulary, ngrams, parts, task_tokens)
 
     def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
@@ -145,10 +146,10 @@ class KatzModel:
                 yield dict(zip(["doc_id", *per_token], row, strict=True))
 
         with Workspace(docs.sparkSession) as workspace:
-            spelled = workspace.store(_blocks(docs, self.task_tokens))
+            spelled = workspace.store(_blocks(docs, self.task_tokens), ["block"])
             ddl = f"block bigint, {_DOCUMENTS}, tokens binary"
             encoded = _with_word_ids(spelled, self.vocabulary, self.parts, order, with_tokens, ddl)
-            blocks = workspace.store(encoded)
+            blocks = workspace.store(encoded, ["block"])
             workspace.release(spelled)
             scores = []
             for wave in range(waves):
