@@ -103,29 +103,33 @@ def _bucket_members(signatures: DataFrame, scheme: MinHashScheme, workspace: Wor
             yield pa.record_batch({"key": keys.ravel(), "doc_id": portion["doc_id"].to_numpy().repeat(keys.shape[1])})
 
     keys = signatures.mapInArrow(index, "key bigint, doc_id bigint")
-    buckets = keys.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-    shared = buckets.where("size > 1").groupBy("members").agg(F.min("key").alias("key"), F.sum("size").alias("weight"))
-    members = keys.join(broadcast_if_small(workspace.store(shared.drop("members"))), "key")
-    centrality = F.sum("weight").over(Window.partitionBy("doc_id"))
-    return workspace.store(members.select("key", "doc_id", centrality.alias("centrality")))
+    shared = workspace.store(keys.groupBy("key").count().where("count > 1"))
+    centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
+    members = workspace.store(keys.join(broadcast_if_small(shared), "key").select("key", "doc_id", centrality))
+    buckets = members.groupBy("key").agg(F.expr("bit_xor(xxhash64(doc_id)) AS digest"), F.min("doc_id").alias("first"))
+    distinct = workspace.store(buckets.groupBy("digest", "first").agg(F.min("key").alias("key")))
+    return workspace.supersede(members, members.join(broadcast_if_small(distinct), "key", "left_semi"))
 
 
-def _shingle_sets(texts: DataFrame, wanted: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """(`doc_id`, `shingles`) for the ids in the stored table `wanted`."""
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is in the stored table `wanted`."""
+    return rows.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
 
+
+def _shingle_sets(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
             sets = [members.view(np.int64) for members in scheme.shingle_sets(portion["text"])]
             yield pa.record_batch({"doc_id": portion["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    chosen = texts.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    return chosen.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
+    return texts.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
 
 def _classes(signatures: DataFrame, texts: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
     """(`doc_id`, `component_id`) for the documents that have a link."""
     members = _bucket_members(signatures, scheme, workspace)
-    sets = workspace.store(_shingle_sets(texts, members, scheme))
+    sets = workspace.store(_shingle_sets(_among(texts, members), scheme))
+    signatures = workspace.store(_among(signatures, members))
     roles = _around_centres(members, workspace)
     pairs = _candidates(roles, signatures.withColumn("shareable", F.col("n_shingles")), scheme, nearest_only=False)
     classes = smallest_reachable(workspace.store(_confirmed(pairs, sets, scheme)), workspace)
@@ -133,8 +137,9 @@ def _classes(signatures: DataFrame, texts: DataFrame, scheme: MinHashScheme, wor
     remaining = _unsettled(roles.where("NOT asks"), classes, workspace)
     profiles = signatures.join(_shareable(remaining, sets, workspace), "doc_id")
     profiles = workspace.store(profiles.where(f"100 * shareable >= {scheme.percent} * n_shingles"))
+    sets = workspace.supersede(sets, _among(sets, profiles))
     for nearest_only in (True, False):
-        remaining = _unsettled(remaining.join(profiles, "doc_id", "left_semi"), classes, workspace)
+        remaining = _unsettled(_among(remaining, profiles), classes, workspace)
         pairs = workspace.store(_candidates(remaining, profiles, scheme, nearest_only))
         if pairs.isEmpty():
             break
