@@ -10,7 +10,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -28,10 +28,16 @@ from deedmart.llm.columns import text_or_empty
 from deedmart.llm.documents import quoted_columns
 from deedmart.llm.words import offsets_of, portions
 
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 TEXTS_PER_STEP = 256
 
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+# Stands for a symbol that has been absorbed, and for what lies beyond both ends of a fragment.
+_GONE = -1
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Up to here all characters are Latin, never compose, and are classed alike by every version of Unicode in use.
 _LAST_LATIN = "ɏ"
 
@@ -68,7 +74,10 @@ class WordBpe:
 
         self._inner, self._final = ([ids[letter + end] for letter in _byte_alphabet()] for end in ("", suffix))
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        # By left id, then by right id. The last entry belongs to `_GONE`, and stays empty.
+        self._ranks = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
         self._merged = [ids[left + right] for left, right in merges]
         self._joinable = set()
         for token in ids:
@@ -78,42 +87,50 @@ class WordBpe:
         spellings = {number: token for token, number in (ids | self._special).items()}
         self.tokens = [spellings.get(number) for number in range(max(spellings) + 1)]
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "encoder"}
+
     def fragments(self, word: str) -> list[list[int]]:
         """The symbols of a word, cut wherever two neighbours occur together in no token."""
         *body, last = word.encode()
         symbols = [*map(self._inner.__getitem__, body), self._final[last]]
+        if self._joinable.issuperset(pairwise(symbols)):
+            return [symbols]
         cuts = [at for at, pair in enumerate(pairwise(symbols), 1) if pair not in self._joinable]
         return [symbols[start:stop] for start, stop in pairwise([0, *cuts, len(symbols)])]
 
     def merge(self, fragment: list[int]) -> list[int]:
         """Apply the merges, lowest rank and leftmost first. A heap keeps that fast for a fragment of any length."""
-        rank_of, length = self._ranks.get, len(fragment)
-        waiting = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(fragment))) if rank is not None]
-        heapify(waiting)
-        # The last entry, which merges with nothing, stands both after the end and, as index -1, before the start.
-        symbols = [*fragment, None]
+        ranks, length = self._ranks, len(fragment)
+        symbols = [*fragment, _GONE]
         before, after = list(range(-1, length)), list(range(1, length + 1))
+        pairs = enumerate(pairwise(fragment))
+        waiting = [ranks[left][right] * length + at for at, (left, right) in pairs if right in ranks[left]]
+        heapify(waiting)
         while waiting:
-            rank, at = heappop(waiting)
+            rank, at = divmod(heappop(waiting), length)
             absorbed = after[at]
-            if rank_of((symbols[at], symbols[absorbed])) != rank:
+            if ranks[symbols[at]].get(symbols[absorbed]) != rank:
                 continue
             symbols[at] = merged = self._merged[rank]
-            symbols[absorbed] = None
+            symbols[absorbed] = _GONE
             left, right = before[at], after[absorbed]
             after[at], before[right] = right, at
-            if (rank := rank_of((symbols[left], merged))) is not None:
-                heappush(waiting, (rank, left))
-            if (rank := rank_of((merged, symbols[right]))) is not None:
-                heappush(waiting, (rank, at))
-        return [symbol for symbol in symbols if symbol is not None]
+            if (rank := ranks[symbols[left]].get(merged)) is not None:
+                heappush(waiting, rank * length + left)
+            if (rank := ranks[merged].get(symbols[right])) is not None:
+                heappush(waiting, rank * length + at)
+        return [symbol for symbol in symbols if symbol != _GONE]
 
+    @cached_property
     def encoder(self) -> Callable[[str], bytes]:
         """A function from a text to its ids as little-endian 32-bit integers, which remembers recent words."""
 
         @lru_cache(CACHED_WORDS)
         def word_ids(word: str) -> bytes:
-            ids = [token for fragment in self.fragments(word) for token in self.merge(fragment)]
+            ids = []
+            for fragment in self.fragments(word):
+                ids += self.merge(fragment)
             return struct.pack(f"<{len(ids)}I", *ids)
 
         @lru_cache(CACHED_WORDS // 2)
@@ -123,7 +140,7 @@ class WordBpe:
                 if part in self._special:
                     encoded.append(struct.pack("<I", self._special[part]))
                 else:
-                    encoded.extend(map(word_ids, self._words(part)))
+                    encoded += map(word_ids, self._words(part))
             return b"".join(encoded)
 
         return lambda text: b"".join(map(run_ids, text.encode().split()))
@@ -131,7 +148,7 @@ class WordBpe:
     def _words(self, run: str) -> list[str]:
         """Normalise and split a run of text. Beyond Latin, that takes the file format's own Unicode tables."""
         if run.isascii() or max(run) <= _LAST_LATIN:
-            return self._word_pattern.findall(run.lower())
+            return self._word_pattern.findall(run.lower(), concurrent=False)
         normalised = self._front_end.normalizer.normalize_str(run)
         return [word for word, _ in self._front_end.pre_tokenizer.pre_tokenize_str(normalised)]
 
@@ -146,9 +163,11 @@ def encode(docs: DataFrame, vocabulary: WordBpe, packed: bool = False, decoded:
     added = StructType().add("ids", BinaryType() if packed else ArrayType(IntegerType())).add("n_tokens", LongType())
     if decoded:
         added.add("decoded", StringType())
+    # A worker keeps a broadcast value from task to task, and with it the words that it remembers.
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, spellings = vocabulary.encoder(), pa.array([*vocabulary.tokens, None], pa.string())
+        encode_text, spellings = shared.value.encoder, pa.array([*shared.value.tokens, None], pa.string())
         for portion in portions(batches):
             encoded = [encode_text(text) for text in portion["text"].to_pylist()]
             lengths = [len(ids) // 4 for ids in encoded]

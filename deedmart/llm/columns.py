@@ -29,11 +29,12 @@ def long_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), "array<bigint>")
 
 
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the `length` elements of a sorted array are at most `value`, by binary search."""
+def count_while(holds: Callable[[Column], Column], length: int) -> Column:
+    """By binary search, for how many of the indices below `length` a condition holds, given that those come first.
+
+    `holds` may be asked about larger indices too, and must then be null or false.
+    """
     if length == 0:
         return F.lit(0)
     steps = F.array(*[F.lit(2**power) for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda seen, step: seen + F.when(F.get(ascending, seen + step - 1) <= value, step).otherwise(0)
-    )
+    return F.aggregate(steps, F.lit(0), lambda seen, step: seen + F.when(holds(seen + step - 1), step).otherwise(0))

@@ -8,6 +8,7 @@ once the windows are wide enough to have caught anything nearer than the neighbo
 
 import math
 from dataclasses import dataclass
+from itertools import cycle
 from statistics import NormalDist
 
 import numpy as np
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 
 FIRST_RADIUS = 0.3
 RADIUS_GROWTH = 1.5
+# Windows take in whole pages. A sorted array has at most this many, so that a page number fits in a byte.
+PAGES = 256
+# Reading an entry of a page costs about as much as comparing this many page numbers.
+ENTRY_COST = 32
 
 
 @dataclass(frozen=True)
@@ -54,33 +59,31 @@ class CollisionIndex:
         lifted = np.column_stack([vectors / self._longest, np.sqrt(1 - (norms / self._longest) ** 2)])
         self._directions = np.random.default_rng(hashing.seed).normal(size=(hashing.projections, lifted.shape[1]))
         projected = self._directions @ lifted.T
-        order = np.argsort(projected, axis=1)
-        # The arrays lie end to end, shifted so far apart that no window reaches from one into the next.
+        self._rows = np.argsort(projected, axis=1)
+        self._page_rows = math.ceil(len(ids) / PAGES)
+        self._pages = np.empty(projected.shape, np.uint8)
+        np.put_along_axis(self._pages, self._rows, np.arange(len(ids))[None] // self._page_rows, axis=1)
+        # The pages' first values lie end to end, shifted so far apart that no window reaches into the next array.
         self._widest = 2 * np.linalg.norm(self._directions, axis=1).max() + 1
         self._shifts = np.arange(hashing.projections) * 3 * self._widest
-        self._values = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel()
+        self._fences = np.take_along_axis(projected, self._rows[:, :: self._page_rows], axis=1) + self._shifts[:, None]
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and inner products of the best `k` vectors found, and how many vectors were verified."""
         norm = _norms(query[None])[0]
         centres = self._directions[:, :-1] @ (query / norm) + self._shifts
-        low = high = np.searchsorted(self._values, centres)
-        collisions = np.zeros(len(self._ids), np.int64)
-        unverified = self._ids != query_id
+        windows = self._pages_of(np.array([centres, centres]))
+        collisions, unverified = np.zeros(len(self._ids), np.int64), self._ids != query_id
         ids, scores, verified, radius = self._ids[:0], np.empty(0), 0, FIRST_RADIUS
         while True:
-            wider_low, wider_high = np.searchsorted(self._values, [centres - radius, centres + radius])
-            starts, stops = np.append(wider_low, high).tolist(), np.append(low, wider_high).tolist()
-            entering = np.concatenate([self._rows[start:stop] for start, stop in zip(starts, stops, strict=True)])
-            collisions += np.bincount(entering, minlength=len(collisions))
-            low, high = wider_low, wider_high
+            wider = self._pages_of(np.array([centres - radius, centres + radius])) + [[0], [1]]
+            collisions, windows = self._recount(collisions, windows, wider), wider
 
             frequent = np.flatnonzero(unverified & (collisions >= self._threshold))
             unverified[frequent] = False
             verified += len(frequent)
             # A matrix product could round equal vectors differently, which would break their tie.
-            exact = (self._vectors[frequent] * query).sum(axis=1)
+            exact = np.einsum("ij,j->i", self._vectors[frequent], query)
             ids, scores = _best(np.append(ids, self._ids[frequent]), np.append(scores, exact), k)
 
             needed = self._widest if len(ids) < k else math.sqrt(max(0, 2 - 2 * scores[-1] / norm / self._longest))
@@ -88,6 +91,25 @@ class CollisionIndex:
                 return ids, scores, verified
             radius = min(needed, self._widest, radius * RADIUS_GROWTH)
 
+    def _pages_of(self, values: np.ndarray) -> np.ndarray:
+        """The page in which a value falls, for one column of shifted values per array."""
+        arrays, pages = self._fences.shape
+        return np.maximum(np.searchsorted(self._fences.ravel(), values) - 1 - np.arange(arrays) * pages, 0)
+
+    def _recount(self, collisions: np.ndarray, windows: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        """Each vector's collisions once `windows`, a row of first pages and one of stops, have grown `wider`.
+
+        The pages that enter are read, unless they are so many that comparing every vector's page numbers is faster.
+        """
+        starts = np.append(wider[0], windows[1]) * self._page_rows
+        stops = np.append(windows[0], wider[1]) * self._page_rows
+        if (stops - starts).sum() * ENTRY_COST > self._pages.size:
+            first, last = (pages.astype(np.uint8)[:, None] for pages in (wider[0], wider[1] - 1))
+            inside = self._pages - first <= last - first
+            return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
+        entering = [rows[start:stop] for rows, start, stop in zip(cycle(self._rows), starts, stops, strict=False)]
+        return collisions + np.bincount(np.concatenate(entering), minlength=len(collisions))
+
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths, without overflow or underflow in the squares."""

@@ -14,6 +14,7 @@ from itertools import pairwise
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -34,7 +35,9 @@ def pack(matrix: np.ndarray) -> bytes:
     matrix = np.ascontiguousarray(matrix).view(np.uint64)
     used = np.bitwise_or.reduce(matrix, axis=1)
     planes, stored = matrix.view(np.uint8).reshape(*matrix.shape, 8), np.argwhere(used.view(np.uint8).reshape(-1, 8))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=len(stored) * matrix.shape[1])
+    # What these bytes gain from is entropy coding; searching them for repeats would only cost time.
+    settings = zstandard.ZstdCompressionParameters(compression_level=1, hash_log=6, min_match=7)
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(size=len(stored) * matrix.shape[1])
     pieces = [np.array(matrix.shape, np.uint32).tobytes(), used.tobytes()]
     for row, byte in stored:
         pieces += [stream.compress(planes[row, :, byte].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
@@ -78,8 +81,10 @@ def _ordinals(keys: np.ndarray, bits: int = 63) -> np.ndarray:
 
 def _ranked(ordinals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct value, in ascending order of the values, and every value's rank among those."""
-    shift = len(ordinals).bit_length()
-    if int(ordinals.max(initial=0)).bit_length() + shift <= 64:
+    largest, shift = int(ordinals.max(initial=0)), len(ordinals).bit_length()
+    if largest < 8 * len(ordinals) < 2**31:
+        return _ranked_by_table(ordinals, largest)
+    if largest.bit_length() + shift <= 64:
         # Sorting values with their places in the low bits is several times faster than an indirect sort.
         tagged = np.sort((ordinals << shift | np.arange(len(ordinals))).view(np.uint64)).view(np.int64)
         order, ascending = tagged & (1 << shift) - 1, tagged >> shift
@@ -93,6 +98,16 @@ def _ranked(ordinals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[np.flatnonzero(is_new)], ranks
 
 
+def _ranked_by_table(ordinals: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """`_ranked` without sorting, for small values such as the ids of single words."""
+    table = np.full(largest + 1, -1, np.int32)
+    table[ordinals] = np.arange(len(ordinals), dtype=np.int32)
+    present = np.flatnonzero(table >= 0)
+    examples = table[present]
+    table[present] = np.arange(len(present))
+    return examples, table[ordinals].astype(np.int64)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place among them of each given key."""
     examples, places = _ranked(_ordinals(keys, 64 - max(keys.shape[1].bit_length(), 1)))
@@ -183,10 +198,15 @@ def look_up(
         if not len(requests):
             return answer_schema.empty_table()
         keys = [unpack_keys(packed.as_py()) for packed in (*requests["keys"], *stored["keys"])]
-        ordinals = np.split(_ordinals(np.hstack(keys)), offsets_of([one.shape[1] for one in keys])[1:-1])
-        values = [list(enumerate(unpack(row["values"], np.float64), row["field"])) for row in stored.to_pylist()]
-        known = list(zip(ordinals[len(requests) :], values, strict=True))
-        answers = [pack(_matching(wanted, known, fields)) for wanted in ordinals[: len(requests)]]
+        ordinals, bounds = _ordinals(np.hstack(keys)), offsets_of([one.shape[1] for one in keys])
+        wanted, *known = np.split(ordinals, bounds[len(requests) : -1])
+        found = np.zeros((fields, len(wanted)))
+        for own, row in zip(known, stored.select(["values", "field"]).to_pylist(), strict=True):
+            # A key that is absent gets place -1, where a zero is put.
+            places = pd.Index(own).get_indexer(wanted)
+            for field, values in enumerate(unpack(row["values"], np.float64), row["field"]):
+                found[field] = np.append(values, 0)[places]
+        answers = [pack(found[:, start:stop]) for start, stop in pairwise(bounds[: len(requests) + 1])]
         return requests.select(["block", "width", "part"]).append_column("values", pa.array(answers, pa.binary()))
 
     def gather(answers: pa.Table, asking: pa.Table) -> pa.Table:
@@ -207,18 +227,6 @@ def look_up(
     return answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(gather, ddl)
 
 
-def _matching(wanted: np.ndarray, known: list[tuple[np.ndarray, list]], fields: int) -> np.ndarray:
-    found = np.zeros((fields, len(wanted)))
-    for ordinals, values in known:
-        if len(ordinals):
-            places = np.searchsorted(ordinals[:-1], wanted)
-            hits = np.flatnonzero(ordinals[places] == wanted)
-            places = places[hits]
-            for field, row in values:
-                found[field, hits] = row[places]
-    return found
-
-
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     """The rows of Arrow batches, converted one at a time because each may be large."""
     for batch in batches:

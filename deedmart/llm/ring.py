@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmart.llm.columns import SMALLEST_LONG, count_at_most, long_array, text_or_empty
+from deedmart.llm.columns import SMALLEST_LONG, count_while, long_array, text_or_empty
 from deedmart.session import shuffle_partitions
 
 ARCS_PER_TASK = 8
@@ -21,11 +21,11 @@ def ring(docs: DataFrame) -> DataFrame:
     smallest, quantiles = docs.agg(F.min(place), F.percentile_approx(place, shares, 4 * wanted)).first()
     starts = sorted({smallest, *quantiles}) if quantiles else [SMALLEST_LONG]
 
-    own = F.col("own_arc")
-    lent = F.when(place == F.get(long_array(starts), own), F.lit([False, True])).otherwise(F.lit([False]))
+    own, first_ids = F.col("own_arc"), long_array(starts)
+    lent = F.when(place == F.get(first_ids, own), F.lit([False, True])).otherwise(F.lit([False]))
     return (
         docs.select("doc_id", text_or_empty())
-        .withColumn("own_arc", count_at_most(long_array(starts), len(starts), place) - 1)
+        .withColumn("own_arc", count_while(lambda arc: F.get(first_ids, arc) <= place, len(starts)) - 1)
         .withColumn("lent", F.explode(lent))
         .select("doc_id", "text", F.pmod(own - F.col("lent").cast("int"), len(starts)).alias("arc"), "lent")
         .withColumn("tie", F.xxhash64("text"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from deedmart.llm.columns import SMALLEST_LONG, count_at_most, long_array
+from deedmart.llm.columns import SMALLEST_LONG, count_while, long_array
 from deedmart.llm.documents import spare_name
 from deedmart.session import shuffle_partitions
 from deedmart.storage.scratch import Workspace
@@ -122,7 +122,12 @@ def _sortable(value: Column) -> Column:
 
 def _bin_of(at: Column, boundaries: Sequence[SortKey]) -> Column:
     keys, ids = long_array(key for key, _ in boundaries), long_array(doc_id for _, doc_id in boundaries)
-    return count_at_most(F.arrays_zip(keys.alias("key"), ids.alias("id")), len(boundaries), at)
+
+    def is_reached(index: Column) -> Column:
+        key = F.get(keys, index)
+        return (key < at["key"]) | ((key == at["key"]) & (F.get(ids, index) <= at["id"]))
+
+    return count_while(is_reached, len(boundaries))
 
 
 def _histogram(sizes: DataFrame, probes: Sequence[SortKey]) -> list[_Bin]:

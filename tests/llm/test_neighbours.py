@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from deedmart.llm import neighbours
 from deedmart.llm.neighbours import CollisionHashing, CollisionIndex, nearest_neighbours
 from deedmart.session import local_frame
 
@@ -40,6 +41,16 @@ def test_few_vectors_are_verified_where_the_data_has_clusters():
     assert verified < 100
 
 
+def test_both_ways_of_counting_collisions_agree(monkeypatch):
+    matrix = np.random.default_rng(4).normal(size=(2000, 16))
+    index, outcomes = CollisionIndex(np.arange(2000), matrix, CollisionHashing()), set()
+    for cost in (0, 8, 10**6):
+        monkeypatch.setattr(neighbours, "ENTRY_COST", cost)
+        ids, _, verified = index.search(0, matrix[0], 10)
+        outcomes.add((*ids, verified))
+    assert len(outcomes) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = [(0, [1.0, 0]), (5, [2.0, 1]), (5, [2.0, 1]), (3, [2.0, -1]), (4, [-1e30, 0]), (6, [1e-30, 0])]
     odd = [None, [], [0.0, 0], [1.0, None], [math.nan, 1], [math.inf, 1], [-math.inf, 1], [1.0, 1, 1]]
