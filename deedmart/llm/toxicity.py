@@ -10,9 +10,10 @@ root of the text's length, and read as a rate of offence: the score is the chanc
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from statistics import fmean
 from typing import Self
 
 import ahocorasick
@@ -84,6 +85,8 @@ FITTING_STEPS = 300
 MIN_SUPPORT = 1.5
 # A starting weight counts as much as seeing its entry this many times.
 PRIOR_EXPOSURE = 2.0
+# Entries that agree in their first so many letters are a family, such as the forms of one insult.
+FAMILY_LETTERS = 5
 
 # No word has a letter three times in a row, so such a run of signs is only punctuation.
 _ORNAMENT = re.compile(r"[$@€]{3,}")
@@ -187,22 +190,28 @@ def learn_lexicon(
     """Extend and reweigh `start` from the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     At most `max_examples` labelled documents, chosen by a hash of their id, are used, and at most `max_entries`
-    words and stems are considered. A document with several labels is toxic if any says so. Without labelled
-    documents the weights stay as they were.
+    words and stems are considered, then as many rarer forms of those learned. A document with several labels is toxic
+    if any says so. Without labelled documents the weights stay as they were.
     """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     sample = labelled.agg((F.max("toxic") == 1).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = one_row_per_id(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
     with Workspace(docs.sparkSession) as workspace:
         examples = workspace.store(texts.select("doc_id", text_or_empty(), "toxic"))
-        candidates = dict.fromkeys(_suspect_patterns(examples, max_entries), 0.0) | dict(start.weights)
-        weights = _fitted_weights(examples, Lexicon(candidates, start.exceptions), workspace)
-    learned = {pattern: float(weight) for pattern, weight in zip(candidates, weights, strict=True) if weight > 0}
-    return Lexicon(learned, start.exceptions)
+        counts = workspace.store(_mostly_toxic_patterns(examples))
 
+        def fitted(priors: dict[str, float]) -> Lexicon:
+            return _reweighed(examples, Lexicon(priors | dict(start.weights), start.exceptions), workspace)
 
-def _suspect_patterns(examples: DataFrame, max_entries: int) -> list[str]:
-    """The words and stems whose documents are mostly toxic, the best attested first."""
+        learned = fitted(dict.fromkeys(_suspects(counts, max_entries), 0.0))
+        relatives = _relatives(counts, learned, max_entries)
+        if relatives.keys() <= start.weights.keys():
+            return learned
+        return fitted(dict.fromkeys(learned.weights, 0.0) | relatives)
+
+
+def _mostly_toxic_patterns(examples: DataFrame) -> DataFrame:
+    """(`pattern`, `in_toxic`, `in_clean`) for the words and stems that more toxic documents have than clean ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 8 << 20):
@@ -214,11 +223,16 @@ def _suspect_patterns(examples: DataFrame, max_entries: int) -> list[str]:
                 columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
                 yield pa.record_batch([*columns, pa.repeat(toxic, len(counts))], ["pattern", "documents", "toxic"])
 
-    counts = (
+    return (
         examples.mapInArrow(count, "pattern string, documents bigint, toxic boolean")
         .groupBy("pattern")
         .agg(F.expr("sum(if(toxic, documents, 0)) AS in_toxic"), F.expr("sum(if(toxic, 0, documents)) AS in_clean"))
+        .where("in_toxic > in_clean")
     )
+
+
+def _suspects(counts: DataFrame, max_entries: int) -> list[str]:
+    """The patterns that are attested well enough on their own, the best first."""
     lead = F.expr("in_toxic - 2 * in_clean")
     suspects = counts.where(lead >= MIN_LEAD).orderBy(lead.desc(), "pattern").limit(max_entries).collect()
     # A stem that is in the same documents as a longer pattern could only add false matches.
@@ -226,8 +240,20 @@ def _suspect_patterns(examples: DataFrame, max_entries: int) -> list[str]:
     return [row.pattern for row in suspects if tuple(row) not in needless]
 
 
-def _fitted_weights(examples: DataFrame, candidates: Lexicon, workspace: Workspace) -> np.ndarray:
-    """The weights under which the labels are likeliest, by expectation maximisation.
+def _relatives(counts: DataFrame, learned: Lexicon, max_entries: int) -> dict[str, float]:
+    """The counted words of each family in the lexicon, with its mean weight. Rare forms thus borrow its evidence."""
+    members = defaultdict(list)
+    for pattern, weight in learned.weights.items():
+        members[pattern[: FAMILY_LETTERS + 1]].append(weight)
+    means = {letters: fmean(weights) for letters, weights in members.items() if len(weights) > 1}
+    family = F.substring("pattern", 1, FAMILY_LETTERS + 1)
+    words = counts.where(F.col("pattern").endswith(" ")).withColumn("family", family)
+    related = words.where(F.col("family").isin(list(means))).orderBy(F.desc("in_toxic"), "pattern")
+    return {row.pattern: means[row.family] for row in related.limit(max_entries).collect()}
+
+
+def _reweighed(examples: DataFrame, candidates: Lexicon, workspace: Workspace) -> Lexicon:
+    """The candidates with the weights under which the labels are likeliest, by expectation maximisation.
 
     Each step shares the blame for every toxic document among its entries, by weight. A word that merely keeps bad
     company is explained away by the real offenders, and drops out. Clean documents enter only through sums.
@@ -254,4 +280,5 @@ def _fitted_weights(examples: DataFrame, candidates: Lexicon, workspace: Workspa
         chances = -np.expm1(-np.bincount(document, rates) - 1e-3)
         blame = np.bincount(entry, rates / chances[document], len(prior))
         weights = (np.maximum(blame - MIN_SUPPORT * (prior == 0), 0) + prior * PRIOR_EXPOSURE) / seen
-    return weights
+    weighed = zip(candidates.weights, weights.tolist(), strict=True)
+    return Lexicon({pattern: weight for pattern, weight in weighed if weight > 0}, candidates.exceptions)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deedmart.llm.toxicity import ENGLISH, THRESHOLD, Lexicon, Matcher, learn_lexicon, score_toxicity
 from deedmart.session import local_frame
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, prose
 
 LABELS = "doc_id bigint, toxic int"
 MATCHER = Matcher(Lexicon.of({"loser": 1, "idiot*": 2, "go away": 0.5, "away": 0.25}, ["idiot proof", "no loser"]))
@@ -65,3 +65,14 @@ def test_odd_rows(spark):
     assert [round(row.score, 2) for row in scored] == [0.78, 0, 0, 0.78, 0.78, 0.03]
     assert score_toxicity(documents(spark, [])).isEmpty()
     assert Matcher(Lexicon.of({})).score("moron") == 0
+
+
+def test_a_rare_form_borrows_the_evidence_of_its_family(spark):
+    # These insults, and the harmless word that begins like them, are made up for the test.
+    toxic = ["grumbax"] * 8 + ["grumbot"] * 8 + ["grumbez", "wozzek"]
+    clean = ["grumbuna"] * 30
+    docs = documents(spark, [" ".join([*prose(20, number), word]) for number, word in enumerate(toxic + clean)])
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    matcher = Matcher(learn_lexicon(docs, local_frame(spark, labels, LABELS)))
+    flagged = {word for word in toxic + clean if matcher.score(word) >= THRESHOLD}
+    assert flagged == {"grumbax", "grumbot", "grumbez"}
