@@ -98,11 +98,11 @@ class KatzModel:
     task_tokens: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, min_long_count: int = 2, task_tokens: int = 1_000_000) -> Self:
+    def fit(cls, docs: DataFrame, order: int = 3, min_long_count: int = 1, task_tokens: int = 1_000_000) -> Self:
         """Count all of `docs`. A text's tokens are its words, with A to Z in lower case, and then an end.
 
-        N-grams of three or more tokens get an entry if seen `min_long_count` times. As Katz proposes, the default
-        leaves the mass of singletons to the backoff. Without documents, every token is unknown.
+        By default every n-gram gets an entry. A higher `min_long_count` drops the rarer ones of three or more tokens,
+        and leaves their mass to the backoff. Without documents, every token is unknown.
         """
         with Workspace(docs.sparkSession) as workspace:
             blocks = workspace.store(_blocks(docs, task_tokens), ["block"])

@@ -87,6 +87,13 @@ def test_scores_equal_the_textbook_model(spark, order, min_long_count):
         assert scored[number][1:] == pytest.approx((len(seen), sum(map(bool, seen)), base, expected.score(text)))
 
 
+def test_trigrams_seen_once_are_kept_by_default(spark):
+    texts = zipf_texts(60, 4)
+    docs, expected = documents(spark, texts), TextbookKatz(texts, 3, 1)
+    scored = by_id(KatzModel.fit(docs).score(docs, waves=1))
+    assert [scored[number].score for number in range(60)] == pytest.approx(list(map(expected.score, texts)))
+
+
 def test_every_context_of_the_textbook_model_sums_to_one():
     model = TextbookKatz(zipf_texts(60, 3), 3, 2)
     for history in [(START, START), (START, "w0"), ("w0", "w0"), ("w7", "w1"), (UNKNOWN, "w2"), ("w0", UNKNOWN)]:
