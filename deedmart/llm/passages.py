@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat, exactly or nearly, across documents.
 
-Seeds are word k-mers, thinned to the smallest of every few. Each is joined to its first occurrence in the corpus,
+Seeds are word k-mers, short enough to fit between edits. Each is joined to its first occurrence in the corpus,
 so a passage in a million documents makes a million matches, not all their pairs. A document's matches with one
 source are chained, and the chains aligned on the words themselves.
 
@@ -10,6 +10,7 @@ follows, on the stretches that are left and whose seeds are all shared: no run o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -27,6 +28,8 @@ from deedmart.storage.scratch import Workspace
 
 PASSAGES = "doc_id bigint, start int, stop int, source_id bigint, source_start int, source_stop int, edits int"
 _SEEDS = "seed bigint, doc_id bigint, at int, is_first boolean"
+# Seeds are matched in waves, by their hash, so that the shuffle files of only one are on disk at a time.
+SEED_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -34,13 +37,14 @@ class PassageRules:
     """A passage has `min_words` words or more, and at most `max_edit_share` edits per word.
 
     A seed has `seed_words` words and is the smallest of `seed_window` in a row. So texts share a seed wherever they
-    agree on `seed_words` + `seed_window` - 1 words, and often where they agree on fewer.
+    agree on `seed_words` + `seed_window` - 1 words, and often where they agree on fewer. Edits in a fifth of the words
+    may leave no more than four in a row alike, so by default every run of four is a seed.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
-    seed_words: int = 8
-    seed_window: int = 8
+    seed_words: int = 4
+    seed_window: int = 1
 
     def __post_init__(self) -> None:
         if not 0 < self.seed_window <= self.seed_words <= self.min_words - 2 * self.seed_window + 1:
@@ -57,8 +61,9 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     identified = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     texts = one_row_per_id(identified).select("doc_id", text_or_empty())
     with Workspace(docs.sparkSession) as workspace:
-        seeds = workspace.store(_seeds(texts, rules))
-        chained = workspace.supersede(seeds, _chained(_with_first_occurrence(seeds, workspace), rules))
+        anchors = [_anchors(texts, rules, wave, workspace) for wave in range(SEED_WAVES)]
+        chained = workspace.store(_chained(reduce(DataFrame.union, anchors), rules))
+        workspace.release(*anchors)
         involved = chained.selectExpr("explode(array_append(chains.source_id, doc_id)) AS doc_id").distinct()
         words = workspace.store(_word_hashes(texts.join(broadcast_if_small(involved), "doc_id", "left_semi")))
         aligned = workspace.keep(workspace.store(_aligned(chained, words, rules)))
@@ -124,7 +129,14 @@ def _seed_batch(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -
     return pa.record_batch(columns, ["seed", "doc_id", "at", "is_first"])
 
 
-def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _anchors(texts: DataFrame, rules: PassageRules, wave: int, workspace: Workspace) -> DataFrame:
+    """Store the places of one wave's shared seeds, each with that of its first occurrence."""
+    with Workspace(texts.sparkSession) as own:
+        seeds = own.store(_seeds(texts, rules, wave))
+        return workspace.store(_with_first_occurrence(seeds, own).select("doc_id", "at", "source_id", "source_at"))
+
+
+def _seeds(texts: DataFrame, rules: PassageRules, wave: int) -> DataFrame:
     span = rules.seed_words + rules.seed_window - 1
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +149,7 @@ def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
             smallest = sliding_window_view(grams, rules.seed_window).argmin(axis=1)
             inside_a_text = np.flatnonzero(rows[: len(smallest)] == rows[span - 1 :])
             chosen = inside_a_text + smallest[inside_a_text]
-            chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+            chosen = chosen[(np.diff(chosen, prepend=-1) > 0) & (grams[chosen] % SEED_WAVES == wave)]
             rows = rows[chosen]
             yield _seed_batch(grams[chosen], portion["doc_id"].to_numpy()[rows], chosen - words.offsets[rows])
 
@@ -194,9 +206,12 @@ def _chains(doc_id: int, anchors: np.ndarray, rules: PassageRules) -> Iterator[R
     breaks = np.flatnonzero((np.diff(source) != 0) | (np.diff(at - source_at) != 0) | (np.diff(at) > rules.seed_words))
     first, last = np.append(0, breaks + 1), np.append(breaks, -1)
     fused = np.column_stack([source[first], at[first], source_at[first], at[last] - at[first] + rules.seed_words])
+    # Most sources share a single short match by chance, which cannot make a chain that is long enough.
+    least_span, same_source = 2 * rules.seed_words, np.diff(fused[:, 0]) == 0
+    fused = fused[np.append(same_source, False) | np.append(False, same_source) | (fused[:, 3] >= least_span)]
     for source_id, rows in groupby(fused.tolist(), key=lambda row: row[0]):
         for chain in chain_matches([Match(*row[1:]) for row in rows]):
-            if chain[-1].end - chain[0].at >= 2 * rules.seed_words:
+            if chain[-1].end - chain[0].at >= least_span:
                 yield {"source_id": source_id, "matches": chain}
 
 

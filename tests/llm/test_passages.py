@@ -62,6 +62,15 @@ def test_exact_and_edited_passages_go_and_the_rest_stays(spark):
     assert found[3].passages == [(40, 239, 0, 40, 240, 12)]
 
 
+def test_short_passages_go_with_up_to_a_fifth_of_their_words_edited(spark):
+    evenly = [range(step - 1, 56, step) for step in (5, 6, 7, 8, 10) for _ in range(4)]
+    randomly = [random.Random(seed).sample(range(8, 52, 2), 6 + seed % 7) for seed in range(21)]
+    originals = [prose(60, seed) for seed in range(41)]
+    # The edits are made up for the test.
+    found = cleaned(spark, [*originals, *map(edited, originals, evenly + randomly)])
+    assert [found[number].removed for number in range(82)] == [0] * 41 + [60] * 41
+
+
 def test_a_passage_whose_seeds_all_occur_earlier_in_fragments(spark):
     passage = prose(60, 1)
     fragments = [passage[start : start + 30] for start in range(0, 31, 5)]
