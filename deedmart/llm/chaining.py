@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ GAP_COST = 0.1
 EDIT_COST = 3
 MAX_DROP = 20
 
+_NO_MORE = (False, False)
+
 
 class Match(NamedTuple):
     """`length` equal words, from `at` in a text and from `source_at` in its source."""
@@ -39,6 +42,10 @@ class Alignment(NamedTuple):
     edits: int
 
 
+class ExcerptTooShort(Exception):
+    """An alignment got to the edge of an excerpt, beyond which its text goes on."""
+
+
 class PrefixMaxima:
     """A Fenwick tree over positions from 1, which gives the greatest (score, item) of any prefix."""
 
@@ -89,26 +96,38 @@ def chain_matches(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align_chain(chain: Sequence[Match], text: Sequence[int], source: Sequence[int]) -> Iterator[Alignment]:
-    """Align the gaps of a chain and extend its two ends. A gap that will not align breaks it in two."""
+def align_chain(
+    chain: Sequence[Match],
+    text: Sequence[int],
+    source: Sequence[int],
+    more_before: tuple[bool, bool] = _NO_MORE,
+    more_after: tuple[bool, bool] = _NO_MORE,
+    edit_cost: float = EDIT_COST,
+) -> Iterator[Alignment]:
+    """Align the gaps of a chain and extend its two ends. A gap that will not align breaks it in two.
+
+    `more_before` and `more_after` say, for the text and for the source, whether words were left off at that side.
+    An extension that gets to such an edge raises `ExcerptTooShort`.
+    """
+    extend = partial(_extend, edit_cost=edit_cost)
 
-    def opened(match: Match, floor: int, source_floor: int) -> tuple[int, int, int]:
-        back, _ = _extend(text[floor : match.at][::-1], source[source_floor : match.source_at][::-1])
+    def opened(match: Match, floor: int, source_floor: int, more: tuple[bool, bool] = _NO_MORE) -> tuple[int, int, int]:
+        back, _ = extend(text[floor : match.at][::-1], source[source_floor : match.source_at][::-1], more)
         return match.at - back.words, match.source_at - back.source_words, back.edits
 
     def closed(match: Match, onward: _Reach) -> Alignment:
         stop, source_stop = match.end + onward.words, match.source_end + onward.source_words
         return Alignment(start, stop, source_start, source_stop, edits + onward.edits)
 
-    start, source_start, edits = opened(chain[0], 0, 0)
+    start, source_start, edits = opened(chain[0], 0, 0, more_before)
     for match, following in pairwise(chain):
-        onward, bridge = _extend(text[match.end : following.at], source[match.source_end : following.source_at])
+        onward, bridge = extend(text[match.end : following.at], source[match.source_end : following.source_at])
         if bridge is None:
             yield closed(match, onward)
             start, source_start, edits = opened(following, match.end, match.source_end)
         else:
             edits += bridge
-    yield closed(chain[-1], _extend(text[chain[-1].end :], source[chain[-1].source_end :])[0])
+    yield closed(chain[-1], extend(text[chain[-1].end :], source[chain[-1].source_end :], more_after)[0])
 
 
 class _Reach(NamedTuple):
@@ -118,7 +137,9 @@ class _Reach(NamedTuple):
     edits: int
 
 
-def _extend(text: Sequence[int], source: Sequence[int]) -> tuple[_Reach, int | None]:
+def _extend(
+    text: Sequence[int], source: Sequence[int], more: tuple[bool, bool] = _NO_MORE, *, edit_cost: float
+) -> tuple[_Reach, int | None]:
     """The best alignment of a prefix of each, and the edit distance of the wholes if no drop comes in between.
 
     For 0, 1, 2 and more edits, the front holds how far into the text each diagonal can get.
@@ -130,12 +151,14 @@ def _extend(text: Sequence[int], source: Sequence[int]) -> tuple[_Reach, int | N
             there = here - diagonal
             while here < len(text) and there < len(source) and text[here] == source[there]:
                 here, there = here + 1, there + 1
-            score = (here + there) / 2 - EDIT_COST * edits
+            if (more[0] and here == len(text)) or (more[1] and there == len(source)):
+                raise ExcerptTooShort
+            score = (here + there) / 2 - edit_cost * edits
             if score > best.score:
                 best = _Reach(score, here, there, edits)
             if here == len(text) and there == len(source):
                 return best, edits
-            if score - EDIT_COST >= best.score - MAX_DROP:
+            if score - edit_cost >= best.score - MAX_DROP:
                 for step, source_step in ((1, 1), (1, 0), (0, 1)):
                     if here + step <= len(text) and there + source_step <= len(source):
                         onto = diagonal + step - source_step

@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmart.llm.chaining import Match, align_chain, chain_matches
+from deedmart.llm.chaining import MAX_DROP, Alignment, ExcerptTooShort, Match, align_chain, chain_matches
 from deedmart.llm.columns import SPACE, WORD, bind, text_or_empty
 from deedmart.llm.documents import broadcast_if_small, one_row_per_id, spare_name
 from deedmart.llm.partitioned import Record, arrow_schema
@@ -28,6 +28,8 @@ from deedmart.storage.scratch import Workspace
 
 PASSAGES = "doc_id bigint, start int, stop int, source_id bigint, source_start int, source_stop int, edits int"
 _SEEDS = "seed bigint, doc_id bigint, at int, is_first boolean"
+_MATCHES = "matches array<struct<at int, source_at int, length int>>"
+MARGIN_GROWTH = 32
 # Seeds are matched in waves, by their hash, so that the shuffle files of only one are on disk at a time.
 SEED_WAVES = 4
 
@@ -66,7 +68,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         workspace.release(*anchors)
         involved = chained.selectExpr("explode(array_append(chains.source_id, doc_id)) AS doc_id").distinct()
         words = workspace.store(_word_hashes(texts.join(broadcast_if_small(involved), "doc_id", "left_semi")))
-        aligned = workspace.keep(workspace.store(_aligned(chained, words, rules)))
+        aligned = workspace.keep(workspace.store(_aligned(chained, words, rules, workspace)))
         windows = workspace.store(_open_windows(chained, words, aligned, rules))
         exact = workspace.keep(workspace.store(_runs(_with_first_occurrence(windows, workspace), rules)))
     return aligned.unionByName(exact)
@@ -168,8 +170,8 @@ def _with_first_occurrence(seeds: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _chained(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """Per document, its `chains` that could grow into a passage, and its `stretches` of nothing but shared seeds."""
-    ddl = """doc_id bigint, stretches array<struct<start int, stop int>>,
-             chains array<struct<source_id bigint, matches array<struct<at int, source_at int, length int>>>>"""
+    ddl = f"""doc_id bigint, stretches array<struct<start int, stop int>>,
+             chains array<struct<source_id bigint, {_MATCHES}>>"""
     schema = arrow_schema(ddl)
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,26 +227,46 @@ def _word_hashes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(hashed, "doc_id bigint, words array<int>")
 
 
-def _aligned(chained: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
-    """Align every chain. Of both texts, only the chain's words and a margin to extend it into travel with it."""
-    schema = arrow_schema(PASSAGES)
+def _aligned(chained: DataFrame, words: DataFrame, rules: PassageRules, workspace: Workspace) -> DataFrame:
+    """Align every chain, and again with a wider margin for as long as it grows to the edge of its excerpts."""
+    chains, margin, found = chained.select("doc_id", F.inline("chains")), rules.min_words, []
+    while not found or not chains.isEmpty():
+        tried = workspace.store(_aligned_within(margin, chains, words, rules))
+        found.append(tried.where("matches IS NULL").drop("matches"))
+        chains = tried.where("matches IS NOT NULL").select("doc_id", "source_id", "matches")
+        margin *= MARGIN_GROWTH
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _aligned_within(margin: int, chains: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each chain's `PASSAGES` or, if it outgrows `margin`, its `matches`. Only its words and the margin travel."""
+    ddl = f"{PASSAGES}, {_MATCHES}"
+    schema = arrow_schema(ddl)
 
     def with_excerpt(chains: DataFrame, doc_id: str, side: str) -> DataFrame:
-        offset = f"greatest(matches[0].{side}at - {rules.min_words}, 0)"
-        stop = f"element_at(matches, -1).{side}at + element_at(matches, -1).length + {rules.min_words}"
+        offset = f"int(greatest(matches[0].{side}at - {margin}L, 0))"
+        end = f"element_at(matches, -1).{side}at + element_at(matches, -1).length"
+        stop = f"int(least({end} + {margin}L, size(words)))"
         excerpt = [f"{offset} AS {side}offset", f"slice(words, {offset} + 1, {stop} - {offset}) AS {side}excerpt"]
-        return chains.join(words.toDF(doc_id, "words"), doc_id).selectExpr(*chains.columns, *excerpt)
+        goes_on = f"{stop} < size(words) AS {side}goes_on"
+        return chains.join(words.toDF(doc_id, "words"), doc_id).selectExpr(*chains.columns, *excerpt, goes_on)
 
-    def passages_of(chain: Record, text: pa.ListScalar, source: pa.ListScalar) -> Iterator[Record]:
+    def passages_of(chain: Record, excerpt: pa.ListScalar, source_excerpt: pa.ListScalar) -> Iterator[Record]:
         offset, source_offset = chain["offset"], chain["source_offset"]
         matches = [
             Match(one["at"] - offset, one["source_at"] - source_offset, one["length"]) for one in chain["matches"]
         ]
-        for found in align_chain(matches, text.values.to_numpy().tolist(), source.values.to_numpy().tolist()):
-            length = found.stop - found.start
-            if length >= rules.min_words and found.edits <= rules.max_edit_share * length:
+        text, source = excerpt.values.to_numpy().tolist(), source_excerpt.values.to_numpy().tolist()
+        more_before, more_after = (offset > 0, source_offset > 0), (chain["goes_on"], chain["source_goes_on"])
+        try:
+            alignments = list(align_chain(matches, text, source, more_before, more_after))
+        except ExcerptTooShort:
+            yield chain
+            return
+        for alignment in alignments:
+            for found in _passages_in(alignment, matches, text, source, rules):
                 shifted = np.add(found, [offset, offset, source_offset, source_offset, 0]).tolist()
-                yield chain | dict(zip(found._fields, shifted, strict=True))
+                yield chain | dict(zip(found._fields, shifted, strict=True), matches=None)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,8 +274,29 @@ def _aligned(chained: DataFrame, words: DataFrame, rules: PassageRules) -> DataF
             found = map(passages_of, chains, batch["excerpt"], batch["source_excerpt"])
             yield pa.RecordBatch.from_pylist([passage for own in found for passage in own], schema)
 
-    chains = chained.select("doc_id", F.inline("chains"))
-    return with_excerpt(with_excerpt(chains, "source_id", "source_"), "doc_id", "").mapInArrow(align, PASSAGES)
+    return with_excerpt(with_excerpt(chains, "source_id", "source_"), "doc_id", "").mapInArrow(align, ddl)
+
+
+def _passages_in(
+    whole: Alignment, matches: list[Match], text: list[int], source: list[int], rules: PassageRules
+) -> Iterator[Alignment]:
+    """The alignment if it is a passage. If it grew into too many edits, the parts of it that are."""
+
+    def is_passage(found: Alignment) -> bool:
+        length = found.stop - found.start
+        return length >= rules.min_words and found.edits <= rules.max_edit_share * length
+
+    if is_passage(whole):
+        yield whole
+    elif whole.stop - whole.start >= rules.min_words:
+        # At this cost, an extension gains only while it stays within the share of edits.
+        edit_cost, reached = 1 / max(rules.max_edit_share, 1 / (MAX_DROP + 1)), whole.start
+        for match in matches:
+            if reached <= match.at < whole.stop:
+                (part,) = align_chain([match], text, source, edit_cost=edit_cost)
+                reached = part.stop
+                if is_passage(part):
+                    yield part
 
 
 def _open_windows(chained: DataFrame, words: DataFrame, aligned: DataFrame, rules: PassageRules) -> DataFrame:

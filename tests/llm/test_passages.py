@@ -71,6 +71,22 @@ def test_short_passages_go_with_up_to_a_fifth_of_their_words_edited(spark):
     assert [found[number].removed for number in range(82)] == [0] * 41 + [60] * 41
 
 
+def test_edited_ends_go_however_far_they_reach_beyond_the_seeds(spark):
+    passage, own = prose(900, 1), [prose(80, seed) for seed in range(10, 14)]
+    # The edits are made up for the test, and leave no seed in the outer 200 words at each end.
+    fuzzy = edited(passage, {*range(3, 200, 4), *range(700, 897, 4)})
+    found = cleaned(spark, [own[0] + passage + own[1], own[2] + fuzzy + own[3]])
+    assert found[1].passages == [(80, 980, 0, 80, 980, 100)]
+    assert found[1].text.split() == own[2] + own[3]
+
+
+def test_a_long_end_with_too_many_edits_does_not_hide_a_passage(spark):
+    passage = prose(900, 1)
+    # The edits are made up for the test.
+    found = cleaned(spark, [passage, edited(passage, {30, *range(60, 900, 4)})])
+    assert found[1].passages == [(0, 60, 0, 0, 60, 1)]
+
+
 def test_a_passage_whose_seeds_all_occur_earlier_in_fragments(spark):
     passage = prose(60, 1)
     fragments = [passage[start : start + 30] for start in range(0, 31, 5)]
