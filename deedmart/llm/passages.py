@@ -4,8 +4,9 @@ Seeds are word k-mers, short enough to fit between edits. Each is joined to its
 so a passage in a million documents makes a million matches, not all their pairs. A document's matches with one
 source are chained, and the chains aligned on the words themselves.
 
-That can overlook a passage whose seeds first occur in several different documents. An exact check therefore
-follows, on the stretches that are left and whose seeds are all shared: no run of `min_words` words survives twice.
+That can overlook a passage whose seeds first occur in several different documents. The stretches that are left and
+are mostly shared are therefore chained again among themselves, where shorter fragments cannot take their seeds. An
+exact check follows, on those whose seeds are all shared: no run of `min_words` words survives twice.
 """
 
 from collections.abc import Iterator
@@ -68,8 +69,12 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         workspace.release(*anchors)
         involved = chained.selectExpr("explode(array_append(chains.source_id, doc_id)) AS doc_id").distinct()
         words = workspace.store(_word_hashes(texts.join(broadcast_if_small(involved), "doc_id", "left_semi")))
-        aligned = workspace.keep(workspace.store(_aligned(chained, words, rules, workspace)))
-        windows = workspace.store(_open_windows(chained, words, aligned, rules))
+        aligned = workspace.store(_aligned(chained, words, rules, workspace))
+        seeds = workspace.store(_open_windows(chained, "loose_stretches", words, aligned, rules.seed_words))
+        rechained = workspace.supersede(seeds, _chained(_with_first_occurrence(seeds, workspace), rules))
+        realigned = _aligned(rechained, words, rules, workspace)
+        aligned = workspace.keep(workspace.store(aligned.union(realigned).distinct()))
+        windows = workspace.store(_open_windows(chained, "stretches", words, aligned, rules.min_words))
         exact = workspace.keep(workspace.store(_runs(_with_first_occurrence(windows, workspace), rules)))
     return aligned.unionByName(exact)
 
@@ -169,8 +174,9 @@ def _with_first_occurrence(seeds: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _chained(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, its `chains` that could grow into a passage, and its `stretches` of nothing but shared seeds."""
+    """Per document, its `chains` that could grow into a passage, its `stretches` and its `loose_stretches`."""
     ddl = f"""doc_id bigint, stretches array<struct<start int, stop int>>,
+             loose_stretches array<struct<start int, stop int>>,
              chains array<struct<source_id bigint, {_MATCHES}>>"""
     schema = arrow_schema(ddl)
 
@@ -179,10 +185,16 @@ def _chained(anchors: DataFrame, rules: PassageRules) -> DataFrame:
             fields = np.array([field.to_numpy() for field in batch["anchors"].flatten().flatten()])
             by_document = np.split(fields, offsets_of(batch["anchors"].value_lengths())[1:-1], axis=1)
             rows = (
-                {"doc_id": doc_id, "stretches": _stretches(own[0], rules), "chains": list(_chains(doc_id, own, rules))}
+                {
+                    "doc_id": doc_id,
+                    "stretches": _stretches(own[0], rules),
+                    "loose_stretches": _loose_stretches(own[0], rules),
+                    "chains": list(_chains(doc_id, own, rules)),
+                }
                 for doc_id, own in zip(batch["doc_id"].to_pylist(), by_document, strict=True)
             )
-            yield pa.RecordBatch.from_pylist([row for row in rows if row["stretches"] or row["chains"]], schema)
+            wanted = [row for row in rows if row["stretches"] or row["loose_stretches"] or row["chains"]]
+            yield pa.RecordBatch.from_pylist(wanted, schema)
 
     listed = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("anchors"))
     return listed.where("size(anchors) > 1").mapInArrow(chain, ddl)
@@ -198,6 +210,22 @@ def _stretches(positions: np.ndarray, rules: PassageRules) -> list[tuple[int, in
     return list(zip(starts[long_enough].tolist(), stops[long_enough].tolist(), strict=True))
 
 
+def _loose_stretches(positions: np.ndarray, rules: PassageRules) -> list[tuple[int, int]]:
+    """The ranges of passage length in which shared seeds cover all words but the share that may be edited."""
+    size, slack = rules.min_words, rules.seed_window - 1
+    covered = np.zeros(positions.max() + rules.seed_words + slack, bool)
+    covered[np.maximum(positions[:, None] + np.arange(-slack, rules.seed_words + slack), 0)] = True
+    before = offsets_of(covered)
+    windows = np.flatnonzero(size - (before[size:] - before[:-size]) <= rules.max_edit_share * size)
+    if not len(windows):
+        return []
+    breaks, places = np.flatnonzero(np.diff(windows) > size), np.flatnonzero(covered)
+    starts = places[before[windows[np.append(0, breaks + 1)]]]
+    stops = places[before[windows[np.append(breaks, -1)] + size] - 1] + 1
+    long_enough = stops - starts >= size
+    return list(zip(starts[long_enough].tolist(), stops[long_enough].tolist(), strict=True))
+
+
 def _chains(doc_id: int, anchors: np.ndarray, rules: PassageRules) -> Iterator[Record]:
     """Fuse the seeds that touch on one diagonal into matches, and chain those of each source."""
     anchors = anchors[:, anchors[1] != doc_id]
@@ -299,9 +327,8 @@ def _passages_in(
                     yield part
 
 
-def _open_windows(chained: DataFrame, words: DataFrame, aligned: DataFrame, rules: PassageRules) -> DataFrame:
-    """As seeds, all runs of `min_words` words that lie in a stretch and are not wholly in aligned passages."""
-    size = rules.min_words
+def _open_windows(chained: DataFrame, column: str, words: DataFrame, aligned: DataFrame, size: int) -> DataFrame:
+    """As seeds, all runs of `size` words that lie in a stretch of `column` and are not wholly in aligned passages."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -317,7 +344,7 @@ def _open_windows(chained: DataFrame, words: DataFrame, aligned: DataFrame, rule
                     yield _seed_batch(gram_hashes(hashes, size)[starts], np.full(len(starts), row["doc_id"]), starts)
 
     found = aligned.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    stretches = chained.where("size(stretches) > 0").select("doc_id", "stretches")
+    stretches = chained.select("doc_id", F.col(column).alias("stretches")).where("size(stretches) > 0")
     return stretches.join(words, "doc_id").join(found, "doc_id", "left").mapInArrow(windows, _SEEDS)
 
 

@@ -94,6 +94,16 @@ def test_a_passage_whose_seeds_all_occur_earlier_in_fragments(spark):
     assert [found[number].removed for number in range(9)] == [0] * 8 + [60]
 
 
+def test_an_edited_passage_whose_seeds_all_occur_earlier_in_fragments(spark):
+    passage = prose(60, 1)
+    fragments = [passage[start : start + 30] for start in range(0, 31, 5)]
+    # The edits are made up for the test.
+    copies = [edited(passage, {30}) + prose(9, 3), edited(passage, range(5, 56, 6))]
+    found = cleaned(spark, [*fragments, prose(9, 2) + passage, *copies])
+    assert [found[number].removed for number in range(10)] == [0] * 8 + [60, 60]
+    assert found[8].passages == [(0, 60, 7, 9, 69, 1)]
+
+
 def test_no_long_run_survives_in_two_documents(spark, either_scale):
     generator, stock = random.Random(0), prose(1500, 1, vocabulary=30) + ["again"] * 200
 
