@@ -44,15 +44,16 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in one of eight shards of near-equal bytes."""
-    described = read_table(spark, sf_dir, "documents").select(
+    placed = assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
+    return placed.select(
         "doc_id",
         stored_size().alias("size"),
         F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        F.xxhash64("text").alias("key"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = assign_shards(described, SHARDS, F.col("key"), F.col("size"))
-    return placed.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,6 +67,12 @@ def test_shards_describe_every_document(spark, sample_dir, texts):
     assert sizes == pytest.approx(dict.fromkeys(range(8), sizes.total() / 8), abs=largest)
 
 
+def test_shards_are_described_from_the_texts_that_arrive_in_them(spark, sample_dir):
+    plan = queries.document_shards(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    after_the_move, before_the_move = plan.split("Exchange")
+    assert "crc32(" in after_the_move and "crc32(" not in before_the_move
+
+
 def test_the_mix_meets_every_target(spark, sample_dir, texts):
     rows, taken = by_id(queries.source_mix(spark, sample_dir)), Counter()
     assert [rows[number].size for number in range(len(texts))] == [len(words_of(text)) for text in texts]
