@@ -3,40 +3,54 @@
 A fixed grid compares every two points of a busy cell. Four things keep the work per point small instead:
 
 * Points of one kind, place and day form one *spot*, which is searched once and offers only a few candidates.
-* A crowded cell is cut into finer ones until none is crowded. A spot whose own small cell already holds enough
-  candidates need not look beyond that cell's farthest corner.
-* A search that still meets a crowded cell goes down into only those parts of it that are near enough to matter.
-* A cell's spots are cut into chunks of consecutive days, and a search opens only the chunks in its window.
+* A crowded cell is cut into finer ones until one task can hold each.
+* A cell is searched through a k-d tree, so pairs of spots are never listed or shuffled.
+* Only a spot that is nearer to its cell's edge than to its last neighbour asks other cells too. The denser the
+  points, the shorter that reach.
 
 Cells are cubes around the Earth's centre, so the poles and the date line need no special case.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from deedmart.operators.joins import HotKeys, join_lookup
+from deedmart.operators.joins import join_lookup
+from deedmart.operators.sizing import fits_broadcast
 from deedmart.storage.scratch import checkpointed
 
 EARTH_RADIUS_M = 6_371_000
-# Each level's cells are this many times narrower than those above. The last level is finer than a micrometre.
-REFINEMENT = 3
-MAX_LEVEL = 20
-CHUNK_SPOTS = 64
-# A cell is crowded if one window has this many more spots than a single place could give it.
-CROWD_SPOTS = 400
-# Going down stops at cells with this few candidates, which are counted by periods rather than by days.
-LEAF_SPOTS = 200
-PERIODS_PER_WINDOW = 8
+# The widest cells span at least this many search radii, so that few of their spots lie near an edge.
+TOP_CELL_RADII = 32
+# Each level's cells are this many times narrower than those above. Sides are powers of two, so cells nest exactly.
+REFINEMENT = 4
+MIN_SIDE_M = 2.0**-20
+# A cell with more spots than this is crowded.
+CROWD_SPOTS = 100_000
+# Spots that ask a cell other than their own do so in chunks of about this many.
+CHUNK_SPOTS = 100_000
+# Spots go down a k-d tree this many at a time, as far as nodes with this few candidates in their window.
+STEP_SPOTS = 2048
+LEAF_SPOTS = 12
 # Covers rounding in the coordinates, which is about a nanometre.
 MARGIN_M = 1e-7
 
 _SPOT = ["kind", "longitude", "latitude", "day"]
-_CELL = ["kind", "level", "cell_x", "cell_y", "cell_z"]
-_AXES = "xyz"
+_CELL = ["kind", "side", "cell_x", "cell_y", "cell_z"]
+_AXES = {
+    "x": f"{EARTH_RADIUS_M} * cos(radians(latitude)) * cos(radians(longitude))",
+    "y": f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude))",
+    "z": f"{EARTH_RADIUS_M} * sin(radians(latitude))",
+}
 
 
 @dataclass(frozen=True)
@@ -47,188 +61,244 @@ class Search:
     radius_m: float
     max_age_days: int
 
-    def cell_side(self) -> Column:
-        """The `side` of a cell at `level`, in metres."""
-        return F.expr(f"{2 * self.radius_m}d / power({REFINEMENT}, level) AS side")
+    @property
+    def top_side(self) -> float:
+        """The side of the widest cells, in metres."""
+        return 2.0 ** math.ceil(math.log2(TOP_CELL_RADII * max(self.radius_m, 1000)))
 
 
 def nearest_earlier(points: DataFrame, search: Search) -> DataFrame:
     """For each point, its nearest earlier points of the same kind, by great-circle distance.
 
-    `points` has the columns `item`, `kind`, `day` (a number), `longitude` and `latitude`, and is read twice.
+    `points` has the columns `item`, `kind`, `day` (an integer), `longitude` and `latitude`, and is read twice.
     The result has `item`, `position` (from 1), `neighbour` (the other point's item) and `distance_m`. Among
-    equally distant points, the more recent comes first.
+    the points of one place, the more recent comes first.
     """
-    spots = checkpointed(_spots(points, search.count))
-    neighbours = (
-        _nearest_spots(spots, search)
-        .join(spots.selectExpr("spot AS other_spot", "explode(items) AS neighbour"), "other_spot")
-        .withColumn("distance_m", F.expr(f"2 * {EARTH_RADIUS_M}d * asin(chord / 2 / {EARTH_RADIUS_M}d)"))
-        .withColumn("position", F.row_number().over(Window.partitionBy("spot").orderBy("place", "neighbour")))
-        .where(f"position <= {search.count} AND distance_m <= {search.radius_m}d")
-        .join(spots.select("spot", *_SPOT), "spot")
-        .select(*_SPOT, "position", "neighbour", "distance_m")
-    )
-    return join_lookup(points, checkpointed(neighbours), _SPOT).select("item", "position", "neighbour", "distance_m")
-
-
-def _spots(points: DataFrame, count: int) -> DataFrame:
-    """Each kind, place and day with its position in metres. Its items tie, so `count` of them are enough."""
-    spot = Window.partitionBy(*_SPOT)
+    spots = checkpointed(_spots(points.dropna(subset=_SPOT), search.count))
+    levels = _levels(spots, search)
+    searched = _located(checkpointed(_search_own_cells(spots, levels, search)))
+    depth = F.least(*[F.expr(f"side / 2 - abs({axis} - (cell_{axis} + 0.5d) * side)") for axis in _AXES])
+    reach = F.expr(f"coalesce(get(found, {search.count - 1}).chord, {search.radius_m}d) + {MARGIN_M}d")
+    searched = searched.withColumns({"depth": depth, "reach": reach})
+
+    at_edge = searched.where("depth <= reach")
+    nearest = f"if(more IS NULL, found, slice(sort_array(concat(found, more)), 1, {search.count})) AS found"
+    completed = at_edge.join(_search_other_cells(at_edge, searched, levels, search), _SPOT, "left")
+    completed = checkpointed(completed.selectExpr(*_SPOT, "items", nearest))
+    answered = searched.where("depth > reach").select(*completed.columns).union(completed)
+
+    # Only a spot with a full list of items can have more points than it lists.
+    is_full = F.size("items") == search.count
+    listed = answered.where(~is_full).select(F.explode("items").alias("item"), "found")
+    unlisted = join_lookup(points, checkpointed(answered.where(is_full).drop("items")), _SPOT).select("item", "found")
     return (
-        points.withColumn("place", F.row_number().over(spot.orderBy("item")))
-        .where(f"place <= {count}")
-        .withColumn("items", F.collect_list("item").over(spot))
-        .where("place = 1")
+        listed.union(unlisted)
+        .select("item", F.posexplode("found"))
         .selectExpr(
-            *_SPOT,
-            "items",
-            "monotonically_increasing_id() AS spot",
-            f"{EARTH_RADIUS_M} * cos(radians(latitude)) * cos(radians(longitude)) AS x",
-            f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude)) AS y",
-            f"{EARTH_RADIUS_M} * sin(radians(latitude)) AS z",
+            "item",
+            "pos + 1 AS position",
+            "col.item AS neighbour",
+            f"2 * {EARTH_RADIUS_M}d * asin(col.chord / 2 / {EARTH_RADIUS_M}d) AS distance_m",
         )
+        .where(f"distance_m <= {search.radius_m}d")
     )
 
 
-def _nearest_spots(spots: DataFrame, search: Search) -> DataFrame:
-    """For each `spot`, its nearest candidates as `other_spot`, with their `place` and straight-line `chord`."""
-    by_level, crowded = _refined(spots, search)
-    offered = reduce(DataFrame.union, [_placed(own, level, search) for level, own in enumerate(by_level)])
-    # Each spot is also counted one level further down than it is offered, which only serves to shorten the reach.
-    counted = reduce(DataFrame.union, [_placed(own, level, search) for level, own in enumerate([spots, *by_level])])
-    days = checkpointed(_cell_days(counted, search))
-    busy = HotKeys(counted, _CELL, [*_CELL, "day"])
-    counted, offered = (
-        join_lookup(rows, days.drop("count"), [*_CELL, "day"], hot_keys=busy) for rows in (counted, offered)
-    )
-
-    probes = _probes(counted, len(crowded), search)
-    if crowded:
-        probes, crowded_cells = checkpointed(probes), reduce(DataFrame.union, crowded)
-        light, heavy = (join_lookup(probes, crowded_cells, _CELL, how, busy) for how in ("left_anti", "left_semi"))
-        probes = light.union(_descend(heavy.where("level = last_level"), days, crowded_cells, search))
-    chunks = days.groupBy(*_CELL, "chunk").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    opened = join_lookup(probes, chunks, _CELL, hot_keys=busy)
-    opened = opened.where(f"first < day AND last >= day - {search.max_age_days}")
-    candidates = checkpointed(offered.selectExpr(*_CELL, "chunk", "struct(spot, day, x, y, z) AS other"))
-    chord = _length(f"{axis} - other.{axis}" for axis in _AXES)
-    return (
-        join_lookup(opened, candidates, [*_CELL, "chunk"], hot_keys=busy)
-        .selectExpr("spot", "reach", "other.spot AS other_spot", "day - other.day AS age", f"{chord} AS chord")
-        .where(f"age BETWEEN 1 AND {search.max_age_days} AND chord <= reach")
-        .withColumn("place", F.row_number().over(Window.partitionBy("spot").orderBy("chord", "age", "other_spot")))
-        .where(f"place <= {search.count}")
-    )
-
-
-def _placed(spots: DataFrame, level: int, search: Search) -> DataFrame:
-    """Each spot with its cell at `level`."""
-    sized = spots.select("spot", "kind", "day", *_AXES, F.lit(level).alias("level")).select("*", search.cell_side())
-    return sized.selectExpr("*", *[f"floor({axis} / side) AS cell_{axis}" for axis in _AXES])
-
-
-def _refined(spots: DataFrame, search: Search) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The spots of each level and the crowded cells of each but the last. Only those cells' spots go further down."""
-    window = F.expr(f"day div {search.max_age_days}")
-    by_level, crowded = [spots], []
-    for level in range(MAX_LEVEL):
-        placed = _placed(by_level[-1], level, search)
-        full = placed.groupBy(*_CELL, window).count().where(f"count > {search.max_age_days + CROWD_SPOTS}")
-        cells = checkpointed(full.select(*_CELL).distinct())
-        if cells.isEmpty():
-            break
-        crowded.append(cells)
-        inside = join_lookup(placed, cells, _CELL, "left_semi")
-        by_level.append(checkpointed(inside.select("spot", "kind", "day", *_AXES)))
-    return by_level, crowded
-
-
-def _cell_days(placed: DataFrame, search: Search) -> DataFrame:
-    """For each cell and day: its `count` of spots, its `chunk`, and whether they have `enough` candidates there."""
-
-    def spots_older_than(days: int) -> Column:
-        frame = Window.partitionBy(*_CELL).orderBy("day").rangeBetween(Window.unboundedPreceding, -days - 1)
-        return F.coalesce(F.sum("count").over(frame), F.lit(0))
-
+def _spots(points: DataFrame, count: int) -> DataFrame:
+    """Each kind, place and day with its `items`. They tie, so `count` of them are enough."""
     return (
-        placed.groupBy(*_CELL, "day")
-        .count()
-        .withColumns({"earlier": spots_older_than(0), "expired": spots_older_than(search.max_age_days)})
-        .selectExpr(
-            *_CELL,
-            "day",
-            "count",
-            # A busy day is a chunk of its own, so that its spots, which cannot serve each other, never meet.
-            f"earlier div {CHUNK_SPOTS} * 2 + int(count >= {CHUNK_SPOTS}) AS chunk",
-            f"earlier - expired >= {search.count} AS enough",
-        )
+        points.withColumn("place", F.row_number().over(Window.partitionBy(*_SPOT).orderBy("item")))
+        .where(f"place <= {count}")
+        .withColumn("items", F.collect_list("item").over(Window.partitionBy(*_SPOT)))
+        .where("place = 1")
+        .select(*_SPOT, F.sort_array("items").alias("items"))
     )
 
 
-def _cell_distances() -> tuple[Column, Column]:
-    """How far a spot lies from the nearest and from the farthest point of the cell on its row."""
-    offsets = [f"abs({axis} - (cell_{axis} + 0.5d) * side)" for axis in _AXES]
-    nearest = _length(f"greatest({offset} - side / 2, 0d)" for offset in offsets)
-    farthest = _length(f"{offset} + side / 2" for offset in offsets)
-    return F.expr(nearest), F.expr(f"{farthest} + {MARGIN_M}d")
+def _located(spots: DataFrame) -> DataFrame:
+    """Add each spot's position in metres, which is cheaper to compute again than to store."""
+    return spots.withColumns({axis: F.expr(metres) for axis, metres in _AXES.items()})
 
 
-def _length(vector: Iterable[str]) -> str:
-    return "sqrt({})".format(" + ".join(f"({part}) * ({part})" for part in vector))
+def _placed(spots: DataFrame, side: str) -> DataFrame:
+    """Each located spot with its cell of the given side."""
+    sized = spots.withColumn("side", F.expr(side))
+    return sized.withColumns({f"cell_{axis}": F.expr(f"floor({axis} / side)") for axis in _AXES})
 
 
-def _probes(placed: DataFrame, finest: int, search: Search) -> DataFrame:
-    """Each spot with the distance within which its neighbours must lie (`reach`), once per cell to search.
-
-    Cells are listed from the top down to `last_level`, one above the finest cell with enough candidates, so that a
-    few are touched at each level. Wherever a candidate lies, just one of them both is uncrowded and offers it.
-    """
-    nearest, farthest = _cell_distances()
-    probes = placed.groupBy("spot", "kind", "day", *_AXES).agg(
-        F.least(F.lit(search.radius_m + MARGIN_M), F.min(F.when(F.col("enough"), farthest))).alias("reach"),
-        F.expr(f"least({finest}, greatest(0, max(level - 1) FILTER (WHERE enough))) AS last_level"),
-    )
-    probes = probes.selectExpr("*", "explode(sequence(0, last_level)) AS level").select("*", search.cell_side())
-    for axis in _AXES:
-        first, last = (F.expr(f"floor(({axis} {sign} reach) / side)") for sign in "-+")
-        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-    return probes.where(nearest <= F.col("reach"))
-
+def _with_cells(rows: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    return rows.join(F.broadcast(cells) if fits_broadcast(cells) else cells, _CELL, how)
 
-def _descend(probes: DataFrame, days: DataFrame, crowded: DataFrame, search: Search) -> DataFrame:
-    """Replace each probe of a cell with many candidates by probes of that cell's parts, repeatedly.
 
-    At every step, the farthest point of any cell with enough candidates shortens the reach, and so rules out others.
-    """
-    periods = days.groupBy(*_CELL, F.expr(f"day * {PERIODS_PER_WINDOW} div {search.max_age_days}")).agg(
-        F.expr("struct(min(day) AS first, max(day) AS last, sum(count) AS spots) AS period")
-    )
-    cells = periods.groupBy(*_CELL).agg(F.collect_list("period").alias("periods"))
-    cells = checkpointed(cells.join(crowded.withColumn("has_parts", F.lit(True)), _CELL, "left"))
-
-    def spots_between(start: str, end: str) -> Column:
-        inside = f"period.{start} >= day - {search.max_age_days} AND period.{end} < day"
-        return F.expr(f"aggregate(periods, 0L, (seen, period) -> if({inside}, seen + period.spots, seen))")
-
-    nearest, farthest = _cell_distances()
-    shortest = F.min(F.when(spots_between("first", "last") >= search.count, farthest)).over(Window.partitionBy("spot"))
-    is_split = F.expr(f"at_most > {LEAF_SPOTS} AND has_parts IS NOT NULL")
-    columns, settled = probes.columns, []
+def _levels(spots: DataFrame, search: Search) -> list[DataFrame]:
+    """Each level's occupied cells, with their `first` and `last` day. Only those that are `split` have parts below."""
+    several_places = " OR ".join(f"min({axis}) < max({axis})" for axis in _AXES)
+    split = F.expr(f"count(*) > {CROWD_SPOTS} AND ({several_places}) AND side > {MIN_SIDE_M}d AS split")
+    located = inside = _located(spots)
+    levels, side = [], search.top_side
     while True:
-        weighed = checkpointed(
-            join_lookup(probes, cells, _CELL)
-            .withColumn("at_most", spots_between("last", "first"))
-            .withColumn("reach", F.least("reach", shortest))
-            .where((F.col("at_most") > 0) & (nearest <= F.col("reach")))
-            .drop("periods")
-        )
-        settled.append(weighed.where(~is_split).select(*columns))
-        probes = weighed.where(is_split).select(*columns)
-        if probes.isEmpty():
-            return reduce(DataFrame.union, settled)
+        cells = _placed(inside, f"{side}d").groupBy(*_CELL)
+        levels.append(checkpointed(cells.agg(F.min("day").alias("first"), F.max("day").alias("last"), split)))
+        crowded = levels[-1].where("split")
+        if crowded.isEmpty():
+            return levels
+        inside, side = _with_cells(_placed(located, f"{side}d"), crowded, "left_semi"), side / REFINEMENT
+
+
+def _with_found(spots: DataFrame, columns: list[str]) -> StructType:
+    """The schema of some columns of `spots`, followed by the neighbours `found`, whose fields are in sorting order."""
+    neighbour = StructType.fromDDL("chord double, age bigint").add("item", spots.schema["items"].dataType.elementType)
+    return StructType([spots.schema[name] for name in columns]).add("found", ArrayType(neighbour))
+
+
+def _search_own_cells(spots: DataFrame, levels: list[DataFrame], search: Search) -> DataFrame:
+    """Each spot with its uncrowded cell and the neighbours `found` there."""
+    placed = _placed(_located(spots), f"{search.top_side}d")
+    for cells in levels[:-1]:
+        marked = _with_cells(placed, cells.where("split").select(*_CELL, "split"), "left")
+        placed = _placed(marked, f"if(split, side / {REFINEMENT}, side)").drop("split")
+    columns = [*_CELL, "longitude", "latitude", "day", "items"]
+    schema = _with_found(placed, columns)
+    field = to_arrow_schema(schema).field("found")
+
+    def answer(own: pa.Table) -> pa.Table:
+        return own.select(columns).append_column(field, _nearest(own, own, np.inf, search, field.type))
+
+    return placed.groupBy(*_CELL).applyInArrow(answer, schema)
+
+
+def _search_other_cells(asking: DataFrame, spots: DataFrame, levels: list[DataFrame], search: Search) -> DataFrame:
+    """The asking spots that have `more` neighbours within their reach, in cells other than their own."""
+    probes = checkpointed(reduce(DataFrame.union, _probes(asking, levels, search)))
+    demand = [F.ceil(F.count("*") / CHUNK_SPOTS).alias("chunks"), F.max("reach").alias("longest")]
+    asked = checkpointed(probes.groupBy(*_CELL).agg(*demand))
+    chunk = F.pmod(F.xxhash64(*_SPOT), "chunks").alias("chunk")
+    askers = _located(_with_cells(probes, asked).select(*probes.columns, chunk))
+    offered = (
+        _with_cells(spots, asked)
+        .where(f"depth <= longest + {MARGIN_M}d")
+        .withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
+        .select(*_CELL, "chunk", "day", "items", *_AXES)
+    )
+    schema = _with_found(spots, _SPOT)
+    field = to_arrow_schema(schema).field("found")
+
+    def answer(own: pa.Table, others: pa.Table) -> pa.Table:
+        found = _nearest(own, others, own["reach"].to_numpy(), search, field.type)
+        return own.select(_SPOT).append_column(field, found)
+
+    meetings = askers.groupBy(*_CELL, "chunk").cogroup(offered.groupBy(*_CELL, "chunk"))
+    answers = meetings.applyInArrow(answer, schema).where("size(found) > 0")
+    return answers.groupBy(*_SPOT).agg(F.flatten(F.collect_list("found")).alias("more"))
+
+
+def _probes(spots: DataFrame, levels: list[DataFrame], search: Search) -> Iterator[DataFrame]:
+    """Level by level, each spot with every other uncrowded cell within its `reach` whose days overlap its window."""
+    cell = f"struct({', '.join(_CELL)})"
+    gaps = [f"greatest(abs({axis} - (cell_{axis} + 0.5d) * side) - side / 2, 0d)" for axis in _AXES]
+    in_reach = "sqrt({}) <= reach".format(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    in_window = f"first < day AND last >= day - {search.max_age_days}"
+    probes = spots.selectExpr(*_SPOT, *_AXES, "reach", f"{cell} AS home", f"{search.top_side}d AS side")
+    for level, cells in enumerate(levels):
         for axis in _AXES:
-            first = F.col(f"cell_{axis}") * REFINEMENT
-            probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, first + REFINEMENT - 1)))
-        probes = probes.withColumn("level", F.col("level") + 1).withColumn("side", search.cell_side())
-        probes = probes.where(nearest <= F.col("reach"))
+            name, (first, last) = f"cell_{axis}", (f"floor(({axis} {sign} reach) / side)" for sign in "-+")
+            if level:
+                first = f"greatest({first}, {name} * {REFINEMENT})"
+                last = f"least({last}, ({name} + 1) * {REFINEMENT} - 1)"
+            probes = probes.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+        probes = _with_cells(probes.where(in_reach), cells).where(in_window)
+        yield probes.where(f"NOT split AND {cell} != home").select(*_CELL, "longitude", "latitude", "day", "reach")
+        probes = probes.where("split").drop("first", "last", "split").withColumn("side", F.col("side") / REFINEMENT)
+
+
+class _Tier(NamedTuple):
+    """One depth of a k-d tree. Node `i` holds `members[bounds[i]:bounds[i + 1]]`, oldest first, within its box."""
+
+    members: np.ndarray
+    bounds: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    # How many members before each position go to their node's second half.
+    moved: np.ndarray
+
+
+def _tree(places: np.ndarray) -> list[_Tier]:
+    """Halve the candidates, given oldest first with one row per axis, along each node's widest axis."""
+    size = places.shape[1]
+    ranks = np.array([np.argsort(np.lexsort((*places, axis))) for axis in places])
+    tiers, members, bounds = [], np.arange(size), np.array([0, size])
+    while True:
+        low, high = (end.reduceat(places[:, members], bounds[:-1], axis=1) for end in (np.minimum, np.maximum))
+        nodes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        along = nodes * size + ranks[(high - low).argmax(axis=0)[nodes], members]
+        middles = (bounds[:-1] + bounds[1:]) // 2
+        moves = along >= np.sort(along)[middles][nodes]
+        tiers.append(_Tier(members, bounds, low, high, np.append(0, np.cumsum(moves))))
+        if np.diff(bounds).max() <= LEAF_SPOTS:
+            return tiers
+        members, bounds = members[np.argsort(2 * nodes + moves, kind="stable")], np.union1d(bounds, middles)
+
+
+def _candidates(
+    tree: list[_Tier], here: np.ndarray, window: np.ndarray, reach: np.ndarray, count: int
+) -> Iterator[np.ndarray]:
+    """Pairs of an asker and a candidate that may be among its nearest, as two rows.
+
+    An asker's `window` of days is one range of members in every node. The farthest corner of any node with `count`
+    of them shortens its `reach`, in place, and so rules out other nodes.
+    """
+    askers, nodes = np.arange(len(reach)), np.zeros(len(reach), np.intp)
+    for tier in tree:
+        at = here.take(askers, axis=1)
+        below, above = tier.low.take(nodes, axis=1) - at, at - tier.high.take(nodes, axis=1)
+        sizes = window[1] - window[0]
+        np.minimum.at(reach, askers, np.where(sizes >= count, _length(np.minimum(below, above)), np.inf))
+        is_near = (sizes > 0) & (_length(np.maximum(below, above).clip(0)) <= reach[askers])
+        # The candidates of one place tie, so its newest are enough.
+        is_place = (tier.low == tier.high).all(axis=0)[nodes]
+        is_leaf = is_place | (sizes <= LEAF_SPOTS)
+        taken = np.where(is_place, np.minimum(sizes, count), sizes) * (is_near & is_leaf)
+        positions = np.arange(taken.sum()) + np.repeat(window[1] - np.cumsum(taken), taken)
+        yield np.array([askers.repeat(taken), tier.members[positions]])
+
+        onward = np.flatnonzero(is_near & ~is_leaf)
+        askers, nodes, window = askers[onward], nodes[onward], window.take(onward, axis=1)
+        start, stop = tier.bounds[nodes], tier.bounds[nodes + 1]
+        moved = tier.moved[window] - tier.moved[start]
+        window = np.hstack([window - moved, (start + stop) // 2 + moved])
+        askers, nodes = np.tile(askers, 2), np.append(2 * nodes, 2 * nodes + 1)
+
+
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum(part * part for part in vectors))
+
+
+def _nearest(
+    askers: pa.Table, offered: pa.Table, reach: float | np.ndarray, search: Search, found: pa.DataType
+) -> pa.ChunkedArray:
+    """For each asker, the nearest offered items in its window and within `reach`, as lists of the type `found`."""
+    if not len(offered):
+        return pa.chunked_array([[[]] * len(askers)], found)
+    lists = offered["items"].combine_chunks()
+    items, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
+    here, there = (np.array([side[axis].to_numpy() for axis in _AXES]) for side in (askers, offered))
+    today, days = (side["day"].to_numpy().astype(np.int64) for side in (askers, offered))
+    # Of two candidates at the same distance, the later one in this order wins.
+    order = np.lexsort((-np.arange(len(owners)), *there[:, owners], days[owners]))
+    there, days = there.take(owners[order], axis=1), days[owners[order]]
+    tree, window = _tree(there), np.searchsorted(days, [today - search.max_age_days, today])
+    reach, answers = np.minimum(reach, np.full(len(askers), search.radius_m + MARGIN_M)), []
+
+    for start in range(0, len(askers), STEP_SPOTS):
+        step = slice(start, start + STEP_SPOTS)
+        at, limit = here[:, step].copy(), reach[step]
+        own, other = np.hstack(list(_candidates(tree, at, window[:, step], limit, search.count)))
+        chords = _length(at.take(own, axis=1) - there.take(other, axis=1))
+        near = np.flatnonzero(chords <= limit[own])
+        near = near[np.lexsort((-other[near], chords[near], own[near]))]
+        near = near[np.arange(len(near)) - np.searchsorted(own[near], own[near]) < search.count]
+        own, other = own[near], other[near]
+        fields = [chords[near], today[step][own] - days[other], items.take(order[other])]
+        neighbours = pa.StructArray.from_arrays(fields, fields=list(found.value_type))
+        answers.append(pa.ListArray.from_arrays(np.searchsorted(own, np.arange(len(limit) + 1)), neighbours, found))
+    return pa.chunked_array(answers, found)

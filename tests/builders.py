@@ -2,14 +2,16 @@
 
 import gzip
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from deedmart.models.staging import stage_lines
@@ -115,3 +117,45 @@ def stopped_before_publishing(table_name: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(Table, "publish", failing)
         yield
+
+
+class Write(NamedTuple):
+    """Rows written as Parquet, and from how many parts on a task would sort them first."""
+
+    path: str
+    rows: DataFrame
+    sorted_from_parts: int
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[Write]]:
+    """List the Parquet writes of the job inside."""
+    parquet, writes = DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        open_files = writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        writes.append(Write(path, writer._df, int(open_files)))
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield writes
+
+
+def rows_through(rows: DataFrame, operator: str, metric: str = "numOutputRows") -> int:
+    """Run `rows`, and add up a count over the operators whose description matches a pattern."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if re.match(operator, node.simpleString(100)) else 0
+        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    return rows_through(rows, "Exchange", "shuffleRecordsWritten")

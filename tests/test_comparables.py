@@ -3,7 +3,10 @@
 import numpy as np
 
 from deedmart.definitions import sql_definition
+from deedmart.operators.neighbours import Search, nearest_earlier
 from deedmart.reports.queries import nearest_comparables
+from deedmart.storage.scratch import checkpointed
+from tests.builders import recorded_writes, shuffled_rows
 from tests.comparison import run_sql
 
 
@@ -28,3 +31,12 @@ def test_comparables_are_the_five_nearest_candidates(spark, data_dir):
     for key in (["id_mutation", "position"], ["id_mutation", "comparable_id", "comparable_prix_m2"]):
         matched = found.merge(candidates, on=key, validate="one_to_one")
         assert len(matched) == len(found) and np.allclose(matched.distance_m, matched.metres, rtol=0, atol=1e-6)
+
+
+def test_a_dense_town_shuffles_fewer_rows_than_it_finds_pairs(spark):
+    town = spark.range(6000, numPartitions=2).selectExpr(
+        "id AS item", "'a' AS kind", "id % 300 AS day", "2 + rand(1) / 99 AS longitude", "48 + rand(7) / 99 AS latitude"
+    )
+    with recorded_writes() as writes:
+        found = checkpointed(nearest_earlier(checkpointed(town), Search(count=5, radius_m=2000.0, max_age_days=365)))
+    assert sum(shuffled_rows(write.rows) for write in writes) < found.count() == 5 * (6000 - 20)
