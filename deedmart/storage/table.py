@@ -14,11 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedmart.errors import MissingInputError
-from deedmart.session import local_frame
+from deedmart.session import local_frame, unless_set
 from deedmart.storage.files import Files
 
 WHOLE = "whole"
 _PART_COLUMN = "table_part"
+# A task writes to this many parts at once, and holds one row group of each in memory.
+MAX_OPEN_PARTS = 16
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
+def write_parts(rows: DataFrame, column: str, folder: str) -> None:
+    """Write a subfolder for each value of `column`. Only a task that meets too many values sorts its rows for that."""
+    with unless_set(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_PARTS + 1)}):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -110,7 +119,7 @@ class Table:
         if isinstance(part, str):
             rows.write.parquet(f"{self.path}/{folder}")
             return {part: folder}
-        rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN).parquet(f"{self.path}/{folder}")
+        write_parts(rows.withColumn(_PART_COLUMN, part), _PART_COLUMN, f"{self.path}/{folder}")
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> dict[str, str]:

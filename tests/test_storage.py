@@ -12,7 +12,7 @@ from deedmart.storage import keyed
 from deedmart.storage.keyed import KeyedTable
 from deedmart.storage.scratch import CHECKPOINT_DIR, WAREHOUSE_DIR, Workspace, checkpointed, shared_root
 from deedmart.storage.table import Table
-from tests.builders import column_by
+from tests.builders import bag, column_by, recorded_writes
 
 
 def pairs(spark, **values):
@@ -112,3 +112,13 @@ def test_without_a_checkpoint_folder_the_warehouse_is_used_if_executors_can_reac
     assert root("yarn", "hdfs:///warehouse") == "hdfs:///warehouse"
     with pytest.raises(ConfigurationError, match=CHECKPOINT_DIR):
         root("yarn", "file:/data/warehouse")
+
+
+@pytest.mark.parametrize("parts", [8, 40])
+def test_a_few_parts_are_written_unsorted_and_many_still_get_one_file_each(spark, tmp_path, parts):
+    table = Table(spark, str(tmp_path))
+    with recorded_writes() as writes:
+        stored = table.replace(spark.range(400, numPartitions=1), F.col("id") % parts)
+    assert [parts < write.sorted_from_parts for write in writes] == [parts == 8]
+    assert (len(stored.inputFiles()), stored.count()) == (parts, 400)
+    assert bag(table.read(["3"])) == {(number,): 1 for number in range(3, 400, parts)}
