@@ -7,7 +7,7 @@ from deedmart.models.staging import stage_lines
 from deedmart.plans.revisions import LineStore, fact_changes, refresh_fact, roll_window
 from deedmart.storage.table import Table
 from deedmart.streaming.streams import REVISION_SCHEMA
-from tests.builders import bag, line, raw_frame, revision, star_of, stopped_before_publishing
+from tests.builders import bag, line, raw_frame, recorded_writes, revision, star_of, stopped_before_publishing
 
 START = [
     *[line(name) for name in ("corrected", "withdrawn", "restored", "doubled", "republished", None)],
@@ -97,3 +97,14 @@ def test_the_refreshed_fact_equals_a_rebuild_and_reports_net_changes(spark, tmp_
         ("withdrawn", "delete", 200000, None),
     ]
     assert fact_changes(fact, log, since_version=fact.current().number).isEmpty()
+
+
+def test_rolling_the_window_never_sorts_lines_to_store_them(spark, tmp_path):
+    store = LineStore(spark, str(tmp_path / "lines"))
+    with recorded_writes() as writes:
+        store.start(raw_frame(spark, START))
+        store.merge(releases(spark, 9))
+        store.retire()
+    parts = len(store.table.version(2).parts)
+    own = [write for write in writes if write.path.startswith(store.table.path)]
+    assert [parts < write.sorted_from_parts for write in own] == [True] * 3
