@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.operators.sizing import fits_broadcast
-from deedmart.session import shuffle_partitions
+from deedmart.session import max_broadcast_bytes, shuffle_partitions
+from deedmart.storage.scratch import checkpointed
 
 # The most keys that Spark's frequent-items sketch can follow.
 SKETCH_CAPACITY = 1_000_000
@@ -70,6 +71,25 @@ def join_lookup(
     return rows.join(lookup, list(on), how).select(*columns)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], hot_keys: HotKeys | None = None) -> DataFrame:
+    """An anti join for wide, stored `rows` of which most stay. The columns `on` have the same types on both sides.
+
+    If `keys` is too large to broadcast, a Bloom filter of bounded size goes in its place. The rows that it clears stay
+    where they are, and only the others are read again and shuffled for the exact join.
+    """
+    words = max_broadcast_bytes(rows.sparkSession) // 8
+    if fits_broadcast(keys) or words < 1:
+        return join_lookup(rows, keys, on, "left_anti", hot_keys)
+    hashed = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = checkpointed(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    is_cleared = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) != 0")
+    cleared, doubtful = (marked.where(side).select(*rows.columns) for side in (is_cleared, ~is_cleared))
+    return cleared.union(join_lookup(doubtful, keys, on, "left_anti", hot_keys))
+
+
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join two aggregated frames on their grouping columns, null matching null.
 

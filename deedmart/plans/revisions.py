@@ -13,7 +13,7 @@ from deedmart.models.dimensions import date_dimension
 from deedmart.models.fact import classify_changes, fact_differences, fact_sales
 from deedmart.models.rules import DEFAULT_RULES, Rules
 from deedmart.models.staging import drop_null_keys, stage_lines
-from deedmart.operators.joins import HotKeys, join_lookup
+from deedmart.operators.joins import HotKeys, join_lookup, without_keys
 from deedmart.sources.extracts import RAW_COLUMNS
 from deedmart.storage.scratch import checkpointed
 from deedmart.storage.table import Table
@@ -93,7 +93,7 @@ class LineStore:
         added = _stacked(version_lines(revisions, newer), newer.select("id_mutation", "revised_at"))
         removed = join_lookup(stored, newer, ["id_mutation"], "left_semi", long_transfers)
         touched = {part for (part,) in _stacked(removed, added).select(F.expr(_PART)).distinct().collect()}
-        kept = join_lookup(self.table.read(touched), newer, ["id_mutation"], "left_anti", long_transfers)
+        kept = without_keys(self.table.read(touched), newer, ["id_mutation"], long_transfers)
         self._rewrite(touched, _stacked(kept, added))
 
     def retire(self, keep_years: int = ROLLING_YEARS) -> None:
