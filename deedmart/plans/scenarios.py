@@ -13,7 +13,7 @@ from deedmart.operators.ordering import first_with_runner_up
 from deedmart.operators.quantiles import aggregate, median
 from deedmart.quality.checks import check_bounds
 from deedmart.storage.scratch import checkpointed
-from deedmart.storage.table import Table
+from deedmart.storage.table import MAX_OPEN_PARTS, Table
 
 # Prices per m² fall into bands that double in width. The last band has all prices from about a million.
 LAST_BAND = 20
@@ -62,7 +62,8 @@ def rebuild_with_rules(
     # Rules whose thresholds are columns judge each row by the rule set that it is joined to.
     row_rules = replace(defaults, **{name: F.col(name) for name in THRESHOLDS})
 
-    (lowest_area,) = distinct.agg(F.least(F.min("surface_bati_min"), F.lit(defaults.surface_bati_min))).first()
+    area_limit = F.least(F.min("surface_bati_min"), F.lit(defaults.surface_bati_min))
+    lowest_area, fact_count = distinct.agg(area_limit, F.count("*")).first()
     widest = replace(defaults.without_price_bounds(), surface_bati_min=lowest_area)
     candidates = checkpointed(_candidates(lines, widest).withColumn("in_default", _is_sale(defaults)))
     sales = (
@@ -70,7 +71,8 @@ def rebuild_with_rules(
         .where(_is_sale(row_rules))
         .select("fact_id", *FACT_COLUMNS, "in_default")
     )
-    draft = facts.draft(sales.hint("rebalance", "fact_id"), F.col("fact_id"))
+    # A few facts are written from where their candidates lie. Many are gathered first, or their files would be tiny.
+    draft = facts.draft(sales if fact_count <= MAX_OPEN_PARTS else sales.hint("rebalance", "fact_id"), F.col("fact_id"))
     stored = facts.read(version=draft)
     if not check_bounds(join_lookup(stored, distinct, ["fact_id"]), row_rules).isEmpty():
         raise CheckFailedError("A rebuilt fact has prices outside its own bounds")

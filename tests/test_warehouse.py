@@ -30,6 +30,8 @@ from tests.builders import (
     deliver,
     line,
     raw_frame,
+    recorded_writes,
+    shuffled_rows,
     star_of,
     stopped_before_publishing,
     write_lines,
@@ -169,6 +171,21 @@ def test_each_rule_set_stores_the_fact_that_a_plain_rebuild_gives(spark, rule_ta
         assert bag(rule_tables[0].read([str(number)]), *rebuilt.columns) == bag(rebuilt)
 
 
+def test_the_facts_of_a_few_rule_sets_are_stored_without_a_shuffle(spark, rule_tables):
+    rule_sets = local_frame(spark, [(number, None, None, 20_000.0 + number / 999) for number in range(12)], RULE_SETS)
+    with recorded_writes() as writes:
+        rebuild_with_rules(star_of(spark, BOUNDARY_LINES).lines, rule_sets, *rule_tables)
+    (facts,) = [write for write in writes if write.path.startswith(rule_tables[0].path)]
+    assert (shuffled_rows(facts.rows), rule_tables[0].read().count()) == (0, 12 * 6)
+    assert facts.sorted_from_parts > 12
+
+
+def test_each_of_many_rule_sets_still_stores_its_whole_fact(spark, rule_tables):
+    rule_sets = local_frame(spark, [(number, None, None, 20_000.0 + number / 999) for number in range(30)], RULE_SETS)
+    report = rebuild_with_rules(star_of(spark, BOUNDARY_LINES).lines, rule_sets, *rule_tables)
+    assert column_by(report, "rule_set_id", "sale_count") == dict.fromkeys(range(30), 6)
+
+
 def test_any_number_of_alike_rule_sets_share_their_facts(spark, rule_tables):
     kinds = [(None, None, None), (9.0, math.nan, None), (None, None, 3000.0)]
     rule_sets = local_frame(spark, [(number, *kinds[number % 3]) for number in range(10_001)], RULE_SETS)
