@@ -138,8 +138,9 @@ def _classes(signatures: DataFrame, texts: DataFrame, scheme: MinHashScheme, wor
     profiles = signatures.join(_shareable(remaining, sets, workspace), "doc_id")
     profiles = workspace.store(profiles.where(f"100 * shareable >= {scheme.percent} * n_shingles"))
     sets = workspace.supersede(sets, _among(sets, profiles))
+    remaining = workspace.supersede(remaining, _among(remaining.select("key", "doc_id"), profiles))
     for nearest_only in (True, False):
-        remaining = _unsettled(_among(remaining, profiles), classes, workspace)
+        remaining = _unsettled(remaining, classes, workspace)
         pairs = workspace.store(_candidates(remaining, profiles, scheme, nearest_only))
         if pairs.isEmpty():
             break

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from deedmart.llm import near_duplicates
 from deedmart.llm.minhash import MinHashScheme
 from deedmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from deedmart.storage.scratch import Workspace
+from tests.builders import recorded_writes, rows_through
 from tests.llm.corpus import by_id, documents, edited, prose, words_of
 
 
@@ -98,3 +100,11 @@ def test_repeated_rows_missing_ids_and_other_columns(spark):
     kept = drop_near_duplicates(docs.withColumn("kept", F.lit("mine"))).orderBy("doc_id")
     assert kept.collect() == [(None, "a b c", "mine"), (2, "a b c", "mine"), (8, None, "mine")]
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
+
+
+def test_bucket_members_are_narrowed_to_the_possible_partners_only_once(spark, monkeypatch):
+    monkeypatch.setattr(Workspace, "release", lambda *frames: None)
+    with recorded_writes() as writes:
+        near_duplicate_classes(documents(spark, borderline_texts()))
+    narrowed = [rows_through(one.rows, r".*Join \[doc_id.*LeftSemi") for one in writes if "key" in one.rows.columns]
+    assert np.count_nonzero(narrowed) == 1
