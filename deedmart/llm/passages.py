@@ -9,30 +9,37 @@ are mostly shared are therefore chained again among themselves, where shorter fr
 exact check follows, on those whose seeds are all shared: no run of `min_words` words survives twice.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmart.llm.chaining import MAX_DROP, Alignment, ExcerptTooShort, Match, align_chain, chain_matches
-from deedmart.llm.columns import SPACE, WORD, bind, text_or_empty
+from deedmart.llm.columns import text_or_empty
 from deedmart.llm.documents import broadcast_if_small, one_row_per_id, spare_name
-from deedmart.llm.partitioned import Record, arrow_schema
+from deedmart.llm.partitioned import Record, arrow_schema, parts_for
+from deedmart.llm.seeds import anchors_by_document, match_seeds, packed_seeds
 from deedmart.llm.words import combine, gram_hashes, offsets_of, portions, split_words
+from deedmart.operators.sizing import fits_broadcast
+from deedmart.session import shuffle_partitions
 from deedmart.storage.scratch import Workspace
 
 PASSAGES = "doc_id bigint, start int, stop int, source_id bigint, source_start int, source_stop int, edits int"
 _SEEDS = "seed bigint, doc_id bigint, at int, is_first boolean"
 _MATCHES = "matches array<struct<at int, source_at int, length int>>"
+_CHAINED = f"""doc_id bigint, stretches array<struct<start int, stop int>>,
+    loose_stretches array<struct<start int, stop int>>, chains array<struct<source_id bigint, {_MATCHES}>>"""
 MARGIN_GROWTH = 32
 # Seeds are matched in waves, by their hash, so that the shuffle files of only one are on disk at a time.
-SEED_WAVES = 4
+SEED_WAVES = 2
+# One part of a wave has at most the seeds of about this much text. A task gets several parts, which evens tasks out.
+PART_BYTES = 4 << 20
+PARTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -64,17 +71,15 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     identified = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     texts = one_row_per_id(identified).select("doc_id", text_or_empty())
     with Workspace(docs.sparkSession) as workspace:
-        anchors = [_anchors(texts, rules, wave, workspace) for wave in range(SEED_WAVES)]
-        chained = workspace.store(_chained(reduce(DataFrame.union, anchors), rules))
-        workspace.release(*anchors)
+        chained = _chained_texts(texts, rules, workspace)
         involved = chained.selectExpr("explode(array_append(chains.source_id, doc_id)) AS doc_id").distinct()
         words = workspace.store(_word_hashes(texts.join(broadcast_if_small(involved), "doc_id", "left_semi")))
         aligned = workspace.store(_aligned(chained, words, rules, workspace))
-        seeds = workspace.store(_open_windows(chained, "loose_stretches", words, aligned, rules.seed_words))
+        seeds = _open_windows(chained, "loose_stretches", words, aligned, rules.seed_words, workspace)
         rechained = workspace.supersede(seeds, _chained(_with_first_occurrence(seeds, workspace), rules))
         realigned = _aligned(rechained, words, rules, workspace)
         aligned = workspace.keep(workspace.store(aligned.union(realigned).distinct()))
-        windows = workspace.store(_open_windows(chained, "stretches", words, aligned, rules.min_words))
+        windows = _open_windows(chained, "stretches", words, aligned, rules.min_words, workspace)
         exact = workspace.keep(workspace.store(_runs(_with_first_occurrence(windows, workspace), rules)))
     return aligned.unionByName(exact)
 
@@ -110,22 +115,26 @@ def words_in(passages: Column) -> Column:
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """The text less the words in any of the spans, which are sorted by their start."""
+    """The text less the words in any of the spans, which are sorted by their start. Null where the spans are."""
 
-    def rest(words: Column) -> Column:
-        def between(start: Column, stop: Column) -> Column:
-            return F.array_join(F.slice(words, start + 1, F.greatest(stop - start, F.lit(0))), "")
+    def after(rest: bytes, words: int) -> bytes:
+        return b"".join(rest.split(None, words)[words:]) if words > 0 else rest
 
-        def skip(done: Column, span: Column) -> Column:
-            kept = F.array_append(done["kept"], between(done["reached"], span["start"]))
-            return F.struct(kept.alias("kept"), F.greatest(done["reached"], span["stop"]).alias("reached"))
+    def cut(rest: bytes, starts: list[int], stops: list[int]) -> bytes:
+        kept, reached = [], 0
+        for start, stop in zip(starts, stops, strict=True):
+            passage_on = after(rest, start - reached)
+            kept.append(rest[: len(rest) - len(passage_on)])
+            rest, reached = after(passage_on, stop - max(start, reached)), max(reached, stop)
+        return b"".join([*kept, rest])
 
-        nothing = F.struct(F.array().cast("array<string>").alias("kept"), F.lit(0).alias("reached"))
-        return F.aggregate(
-            spans, nothing, skip, lambda done: F.concat_ws("", done["kept"], between(done["reached"], F.size(words)))
-        )
+    @F.arrow_udf("binary")
+    def cut_each(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        rows = zip(texts, starts.to_pylist(), stops.to_pylist(), strict=True)
+        return pa.array((cut(own.as_py(), *ends) if own.is_valid else None for own, *ends in rows), pa.binary())
 
-    return bind(F.regexp_extract_all(text, F.lit(f"{SPACE}*{WORD}{SPACE}*"), 0), rest)
+    affected = F.when(spans.isNotNull(), F.make_valid_utf8(text).cast("binary"))
+    return cut_each(affected, spans["start"], spans["stop"]).cast("string")
 
 
 def _seed_batch(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
@@ -136,31 +145,19 @@ def _seed_batch(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -
     return pa.record_batch(columns, ["seed", "doc_id", "at", "is_first"])
 
 
-def _anchors(texts: DataFrame, rules: PassageRules, wave: int, workspace: Workspace) -> DataFrame:
-    """Store the places of one wave's shared seeds, each with that of its first occurrence."""
-    with Workspace(texts.sparkSession) as own:
-        seeds = own.store(_seeds(texts, rules, wave))
-        return workspace.store(_with_first_occurrence(seeds, own).select("doc_id", "at", "source_id", "source_at"))
-
-
-def _seeds(texts: DataFrame, rules: PassageRules, wave: int) -> DataFrame:
-    span = rules.seed_words + rules.seed_window - 1
+def _chained_texts(texts: DataFrame, rules: PassageRules, workspace: Workspace) -> DataFrame:
+    """Store what `_chained` gives for the anchors of all the seeds of `texts`."""
+    schema = arrow_schema(_CHAINED)
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
-            words = split_words(portion["text"])
-            if len(words.codes) < span:
-                continue
-            grams = gram_hashes(words.hashes(), rules.seed_words)
-            rows = np.repeat(np.arange(len(portion)), np.diff(words.offsets))
-            smallest = sliding_window_view(grams, rules.seed_window).argmin(axis=1)
-            inside_a_text = np.flatnonzero(rows[: len(smallest)] == rows[span - 1 :])
-            chosen = inside_a_text + smallest[inside_a_text]
-            chosen = chosen[(np.diff(chosen, prepend=-1) > 0) & (grams[chosen] % SEED_WAVES == wave)]
-            rows = rows[chosen]
-            yield _seed_batch(grams[chosen], portion["doc_id"].to_numpy()[rows], chosen - words.offsets[rows])
+    def chain(block: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_chained_rows(anchors_by_document(block), rules)), schema)
 
-    return texts.mapInArrow(select, _SEEDS)
+    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    parts = max(parts_for(size or 0, SEED_WAVES * PART_BYTES), PARTS_PER_TASK * shuffle_partitions(texts.sparkSession))
+    seeds = partial(packed_seeds, texts, rules.seed_words, rules.seed_window, parts, waves=SEED_WAVES)
+    with Workspace(texts.sparkSession) as own:
+        matched = [own.store(match_seeds(seeds(wave))) for wave in range(SEED_WAVES)]
+        return workspace.store(reduce(DataFrame.union, matched).groupBy("block").applyInArrow(chain, _CHAINED))
 
 
 def _with_first_occurrence(seeds: DataFrame, workspace: Workspace) -> DataFrame:
@@ -175,29 +172,29 @@ def _with_first_occurrence(seeds: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _chained(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """Per document, its `chains` that could grow into a passage, its `stretches` and its `loose_stretches`."""
-    ddl = f"""doc_id bigint, stretches array<struct<start int, stop int>>,
-             loose_stretches array<struct<start int, stop int>>,
-             chains array<struct<source_id bigint, {_MATCHES}>>"""
-    schema = arrow_schema(ddl)
+    schema = arrow_schema(_CHAINED)
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fields = np.array([field.to_numpy() for field in batch["anchors"].flatten().flatten()])
             by_document = np.split(fields, offsets_of(batch["anchors"].value_lengths())[1:-1], axis=1)
-            rows = (
-                {
-                    "doc_id": doc_id,
-                    "stretches": _stretches(own[0], rules),
-                    "loose_stretches": _loose_stretches(own[0], rules),
-                    "chains": list(_chains(doc_id, own, rules)),
-                }
-                for doc_id, own in zip(batch["doc_id"].to_pylist(), by_document, strict=True)
-            )
-            wanted = [row for row in rows if row["stretches"] or row["loose_stretches"] or row["chains"]]
-            yield pa.RecordBatch.from_pylist(wanted, schema)
+            rows = _chained_rows(zip(batch["doc_id"].to_pylist(), by_document, strict=True), rules)
+            yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     listed = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("anchors"))
-    return listed.where("size(anchors) > 1").mapInArrow(chain, ddl)
+    return listed.where("size(anchors) > 1").mapInArrow(chain, _CHAINED)
+
+
+def _chained_rows(documents: Iterable[tuple[int, np.ndarray]], rules: PassageRules) -> Iterator[Record]:
+    for doc_id, anchors in documents:
+        if anchors.shape[1] > 1:
+            found = {
+                "stretches": _stretches(anchors[0], rules),
+                "loose_stretches": _loose_stretches(anchors[0], rules),
+                "chains": list(_chains(doc_id, anchors, rules)),
+            }
+            if any(found.values()):
+                yield {"doc_id": doc_id} | found
 
 
 def _stretches(positions: np.ndarray, rules: PassageRules) -> list[tuple[int, int]]:
@@ -255,11 +252,18 @@ def _word_hashes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(hashed, "doc_id bigint, words array<int>")
 
 
+def _words_of(words: DataFrame, doc_ids: DataFrame, workspace: Workspace) -> DataFrame:
+    """`words` for a join on `doc_ids`. If those are few, the other documents are left out before it shuffles them."""
+    wanted = workspace.store(doc_ids.toDF("doc_id"))
+    return words.join(F.broadcast(wanted), "doc_id", "left_semi") if fits_broadcast(wanted) else words
+
+
 def _aligned(chained: DataFrame, words: DataFrame, rules: PassageRules, workspace: Workspace) -> DataFrame:
     """Align every chain, and again with a wider margin for as long as it grows to the edge of its excerpts."""
     chains, margin, found = chained.select("doc_id", F.inline("chains")), rules.min_words, []
     while not found or not chains.isEmpty():
-        tried = workspace.store(_aligned_within(margin, chains, words, rules))
+        own_words = _words_of(words, chains.selectExpr("explode(array(doc_id, source_id))"), workspace)
+        tried = workspace.store(_aligned_within(margin, chains, own_words, rules))
         found.append(tried.where("matches IS NULL").drop("matches"))
         chains = tried.where("matches IS NOT NULL").select("doc_id", "source_id", "matches")
         margin *= MARGIN_GROWTH
@@ -327,8 +331,10 @@ def _passages_in(
                     yield part
 
 
-def _open_windows(chained: DataFrame, column: str, words: DataFrame, aligned: DataFrame, size: int) -> DataFrame:
-    """As seeds, all runs of `size` words that lie in a stretch of `column` and are not wholly in aligned passages."""
+def _open_windows(
+    chained: DataFrame, column: str, words: DataFrame, aligned: DataFrame, size: int, workspace: Workspace
+) -> DataFrame:
+    """Store as seeds all runs of `size` words that lie in a stretch of `column` and not wholly in aligned passages."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -345,7 +351,8 @@ def _open_windows(chained: DataFrame, column: str, words: DataFrame, aligned: Da
 
     found = aligned.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     stretches = chained.select("doc_id", F.col(column).alias("stretches")).where("size(stretches) > 0")
-    return stretches.join(words, "doc_id").join(found, "doc_id", "left").mapInArrow(windows, _SEEDS)
+    spelled = stretches.join(_words_of(words, stretches.select("doc_id"), workspace), "doc_id")
+    return workspace.store(spelled.join(found, "doc_id", "left").mapInArrow(windows, _SEEDS))
 
 
 def _runs(windows: DataFrame, rules: PassageRules) -> DataFrame:
