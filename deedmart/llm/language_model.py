@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from deedmart.llm import partitioned
 from deedmart.llm.columns import text_or_empty
 from deedmart.llm.partitioned import PARTITION, SUMS, TABLE, Record, look_up, merge_sums, pack, partial_sums, unpack
-from deedmart.llm.words import offsets_of, portions, split_words
+from deedmart.llm.words import offsets_of, portions, scramble, split_words
 from deedmart.storage.scratch import Workspace
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
 RELIABLE_COUNT = 5
 BYTES_PER_TOKEN = 5
+# Contexts of several tokens get their backoff weights in waves, so that the shuffle files of only one are on disk.
+BACKOFF_WAVES = 3
 # What the baseline, a unigram model, adds to every count.
 BASE_PSEUDOCOUNT = 0.1
 
@@ -114,8 +116,12 @@ class KatzModel:
             estimator = _estimator(counts, order, tokens, documents)
             ngrams = counts.drop("tally")
             for length in range(2, order + 1):
-                backoffs = workspace.store(_backoffs(counts, ngrams, parts, length, estimator), PARTITION)
-                ngrams = ngrams.union(backoffs)
+                waves = BACKOFF_WAVES if length > 2 else 1
+                backoffs = [
+                    workspace.store(_backoffs(counts, ngrams, parts, length, estimator, wave, waves), PARTITION)
+                    for wave in range(waves)
+                ]
+                ngrams = reduce(DataFrame.union, backoffs, ngrams)
             ngrams = workspace.keep(workspace.store(ngrams, PARTITION))
         return cls(order, estimator, vocabulary, ngrams, parts, task_tokens)
 
@@ -277,17 +283,24 @@ def _estimator(counts: DataFrame, order: int, tokens: int, documents: int) -> Es
     return Estimator(tokens, documents, int(tallies[0].sum()), tallies[:, :-1])
 
 
-def _backoffs(counts: DataFrame, ngrams: DataFrame, parts: int, length: int, estimator: Estimator) -> DataFrame:
-    """The backoff weights of the contexts of the n-grams of one length. `ngrams` has those of shorter contexts."""
+def _backoffs(
+    counts: DataFrame, ngrams: DataFrame, parts: int, length: int, estimator: Estimator, wave: int, waves: int
+) -> DataFrame:
+    """The backoff weights of one wave of the contexts of `length` - 1 tokens. `ngrams` has those of shorter ones."""
+
+    def in_wave(grams: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(scramble(grams[-2].view(np.uint64)) % waves == wave)
 
     def end_to_end(block: Record) -> np.ndarray:
         """A partition's n-grams as one text, in which the shorter model can then score each one's last token."""
-        return partitioned.unpack_keys(block["keys"]).T.ravel()
+        grams = partitioned.unpack_keys(block["keys"])
+        return grams.take(in_wave(grams), axis=1).T.ravel()
 
     def sum_by_context(block: Record, tokens: np.ndarray, found: list[np.ndarray]) -> Iterator[Record]:
         totals = estimator.as_context(tokens, found[-1][0])[length - 2 :: length]
         shorter = estimator.probabilities(tokens, found)[length - 1 :: length]
-        kept = estimator.discounted(length, unpack(block["values"], np.float64)[0])
+        seen = unpack(block["values"], np.float64)[0, in_wave(partitioned.unpack_keys(block["keys"]))]
+        kept = estimator.discounted(length, seen)
         contexts = tokens.reshape(-1, length).T[:-1]
         return partial_sums(contexts, np.vstack([np.ones(len(kept)), totals, kept, shorter]), parts)
 

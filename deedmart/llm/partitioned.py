@@ -178,6 +178,7 @@ def look_up(
 
     `keys_of` gives a row's keys, one matrix per width. `finish` gets the row and a matrix of `fields` values for
     each, and returns rows of `ddl`. A row of `table` gives its keys' values from number `field` on. Others are 0.
+    Several rows of a partition may give the same fields, for different keys.
     """
     request_ddl = "width int, part int, block bigint, keys binary"
     answer_ddl = "block bigint, width int, part int, values binary"
@@ -205,7 +206,7 @@ def look_up(
             # A key that is absent gets place -1, where a zero is put.
             places = pd.Index(own).get_indexer(wanted)
             for field, values in enumerate(unpack(row["values"], np.float64), row["field"]):
-                found[field] = np.append(values, 0)[places]
+                found[field] += np.append(values, 0)[places]
         answers = [pack(found[:, start:stop]) for start, stop in pairwise(bounds[: len(requests) + 1])]
         return requests.select(["block", "width", "part"]).append_column("values", pa.array(answers, pa.binary()))
 

@@ -127,3 +127,11 @@ def test_keys_too_wide_for_one_integer_are_still_summed_exactly():
         found = map(tuple, partitioned.unpack_keys(row["keys"]).T)
         sums.update(dict(zip(found, partitioned.unpack(row["values"], np.float64)[0], strict=True)))
     assert sums == Counter(map(tuple, keys.T))
+
+
+def test_long_contexts_are_weighed_in_waves_and_each_just_once(spark):
+    texts = zipf_texts(60, 5)
+    weighed = KatzModel.fit(documents(spark, texts)).ngrams.where("width = 2 AND field = 1").collect()
+    sizes = [partitioned.unpack_keys(row["keys"]).shape[1] for row in weighed]
+    assert sum(sizes) == sum(len(history) == 2 for history in TextbookKatz(texts, 3, 1).followers)
+    assert max(sizes) < 0.6 * sum(sizes)
