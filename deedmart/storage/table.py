@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedmart.errors import MissingInputError
-from deedmart.session import local_frame, unless_set
+from deedmart.session import local_frame
 from deedmart.storage.files import Files
 
 WHOLE = "whole"
 _PART_COLUMN = "table_part"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # A task writes to this many parts at once, and holds one row group of each in memory.
 MAX_OPEN_PARTS = 16
 ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -26,8 +27,11 @@ ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 def write_parts(rows: DataFrame, column: str, folder: str) -> None:
     """Write a subfolder for each value of `column`. Only a task that meets too many values sorts its rows for that."""
-    with unless_set(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_PARTS + 1)}):
-        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
+    settings = rows.sparkSession.conf
+    # The setting stays: taking it back would break a write that another thread has already planned without a sort.
+    if settings.get(_OPEN_FILES, None) is None:
+        settings.set(_OPEN_FILES, str(MAX_OPEN_PARTS + 1))
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
 
 
 @dataclass(frozen=True)
