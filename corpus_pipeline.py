@@ -15,11 +15,13 @@ from deedmart.llm.mixing import plan_mix, repeating_weights
 from deedmart.llm.near_duplicates import drop_near_duplicates
 from deedmart.llm.passages import remove_repeated_passages
 from deedmart.llm.queries import SOURCE_WEIGHTS, TOKENIZER, trained_lexicon
+from deedmart.session import limit_arrow_batches
 from deedmart.storage.scratch import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the folder's labels rejects. Null and empty texts stay."""
+    limit_arrow_batches(spark)
     score = spare_name("score")
     scored = toxicity.score_toxicity(docs, trained_lexicon(spark, docs, sf_dir), score)
     return scored.where(F.col(score) < toxicity.THRESHOLD).drop(score)
@@ -27,11 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id. Texts without words all stay."""
+    limit_arrow_batches(spark)
     return with_columns_of(docs, drop_near_duplicates(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each repeated passage in its first document only. A document that this leaves empty goes."""
+    limit_arrow_batches(spark)
     passages = spare_name("passages")
     cleaned = remove_repeated_passages(docs, passages=passages)
     return with_columns_of(docs, _recounted(cleaned.where((F.size(passages) == 0) | (F.col("text") != ""))))
@@ -39,11 +43,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the sources to their weights. A document comes, under its own id, once per epoch that has it."""
+    limit_arrow_batches(spark)
     return with_columns_of(docs, _recounted(plan_mix(docs, repeating_weights(SOURCE_WEIGHTS)).documents()))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token `ids`, their number `n_tokens`, and the text `decoded` from them."""
+    limit_arrow_batches(spark)
     return bpe.encode(docs, bpe.WordBpe(bpe.tokenizer_path(TOKENIZER)), decoded=True)
 
 

@@ -10,7 +10,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -28,7 +28,9 @@ from deedmart.llm.columns import text_or_empty
 from deedmart.llm.documents import quoted_columns
 from deedmart.llm.words import offsets_of, portions
 
-CACHED_WORDS = 1 << 19
+# The most memory in which an encoder remembers recent words, and what Python needs for one besides its content.
+CACHE_BYTES = 96 << 20
+ENTRY_BYTES = 128
 TEXTS_PER_STEP = 256
 
 # Stands for a symbol that has been absorbed, and for what lies beyond both ends of a fragment.
@@ -54,6 +56,26 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if byte in printable else next(substitutes)) for byte in range(256)]
 
 
+class _Recent(dict):
+    """The results of a function within `max_bytes`. Those not asked for while half of that fills up are forgotten."""
+
+    def __init__(self, function: Callable[..., bytes], max_bytes: int):
+        self._function, self._older = function, {}
+        self._room = self._half = max_bytes // 2
+
+    def __missing__(self, key: str | bytes) -> bytes:
+        result = self._older.pop(key, None)
+        if result is None:
+            result = self._function(key)
+        if self._room <= 0:
+            self._older.clear()
+            self._older, self._room = self.copy(), self._half
+            self.clear()
+        self._room -= ENTRY_BYTES + len(key) + len(result)
+        self[key] = result
+        return result
+
+
 class WordBpe:
     """A lower-casing byte-level BPE vocabulary with word ends, read from a JSON file of the tokenizers library."""
 
@@ -124,26 +146,33 @@ class WordBpe:
 
     @cached_property
     def encoder(self) -> Callable[[str], bytes]:
+        """A `new_encoder` that lasts as long as this vocabulary."""
+        return self.new_encoder()
+
+    def new_encoder(self, cache_bytes: int = CACHE_BYTES) -> Callable[[str], bytes]:
         """A function from a text to its ids as little-endian 32-bit integers, which remembers recent words."""
 
-        @lru_cache(CACHED_WORDS)
         def word_ids(word: str) -> bytes:
             ids = []
             for fragment in self.fragments(word):
                 ids += self.merge(fragment)
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        @lru_cache(CACHED_WORDS // 2)
         def run_ids(run: bytes) -> bytes:
-            encoded = []
-            for part in self._special_pattern.split(run.decode()):
+            encoded, whole = [], run.decode()
+            for part in self._special_pattern.split(whole):
                 if part in self._special:
                     encoded.append(struct.pack("<I", self._special[part]))
-                else:
-                    encoded += map(word_ids, self._words(part))
+                    continue
+                for word in self._words(part):
+                    # A word of the letters a to z is encoded like a run of just that word, and shares its entry.
+                    key = word.encode() if word.isascii() and word.isalpha() and not special_words else word
+                    encoded.append(word_ids(word) if word == whole else known(key))
             return b"".join(encoded)
 
-        return lambda text: b"".join(map(run_ids, text.encode().split()))
+        special_words = any(map(str.isalpha, self._special))
+        known = _Recent(lambda key: run_ids(key) if isinstance(key, bytes) else word_ids(key), cache_bytes).__getitem__
+        return lambda text: b"".join(map(known, text.encode().split()))
 
     def _words(self, run: str) -> list[str]:
         """Normalise and split a run of text. Beyond Latin, that takes the file format's own Unicode tables."""
@@ -163,11 +192,11 @@ def encode(docs: DataFrame, vocabulary: WordBpe, packed: bool = False, decoded:
     added = StructType().add("ids", BinaryType() if packed else ArrayType(IntegerType())).add("n_tokens", LongType())
     if decoded:
         added.add("decoded", StringType())
-    # A worker keeps a broadcast value from task to task, and with it the words that it remembers.
+    # A worker keeps a broadcast value from task to task, even into later jobs. So each task has its own encoder.
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, spellings = shared.value.encoder, pa.array([*shared.value.tokens, None], pa.string())
+        encode_text, spellings = shared.value.new_encoder(), pa.array([*shared.value.tokens, None], pa.string())
         for portion in portions(batches):
             encoded = [encode_text(text) for text in portion["text"].to_pylist()]
             lengths = [len(ids) // 4 for ids in encoded]

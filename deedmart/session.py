@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 MAX_GROUP_ROWS = "spark.deedmart.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.deedmart.maxBroadcastBytes"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -46,6 +47,15 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = 10_000_000) -> None:
+    """Hand rows to Python in batches of about `max_bytes`, unless the session has made its own choice.
+
+    A task holds several copies of a batch outside the heap. The setting stays, because frames are computed later.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(max_bytes))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
