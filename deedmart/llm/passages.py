@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from deedmart.llm.chaining import MAX_DROP, Alignment, ExcerptTooShort, Match, align_chain, chain_matches
 from deedmart.llm.columns import text_or_empty
 from deedmart.llm.documents import broadcast_if_small, one_row_per_id, spare_name
-from deedmart.llm.partitioned import Record, arrow_schema, parts_for
-from deedmart.llm.seeds import anchors_by_document, match_seeds, packed_seeds
+from deedmart.llm.partitioned import Record, arrow_schema
+from deedmart.llm.seeds import anchors_by_document, match_seeds, packed_seeds, seed_layout
 from deedmart.llm.words import combine, gram_hashes, offsets_of, portions, split_words
 from deedmart.operators.sizing import fits_broadcast
 from deedmart.session import shuffle_partitions
@@ -37,9 +37,6 @@ _CHAINED = f"""doc_id bigint, stretches array<struct<start int, stop int>>,
 MARGIN_GROWTH = 32
 # Seeds are matched in waves, by their hash, so that the shuffle files of only one are on disk at a time.
 SEED_WAVES = 2
-# One part of a wave has at most the seeds of about this much text. A task gets several parts, which evens tasks out.
-PART_BYTES = 4 << 20
-PARTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -152,11 +149,12 @@ def _chained_texts(texts: DataFrame, rules: PassageRules, workspace: Workspace)
     def chain(block: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_chained_rows(anchors_by_document(block), rules)), schema)
 
-    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    parts = max(parts_for(size or 0, SEED_WAVES * PART_BYTES), PARTS_PER_TASK * shuffle_partitions(texts.sparkSession))
-    seeds = partial(packed_seeds, texts, rules.seed_words, rules.seed_window, parts, waves=SEED_WAVES)
+    sizes = texts.select(F.octet_length("text").alias("size"), F.spark_partition_id().alias("reader"))
+    size, readers = sizes.agg(F.sum("size"), F.count_distinct("reader")).first()
+    parts, block_bytes = seed_layout(size or 0, readers, shuffle_partitions(texts.sparkSession), SEED_WAVES)
+    seeds = partial(packed_seeds, texts, rules.seed_words, rules.seed_window, parts, block_bytes=block_bytes)
     with Workspace(texts.sparkSession) as own:
-        matched = [own.store(match_seeds(seeds(wave))) for wave in range(SEED_WAVES)]
+        matched = [own.store(match_seeds(seeds(wave, SEED_WAVES))) for wave in range(SEED_WAVES)]
         return workspace.store(reduce(DataFrame.union, matched).groupBy("block").applyInArrow(chain, _CHAINED))
 
 

@@ -13,13 +13,40 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from deedmart.llm.words import gram_hashes, offsets_of, portions, split_words
+from deedmart.llm.partitioned import parts_for
+from deedmart.llm.words import PORTION_BYTES, gram_hashes, offsets_of, portions, split_words
+
+# One part of a wave has at most the seeds of about this much text. A task gets several parts, which evens tasks out.
+PART_BYTES = 4 << 20
+PARTS_PER_TASK = 8
+# A block makes a row for every part, so it should have this much text for each, as far as a task can hold it.
+ROW_BYTES = 4 << 10
+MAX_BLOCK_BYTES = 8 << 20
 
 _SEED = np.dtype([("seed", "<u8"), ("at", "<i4"), ("doc_id", "<i8")])
 _ANCHOR = np.dtype([("at", "<i4"), ("doc_id", "<i8"), ("source_at", "<i4"), ("source_id", "<i8")])
 
 
-def packed_seeds(texts: DataFrame, size: int, window: int, parts: int, wave: int = 0, waves: int = 1) -> DataFrame:
+def seed_layout(text_bytes: int, readers: int, matchers: int, waves: int) -> tuple[int, int]:
+    """The number of parts and the bytes of a block, for text that so many tasks read and so many match.
+
+    The two are chosen together. Otherwise both blocks and parts would grow in number with the corpus or the cluster,
+    and rows with their product, until each held a single seed.
+    """
+    usual_block = min(text_bytes // max(readers, 1), PORTION_BYTES)
+    parts = max(parts_for(text_bytes, waves * PART_BYTES), min(PARTS_PER_TASK * matchers, usual_block // ROW_BYTES))
+    return parts, min(max(parts * ROW_BYTES, PORTION_BYTES), MAX_BLOCK_BYTES)
+
+
+def packed_seeds(
+    texts: DataFrame,
+    size: int,
+    window: int,
+    parts: int,
+    wave: int = 0,
+    waves: int = 1,
+    block_bytes: int = PORTION_BYTES,
+) -> DataFrame:
     """One wave of the runs of `size` words that are the smallest of `window` in a row, by `block` and `part`.
 
     `seeds` has the places that are sent, and `held` the others, anchored to their first occurrence in the block.
@@ -27,7 +54,7 @@ def packed_seeds(texts: DataFrame, size: int, window: int, parts: int, wave: int
     span = size + window - 1
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
+        for portion in portions(batches, block_bytes):
             words, doc_ids = split_words(portion["text"]), portion["doc_id"].to_numpy()
             if len(words.codes) < span:
                 continue

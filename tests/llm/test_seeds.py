@@ -3,9 +3,10 @@
 from collections import defaultdict
 
 import pyarrow.compute as pc
+import pytest
 
 from deedmart.llm.passages import repeated_passages
-from deedmart.llm.seeds import anchors_by_document, match_seeds, packed_seeds
+from deedmart.llm.seeds import anchors_by_document, match_seeds, packed_seeds, seed_layout
 from deedmart.storage.scratch import Workspace
 from tests.builders import recorded_writes, shuffled_rows
 from tests.llm.corpus import documents, prose
@@ -34,3 +35,20 @@ def test_seeds_are_not_shuffled_one_to_a_row(spark, monkeypatch):
     with recorded_writes() as writes:
         assert repeated_passages(documents(spark, [" ".join(prose(2000, seed)) for seed in range(10)])).isEmpty()
     assert sum(shuffled_rows(write.rows) for write in writes[:3]) < 1000
+
+
+def test_copies_in_many_small_partitions_do_not_multiply_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(Workspace, "release", lambda *frames: None)
+    copies = documents(spark, [" ".join(prose(200, 1))] * 12).repartition(12)
+    with recorded_writes() as writes:
+        found = repeated_passages(copies).select("doc_id", "start", "stop", "source_id")
+    assert sorted(found.collect()) == [(doc_id, 0, 200, 0) for doc_id in range(1, 12)]
+    assert sum(spark.read.parquet(write.path).count() for write in writes[:2]) <= 2 * 12
+
+
+@pytest.mark.parametrize("megabytes", [10, 100, 1000, 10_000])
+def test_rows_of_seeds_grow_no_faster_than_the_text(megabytes):
+    size, tasks = megabytes << 20, max(200, megabytes // 16)
+    parts, block_bytes = seed_layout(size, tasks, tasks, waves=2)
+    assert parts * max(tasks, size // block_bytes) <= 256 * megabytes
+    assert size / parts <= 8 << 20
