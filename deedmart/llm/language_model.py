@@ -5,14 +5,15 @@ to the words not seen there, in proportion to their probability in the next shor
 that makes the context's probabilities sum to exactly one. What single words free is shared equally among the
 words never seen, whose number is estimated from the rarest ones; so gibberish does not pass for likely text.
 
-Texts are packed into blocks of about `task_tokens` tokens. A block fetches the entries of its distinct n-grams from
-the partitions that hold them, then evaluates every token. Blocks and tables are stored in buckets, so only
-questions and answers are shuffled. Neither vocabulary nor counts are ever collected.
+Texts are packed into blocks of about `task_tokens` tokens. A block fetches the counts of its distinct n-grams from
+the partitions that hold them and evaluates every token, then fetches the weights of just those contexts from which
+it backed off. Blocks and tables are stored in buckets, so that little but questions and answers is shuffled. Neither
+vocabulary nor counts are ever collected.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -23,8 +24,22 @@ from pyspark.sql import functions as F
 
 from deedmart.llm import partitioned
 from deedmart.llm.columns import text_or_empty
-from deedmart.llm.partitioned import PARTITION, SUMS, TABLE, Record, look_up, merge_sums, pack, partial_sums, unpack
-from deedmart.llm.words import offsets_of, portions, scramble, split_words
+from deedmart.llm.partitioned import (
+    PARTITION,
+    SUMS,
+    TABLE,
+    Record,
+    columns,
+    look_up,
+    merge_sums,
+    narrowed,
+    pack,
+    partial_sums,
+    table_row,
+    unpack,
+    unpack_keys,
+)
+from deedmart.llm.words import combine, offsets_of, portions, split_words
 from deedmart.storage.scratch import Workspace
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
@@ -37,8 +52,14 @@ BASE_PSEUDOCOUNT = 0.1
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _DOCUMENTS = "doc_ids array<bigint>, lengths array<bigint>"
-# An n-gram's values: its count and, as a context, its backoff weight and what is added to its count to free mass.
-_FIELDS = 3
+# A block's scores before backoff weights and, by length, the `contexts` that need one and the texts that own them.
+_UNWEIGHTED = """block bigint, doc_id array<bigint>, n_tokens array<bigint>, n_known array<bigint>,
+    base_score array<double>, score array<double>, contexts array<binary>, owners array<binary>,
+    tokens bigint, backoffs bigint"""
+# An n-gram's fields: its count and, as a context, its backoff weight and what is added to its count to free mass.
+_COUNT, _WEIGHT, _SPARE = range(3)
+# The one field of the vocabulary.
+_ID = 0
 
 
 @dataclass(frozen=True)
@@ -70,35 +91,49 @@ class Estimator:
         once, twice = self.tallies[0][1:3]
         return max(1.0, once * (once - 1) / (2 * (twice + 1)))
 
-    def as_context(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often the n-grams that end in these tokens are followed by anything."""
-        return np.where(tokens == START, self.documents, counts)
+    def of_words(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities, without context, of words seen so often or never."""
+        freed = (self.tallies[0] * np.arange(RELIABLE_COUNT + 2) * (1 - self.discounts(1))).sum()
+        masses = np.where(counts > 0, self.discounted(1, counts), (freed or 1) / self.unseen_words)
+        return masses / (self.tokens + (freed == 0))
 
-    def probabilities(self, tokens: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
-        """Each token's probability after those before it, given the values of the n-grams that end there."""
-        order, counts = len(found), found[-1][0]
-        if order == 1:
-            freed = (self.tallies[0] * np.arange(RELIABLE_COUNT + 2) * (1 - self.discounts(1))).sum()
-            masses = np.where(counts > 0, self.discounted(1, counts), (freed or 1) / self.unseen_words)
-            return masses / (self.tokens + (freed == 0))
-        context_counts, backoffs, spare = found[-2]
-        totals = np.roll(self.as_context(tokens, context_counts) + spare, 1)
-        weights = np.roll(np.where(backoffs > 0, backoffs, 1), 1)
-        backed_off = weights * self.probabilities(tokens, found[:-1])
-        return np.where(counts > 0, self.discounted(order, counts) / np.maximum(totals, 1), backed_off)
+    def in_context(self, order: int, counts: np.ndarray, previous: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The probabilities of n-grams seen so often, given their contexts' last tokens, counts and spares."""
+        totals = np.where(previous == START, float(self.documents), contexts[0]) + contexts[1]
+        return self.discounted(order, counts) / np.maximum(totals, 1)
+
+    def probabilities(self, tokens: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each token's probability in the longest context that has seen it, before any backoff weight.
+
+        `found` has the counts and spares of the n-grams that end at each token. The list says, for each length of
+        context from 1, which tokens backed off from it.
+        """
+        probabilities, places, backed_off = np.ones(len(tokens)), np.flatnonzero(tokens != START), []
+        for order in range(len(found), 1, -1):
+            counts, before = found[order - 1][0][places], places - 1
+            probabilities[places] = self.in_context(order, counts, tokens[before], columns(found[order - 2], before))
+            backed_off.insert(0, places := places[counts == 0])
+        probabilities[places] = self.of_words(found[0][0][places])
+        return probabilities, backed_off
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. `vocabulary` and `ngrams` are stored tables of `parts` partitions per n-gram length."""
+    """A fitted model. `vocabulary`, `counts` and `weights` are stored tables of `parts` partitions per key length."""
 
     order: int
     estimator: Estimator
     vocabulary: DataFrame
-    ngrams: DataFrame
+    counts: DataFrame
+    weights: DataFrame
     parts: int
     task_tokens: int
 
+    @property
+    def ngrams(self) -> DataFrame:
+        """All fields of all n-grams, as one table."""
+        return self.counts.union(self.weights)
+
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, min_long_count: int = 1, task_tokens: int = 1_000_000) -> Self:
         """Count all of `docs`. A text's tokens are its words, with A to Z in lower case, and then an end.
@@ -107,23 +142,29 @@ class KatzModel:
         and leaves their mass to the backoff. Without documents, every token is unknown.
         """
         with Workspace(docs.sparkSession) as workspace:
-            blocks = workspace.store(_blocks(docs, task_tokens), ["block"])
+            store = partial(workspace.store, bucket_by=PARTITION)
+            blocks = workspace.store(_blocks(docs, order, task_tokens), ["block"])
             tokens, documents = blocks.agg(F.sum("n_tokens"), F.sum(F.size("lengths"))).fillna(0).first()
             parts = partitioned.parts_for(tokens, task_tokens)
-            vocabulary = workspace.keep(workspace.store(_vocabulary(blocks, parts), PARTITION))
-            counts = workspace.store(_counts(blocks, vocabulary, parts, order, min_long_count), PARTITION)
-            workspace.release(blocks)
-            estimator = _estimator(counts, order, tokens, documents)
-            ngrams = counts.drop("tally")
+            vocabulary = workspace.keep(store(_vocabulary(blocks, parts)))
+            ids = workspace.store(_word_ids(blocks, vocabulary, parts), ["block"])
+            encoded = blocks.join(ids, "block").select("ids", "codes")
+            counted = {length: store(_counts(encoded, parts, length)) for length in range(order, 0, -1)}
+            workspace.release(blocks, ids)
+            estimator = _estimator(reduce(DataFrame.union, counted.values()), order, tokens, documents)
+
+            counts, backoffs = store(_frequent(counted[1], 1)), []
             for length in range(2, order + 1):
-                waves = BACKOFF_WAVES if length > 2 else 1
-                backoffs = [
-                    workspace.store(_backoffs(counts, ngrams, parts, length, estimator, wave, waves), PARTITION)
-                    for wave in range(waves)
-                ]
-                ngrams = reduce(DataFrame.union, backoffs, ngrams)
-            ngrams = workspace.keep(workspace.store(ngrams, PARTITION))
-        return cls(order, estimator, vocabulary, ngrams, parts, task_tokens)
+                least, shorter = min_long_count if length > 2 else 1, counts
+                waves = [counted[length].where(F.col("wave") == wave) for wave in range(_waves(length))]
+                weighed = [store(_backoffs(own, shorter, parts, length, least, estimator)) for own in waves]
+                spares = [own.where(F.col("field") == _SPARE) for own in weighed]
+                counts = store(reduce(DataFrame.union, [shorter, _frequent(counted[length], least), *spares]))
+                workspace.release(shorter, counted[length])
+                backoffs += weighed
+            weights = store(reduce(DataFrame.union, backoffs or [counts]).where(F.col("field") == _WEIGHT))
+            counts, weights = workspace.keep(counts), workspace.keep(weights)
+        return cls(order, estimator, vocabulary, counts, weights, parts, task_tokens)
 
     def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """One row of `SCORES` for every row of `docs`, repeated rows and null ids included.
@@ -132,55 +173,94 @@ class KatzModel:
         `n_known` counts the tokens seen in training. A null text is empty, and so has just the end token. The blocks
         are scored in `waves`, so that the shuffle files of only one are on disk at a time.
         """
-        order, estimator = self.order, self.estimator
+        with Workspace(docs.sparkSession) as workspace:
+            blocks = workspace.store(_blocks(docs, self.order, self.task_tokens), ["block"])
+            ids = workspace.store(_word_ids(blocks, self.vocabulary, self.parts), ["block"])
+            encoded = workspace.store(blocks.drop("words").join(ids, "block"), ["block"])
+            workspace.release(blocks, ids)
+            stored = [workspace.store(self._unweighted(own)) for own in _in_waves(encoded, waves)]
+            workspace.release(encoded)
+            unweighted = reduce(DataFrame.union, stored)
+            backoffs, tokens = unweighted.agg(F.sum("backoffs"), F.sum("tokens")).first()
+            needed = min(waves, partitioned.parts_for(waves * (backoffs or 0), tokens or 1))
+            scores = [workspace.keep(workspace.store(self._weighted(own))) for own in _in_waves(unweighted, needed)]
+        return reduce(DataFrame.union, scores)
 
-        def with_tokens(block: Record, tokens: np.ndarray) -> list[Record]:
-            return [block | {"tokens": pack(tokens[None])}]
-
-        def evaluate(block: Record, tokens: np.ndarray, found: list[np.ndarray]) -> Iterator[Record]:
-            counts, is_scored = found[0][0], tokens != START
-            base_total = estimator.tokens + BASE_PSEUDOCOUNT * (estimator.distinct_tokens + 1)
-            per_token = {
-                "n_tokens": is_scored.astype(np.int64),
-                "n_known": (counts > 0).astype(np.int64),
-                "base_score": np.log10((counts + BASE_PSEUDOCOUNT) / base_total) * is_scored,
-                "score": np.log10(estimator.probabilities(tokens, found)) * is_scored,
+    def _unweighted(self, blocks: DataFrame) -> DataFrame:
+        """A row of `_UNWEIGHTED` for each block."""
+        order, estimator = self.order, self.estimator
+        base_total = estimator.tokens + BASE_PSEUDOCOUNT * (estimator.distinct_tokens + 1)
+
+        def keys_of(block: Record) -> list[np.ndarray]:
+            tokens = _tokens(block)
+            return [unpack(block["ids"]), *(_ngrams(tokens, length) for length in range(2, order + 1))]
+
+        def evaluate(block: Record, keys: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
+            codes, counts = unpack(block["codes"], np.intp)[0], found[0][0]
+            tokens, starts = keys[0][0][codes], offsets_of(np.add(block["lengths"], order))[:-1]
+            base = np.log10((counts + BASE_PSEUDOCOUNT) / base_total)
+            base[START] = 0
+            probabilities, backed_off = estimator.probabilities(tokens, [columns(found[0], codes), *found[1:]])
+            contexts = [columns(_ngrams(tokens, length), places - 1) for length, places in enumerate(backed_off, 1)]
+            yield {
+                "block": block["block"],
+                "doc_id": block["doc_ids"],
+                "n_tokens": np.add(block["lengths"], 1),
+                "n_known": np.add.reduceat((counts > 0).astype(np.int64)[codes], starts),
+                "base_score": np.add.reduceat(base[codes], starts),
+                "score": np.add.reduceat(np.log10(probabilities), starts),
+                "contexts": list(map(pack, contexts)),
+                "owners": [pack(starts.searchsorted(places, "right")[None] - 1) for places in backed_off],
+                "tokens": block["n_tokens"],
+                "backoffs": sum(map(len, backed_off)),
             }
-            starts = offsets_of(np.add(block["lengths"], order))[:-1]
-            sums = [np.add.reduceat(values, starts).tolist() for values in per_token.values()]
-            for row in zip(block["doc_ids"], *sums, strict=True):
-                yield dict(zip(["doc_id", *per_token], row, strict=True))
 
-        with Workspace(docs.sparkSession) as workspace:
-            spelled = workspace.store(_blocks(docs, self.task_tokens), ["block"])
-            ddl = f"block bigint, {_DOCUMENTS}, tokens binary"
-            encoded = _with_word_ids(spelled, self.vocabulary, self.parts, order, with_tokens, ddl)
-            blocks = workspace.store(encoded, ["block"])
-            workspace.release(spelled)
-            scores = []
-            for wave in range(waves):
-                own = blocks.where(F.col("block") % waves == wave)
-                scored = _with_ngrams(
-                    own, self.ngrams, self.parts, order, lambda block: unpack(block["tokens"])[0], evaluate, SCORES
-                )
-                scores.append(workspace.keep(workspace.store(scored)))
-        return reduce(DataFrame.union, scores)
+        return look_up(blocks, self.counts, self.parts, [_COUNT, _SPARE], keys_of, evaluate, _UNWEIGHTED)
+
+    def _weighted(self, unweighted: DataFrame) -> DataFrame:
+        """The `SCORES` of rows of `_UNWEIGHTED`. A context that was never seen weighs 1."""
+        names = partitioned.arrow_schema(SCORES).names
 
+        def contexts_of(block: Record) -> Iterator[np.ndarray]:
+            return map(unpack, block["contexts"])
 
-def _blocks(docs: DataFrame, task_tokens: int) -> DataFrame:
-    """Whole texts packed into blocks: the hashes of a block's distinct `words`, and its text as `codes` into them."""
+        def weigh(block: Record, _: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
+            scores = np.array(block["score"])
+            for owners, (weights,) in zip(block["owners"], found, strict=True):
+                scores += np.bincount(unpack(owners)[0], np.log10(np.where(weights > 0, weights, 1)), len(scores))
+            for row in zip(*map((block | {"score": scores.tolist()}).get, names), strict=True):
+                yield dict(zip(names, row, strict=True))
+
+        return look_up(unweighted, self.weights, self.parts, [_WEIGHT], contexts_of, weigh, SCORES)
+
+
+def _in_waves(blocks: DataFrame, waves: int) -> list[DataFrame]:
+    return [blocks.where(F.col("block") % waves == wave) for wave in range(waves)]
+
+
+def _waves(length: int) -> int:
+    return BACKOFF_WAVES if length > 2 else 1
+
+
+def _blocks(docs: DataFrame, order: int, task_tokens: int) -> DataFrame:
+    """Whole texts packed into blocks: the hashes of a block's distinct `words`, and its text as `codes`.
+
+    Every text has `order` - 1 starts, its words and an end. The codes of the words count from `FIRST_WORD`.
+    """
     ddl = f"{_DOCUMENTS}, n_tokens bigint, words binary, codes binary"
     schema = partitioned.arrow_schema(ddl)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, BYTES_PER_TOKEN * task_tokens):
             words = split_words(portion["text"])
+            markers = np.tile([START] * (order - 1) + [END], len(portion))
+            places = np.column_stack([words.offsets[:-1]] * (order - 1) + [words.offsets[1:]]).ravel()
             block = {
                 "doc_ids": portion["doc_id"].to_pylist(),
                 "lengths": np.diff(words.offsets),
                 "n_tokens": len(words.codes) + len(portion),
-                "words": pack(words.vocabulary[None] >> np.uint64(1)),
-                "codes": pack(words.codes[None].astype(np.int64)),
+                "words": pack((words.vocabulary[None] >> np.uint64(1)).view(np.int64)),
+                "codes": pack(np.insert(words.codes + FIRST_WORD, places, markers)[None]),
             }
             yield pa.RecordBatch.from_pylist([block], schema)
 
@@ -194,85 +274,78 @@ def _vocabulary(blocks: DataFrame, parts: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in partitioned.records(batches):
-            rows = partial_sums(unpack(block["words"]), np.bincount(unpack(block["codes"])[0])[None], parts)
-            yield pa.RecordBatch.from_pylist(list(rows), schema)
+            counts = np.bincount(unpack(block["codes"])[0])[None, FIRST_WORD:]
+            yield pa.RecordBatch.from_pylist(list(partial_sums(unpack(block["words"]), counts, parts)), schema)
 
-    def number(part: int, words: np.ndarray, counts: np.ndarray) -> Record:
-        ids = np.empty_like(counts)
-        ids[0, np.argsort(-counts[0], kind="stable")] = FIRST_WORD + part + parts * np.arange(counts.shape[1])
-        return {"keys": words, "values": ids}
+    def number(part: int, words: np.ndarray, counts: np.ndarray) -> Iterator[Record]:
+        ids = np.empty(words.shape[1], np.int64)
+        ids[np.lexsort([words[0], -counts[0]])] = FIRST_WORD + part + parts * np.arange(len(ids))
+        yield table_row(_ID, words, narrowed(ids))
 
     return merge_sums(blocks.select("words", "codes").mapInArrow(count, SUMS), number)
 
 
-def _with_word_ids(
-    blocks: DataFrame,
-    vocabulary: DataFrame,
-    parts: int,
-    order: int,
-    finish: Callable[[Record, np.ndarray], Iterable[Record]],
-    ddl: str,
-) -> DataFrame:
-    """Call `finish` with each block and its tokens: for every text, `order` - 1 starts, the words and an end."""
-
-    def with_tokens(block: Record, found: list[np.ndarray]) -> Iterable[Record]:
-        lengths, codes = np.array(block["lengths"]), unpack(block["codes"])[0]
-        ends = np.cumsum(lengths + order) - 1
-        tokens = np.full(ends[-1] + 1, START)
-        tokens[ends] = END
-        markers_before = np.repeat(np.arange(1, len(lengths) + 1) * order - 1, lengths)
-        tokens[np.arange(len(codes)) + markers_before] = found[0][0][codes]
-        return finish(block, tokens)
-
-    return look_up(blocks, vocabulary, parts, 1, lambda block: [unpack(block["words"])], with_tokens, ddl)
-
-
-def _ngrams(tokens: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """For each length up to `order`, the n-grams that end at each token."""
-    for length in range(1, order + 1):
-        yield sliding_window_view(np.append(np.full(length - 1, START), tokens), len(tokens))
-
-
-def _with_ngrams(
-    blocks: DataFrame,
-    ngrams: DataFrame,
-    parts: int,
-    order: int,
-    tokens_of: Callable[[Record], np.ndarray],
-    finish: Callable[[Record, np.ndarray, list[np.ndarray]], Iterable[Record]],
-    ddl: str,
-) -> DataFrame:
-    """Call `finish` with each block, its tokens, and the values of the n-grams up to `order` that end at them."""
-    return look_up(
-        blocks,
-        ngrams.where(F.col("width") <= order),
-        parts,
-        _FIELDS,
-        lambda block: _ngrams(tokens_of(block), order),
-        lambda block, found: finish(block, tokens_of(block), found),
-        ddl,
-    )
-
-
-def _counts(blocks: DataFrame, vocabulary: DataFrame, parts: int, order: int, min_long_count: int) -> DataFrame:
-    """The n-grams of all lengths with their counts, and each partition's `tally` of counts."""
-
-    def count(_: Record, tokens: np.ndarray) -> Iterator[Record]:
-        predicted = np.flatnonzero(tokens != START)
-        for grams in _ngrams(tokens, order):
-            yield from partial_sums(grams.take(predicted, axis=1), np.ones((1, len(predicted))), parts)
-
-    def tally(_: int, grams: np.ndarray, counts: np.ndarray) -> Record:
-        beyond = RELIABLE_COUNT + 2
-        kept = np.flatnonzero(counts[0] >= (min_long_count if len(grams) > 2 else 1))
-        return {
-            "keys": grams.take(kept, axis=1),
-            "values": counts.take(kept, axis=1),
-            "tally": np.bincount(np.minimum(counts[0], beyond).astype(np.intp), minlength=beyond + 1),
-        }
-
-    partial = _with_word_ids(blocks, vocabulary, parts, order, count, SUMS)
-    return merge_sums(partial, tally, f"{TABLE}, tally array<bigint>")
+def _word_ids(blocks: DataFrame, vocabulary: DataFrame, parts: int) -> DataFrame:
+    """For each `block`, the `ids` that its codes stand for."""
+
+    def words_of(block: Record) -> list[np.ndarray]:
+        return [unpack(block["words"])]
+
+    def ids_of(block: Record, _: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
+        yield {"block": block["block"], "ids": pack(narrowed(np.append(np.arange(FIRST_WORD), found[0]))[None])}
+
+    spelled = blocks.select("block", "words")
+    return look_up(spelled, vocabulary, parts, [_ID], words_of, ids_of, "block bigint, ids binary")
+
+
+def _tokens(block: Record) -> np.ndarray:
+    return unpack(block["ids"])[0].take(unpack(block["codes"])[0])
+
+
+def _ngrams(tokens: np.ndarray, length: int) -> np.ndarray:
+    """The n-grams that end at each token."""
+    return sliding_window_view(np.append(np.full(length - 1, START, tokens.dtype), tokens), len(tokens))
+
+
+def _counts(blocks: DataFrame, parts: int, length: int) -> DataFrame:
+    """The n-grams of one length with their counts. A row has those of one `wave` of contexts, and their `tally`."""
+    schema = partitioned.arrow_schema(SUMS)
+
+    def counted(block: Record) -> Iterator[Record]:
+        if length == 1:
+            counts = np.bincount(unpack(block["codes"])[0])[None]
+            return partial_sums(unpack(block["ids"])[:, END:], counts[:, END:], parts)
+        tokens = _tokens(block)
+        return partial_sums(columns(_ngrams(tokens, length), np.flatnonzero(tokens != START)), None, parts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in partitioned.records(batches):
+            yield pa.RecordBatch.from_pylist(list(counted(block)), schema)
+
+    def tally(_: int, grams: np.ndarray, sums: np.ndarray) -> Iterator[Record]:
+        beyond, waves = RELIABLE_COUNT + 2, _waves(length)
+        turns = combine(grams[:-1].view(f"u{grams.itemsize}")) % waves if waves > 1 else np.zeros(grams.shape[1])
+        for wave in range(waves):
+            own = np.flatnonzero(turns == wave)
+            counts = sums[0].take(own)
+            seen = np.bincount(np.minimum(counts, beyond), minlength=beyond + 1)
+            yield table_row(_COUNT, columns(grams, own), counts) | {"wave": wave, "tally": seen}
+
+    return merge_sums(blocks.mapInArrow(count, SUMS), tally, f"{TABLE}, wave int, tally array<bigint>")
+
+
+def _frequent(counted: DataFrame, least: int) -> DataFrame:
+    """The table of those of the `_counts` that are at least `least`."""
+    schema, table = partitioned.arrow_schema(TABLE), counted.drop("wave", "tally")
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in partitioned.records(batches):
+            (counts,) = unpack(row["values"])
+            kept = np.flatnonzero(counts >= least)
+            pruned = table_row(_COUNT, columns(unpack_keys(row["keys"]), kept), counts[kept])
+            yield pa.RecordBatch.from_pylist([row | pruned], schema)
+
+    return table.mapInArrow(prune, TABLE) if least > 1 else table
 
 
 def _estimator(counts: DataFrame, order: int, tokens: int, documents: int) -> Estimator:
@@ -284,33 +357,33 @@ def _estimator(counts: DataFrame, order: int, tokens: int, documents: int) -> Es
 
 
 def _backoffs(
-    counts: DataFrame, ngrams: DataFrame, parts: int, length: int, estimator: Estimator, wave: int, waves: int
+    wave: DataFrame, shorter: DataFrame, parts: int, length: int, least: int, estimator: Estimator
 ) -> DataFrame:
-    """The backoff weights of one wave of the contexts of `length` - 1 tokens. `ngrams` has those of shorter ones."""
-
-    def in_wave(grams: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(scramble(grams[-2].view(np.uint64)) % waves == wave)
-
-    def end_to_end(block: Record) -> np.ndarray:
-        """A partition's n-grams as one text, in which the shorter model can then score each one's last token."""
-        grams = partitioned.unpack_keys(block["keys"])
-        return grams.take(in_wave(grams), axis=1).T.ravel()
-
-    def sum_by_context(block: Record, tokens: np.ndarray, found: list[np.ndarray]) -> Iterator[Record]:
-        totals = estimator.as_context(tokens, found[-1][0])[length - 2 :: length]
-        shorter = estimator.probabilities(tokens, found)[length - 1 :: length]
-        seen = unpack(block["values"], np.float64)[0, in_wave(partitioned.unpack_keys(block["keys"]))]
-        kept = estimator.discounted(length, seen)
-        contexts = tokens.reshape(-1, length).T[:-1]
-        return partial_sums(contexts, np.vstack([np.ones(len(kept)), totals, kept, shorter]), parts)
-
-    def normalise(_: int, contexts: np.ndarray, sums: np.ndarray) -> Record:
-        followers, repeated_totals, kept, shorter = sums
-        totals = np.rint(repeated_totals / followers)
+    """The weights and spares of the contexts in one wave of `_counts`, given the counts and spares of `shorter` ones.
+
+    An n-gram less its first token was seen at least as often, so its probability needs no backoff itself.
+    """
+
+    def endings(block: Record) -> list[np.ndarray]:
+        ending = unpack_keys(block["keys"])[1:]
+        return [ending, ending[:-1]] if length > 2 else [ending]
+
+    def sum_by_context(block: Record, _: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
+        grams, (seen,) = unpack_keys(block["keys"]), unpack(block["values"])
+        if length > 2:
+            covered = estimator.in_context(length - 1, found[0][0], grams[-2], found[1])
+        else:
+            covered = estimator.of_words(found[0][0])
+        values = np.vstack([seen, estimator.discounted(length, seen), covered])
+        values[1:, seen < least] = 0
+        return partial_sums(grams[:-1], values, parts)
+
+    def normalise(_: int, contexts: np.ndarray, sums: np.ndarray) -> Iterator[Record]:
+        totals, kept, covered = sums
         # Where every count is reliable, nothing is freed; one more occurrence is then supposed.
         spare = kept >= totals
-        backoffs = (totals + spare - kept) / (totals + spare) / (1 - shorter)
-        return {"keys": contexts, "values": np.vstack([backoffs, spare]), "field": 1}
+        yield table_row(_WEIGHT, contexts, (totals + spare - kept) / (totals + spare) / (1 - covered))
+        yield table_row(_SPARE, columns(contexts, np.flatnonzero(spare)), np.ones(spare.sum(), np.int32))
 
-    own = counts.where(F.col("width") == length).selectExpr("bigint(part) AS block", "keys", "values")
-    return merge_sums(_with_ngrams(own, ngrams, parts, length - 1, end_to_end, sum_by_context, SUMS), normalise)
+    own = wave.selectExpr("bigint(part) AS block", "keys", "values")
+    return merge_sums(look_up(own, shorter, parts, [_COUNT, _SPARE], endings, sum_by_context, SUMS), normalise)

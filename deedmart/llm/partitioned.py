@@ -4,24 +4,26 @@ As Spark rows, such entries would be several times the size of the text. So a ta
 ones, and hands Spark one compressed array for each partition that they hash to. Spark does the shuffling and
 grouping. However frequent a key is, a task sends it only once, so no key can make a partition hot.
 
-Keys are tuples of integers and values are tuples of doubles. Both are held as matrices, one column per entry. A
-table has the columns of `TABLE`, where `width` is the length of the keys.
+Keys are tuples of integers that are not negative, and values are tuples of numbers. Both are held as matrices, one
+column per entry. A table has the columns of `TABLE`, where `width` is the length of the keys. Each of its rows has
+one `field` of some keys of a partition.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedmart.llm.words import combine, offsets_of
+from deedmart.llm.words import offsets_of, scramble
 
 PARTITION = ("width", "part")
 SUMS = "width int, part int, keys binary, values binary"
@@ -29,107 +31,173 @@ TABLE = f"{SUMS}, field int"
 
 Record = dict[str, Any]
 
+# A packed matrix starts with its number of columns, its number of rows and its type.
+_HEADER = "<IIc"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+# Seeds of two hashes. The keys of a partition agree in the first bits of the one that shared them out.
+_ACROSS_PARTS, _WITHIN_PART = 1, 1 << 32
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers that are not negative, in four bytes each if they all fit."""
+    return numbers.astype(np.int32 if numbers.max(initial=0) < 2**31 else np.int64, copy=False)
+
 
 def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix of 8-byte numbers. Each byte position of each row is coded apart, unless it is all zero."""
-    matrix = np.ascontiguousarray(matrix).view(np.uint64)
-    used = np.bitwise_or.reduce(matrix, axis=1)
-    planes, stored = matrix.view(np.uint8).reshape(*matrix.shape, 8), np.argwhere(used.view(np.uint8).reshape(-1, 8))
-    # What these bytes gain from is entropy coding; searching them for repeats would only cost time.
-    settings = zstandard.ZstdCompressionParameters(compression_level=1, hash_log=6, min_match=7)
-    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(size=len(stored) * matrix.shape[1])
-    pieces = [np.array(matrix.shape, np.uint32).tobytes(), used.tobytes()]
-    for row, byte in stored:
-        pieces += [stream.compress(planes[row, :, byte].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*pieces, stream.flush()])
+    """Compress a matrix of numbers. Each byte position of each row is coded apart, unless it is all zero."""
+    return next(_pack_ranges(matrix, [(0, matrix.shape[1])]))
 
 
-def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
-    rows, columns = np.frombuffer(packed, np.uint32, 2).tolist()
-    used = np.argwhere(np.frombuffer(packed, np.uint8, 8 * rows, 8).reshape(rows, 8))
-    stored = np.frombuffer(zstandard.decompress(packed[8 + 8 * rows :]), np.uint8).reshape(len(used), columns)
-    planes = np.zeros((rows, columns, 8), np.uint8)
-    for (row, byte), plane in zip(used, stored, strict=True):
-        planes[row, :, byte] = plane
-    return planes.view(dtype)[:, :, 0]
+def _pack_ranges(matrix: np.ndarray, ranges: Iterable[tuple[int, int]]) -> Iterator[bytes]:
+    """`pack` each range of columns."""
+    matrix, size = np.ascontiguousarray(matrix), matrix.itemsize
+    used = np.bitwise_or.reduce(matrix.view(f"u{size}"), axis=1).view(np.uint8).reshape(-1, size) > 0
+    every_plane = matrix.view(np.uint8).reshape(*matrix.shape, size)
+    planes = [every_plane[row, :, byte].copy().data for row, byte in np.argwhere(used)]
+    # What these bytes gain from is entropy coding; searching them for repeats would only cost time.
+    settings = zstandard.ZstdCompressionParameters(compression_level=1, hash_log=6, min_match=7)
+    compressor = zstandard.ZstdCompressor(compression_params=settings)
+    for start, stop in ranges:
+        stream = compressor.compressobj(size=len(planes) * (stop - start))
+        pieces = [struct.pack(_HEADER, stop - start, len(matrix), matrix.dtype.char.encode()), used.tobytes()]
+        for plane in planes:
+            pieces += [stream.compress(plane[start:stop]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        yield b"".join([*pieces, stream.flush()])
+
+
+def unpack(packed: bytes, dtype: type | None = None) -> np.ndarray:
+    return np.asarray(_unpack_all([packed])[0], dtype)
+
+
+def _unpack_all(pieces: Iterable[bytes]) -> tuple[np.ndarray, list[int]]:
+    """Packed matrices side by side, and the column at which each starts and the last one ends."""
+    decompressor, matrices, sizes = zstandard.ZstdDecompressor(), [], []
+
+    def layout(packed: bytes) -> tuple[int, np.dtype, bytes]:
+        _, rows, kind = struct.unpack_from(_HEADER, packed)
+        dtype = np.dtype(kind.decode())
+        return rows, dtype, packed[_HEADER_BYTES : _HEADER_BYTES + rows * dtype.itemsize]
+
+    for (rows, dtype, used), alike in groupby(pieces, layout):
+        positions, stored = [divmod(at, dtype.itemsize) for at, is_used in enumerate(used) if is_used], []
+        for packed in alike:
+            sizes.append(struct.unpack_from(_HEADER, packed)[0])
+            content = decompressor.decompress(memoryview(packed)[_HEADER_BYTES + len(used) :])
+            stored.append(np.frombuffer(content, np.uint8).reshape(len(positions), sizes[-1]))
+        planes = _side_by_side(stored)
+        every_plane = np.zeros((rows, planes.shape[1], dtype.itemsize), np.uint8)
+        for (row, byte), plane in zip(positions, planes, strict=True):
+            every_plane[row, :, byte] = plane
+        matrices.append(every_plane.view(dtype)[:, :, 0])
+    return _side_by_side(matrices), offsets_of(sizes).tolist()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Like `pack`, for keys in ascending order, whose first parts are stored as differences."""
-    return pack(np.vstack([np.diff(keys[0], prepend=0), keys[1:]]))
+    """Like `pack`, for keys whose first parts ascend. Those are stored as differences."""
+    return b"\1" + pack(np.vstack([np.diff(keys[0], prepend=keys.dtype.type(0)), keys[1:]]))
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    keys = unpack(packed)
-    np.cumsum(keys[0], out=keys[0])
+    """The `keys` of a row. Their first byte says whether they hold differences."""
+    keys = unpack(packed[1:])
+    if packed[0]:
+        np.cumsum(keys[0], dtype=keys.dtype, out=keys[0])
     return keys
 
 
-def _ordinals(keys: np.ndarray, bits: int = 63) -> np.ndarray:
-    """One integer per key, in the keys' order and equal only for equal keys. Keys must not be negative.
+def _sent_keys(rows: pa.Table) -> tuple[np.ndarray, list[int]]:
+    """`_unpack_all` for the `keys` that `_Groups.by_part` gave."""
+    return _unpack_all(packed[1:] for packed in rows["keys"].to_pylist())
+
+
+def _side_by_side(matrices: list[np.ndarray]) -> np.ndarray:
+    return matrices[0] if len(matrices) == 1 else np.concatenate(matrices, axis=1)
+
+
+def columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The columns at `places`. Taking them row by row is several times faster than indexing the matrix."""
+    chosen = np.empty((len(matrix), len(places)), matrix.dtype)
+    for row, target in zip(matrix, chosen, strict=True):
+        row.take(places, out=target, mode="clip")
+    return chosen
 
-    Leading parts are replaced by their rank where the integers would otherwise take more than `bits`.
+
+def _hashes(keys: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each key, of which the high bits are well mixed."""
+    factors = scramble(np.arange(seed, seed + len(keys), dtype=np.uint64)) | np.uint64(1)
+    total = np.multiply(keys[0], factors[0], dtype=np.uint64, casting="unsafe")
+    for part, factor in zip(keys[1:], factors[1:], strict=True):
+        total += np.multiply(part, factor, dtype=np.uint64, casting="unsafe")
+    return total
+
+
+def _sort_high_bits(tags: np.ndarray) -> np.ndarray:
+    """Sort unsigned `tags` in place and return where each came from. Their low bits, 32 at most, are cleared.
+
+    Sorting values with their places in those bits is several times faster than an indirect sort.
     """
-    ordinals = keys[0]
-    for part in keys[1:]:
-        radix = int(part.max(initial=0)) + 1
-        if (int(ordinals.max(initial=0)) + 1) * radix > 2**bits:
-            ordinals = _ranked(ordinals)[1]
-        ordinals = ordinals * radix + part
-    return ordinals
-
-
-def _ranked(ordinals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct value, in ascending order of the values, and every value's rank among those."""
-    largest, shift = int(ordinals.max(initial=0)), len(ordinals).bit_length()
-    if largest < 8 * len(ordinals) < 2**31:
-        return _ranked_by_table(ordinals, largest)
-    if largest.bit_length() + shift <= 64:
-        # Sorting values with their places in the low bits is several times faster than an indirect sort.
-        tagged = np.sort((ordinals << shift | np.arange(len(ordinals))).view(np.uint64)).view(np.int64)
-        order, ascending = tagged & (1 << shift) - 1, tagged >> shift
-    else:
-        order = np.argsort(ordinals)
-        ascending = ordinals[order]
-    is_new = np.ones(len(order), bool)
-    np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(is_new) - 1
-    return order[np.flatnonzero(is_new)], ranks
-
-
-def _ranked_by_table(ordinals: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """`_ranked` without sorting, for small values such as the ids of single words."""
-    table = np.full(largest + 1, -1, np.int32)
-    table[ordinals] = np.arange(len(ordinals), dtype=np.int32)
-    present = np.flatnonzero(table >= 0)
-    examples = table[present]
-    table[present] = np.arange(len(present))
-    return examples, table[ordinals].astype(np.int64)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the place among them of each given key."""
-    examples, places = _ranked(_ordinals(keys, 64 - max(keys.shape[1].bit_length(), 1)))
-    return _columns(keys, examples), places
-
-
-def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.stack([row[places] for row in matrix])
-
-
-def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = _distinct(keys)
-    return distinct, np.array([np.bincount(places, row, distinct.shape[1]) for row in values], np.float64)
-
-
-def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each partition that has any of the keys, with their places in ascending order."""
-    owners = (combine(keys.view(np.uint64)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
-    order = np.argsort(owners, kind="stable")
-    starts = np.flatnonzero(np.diff(owners[order], prepend=parts))
-    for start, stop in pairwise([*starts, len(order)]):
-        yield int(owners[order[start]]), order[start:stop]
+    low, order = np.uint64((1 << len(tags).bit_length()) - 1), np.arange(len(tags), dtype=np.uint64)
+    tags &= ~low
+    tags |= order
+    tags.sort()
+    np.bitwise_and(tags, low, out=order)
+    tags &= ~low
+    return order.view(np.int64)
+
+
+def _changes(keys: np.ndarray) -> np.ndarray:
+    """Which keys differ from the one before."""
+    is_new = np.zeros(keys.shape[1], bool)
+    is_new[:1] = True
+    for part in keys:
+        is_new[1:] |= part[1:] != part[:-1]
+    return is_new
+
+
+class _Groups:
+    """Equal keys, brought together by one sort of their hashes. Keys that merely share a hash are told apart."""
+
+    def __init__(self, keys: np.ndarray, seed: int):
+        self._tags = tags = _hashes(keys, seed)
+        self._order = _sort_high_bits(tags)
+        self._keys = columns(keys, self._order)
+        self._is_new = _changes(self._keys)
+        if len(clashes := np.unique(tags[1:][self._is_new[1:] & (tags[1:] == tags[:-1])])):
+            runs = map(np.arange, tags.searchsorted(clashes), tags.searchsorted(clashes, "right"))
+            mixed = np.concatenate(list(runs))
+            sorted_out = mixed[np.lexsort([*self._keys[:, mixed], tags[mixed]])]
+            self._order[mixed], self._keys[:, mixed] = self._order[sorted_out], self._keys[:, sorted_out]
+            self._is_new = _changes(self._keys)
+        self._starts = np.flatnonzero(self._is_new)
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def distinct(self) -> np.ndarray:
+        return columns(self._keys, self._starts)
+
+    def numbers(self) -> np.ndarray:
+        """The place among the `distinct` keys of each given one."""
+        steps, numbers = self._is_new.astype(np.uint32), np.empty(len(self._order), np.uint32)
+        steps[:1] = 0
+        numbers[self._order] = np.cumsum(steps, dtype=np.uint32, out=steps)
+        return numbers.astype(np.intp)
+
+    def sizes(self) -> np.ndarray:
+        return narrowed(np.diff(self._starts, append=len(self._order)))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        numbers = self.numbers()
+        sums = np.array([np.bincount(numbers, row, len(self)) for row in values], np.float64)
+        return sums if values.dtype.kind == "f" else narrowed(sums)
+
+    def by_part(self, parts: int) -> Iterator[tuple[Record, tuple[int, int]]]:
+        """For each partition that has any of the `distinct` keys, a row with them and their range, in order."""
+        lowest_tags = np.arange(parts, dtype=np.uint64) * np.uint64(2**32) // np.uint64(parts) << np.uint64(32)
+        bounds = np.append(self._starts.searchsorted(self._tags.searchsorted(lowest_tags)), len(self))
+        owners, ranges = np.flatnonzero(np.diff(bounds)).tolist(), list(pairwise(np.unique(bounds).tolist()))
+        for part, packed, own in zip(owners, _pack_ranges(self.distinct(), ranges), ranges, strict=True):
+            yield {"width": len(self._keys), "part": part, "keys": b"\0" + packed}, own
 
 
 def parts_for(entries: int, task_entries: int) -> int:
@@ -140,45 +208,74 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def partial_sums(keys: np.ndarray, values: np.ndarray, parts: int) -> Iterator[Record]:
-    """Inside a task: add up the values by key, and give them as rows of `SUMS` for `merge_sums`."""
-    keys, sums = _sum_by_key(keys, values)
-    for part, places in _by_part(keys, parts):
-        own_keys, own_sums = keys.take(places, axis=1), sums.take(places, axis=1)
-        yield {"width": len(keys), "part": part, "keys": pack_keys(own_keys), "values": pack(own_sums)}
+def partial_sums(keys: np.ndarray, values: np.ndarray | None, parts: int) -> Iterator[Record]:
+    """Inside a task: add up the values by key, or without any count the keys, as rows of `SUMS` for `merge_sums`."""
+    groups = _Groups(keys, _ACROSS_PARTS)
+    sums, rows = groups.sizes()[None] if values is None else groups.sums(values), list(groups.by_part(parts))
+    for (row, _), packed in zip(rows, _pack_ranges(sums, [own for _, own in rows]), strict=True):
+        yield row | {"values": packed}
+
+
+def table_row(field: int, keys: np.ndarray, values: np.ndarray) -> Record:
+    """Inside a task: a row of a table, less its partition. Sorted by their first part, short keys take less room."""
+    order = _sort_high_bits(keys[0].astype(np.uint64) << np.uint64(32))
+    return {"field": field, "keys": pack_keys(columns(keys, order)), "values": pack(values.take(order)[None])}
 
 
 def merge_sums(
-    partial: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], Record], ddl: str = TABLE
+    partial: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], Iterable[Record]], ddl: str = TABLE
 ) -> DataFrame:
-    """Make a table of `partial_sums`. `finish` turns a partition's number, keys and sums into its row."""
+    """Make a table of `partial_sums`. `finish` turns a partition's number, keys and sums into each `table_row`."""
     schema = arrow_schema(ddl)
 
+    def summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        groups = _Groups(_sent_keys(rows)[0], _WITHIN_PART)
+        return groups.distinct(), groups.sums(_unpack_all(rows["values"].to_pylist())[0])
+
     def merge(group: tuple, rows: pa.Table) -> pa.Table:
         width, part = (field.as_py() for field in group)
-        keys = np.hstack([unpack_keys(packed.as_py()) for packed in rows["keys"]])
-        values = np.hstack([unpack(packed.as_py(), np.float64) for packed in rows["values"]])
-        row = {"field": 0} | finish(part, *_sum_by_key(keys, values))
-        row |= {"width": width, "part": part, "keys": pack_keys(row["keys"]), "values": pack(row["values"])}
-        return pa.Table.from_pylist([row], schema)
+        finished = [row | {"width": width, "part": part} for row in finish(part, *summed(rows))]
+        return pa.Table.from_pylist(finished, schema)
 
     return partial.groupBy(*PARTITION).applyInArrow(merge, ddl)
 
 
+def _values_of(wanted: np.ndarray, stored: list[Record], fields: Sequence[int]) -> np.ndarray:
+    """The `fields` that some rows of a table give the `wanted` keys, or else 0."""
+    bits = wanted.shape[1].bit_length() + 2
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (_hashes(keys, _WITHIN_PART) >> np.uint64(64 - bits)).view(np.int64)
+
+    may_be_wanted = np.zeros(1 << bits, bool)
+    may_be_wanted[slots(wanted)] = True
+    keys, values = [wanted], []
+    for row in stored:
+        own = unpack_keys(row["keys"])
+        likely = np.flatnonzero(may_be_wanted.take(slots(own)))
+        keys.append(columns(own, likely))
+        values.append(unpack(row["values"])[0].take(likely))
+    groups = _Groups(_side_by_side(keys), _WITHIN_PART)
+    asked, *known = np.split(groups.numbers(), offsets_of([own.shape[1] for own in keys])[1:-1])
+    by_group = np.zeros((len(fields), len(groups)), np.result_type(np.int32, *values))
+    for row, numbers, own in zip(stored, known, values, strict=True):
+        by_group[fields.index(row["field"])][numbers] = own
+    return columns(by_group, asked)
+
+
 def look_up(
     blocks: DataFrame,
     table: DataFrame,
     parts: int,
-    fields: int,
+    fields: Sequence[int],
     keys_of: Callable[[Record], Iterable[np.ndarray]],
-    finish: Callable[[Record, list[np.ndarray]], Iterable[Record]],
+    finish: Callable[[Record, list[np.ndarray], list[np.ndarray]], Iterable[Record]],
     ddl: str,
 ) -> DataFrame:
     """Fetch from `table` the values of the keys that each row of `blocks`, named by its `block`, asks for.
 
-    `keys_of` gives a row's keys, one matrix per width. `finish` gets the row and a matrix of `fields` values for
-    each, and returns rows of `ddl`. A row of `table` gives its keys' values from number `field` on. Others are 0.
-    Several rows of a partition may give the same fields, for different keys.
+    `keys_of` gives a row's keys, one matrix per width. `finish` gets the row, those matrices and for each a matrix of
+    the `fields`, which are 0 where the table has none. It returns rows of `ddl`.
     """
     request_ddl = "width int, part int, block bigint, keys binary"
     answer_ddl = "block bigint, width int, part int, values binary"
@@ -187,44 +284,28 @@ def look_up(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in records(batches):
             for keys in keys_of(block):
-                distinct, _ = _distinct(keys)
-                named = {"width": len(keys), "block": block["block"]}
-                requests = [
-                    named | {"part": part, "keys": pack_keys(distinct.take(places, axis=1))}
-                    for part, places in _by_part(distinct, parts)
-                ]
+                requests = [row | {"block": block["block"]} for row, _ in _Groups(keys, _ACROSS_PARTS).by_part(parts)]
                 yield pa.RecordBatch.from_pylist(requests, request_schema)
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(requests):
             return answer_schema.empty_table()
-        keys = [unpack_keys(packed.as_py()) for packed in (*requests["keys"], *stored["keys"])]
-        ordinals, bounds = _ordinals(np.hstack(keys)), offsets_of([one.shape[1] for one in keys])
-        wanted, *known = np.split(ordinals, bounds[len(requests) : -1])
-        found = np.zeros((fields, len(wanted)))
-        for own, row in zip(known, stored.select(["values", "field"]).to_pylist(), strict=True):
-            # A key that is absent gets place -1, where a zero is put.
-            places = pd.Index(own).get_indexer(wanted)
-            for field, values in enumerate(unpack(row["values"], np.float64), row["field"]):
-                found[field] += np.append(values, 0)[places]
-        answers = [pack(found[:, start:stop]) for start, stop in pairwise(bounds[: len(requests) + 1])]
+        wanted, bounds = _sent_keys(requests)
+        answers = list(_pack_ranges(_values_of(wanted, stored.to_pylist(), fields), pairwise(bounds)))
         return requests.select(["block", "width", "part"]).append_column("values", pa.array(answers, pa.binary()))
 
     def gather(answers: pa.Table, asking: pa.Table) -> pa.Table:
         (block,) = asking.to_pylist()
-        answered = {(row["width"], row["part"]): row["values"] for row in answers.to_pylist()}
-        found = []
-        for keys in keys_of(block):
-            distinct, places = _distinct(keys)
-            values, arrival, filled = np.empty((fields, distinct.shape[1])), np.empty(distinct.shape[1], np.intp), 0
-            for part, own in _by_part(distinct, parts):
-                values[:, filled : filled + len(own)] = unpack(answered[len(keys), part], np.float64)
-                arrival[own] = np.arange(filled, filled := filled + len(own))
-            found.append(values.take(arrival[places], axis=1))
-        return pa.Table.from_pylist(list(finish(block, found)), schema)
+        answered, asked, found = sorted(answers.to_pylist(), key=lambda row: row["part"]), list(keys_of(block)), []
+        for keys in asked:
+            pieces = [row["values"] for row in answered if row["width"] == len(keys)]
+            values = _unpack_all(pieces)[0] if pieces else np.zeros((len(fields), 0), np.int32)
+            found.append(columns(values, _Groups(keys, _ACROSS_PARTS).numbers()))
+        return pa.Table.from_pylist(list(finish(block, asked, found)), schema)
 
     requests = blocks.mapInArrow(ask, request_ddl).groupBy(*PARTITION)
-    answers = requests.cogroup(table.groupBy(*PARTITION)).applyInArrow(answer, answer_ddl)
+    entries = table.where(F.col("field").isin(*fields)).select(*PARTITION, "field", "keys", "values")
+    answers = requests.cogroup(entries.groupBy(*PARTITION)).applyInArrow(answer, answer_ddl)
     return answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(gather, ddl)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from deedmart.llm import partitioned
 from deedmart.llm.language_model import KatzModel
+from deedmart.storage.scratch import Workspace
+from tests.builders import recorded_writes
 from tests.llm.corpus import by_id, documents, words_of
 
 # No word holds a space, so these cannot be mistaken for one.
@@ -135,3 +137,23 @@ def test_long_contexts_are_weighed_in_waves_and_each_just_once(spark):
     sizes = [partitioned.unpack_keys(row["keys"]).shape[1] for row in weighed]
     assert sum(sizes) == sum(len(history) == 2 for history in TextbookKatz(texts, 3, 1).followers)
     assert max(sizes) < 0.6 * sum(sizes)
+
+
+def test_weights_are_fetched_only_where_a_token_backs_off(spark, monkeypatch):
+    monkeypatch.setattr(Workspace, "release", lambda *frames: None)
+    texts = zipf_texts(60, 6)
+    model = KatzModel.fit(documents(spark, texts))
+    with recorded_writes() as writes:
+        model.score(documents(spark, [*texts, "unseen"]), waves=1)
+    # The unseen word and the end after it each back off twice.
+    assert writes[0].rows.agg(F.sum("backoffs")).first()[0] == 4
+    assert model.counts.where("field = 1").isEmpty()
+
+
+def test_keys_that_share_a_hash_are_still_counted_apart(monkeypatch):
+    monkeypatch.setattr(partitioned, "_hashes", lambda keys, seed: keys[0].astype(np.uint64) % 2 << np.uint64(63))
+    keys, counted = np.random.default_rng(1).integers(5, size=(2, 400)), []
+    for row in partitioned.partial_sums(keys, None, parts=3):
+        found = map(tuple, partitioned.unpack_keys(row["keys"]).T)
+        counted += zip(found, partitioned.unpack(row["values"])[0], strict=True)
+    assert sorted(counted) == sorted(Counter(map(tuple, keys.T)).items())
