@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from deedmart.llm.columns import text_or_empty
 from deedmart.llm.documents import quoted_columns
+from deedmart.llm.memory import releasing_memory
 from deedmart.llm.words import offsets_of, portions
 
 # The most memory in which an encoder remembers recent words, and what Python needs for one besides its content.
@@ -195,6 +196,7 @@ def encode(docs: DataFrame, vocabulary: WordBpe, packed: bool = False, decoded:
     # A worker keeps a broadcast value from task to task, even into later jobs. So each task has its own encoder.
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @releasing_memory
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, spellings = shared.value.new_encoder(), pa.array([*shared.value.tokens, None], pa.string())
         for portion in portions(batches):

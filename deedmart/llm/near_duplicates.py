@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from deedmart.llm.columns import text_or_empty
 from deedmart.llm.components import smallest_reachable
 from deedmart.llm.documents import broadcast_if_small, one_row_per_id
+from deedmart.llm.memory import releasing_memory
 from deedmart.llm.minhash import PROBE_SHIFT, MinHashScheme
 from deedmart.llm.words import offsets_of, portions
 from deedmart.operators.joins import join_lookup
@@ -66,6 +67,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
 
 
 def _sketches(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
             sets = scheme.shingle_sets(portion["text"])
@@ -90,6 +92,23 @@ def _with_originals(sketches: DataFrame, workspace: Workspace) -> DataFrame:
     return marked.withColumn("original", F.coalesce("original", "doc_id")).drop("digest")
 
 
+def _shared_keys(signatures: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """(`key`, `count`) for the keys that several documents have.
+
+    Most keys occur once, so summing them before the shuffle would fill the heap with all those of a task. They are
+    summed a portion at a time instead, which is enough to keep a frequent key from making its partition hot.
+    """
+
+    @releasing_memory
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, column="signature"):
+            keys, counts = np.unique(scheme.keys(scheme.as_matrix(portion["signature"])), return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
+
+    counted = signatures.select("signature").mapInArrow(count, "key bigint, count bigint")
+    return counted.repartition("key").groupBy("key").agg(F.sum("count").alias("count")).where("count > 1")
+
+
 def _bucket_members(signatures: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
     """(`key`, `doc_id`, `centrality`) for the keys that several documents have.
 
@@ -97,13 +116,14 @@ def _bucket_members(signatures: DataFrame, scheme: MinHashScheme, workspace: Wor
     buckets, which is greatest for the text that its group was copied from.
     """
 
+    @releasing_memory
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, column="signature"):
             keys = scheme.keys(scheme.as_matrix(portion["signature"]))
             yield pa.record_batch({"key": keys.ravel(), "doc_id": portion["doc_id"].to_numpy().repeat(keys.shape[1])})
 
     keys = signatures.mapInArrow(index, "key bigint, doc_id bigint")
-    shared = workspace.store(keys.groupBy("key").count().where("count > 1"))
+    shared = workspace.store(_shared_keys(signatures, scheme))
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
     members = workspace.store(keys.join(broadcast_if_small(shared), "key").select("key", "doc_id", centrality))
     buckets = members.groupBy("key").agg(F.expr("bit_xor(xxhash64(doc_id)) AS digest"), F.min("doc_id").alias("first"))
@@ -117,6 +137,7 @@ def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    @releasing_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
             sets = [members.view(np.int64) for members in scheme.shingle_sets(portion["text"])]
@@ -210,6 +231,7 @@ def _candidates(roles: DataFrame, profiles: DataFrame, scheme: MinHashScheme, ne
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), strips(count) - 1))
 
+    @releasing_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = scheme.probes()
         for batch in batches:

@@ -131,7 +131,8 @@ def _without(text: Column, spans: Column) -> Column:
         return pa.array((cut(own.as_py(), *ends) if own.is_valid else None for own, *ends in rows), pa.binary())
 
     affected = F.when(spans.isNotNull(), F.make_valid_utf8(text).cast("binary"))
-    return cut_each(affected, spans["start"], spans["stop"]).cast("string")
+    # Otherwise Spark would copy the call into a filter on its result, and every task would need two Python workers.
+    return cut_each.asNondeterministic()(affected, spans["start"], spans["stop"]).cast("string")
 
 
 def _seed_batch(seeds: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from deedmart.llm.columns import text_or_empty
 from deedmart.llm.documents import one_row_per_id
+from deedmart.llm.memory import releasing_memory
 from deedmart.llm.words import portions
 from deedmart.storage.scratch import Workspace
 
@@ -176,6 +177,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH, column: str = "s
     """
 
     @F.arrow_udf("double")
+    @releasing_memory
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon)
         for texts in batches:
@@ -213,6 +215,7 @@ def learn_lexicon(
 def _mostly_toxic_patterns(examples: DataFrame) -> DataFrame:
     """(`pattern`, `in_toxic`, `in_clean`) for the words and stems that more toxic documents have than clean ones."""
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 8 << 20):
             documents = {False: Counter(), True: Counter()}
@@ -259,6 +262,7 @@ def _reweighed(examples: DataFrame, candidates: Lexicon, workspace: Workspace) -
     company is explained away by the real offenders, and drops out. Clean documents enter only through sums.
     """
 
+    @releasing_memory
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(candidates)
         for batch in batches:

@@ -29,12 +29,26 @@ class Words(NamedTuple):
 def portions(
     batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches between rows, so that no slice holds more than `max_bytes` of text besides its last row."""
+    """Cut and join batches between rows, so that each holds about `max_bytes` of text: no more besides its last row."""
+    held, filled = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1
-        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
-        for start, stop in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, stop - start)
+        ends = filled + offsets_of(pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1)
+        cuts = [0, *np.flatnonzero(np.diff(ends // max_bytes)) + 1]
+        for start, stop in pairwise(cuts):
+            portion, held = _joined([*held, batch.slice(start, stop - start)]), []
+            yield portion
+        if cuts[-1] < len(batch):
+            held.append(batch.slice(cuts[-1]))
+        filled = ends[-1] % max_bytes
+    if held:
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    if len(batches) == 1:
+        return batches[0]
+    columns = zip(*(batch.columns for batch in batches), strict=True)
+    return pa.record_batch(list(map(pa.concat_arrays, columns)), schema=batches[0].schema)
 
 
 def split_words(texts: pa.Array) -> Words:

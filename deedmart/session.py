@@ -47,10 +47,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
-def limit_arrow_batches(spark: SparkSession, max_bytes: int = 10_000_000) -> None:
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = 2_000_000) -> None:
     """Hand rows to Python in batches of about `max_bytes`, unless the session has made its own choice.
 
-    A task holds several copies of a batch outside the heap. The setting stays, because frames are computed later.
+    A task holds several copies of a batch outside the heap, and the JVM's threads keep that memory when it is freed.
+    The setting stays, because frames are computed later.
     """
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(ARROW_BATCH_BYTES, str(max_bytes))

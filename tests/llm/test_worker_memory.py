@@ -1,13 +1,21 @@
 """What a Python worker holds is bounded in bytes, however long the texts and words are."""
 
+import mmap
 import tracemalloc
+from pathlib import Path
 
 import pyarrow as pa
 
-from corpus_pipeline import tokenize
+from corpus_pipeline import cut_repeated_passages, tokenize
 from deedmart.llm.bpe import WordBpe, tokenizer_path
+from deedmart.llm.memory import releasing_memory
+from deedmart.llm.near_duplicates import near_duplicate_classes
 from deedmart.llm.queries import TOKENIZER
+from deedmart.llm.words import portions
 from deedmart.session import ARROW_BATCH_BYTES
+from deedmart.storage.scratch import Workspace
+from tests.builders import recorded_writes
+from tests.llm.corpus import documents
 
 
 def test_an_encoder_remembers_words_within_its_bytes_and_forgets_without_changing_ids():
@@ -33,3 +41,42 @@ def test_a_stage_hands_long_texts_to_python_in_small_batches(spark):
     tokenize(spark, docs, "")
     found = [size for (size,) in docs.mapInArrow(sizes, "size bigint").collect()]
     assert max(found) < 11_000_000 and sum(found) > 30_000_000
+
+
+def test_portions_are_the_same_however_small_the_batches():
+    texts = ["x" * (number % 40) for number in range(500)]
+    whole = pa.record_batch({"text": texts})
+    expected = [portion["text"].to_pylist() for portion in portions([whole], 300)]
+    batches = [whole.slice(0, 0), *(whole.slice(start, 7) for start in range(0, 500, 7))]
+    assert [portion["text"].to_pylist() for portion in portions(batches, 300)] == expected
+    assert sum(expected, []) == texts and all(len("".join(own[:-1])) < 300 for own in expected)
+
+
+def test_a_task_returns_the_memory_that_it_freed():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def task(_):
+        pieces = [(b"x" * size, pa.repeat(size, size // 8)) for size in range(50_000, 52_000)]
+        yield resident(), pieces[-1]
+
+    ((peak, _),) = releasing_memory(task)(iter(()))
+    assert resident() < peak - 150_000_000
+
+
+def test_no_task_gathers_all_its_bucket_keys_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(Workspace, "release", lambda *frames: None)
+    text = " ".join(f"w{number}" for number in range(100))
+    with recorded_writes() as writes:
+        classes = near_duplicate_classes(documents(spark, [text, f"{text} more", "another text"]))
+    (shared,) = (write.rows for write in writes if write.rows.columns == ["key", "count"])
+    before_shuffle = shared._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "MapInArrow" in before_shuffle and "Aggregate" not in before_shuffle
+    assert {row["count"] for row in shared.collect()} == {2} and classes.where("kept").count() == 2
+
+
+def test_cutting_passages_and_dropping_emptied_texts_takes_one_python_worker(spark):
+    text = " ".join(f"w{number}" for number in range(100))
+    cleaned = cut_repeated_passages(spark, documents(spark, [text, text, f"{text} more"]), "")
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(row.text for row in cleaned.collect()) == ["more", text]
