@@ -5,61 +5,75 @@ to the words not seen there, in proportion to their probability in the next shor
 that makes the context's probabilities sum to exactly one. What single words free is shared equally among the
 words never seen, whose number is estimated from the rarest ones; so gibberish does not pass for likely text.
 
-Texts are packed into blocks of about `task_tokens` tokens. A block fetches the counts of its distinct n-grams from
-the partitions that hold them and evaluates every token, then fetches the weights of just those contexts from which
-it backed off. Blocks and tables are stored in buckets, so that little but questions and answers is shuffled. Neither
-vocabulary nor counts are ever collected.
+Texts are packed into blocks of about `task_tokens` tokens. Only the longest n-grams are counted in them; shorter ones
+are sums of those. An n-gram's key is its context, last token first, and then its word. Tables are sorted by key and
+cut into ranges, so a context's total and weight are summed where its n-grams lie. A block fetches the counts of its
+distinct n-grams, then shorter ones and weights for just the tokens that back off. Blocks and tables are stored in
+buckets, so that little but questions and answers is shuffled. Neither vocabulary nor counts are ever collected: for
+each range, the driver gets `SAMPLES_PER_PART` n-grams and the sums of the two contexts at its edges.
 """
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedmart.llm import partitioned
 from deedmart.llm.columns import text_or_empty
+from deedmart.llm.ordered import SortedGroups, range_bounds, values_at
 from deedmart.llm.partitioned import (
     PARTITION,
     SUMS,
     TABLE,
     Record,
+    Source,
+    changes,
     columns,
+    exchange,
     look_up,
     merge_sums,
     narrowed,
     pack,
+    pack_keys,
     partial_sums,
+    run_sums,
     table_row,
     unpack,
     unpack_keys,
 )
-from deedmart.llm.words import combine, offsets_of, portions, split_words
+from deedmart.llm.words import offsets_of, portions, split_words
+from deedmart.session import local_frame
 from deedmart.storage.scratch import Workspace
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
 RELIABLE_COUNT = 5
 BYTES_PER_TOKEN = 5
-# Contexts of several tokens get their backoff weights in waves, so that the shuffle files of only one are on disk.
-BACKOFF_WAVES = 3
+# The sample decides only where tables are cut. Small ones are cut too, so that all sizes take the same path.
+SAMPLES_PER_PART = 64
+MIN_PARTS = 3
 # What the baseline, a unigram model, adds to every count.
 BASE_PSEUDOCOUNT = 0.1
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_DOCUMENTS = "doc_ids array<bigint>, lengths array<bigint>"
+_DOCUMENTS = "doc_ids array<bigint>, lengths array<bigint>, trains array<boolean>"
+# A range of a table. Its first and last context may go on in other ranges, so `edges` has its share of their sums.
+_RANGE = f"{TABLE}, edges array<struct<context array<bigint>, sums array<double>>>, tally array<bigint>"
 # A block's scores before backoff weights and, by length, the `contexts` that need one and the texts that own them.
+# The tokens that backed off last have their shorter n-grams in `pending` and the counts of their words in `seen`.
 _UNWEIGHTED = """block bigint, doc_id array<bigint>, n_tokens array<bigint>, n_known array<bigint>,
     base_score array<double>, score array<double>, contexts array<binary>, owners array<binary>,
-    tokens bigint, backoffs bigint"""
-# An n-gram's fields: its count and, as a context, its backoff weight and what is added to its count to free mass.
-_COUNT, _WEIGHT, _SPARE = range(3)
-# The one field of the vocabulary.
-_ID = 0
+    pending binary, seen binary, tokens bigint, backoffs bigint"""
+# The fields of an n-gram, which has its count and its context's total, and of a context, which has its backoff weight.
+_COUNT, _WEIGHT = range(2)
+# The fields of the vocabulary.
+_ID, _SEEN = range(2)
 
 
 @dataclass(frozen=True)
@@ -83,7 +97,7 @@ class Estimator:
         return np.concatenate([[1], np.where((factors > 0) & (factors < 1), factors, 1), [1]])
 
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
-        return counts * self.discounts(order)[np.minimum(counts, RELIABLE_COUNT + 1).astype(np.intp)]
+        return counts * self.discounts(order).take(counts, mode="clip")
 
     @property
     def unseen_words(self) -> float:
@@ -97,37 +111,53 @@ class Estimator:
         masses = np.where(counts > 0, self.discounted(1, counts), (freed or 1) / self.unseen_words)
         return masses / (self.tokens + (freed == 0))
 
-    def in_context(self, order: int, counts: np.ndarray, previous: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The probabilities of n-grams seen so often, given their contexts' last tokens, counts and spares."""
-        totals = np.where(previous == START, float(self.documents), contexts[0]) + contexts[1]
-        return self.discounted(order, counts) / np.maximum(totals, 1)
+    def totals_of_tallies(self, length: int, sums: np.ndarray) -> np.ndarray:
+        """The totals of contexts of this length, from the sum and then the tally of their n-grams' counts.
 
-    def probabilities(self, tokens: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each token's probability in the longest context that has seen it, before any backoff weight.
-
-        `found` has the counts and spares of the n-grams that end at each token. The list says, for each length of
-        context from 1, which tokens backed off from it.
+        Where no count is discounted, nothing is freed; one more occurrence is then supposed.
         """
-        probabilities, places, backed_off = np.ones(len(tokens)), np.flatnonzero(tokens != START), []
-        for order in range(len(found), 1, -1):
-            counts, before = found[order - 1][0][places], places - 1
-            probabilities[places] = self.in_context(order, counts, tokens[before], columns(found[order - 2], before))
-            backed_off.insert(0, places := places[counts == 0])
-        probabilities[places] = self.of_words(found[0][0][places])
-        return probabilities, backed_off
+        discounted = sums[1:-1][self.discounts(length + 1) < 1].sum(axis=0)
+        return (sums[0] + (discounted == 0)).astype(np.int64)
+
+    def probabilities(self, order: int, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The probabilities of n-grams seen so often, given their contexts' totals. It is 1 for those that back off."""
+        if order == 1:
+            return self.of_words(counts)
+        return np.where(counts > 0, self.discounted(order, counts) / np.maximum(totals, 1), 1)
+
+
+class _Table(NamedTuple):
+    """Stored `rows` of `_RANGE` and, by length, the ranges' `bounds` and the contexts at their `edges`, with values."""
+
+    rows: DataFrame
+    bounds: Mapping[int, np.ndarray]
+    edges: Mapping[int, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. `vocabulary`, `counts` and `weights` are stored tables of `parts` partitions per key length."""
+    """A fitted model, in stored tables of `parts` partitions. `encoded` has the blocks of frames already split."""
 
     order: int
     estimator: Estimator
     vocabulary: DataFrame
-    counts: DataFrame
-    weights: DataFrame
+    by_length: Mapping[int, _Table]
+    backoffs: _Table
     parts: int
     task_tokens: int
+    encoded: Mapping[DataFrame, DataFrame]
+
+    @property
+    def counts(self) -> DataFrame:
+        """The n-grams of all lengths, as one table."""
+        return reduce(DataFrame.union, [table.rows for table in self.by_length.values()]).drop("edges", "tally")
+
+    @property
+    def weights(self) -> DataFrame:
+        """The backoff weights of all contexts, as one table. Those at the edges of ranges are in no partition."""
+        rows, _, edges = self.backoffs
+        shared = [(width, None, pack_keys(keys), pack(values), _WEIGHT) for width, (keys, values) in edges.items()]
+        return rows.drop("edges", "tally").union(local_frame(rows.sparkSession, shared, TABLE))
 
     @property
     def ngrams(self) -> DataFrame:
@@ -135,36 +165,55 @@ class KatzModel:
         return self.counts.union(self.weights)
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, min_long_count: int = 1, task_tokens: int = 1_000_000) -> Self:
+    def fit(
+        cls,
+        docs: DataFrame,
+        order: int = 3,
+        min_long_count: int = 1,
+        task_tokens: int = 1_000_000,
+        where: Column | None = None,
+    ) -> Self:
         """Count all of `docs`. A text's tokens are its words, with A to Z in lower case, and then an end.
 
         By default every n-gram gets an entry. A higher `min_long_count` drops the rarer ones of three or more tokens,
         and leaves their mass to the backoff. Without documents, every token is unknown.
+
+        With `where`, only the rows that meet it are counted. The model then keeps the tokens of all rows, so that it
+        can `score` this same frame without splitting its texts again.
         """
         with Workspace(docs.sparkSession) as workspace:
             store = partial(workspace.store, bucket_by=PARTITION)
-            blocks = workspace.store(_blocks(docs, order, task_tokens), ["block"])
-            tokens, documents = blocks.agg(F.sum("n_tokens"), F.sum(F.size("lengths"))).fillna(0).first()
-            parts = partitioned.parts_for(tokens, task_tokens)
-            vocabulary = workspace.keep(store(_vocabulary(blocks, parts)))
-            ids = workspace.store(_word_ids(blocks, vocabulary, parts), ["block"])
-            encoded = blocks.join(ids, "block").select("ids", "codes")
-            counted = {length: store(_counts(encoded, parts, length)) for length in range(order, 0, -1)}
-            workspace.release(blocks, ids)
-            estimator = _estimator(reduce(DataFrame.union, counted.values()), order, tokens, documents)
-
-            counts, backoffs = store(_frequent(counted[1], 1)), []
-            for length in range(2, order + 1):
-                least, shorter = min_long_count if length > 2 else 1, counts
-                waves = [counted[length].where(F.col("wave") == wave) for wave in range(_waves(length))]
-                weighed = [store(_backoffs(own, shorter, parts, length, least, estimator)) for own in waves]
-                spares = [own.where(F.col("field") == _SPARE) for own in weighed]
-                counts = store(reduce(DataFrame.union, [shorter, _frequent(counted[length], least), *spares]))
-                workspace.release(shorter, counted[length])
-                backoffs += weighed
-            weights = store(reduce(DataFrame.union, backoffs or [counts]).where(F.col("field") == _WEIGHT))
-            counts, weights = workspace.keep(counts), workspace.keep(weights)
-        return cls(order, estimator, vocabulary, counts, weights, parts, task_tokens)
+            trains = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+            blocks = workspace.store(_blocks(docs, trains, order, task_tokens), ["block"])
+            tokens, documents = blocks.agg(F.sum("train_tokens"), F.sum("train_texts")).fillna(0).first()
+            parts = max(partitioned.parts_for(tokens, task_tokens), MIN_PARTS)
+            vocabulary = workspace.keep(store(_vocabulary(blocks, order, parts)))
+            share = SAMPLES_PER_PART * parts / max(tokens, 1)
+            encoded = workspace.store(_encoded(blocks, vocabulary, parts, order, share), ["block"])
+            workspace.release(blocks)
+            kept = {} if where is None else {docs: workspace.keep(encoded)}
+
+            bounds = _bounds(encoded, order, parts)
+            counted = {order: store(_longest_counts(encoded, bounds[order]))}
+            workspace.release(encoded)
+            for length in range(order - 1, 0, -1):
+                counted[length] = store(_shorter_counts(counted[length + 1], bounds[length]))
+            summaries = _summaries(reduce(DataFrame.union, counted.values()))
+            estimator = _estimator(summaries, order, tokens, documents)
+
+            least = {length: min_long_count if length > 2 else 1 for length in counted}
+            totals = _edges(summaries, estimator.totals_of_tallies)
+            by_length = {length: _Table(rows, bounds, totals) for length, rows in counted.items()}
+            weighed = [_weights(counted[n], by_length[n - 1], n, least[n], estimator) for n in range(2, order + 1)]
+            weights = store(reduce(DataFrame.union, weighed or [counted[1].limit(0)]))
+            context_bounds = {length - 1: keys[:-1] for length, keys in bounds.items()}
+            backoffs = _Table(weights, context_bounds, _edges(_summaries(weights), _weight))
+            for length in (length for length in counted if least[length] > 1):
+                pruned = store(_frequent(by_length[length], least[length], estimator))
+                by_length[length] = _Table(pruned, bounds, totals)
+            for table in (*by_length.values(), backoffs):
+                workspace.keep(table.rows)
+        return cls(order, estimator, vocabulary, by_length, backoffs, parts, task_tokens, kept)
 
     def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """One row of `SCORES` for every row of `docs`, repeated rows and null ids included.
@@ -174,216 +223,345 @@ class KatzModel:
         are scored in `waves`, so that the shuffle files of only one are on disk at a time.
         """
         with Workspace(docs.sparkSession) as workspace:
-            blocks = workspace.store(_blocks(docs, self.order, self.task_tokens), ["block"])
-            ids = workspace.store(_word_ids(blocks, self.vocabulary, self.parts), ["block"])
-            encoded = workspace.store(blocks.drop("words").join(ids, "block"), ["block"])
-            workspace.release(blocks, ids)
-            stored = [workspace.store(self._unweighted(own)) for own in _in_waves(encoded, waves)]
-            workspace.release(encoded)
-            unweighted = reduce(DataFrame.union, stored)
-            backoffs, tokens = unweighted.agg(F.sum("backoffs"), F.sum("tokens")).first()
-            needed = min(waves, partitioned.parts_for(waves * (backoffs or 0), tokens or 1))
-            scores = [workspace.keep(workspace.store(self._weighted(own))) for own in _in_waves(unweighted, needed)]
+            if (encoded := self.encoded.get(docs)) is None:
+                blocks = workspace.store(_blocks(docs, F.lit(False), self.order, self.task_tokens), ["block"])
+                encoded = workspace.store(_encoded(blocks, self.vocabulary, self.parts, self.order), ["block"])
+                workspace.release(blocks)
+            steps, stored = [self._begun(encoded.where(F.col("block") % waves == n)) for n in range(waves)], [encoded]
+            for length in range(self.order - 1, 1, -1):
+                earlier, stored = stored, [workspace.store(step, ["block"]) for step in steps]
+                workspace.release(*earlier)
+                steps = [self._continued(wave, length) for wave in _fewer_waves(stored)]
+            unweighted = list(map(workspace.store, steps))
+            workspace.release(*stored)
+            scores = [workspace.keep(workspace.store(self._weighted(wave))) for wave in unweighted]
         return reduce(DataFrame.union, scores)
 
-    def _unweighted(self, blocks: DataFrame) -> DataFrame:
-        """A row of `_UNWEIGHTED` for each block."""
-        order, estimator = self.order, self.estimator
-        base_total = estimator.tokens + BASE_PSEUDOCOUNT * (estimator.distinct_tokens + 1)
-
-        def keys_of(block: Record) -> list[np.ndarray]:
-            tokens = _tokens(block)
-            return [unpack(block["ids"]), *(_ngrams(tokens, length) for length in range(2, order + 1))]
-
-        def evaluate(block: Record, keys: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
-            codes, counts = unpack(block["codes"], np.intp)[0], found[0][0]
-            tokens, starts = keys[0][0][codes], offsets_of(np.add(block["lengths"], order))[:-1]
-            base = np.log10((counts + BASE_PSEUDOCOUNT) / base_total)
-            base[START] = 0
-            probabilities, backed_off = estimator.probabilities(tokens, [columns(found[0], codes), *found[1:]])
-            contexts = [columns(_ngrams(tokens, length), places - 1) for length, places in enumerate(backed_off, 1)]
-            yield {
+    def _begun(self, encoded: DataFrame) -> DataFrame:
+        """A row of `_UNWEIGHTED` for each block, after its tokens have been tried in their longest contexts."""
+        order, estimator, table = self.order, self.estimator, self.by_length[self.order]
+        bounds, base_total = table.bounds[order], estimator.tokens + BASE_PSEUDOCOUNT * (estimator.distinct_tokens + 1)
+
+        def questions(block: Record) -> list[SortedGroups]:
+            (codes,) = unpack(block["codes"])
+            return [SortedGroups(_ngrams(codes, order, codes != START), bounds, unpack(block["ids"])[0])]
+
+        def evaluate(block: Record, asked: list[SortedGroups], found: list[np.ndarray]) -> Iterator[Record]:
+            (codes,), (seen,), sizes = unpack(block["codes"]), unpack(block["seen"]), np.add(block["lengths"], 1)
+            words, starts = codes[codes != START].astype(np.intp), offsets_of(sizes)[:-1]
+            seen[END] = estimator.documents
+            logs, missing = _tried(estimator, order, asked[0], found[0])
+            scored = {
                 "block": block["block"],
                 "doc_id": block["doc_ids"],
-                "n_tokens": np.add(block["lengths"], 1),
-                "n_known": np.add.reduceat((counts > 0).astype(np.int64)[codes], starts),
-                "base_score": np.add.reduceat(base[codes], starts),
-                "score": np.add.reduceat(np.log10(probabilities), starts),
-                "contexts": list(map(pack, contexts)),
-                "owners": [pack(starts.searchsorted(places, "right")[None] - 1) for places in backed_off],
-                "tokens": block["n_tokens"],
-                "backoffs": sum(map(len, backed_off)),
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((seen > 0).take(words), starts, dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10((seen + BASE_PSEUDOCOUNT) / base_total).take(words), starts),
+                "score": np.add.reduceat(logs, starts),
+                "contexts": [],
+                "owners": [],
+                "tokens": len(words),
+                "backoffs": 0,
             }
+            owners = starts.searchsorted(missing, "right") - 1
+            yield _backed_off(scored, asked[0].keys_at(missing), owners, seen[words[missing]]) if order > 1 else scored
 
-        return look_up(blocks, self.counts, self.parts, [_COUNT, _SPARE], keys_of, evaluate, _UNWEIGHTED)
+        return exchange(encoded, ["ids", "codes"], questions, _count_source(table, estimator), evaluate, _UNWEIGHTED)
 
-    def _weighted(self, unweighted: DataFrame) -> DataFrame:
-        """The `SCORES` of rows of `_UNWEIGHTED`. A context that was never seen weighs 1."""
-        names = partitioned.arrow_schema(SCORES).names
+    def _continued(self, unweighted: DataFrame, length: int) -> DataFrame:
+        """Rows of `_UNWEIGHTED` after their pending n-grams, which have this `length`, have been tried too."""
+        estimator, table = self.estimator, self.by_length[length]
+        bounds = table.bounds[length]
 
-        def contexts_of(block: Record) -> Iterator[np.ndarray]:
-            return map(unpack, block["contexts"])
+        def questions(block: Record) -> list[SortedGroups]:
+            return [SortedGroups(unpack(block["pending"]), bounds)]
 
-        def weigh(block: Record, _: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
-            scores = np.array(block["score"])
-            for owners, (weights,) in zip(block["owners"], found, strict=True):
-                scores += np.bincount(unpack(owners)[0], np.log10(np.where(weights > 0, weights, 1)), len(scores))
+        def evaluate(block: Record, asked: list[SortedGroups], found: list[np.ndarray]) -> Iterator[Record]:
+            (owners,), (seen,) = unpack(block["owners"][-1]), unpack(block["seen"])
+            logs, missing = _tried(estimator, length, asked[0], found[0])
+            scored = block | {"score": block["score"] + np.bincount(owners, logs, len(block["score"]))}
+            yield _backed_off(scored, asked[0].keys_at(missing), owners[missing], seen[missing])
+
+        return exchange(unweighted, ["pending"], questions, _count_source(table, estimator), evaluate, _UNWEIGHTED)
+
+    def _weighted(self, unweighted: DataFrame) -> DataFrame:
+        """The `SCORES` of rows of `_UNWEIGHTED` where only single words are pending. A context never seen weighs 1."""
+        names, estimator, (rows, bounds, edges) = partitioned.arrow_schema(SCORES).names, self.estimator, self.backoffs
+
+        def questions(block: Record) -> list[SortedGroups]:
+            return [SortedGroups(contexts, bounds[len(contexts)]) for contexts in map(unpack, block["contexts"])]
+
+        def weights_of(wanted: np.ndarray, stored: list[Record]) -> np.ndarray:
+            tables = [(unpack_keys(row["keys"]), unpack(row["values"])) for row in stored]
+            tables += [edges[len(wanted)]] if edges else []
+            return sum((values_at(wanted, *table) for table in tables), np.zeros((1, wanted.shape[1])))
+
+        def weigh(block: Record, asked: list[SortedGroups], found: list[np.ndarray]) -> Iterator[Record]:
+            scores, owners = np.array(block["score"]), [unpack(own)[0] for own in block["owners"]]
+            for own, groups, (weights,) in zip(owners, asked, found, strict=True):
+                scores += np.bincount(own, np.log10(np.where(weights > 0, weights, 1))[groups.numbers()], len(scores))
+            if owners:
+                scores += np.bincount(owners[-1], np.log10(estimator.of_words(unpack(block["seen"])[0])), len(scores))
             for row in zip(*map((block | {"score": scores.tolist()}).get, names), strict=True):
                 yield dict(zip(names, row, strict=True))
 
-        return look_up(unweighted, self.weights, self.parts, [_WEIGHT], contexts_of, weigh, SCORES)
+        return exchange(unweighted, ["contexts"], questions, Source(rows, 1, weights_of), weigh, SCORES)
 
 
-def _in_waves(blocks: DataFrame, waves: int) -> list[DataFrame]:
-    return [blocks.where(F.col("block") % waves == wave) for wave in range(waves)]
+def _tried(estimator: Estimator, length: int, grams: SortedGroups, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each n-gram, and the places of those never seen, for which it is 0."""
+    numbers = grams.numbers()
+    logs = np.log10(estimator.probabilities(length, *found))
+    return logs.take(numbers), np.flatnonzero((found[0] == 0).take(numbers))
 
 
-def _waves(length: int) -> int:
-    return BACKOFF_WAVES if length > 2 else 1
+def _backed_off(block: Record, grams: np.ndarray, owners: np.ndarray, seen: np.ndarray) -> Record:
+    """A row of `_UNWEIGHTED` in which these n-grams wait for their context's weight and their ending's probability."""
+    return block | {
+        "contexts": [*block["contexts"], pack(grams[:-1])],
+        "owners": [*block["owners"], pack(owners[None])],
+        "pending": pack(_endings(grams)),
+        "seen": pack(seen[None]),
+        "backoffs": block["backoffs"] + len(owners),
+    }
 
 
-def _blocks(docs: DataFrame, order: int, task_tokens: int) -> DataFrame:
+def _fewer_waves(waves: list[DataFrame]) -> list[DataFrame]:
+    """Join waves of `_UNWEIGHTED`, as far as none then has more backoffs than it had tokens."""
+    backoffs, tokens = reduce(DataFrame.union, waves).agg(F.sum("backoffs"), F.sum("tokens")).first()
+    needed = min(len(waves), partitioned.parts_for(len(waves) * (backoffs or 0), tokens or 1))
+    if needed == len(waves):
+        return waves
+    # Spark plans on the buckets of a union but then reads it without them. A computed key has none to plan on.
+    loose = [wave.withColumn("block", F.abs("block")) for wave in waves]
+    return [reduce(DataFrame.union, loose[first::needed]) for first in range(needed)]
+
+
+def _blocks(docs: DataFrame, trains: Column, order: int, task_tokens: int) -> DataFrame:
     """Whole texts packed into blocks: the hashes of a block's distinct `words`, and its text as `codes`.
 
     Every text has `order` - 1 starts, its words and an end. The codes of the words count from `FIRST_WORD`.
     """
-    ddl = f"{_DOCUMENTS}, n_tokens bigint, words binary, codes binary"
+    ddl = f"{_DOCUMENTS}, train_tokens bigint, train_texts bigint, words binary, codes binary"
     schema = partitioned.arrow_schema(ddl)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, BYTES_PER_TOKEN * task_tokens):
-            words = split_words(portion["text"])
-            markers = np.tile([START] * (order - 1) + [END], len(portion))
+            words, is_counted = split_words(portion["text"]), portion["trains"].to_numpy(zero_copy_only=False)
+            markers, lengths = np.tile([START] * (order - 1) + [END], len(portion)), np.diff(words.offsets)
             places = np.column_stack([words.offsets[:-1]] * (order - 1) + [words.offsets[1:]]).ravel()
             block = {
                 "doc_ids": portion["doc_id"].to_pylist(),
-                "lengths": np.diff(words.offsets),
-                "n_tokens": len(words.codes) + len(portion),
+                "lengths": lengths,
+                "trains": is_counted,
+                "train_tokens": (lengths[is_counted] + 1).sum(),
+                "train_texts": is_counted.sum(),
                 "words": pack((words.vocabulary[None] >> np.uint64(1)).view(np.int64)),
                 "codes": pack(np.insert(words.codes + FIRST_WORD, places, markers)[None]),
             }
             yield pa.RecordBatch.from_pylist([block], schema)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), trains.alias("trains"))
     return texts.mapInArrow(split, ddl).withColumn("block", F.monotonically_increasing_id())
 
 
-def _vocabulary(blocks: DataFrame, parts: int) -> DataFrame:
-    """Word hashes with their ids. Partitions take ids in turn, frequent words first, which keeps n-grams short."""
-    schema = partitioned.arrow_schema(SUMS)
+def _in_training(block: Record, codes: np.ndarray, order: int) -> np.ndarray:
+    """Which of a block's codes are tokens of the texts that are counted."""
+    return np.repeat(block["trains"], np.add(block["lengths"], order)) & (codes != START)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in partitioned.records(batches):
-            counts = np.bincount(unpack(block["codes"])[0])[None, FIRST_WORD:]
-            yield pa.RecordBatch.from_pylist(list(partial_sums(unpack(block["words"]), counts, parts)), schema)
+def _ngrams(codes: np.ndarray, length: int, chosen: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams that end at the `chosen` codes."""
+    first = length - 1
+    return np.array([codes[first - back : len(codes) - back][chosen[first:]] for back in (*range(1, length), 0)])
+
+
+def _endings(grams: np.ndarray) -> np.ndarray:
+    """The keys of n-grams less their first token."""
+    return np.vstack([grams[:-2], grams[-1:]])
+
+
+def _vocabulary(blocks: DataFrame, order: int, parts: int) -> DataFrame:
+    """Word hashes with ids and counts. Partitions take ids in turn, frequent words first, which keeps n-grams short."""
+
+    def count(block: Record) -> Iterator[Record]:
+        (codes,) = unpack(block["codes"])
+        counts = np.bincount(codes[_in_training(block, codes, order)])[None, FIRST_WORD:]
+        seen = np.flatnonzero(counts)
+        return partial_sums(columns(unpack(block["words"]), seen), columns(counts, seen), parts)
 
     def number(part: int, words: np.ndarray, counts: np.ndarray) -> Iterator[Record]:
         ids = np.empty(words.shape[1], np.int64)
         ids[np.lexsort([words[0], -counts[0]])] = FIRST_WORD + part + parts * np.arange(len(ids))
         yield table_row(_ID, words, narrowed(ids))
+        yield table_row(_SEEN, words, counts[0])
+
+    return merge_sums(_flat_map(blocks, count, SUMS), number)
 
-    return merge_sums(blocks.select("words", "codes").mapInArrow(count, SUMS), number)
 
+def _encoded(blocks: DataFrame, vocabulary: DataFrame, parts: int, order: int, sampled: float = 0) -> DataFrame:
+    """Blocks whose `codes` are places in their ascending `ids`, with how often each of those was `seen` in training.
 
-def _word_ids(blocks: DataFrame, vocabulary: DataFrame, parts: int) -> DataFrame:
-    """For each `block`, the `ids` that its codes stand for."""
+    `sample` has the `sampled` share of the n-grams that are counted.
+    """
 
-    def words_of(block: Record) -> list[np.ndarray]:
-        return [unpack(block["words"])]
+    def encode(block: Record, found: np.ndarray) -> Iterator[Record]:
+        ids, places = np.unique(np.append(np.arange(FIRST_WORD), found[_ID]), return_inverse=True)
+        codes, seen = narrowed(places).take(unpack(block["codes"])[0]), np.zeros(len(ids), np.int64)
+        ids, seen[places[FIRST_WORD:]] = narrowed(ids), found[_SEEN]
+        counted, chosen = np.flatnonzero(_in_training(block, codes, order)), np.zeros(len(codes), bool)
+        size = math.ceil(min(sampled, 1) * len(counted))
+        chosen[np.random.default_rng(block["block"]).choice(counted, size, replace=False)] = True
+        sample = pack(ids[_ngrams(codes, order, chosen)])
+        yield block | {"ids": pack(ids[None]), "seen": pack(seen[None]), "codes": pack(codes[None]), "sample": sample}
 
-    def ids_of(block: Record, _: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
-        yield {"block": block["block"], "ids": pack(narrowed(np.append(np.arange(FIRST_WORD), found[0]))[None])}
+    ddl = f"block bigint, {_DOCUMENTS}, ids binary, seen binary, codes binary, sample binary"
+    return look_up(blocks, "words", vocabulary, parts, [_ID, _SEEN], encode, ddl)
 
-    spelled = blocks.select("block", "words")
-    return look_up(spelled, vocabulary, parts, [_ID], words_of, ids_of, "block bigint, ids binary")
 
+def _bounds(encoded: DataFrame, order: int, parts: int) -> dict[int, np.ndarray]:
+    """For each length of n-gram, where to cut its table so that all ranges get about as many tokens."""
+    samples = [unpack(row.sample) for row in encoded.select("sample").collect()]
+    sample, bounds = np.hstack([np.zeros((order, 0), np.int32), *samples]), {}
+    for length in range(order, 0, -1):
+        bounds[length], sample = range_bounds(sample, parts), _endings(sample)
+    return bounds
 
-def _tokens(block: Record) -> np.ndarray:
-    return unpack(block["ids"])[0].take(unpack(block["codes"])[0])
 
+def _flat_map(rows: DataFrame, function: Callable[[Record], Iterator[Record]], ddl: str) -> DataFrame:
+    schema = partitioned.arrow_schema(ddl)
 
-def _ngrams(tokens: np.ndarray, length: int) -> np.ndarray:
-    """The n-grams that end at each token."""
-    return sliding_window_view(np.append(np.full(length - 1, START, tokens.dtype), tokens), len(tokens))
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in partitioned.records(batches):
+            yield pa.RecordBatch.from_pylist(list(function(row)), schema)
 
+    return rows.mapInArrow(apply, ddl)
 
-def _counts(blocks: DataFrame, parts: int, length: int) -> DataFrame:
-    """The n-grams of one length with their counts. A row has those of one `wave` of contexts, and their `tally`."""
-    schema = partitioned.arrow_schema(SUMS)
 
-    def counted(block: Record) -> Iterator[Record]:
-        if length == 1:
-            counts = np.bincount(unpack(block["codes"])[0])[None]
-            return partial_sums(unpack(block["ids"])[:, END:], counts[:, END:], parts)
-        tokens = _tokens(block)
-        return partial_sums(columns(_ngrams(tokens, length), np.flatnonzero(tokens != START)), None, parts)
+def _longest_counts(encoded: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """The ranges of the longest n-grams in the texts that are counted."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in partitioned.records(batches):
-            yield pa.RecordBatch.from_pylist(list(counted(block)), schema)
+    def count(block: Record) -> Iterator[Record]:
+        (codes,), order = unpack(block["codes"]), len(bounds)
+        grams = _ngrams(codes, order, _in_training(block, codes, order))
+        return SortedGroups(grams, bounds, unpack(block["ids"])[0]).partial_sums()
 
-    def tally(_: int, grams: np.ndarray, sums: np.ndarray) -> Iterator[Record]:
-        beyond, waves = RELIABLE_COUNT + 2, _waves(length)
-        turns = combine(grams[:-1].view(f"u{grams.itemsize}")) % waves if waves > 1 else np.zeros(grams.shape[1])
-        for wave in range(waves):
-            own = np.flatnonzero(turns == wave)
-            counts = sums[0].take(own)
-            seen = np.bincount(np.minimum(counts, beyond), minlength=beyond + 1)
-            yield table_row(_COUNT, columns(grams, own), counts) | {"wave": wave, "tally": seen}
+    return _ranges(_flat_map(encoded.select("lengths", "trains", "ids", "codes"), count, SUMS))
 
-    return merge_sums(blocks.mapInArrow(count, SUMS), tally, f"{TABLE}, wave int, tally array<bigint>")
 
+def _shorter_counts(longer: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """The ranges of the endings of the `longer` n-grams."""
 
-def _frequent(counted: DataFrame, least: int) -> DataFrame:
-    """The table of those of the `_counts` that are at least `least`."""
-    schema, table = partitioned.arrow_schema(TABLE), counted.drop("wave", "tally")
+    def count(row: Record) -> Iterator[Record]:
+        return SortedGroups(_endings(unpack_keys(row["keys"])), bounds).partial_sums(unpack(row["values"]))
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in partitioned.records(batches):
-            (counts,) = unpack(row["values"])
-            kept = np.flatnonzero(counts >= least)
-            pruned = table_row(_COUNT, columns(unpack_keys(row["keys"]), kept), counts[kept])
-            yield pa.RecordBatch.from_pylist([row | pruned], schema)
+    return _ranges(_flat_map(longer.select("keys", "values"), count, SUMS))
+
+
+def _ranges(partial_counts: DataFrame) -> DataFrame:
+    """Rows of `_RANGE` with counts. An edge's sums are its total and then its tally."""
+
+    def tally(counts: np.ndarray) -> np.ndarray:
+        return np.bincount(np.minimum(counts, RELIABLE_COUNT + 2), minlength=RELIABLE_COUNT + 3)
 
-    return table.mapInArrow(prune, TABLE) if least > 1 else table
+    def finish(_: int, grams: np.ndarray, sums: np.ndarray) -> Iterator[Record]:
+        starts = np.append(np.flatnonzero(changes(grams[:-1])), grams.shape[1])
+        at_edges = {starts[n]: sums[0, starts[n] : starts[n + 1]] for n in (0, len(starts) - 2)}
+        edges = [(grams[:-1, at].tolist(), [float(own.sum()), *tally(own).tolist()]) for at, own in at_edges.items()]
+        yield {"field": _COUNT, "keys": pack_keys(grams), "values": pack(sums), "edges": edges, "tally": tally(sums[0])}
 
+    return merge_sums(partial_counts, finish, _RANGE, SortedGroups)
 
-def _estimator(counts: DataFrame, order: int, tokens: int, documents: int) -> Estimator:
+
+def _summaries(ranges: DataFrame) -> list[Row]:
+    return sorted(ranges.select("width", "part", "edges", "tally").collect())
+
+
+def _estimator(summaries: list[Row], order: int, tokens: int, documents: int) -> Estimator:
     tallies = np.zeros((order, RELIABLE_COUNT + 3))
-    totals = counts.select("width", F.posexplode("tally")).groupBy("width", "pos").sum("col")
-    for length, count, seen in totals.collect():
-        tallies[length - 1, count] = seen
+    for row in summaries:
+        tallies[row.width - 1] += row.tally
     return Estimator(tokens, documents, int(tallies[0].sum()), tallies[:, :-1])
 
 
-def _backoffs(
-    wave: DataFrame, shorter: DataFrame, parts: int, length: int, least: int, estimator: Estimator
-) -> DataFrame:
-    """The weights and spares of the contexts in one wave of `_counts`, given the counts and spares of `shorter` ones.
+def _edges(summaries: list[Row], value: Callable[[int, np.ndarray], np.ndarray]) -> dict[int, tuple]:
+    """By length, the sorted contexts at the edges of ranges, with the `value` of their length and their whole sums."""
+    by_length, tables = defaultdict(lambda: defaultdict(float)), {}
+    for context, sums in (edge for row in summaries for edge in row.edges):
+        by_length[len(context)][tuple(context)] += np.array(sums)
+    for length, own in by_length.items():
+        contexts = sorted(own)
+        sums = np.array([own[context] for context in contexts]).T
+        tables[length] = narrowed(np.array(contexts, np.int64).T), value(length, sums)[None]
+    return tables
+
+
+def _count_source(table: _Table, estimator: Estimator) -> Source:
+    """The counts of n-grams and the totals of their contexts."""
+    rows, _, edges = table
+
+    def counts_of(wanted: np.ndarray, stored: list[Record]) -> np.ndarray:
+        if not stored:
+            return np.zeros((2, wanted.shape[1]), np.int32)
+        grams, values = unpack_keys(stored[0]["keys"]), unpack(stored[0]["values"])
+        return values_at(wanted, grams, values if len(values) > 1 else _with_totals(grams, values[0], edges, estimator))
+
+    return Source(rows, 2, counts_of)
+
+
+def _with_totals(grams: np.ndarray, counts: np.ndarray, edges: Mapping[int, tuple], estimator: Estimator) -> np.ndarray:
+    """The counts of a whole range, and under them the totals of their contexts."""
+    starts = np.flatnonzero(changes(grams[:-1]))
+    frees = (estimator.discounts(len(grams)) < 1).take(counts, mode="clip")
+    totals = run_sums(counts, starts) + (run_sums(frees, starts) == 0)
+    totals[[0, -1]] = values_at(grams[:-1, [0, -1]], *edges[len(grams) - 1])[0]
+    return np.vstack([counts, narrowed(totals).repeat(np.diff(starts, append=len(counts)))])
+
+
+def _frequent(table: _Table, least: int, estimator: Estimator) -> DataFrame:
+    """The ranges less the n-grams seen under `least` times. Totals can then no longer be summed, and are stored."""
+    rows, _, edges = table
+
+    def prune(row: Record) -> Iterator[Record]:
+        grams, (counts,) = unpack_keys(row["keys"]), unpack(row["values"])
+        kept, values = np.flatnonzero(counts >= least), _with_totals(grams, counts, edges, estimator)
+        yield row | {"keys": pack_keys(columns(grams, kept)), "values": pack(columns(values, kept))}
+
+    return _flat_map(rows, prune, _RANGE)
+
+
+def _weight(_: int, sums: np.ndarray) -> np.ndarray:
+    """The backoff weights of contexts, from their n-grams' counts, discounted counts and endings' probabilities."""
+    totals, kept, covered = sums
+    totals = totals + (kept >= totals)
+    return (totals - kept) / totals / (1 - covered)
+
+
+def _weights(ranges: DataFrame, shorter: _Table, length: int, least: int, estimator: Estimator) -> DataFrame:
+    """Rows of `_RANGE` with the weights of the contexts of counted `ranges`, given the table of `shorter` n-grams.
 
     An n-gram less its first token was seen at least as often, so its probability needs no backoff itself.
     """
-
-    def endings(block: Record) -> list[np.ndarray]:
-        ending = unpack_keys(block["keys"])[1:]
-        return [ending, ending[:-1]] if length > 2 else [ending]
-
-    def sum_by_context(block: Record, _: list[np.ndarray], found: list[np.ndarray]) -> Iterator[Record]:
-        grams, (seen,) = unpack_keys(block["keys"]), unpack(block["values"])
-        if length > 2:
-            covered = estimator.in_context(length - 1, found[0][0], grams[-2], found[1])
-        else:
-            covered = estimator.of_words(found[0][0])
-        values = np.vstack([seen, estimator.discounted(length, seen), covered])
-        values[1:, seen < least] = 0
-        return partial_sums(grams[:-1], values, parts)
-
-    def normalise(_: int, contexts: np.ndarray, sums: np.ndarray) -> Iterator[Record]:
-        totals, kept, covered = sums
-        # Where every count is reliable, nothing is freed; one more occurrence is then supposed.
-        spare = kept >= totals
-        yield table_row(_WEIGHT, contexts, (totals + spare - kept) / (totals + spare) / (1 - covered))
-        yield table_row(_SPARE, columns(contexts, np.flatnonzero(spare)), np.ones(spare.sum(), np.int32))
-
-    own = wave.selectExpr("bigint(part) AS block", "keys", "values")
-    return merge_sums(look_up(own, shorter, parts, [_COUNT, _SPARE], endings, sum_by_context, SUMS), normalise)
+    bounds = shorter.bounds[length - 1]
+
+    def questions(row: Record) -> list[SortedGroups]:
+        return [SortedGroups(_endings(unpack_keys(row["keys"])), bounds)]
+
+    def normalise(row: Record, asked: list[SortedGroups], found: list[np.ndarray]) -> Iterator[Record]:
+        contexts, (seen,) = unpack_keys(row["keys"])[:-1], unpack(row["values"])
+        kept, is_new = estimator.discounted(length, seen), changes(contexts)
+        covered = estimator.probabilities(length - 1, *found[0]).take(asked[0].numbers())
+        kept[seen < least] = covered[seen < least] = 0
+        contexts, numbers = columns(contexts, np.flatnonzero(is_new)), np.cumsum(is_new)
+        sums = np.array([np.bincount(numbers, values)[1:] for values in (seen, kept, covered)])
+        yield {
+            "width": length - 1,
+            "part": row["block"],
+            "field": _WEIGHT,
+            "keys": pack_keys(contexts[:, 1:-1]),
+            "values": pack(_weight(length - 1, sums[:, 1:-1])[None]),
+            "edges": [(contexts[:, at].tolist(), sums[:, at].tolist()) for at in {0, sums.shape[1] - 1}],
+        }
+
+    own = ranges.selectExpr("part AS block", "keys", "values")
+    return exchange(own, ["keys"], questions, _count_source(shorter, estimator), normalise, _RANGE)

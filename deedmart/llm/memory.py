@@ -13,6 +13,9 @@ import pyarrow as pa
 
 Task = Callable[[Iterator], Iterator]
 
+# The numbers of two options of the C library's `mallopt`.
+_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
+
 
 def releasing_memory(task: Task) -> Task:
     """Make a function of batches return freed memory to the system, before it starts and when it has ended."""
@@ -26,7 +29,17 @@ def releasing_memory(task: Task) -> Task:
     return run
 
 
+def reuse_freed_arrays() -> None:
+    """Let this worker keep up to 128 MB of freed arrays for the next ones, instead of having new pages zeroed."""
+    _call_if_present("mallopt", _MMAP_THRESHOLD, 32 << 20)
+    _call_if_present("mallopt", _TRIM_THRESHOLD, 128 << 20)
+
+
 def _release() -> None:
     pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
-        c_library.malloc_trim(ctypes.c_size_t(0))
+    _call_if_present("malloc_trim", ctypes.c_size_t(0))
+
+
+def _call_if_present(c_function: str, *arguments: object) -> None:
+    if sys.platform == "linux" and (function := getattr(ctypes.pythonapi, c_function, None)):
+        function(*arguments)

@@ -11,9 +11,11 @@ one `field` of some keys of a partition.
 
 import math
 import struct
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import groupby, pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from deedmart.llm.memory import reuse_freed_arrays
 from deedmart.llm.words import offsets_of, scramble
 
-PARTITION = ("width", "part")
-SUMS = "width int, part int, keys binary, values binary"
+PARTITION = ("part",)
+SUMS = "width int, part bigint, keys binary, values binary"
 TABLE = f"{SUMS}, field int"
 
 Record = dict[str, Any]
@@ -45,10 +48,10 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
 
 def pack(matrix: np.ndarray) -> bytes:
     """Compress a matrix of numbers. Each byte position of each row is coded apart, unless it is all zero."""
-    return next(_pack_ranges(matrix, [(0, matrix.shape[1])]))
+    return next(pack_ranges(matrix, [(0, matrix.shape[1])]))
 
 
-def _pack_ranges(matrix: np.ndarray, ranges: Iterable[tuple[int, int]]) -> Iterator[bytes]:
+def pack_ranges(matrix: np.ndarray, ranges: Iterable[tuple[int, int]]) -> Iterator[bytes]:
     """`pack` each range of columns."""
     matrix, size = np.ascontiguousarray(matrix), matrix.itemsize
     used = np.bitwise_or.reduce(matrix.view(f"u{size}"), axis=1).view(np.uint8).reshape(-1, size) > 0
@@ -66,10 +69,10 @@ def _pack_ranges(matrix: np.ndarray, ranges: Iterable[tuple[int, int]]) -> Itera
 
 
 def unpack(packed: bytes, dtype: type | None = None) -> np.ndarray:
-    return np.asarray(_unpack_all([packed])[0], dtype)
+    return np.asarray(unpack_all([packed])[0], dtype)
 
 
-def _unpack_all(pieces: Iterable[bytes]) -> tuple[np.ndarray, list[int]]:
+def unpack_all(pieces: Iterable[bytes]) -> tuple[np.ndarray, list[int]]:
     """Packed matrices side by side, and the column at which each starts and the last one ends."""
     decompressor, matrices, sizes = zstandard.ZstdDecompressor(), [], []
 
@@ -105,9 +108,9 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return keys
 
 
-def _sent_keys(rows: pa.Table) -> tuple[np.ndarray, list[int]]:
-    """`_unpack_all` for the `keys` that `_Groups.by_part` gave."""
-    return _unpack_all(packed[1:] for packed in rows["keys"].to_pylist())
+def _sent_keys(rows: list[Record]) -> tuple[np.ndarray, list[int]]:
+    """`unpack_all` for the `keys` that `rows_by_part` gave."""
+    return unpack_all(row["keys"][1:] for row in rows)
 
 
 def _side_by_side(matrices: list[np.ndarray]) -> np.ndarray:
@@ -131,7 +134,7 @@ def _hashes(keys: np.ndarray, seed: int) -> np.ndarray:
     return total
 
 
-def _sort_high_bits(tags: np.ndarray) -> np.ndarray:
+def sort_high_bits(tags: np.ndarray) -> np.ndarray:
     """Sort unsigned `tags` in place and return where each came from. Their low bits, 32 at most, are cleared.
 
     Sorting values with their places in those bits is several times faster than an indirect sort.
@@ -145,7 +148,7 @@ def _sort_high_bits(tags: np.ndarray) -> np.ndarray:
     return order.view(np.int64)
 
 
-def _changes(keys: np.ndarray) -> np.ndarray:
+def changes(keys: np.ndarray) -> np.ndarray:
     """Which keys differ from the one before."""
     is_new = np.zeros(keys.shape[1], bool)
     is_new[:1] = True
@@ -154,50 +157,86 @@ def _changes(keys: np.ndarray) -> np.ndarray:
     return is_new
 
 
-class _Groups:
-    """Equal keys, brought together by one sort of their hashes. Keys that merely share a hash are told apart."""
+class Groups(ABC):
+    """Keys in an `_order` that brings equal ones together, where `_is_new` marks the first of each group."""
 
-    def __init__(self, keys: np.ndarray, seed: int):
-        self._tags = tags = _hashes(keys, seed)
-        self._order = _sort_high_bits(tags)
-        self._keys = columns(keys, self._order)
-        self._is_new = _changes(self._keys)
-        if len(clashes := np.unique(tags[1:][self._is_new[1:] & (tags[1:] == tags[:-1])])):
-            runs = map(np.arange, tags.searchsorted(clashes), tags.searchsorted(clashes, "right"))
-            mixed = np.concatenate(list(runs))
-            sorted_out = mixed[np.lexsort([*self._keys[:, mixed], tags[mixed]])]
-            self._order[mixed], self._keys[:, mixed] = self._order[sorted_out], self._keys[:, sorted_out]
-            self._is_new = _changes(self._keys)
-        self._starts = np.flatnonzero(self._is_new)
+    _order: np.ndarray
+    _is_new: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self._starts)
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.flatnonzero(self._is_new)
 
+    @abstractmethod
     def distinct(self) -> np.ndarray:
-        return columns(self._keys, self._starts)
+        """One key for each group."""
+
+    @abstractmethod
+    def by_part(self) -> Iterator[tuple[Record, tuple[int, int]]]:
+        """`rows_by_part` for the `distinct` keys."""
 
     def numbers(self) -> np.ndarray:
         """The place among the `distinct` keys of each given one."""
-        steps, numbers = self._is_new.astype(np.uint32), np.empty(len(self._order), np.uint32)
+        numbers, steps = np.empty(len(self._order), np.uint32), self._is_new.astype(np.uint32)
         steps[:1] = 0
         numbers[self._order] = np.cumsum(steps, dtype=np.uint32, out=steps)
         return numbers.astype(np.intp)
 
-    def sizes(self) -> np.ndarray:
-        return narrowed(np.diff(self._starts, append=len(self._order)))
+    def sums(self, values: np.ndarray | None) -> np.ndarray:
+        """Each group's sums of the values or, without any, its size."""
+        if values is None:
+            return narrowed(np.diff(self._starts, append=len(self._is_new)))[None]
+        if values.dtype.kind == "f":
+            return np.add.reduceat(columns(values, self._order), self._starts, axis=1)
+        return narrowed(np.array([run_sums(row.take(self._order), self._starts) for row in values]))
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        numbers = self.numbers()
-        sums = np.array([np.bincount(numbers, row, len(self)) for row in values], np.float64)
-        return sums if values.dtype.kind == "f" else narrowed(sums)
+    def partial_sums(self, values: np.ndarray | None = None) -> Iterator[Record]:
+        """The `sums`, as rows of `SUMS` for `merge_sums`."""
+        sums, rows = self.sums(values), list(self.by_part())
+        for (row, _), packed in zip(rows, pack_ranges(sums, [own for _, own in rows]), strict=True):
+            yield row | {"values": packed}
+
+
+class _HashedGroups(Groups):
+    """Equal keys, brought together by one sort of their hashes. Keys that merely share a hash are told apart.
+
+    They are to be shared out among `parts` partitions or, without that number, are those of a single one.
+    """
 
-    def by_part(self, parts: int) -> Iterator[tuple[Record, tuple[int, int]]]:
-        """For each partition that has any of the `distinct` keys, a row with them and their range, in order."""
+    def __init__(self, keys: np.ndarray, parts: int | None = None):
+        self._parts = parts
+        self._tags = tags = _hashes(keys, _ACROSS_PARTS if parts else _WITHIN_PART)
+        order = sort_high_bits(tags)
+        self._keys = columns(keys, order)
+        is_new = changes(self._keys)
+        if len(clashes := np.unique(tags[1:][is_new[1:] & (tags[1:] == tags[:-1])])):
+            runs = map(np.arange, tags.searchsorted(clashes), tags.searchsorted(clashes, "right"))
+            mixed = np.concatenate(list(runs))
+            sorted_out = mixed[np.lexsort([*self._keys[:, mixed], tags[mixed]])]
+            order[mixed], self._keys[:, mixed] = order[sorted_out], self._keys[:, sorted_out]
+            is_new = changes(self._keys)
+        self._order, self._is_new = order, is_new
+
+    def distinct(self) -> np.ndarray:
+        return columns(self._keys, self._starts)
+
+    def by_part(self) -> Iterator[tuple[Record, tuple[int, int]]]:
+        parts = self._parts
         lowest_tags = np.arange(parts, dtype=np.uint64) * np.uint64(2**32) // np.uint64(parts) << np.uint64(32)
-        bounds = np.append(self._starts.searchsorted(self._tags.searchsorted(lowest_tags)), len(self))
-        owners, ranges = np.flatnonzero(np.diff(bounds)).tolist(), list(pairwise(np.unique(bounds).tolist()))
-        for part, packed, own in zip(owners, _pack_ranges(self.distinct(), ranges), ranges, strict=True):
-            yield {"width": len(self._keys), "part": part, "keys": b"\0" + packed}, own
+        return rows_by_part(self.distinct(), self._starts.searchsorted(self._tags.searchsorted(lowest_tags)))
+
+
+def run_sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sums of whole numbers from each start to the next."""
+    return np.diff(offsets_of(counts).take(np.append(starts, len(counts))))
+
+
+def rows_by_part(keys: np.ndarray, starts: np.ndarray) -> Iterator[tuple[Record, tuple[int, int]]]:
+    """Given where each partition's keys start: for each that has any, a row with them and their range, in order."""
+    bounds = np.append(starts, keys.shape[1])
+    owners, ranges = np.flatnonzero(np.diff(bounds)).tolist(), list(pairwise(np.unique(bounds).tolist()))
+    for part, packed, own in zip(owners, pack_ranges(keys, ranges), ranges, strict=True):
+        yield {"width": len(keys), "part": part, "keys": b"\0" + packed}, own
 
 
 def parts_for(entries: int, task_entries: int) -> int:
@@ -210,31 +249,33 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def partial_sums(keys: np.ndarray, values: np.ndarray | None, parts: int) -> Iterator[Record]:
     """Inside a task: add up the values by key, or without any count the keys, as rows of `SUMS` for `merge_sums`."""
-    groups = _Groups(keys, _ACROSS_PARTS)
-    sums, rows = groups.sizes()[None] if values is None else groups.sums(values), list(groups.by_part(parts))
-    for (row, _), packed in zip(rows, _pack_ranges(sums, [own for _, own in rows]), strict=True):
-        yield row | {"values": packed}
+    return _HashedGroups(keys, parts).partial_sums(values)
 
 
 def table_row(field: int, keys: np.ndarray, values: np.ndarray) -> Record:
     """Inside a task: a row of a table, less its partition. Sorted by their first part, short keys take less room."""
-    order = _sort_high_bits(keys[0].astype(np.uint64) << np.uint64(32))
+    order = sort_high_bits(keys[0].astype(np.uint64) << np.uint64(32))
     return {"field": field, "keys": pack_keys(columns(keys, order)), "values": pack(values.take(order)[None])}
 
 
 def merge_sums(
-    partial: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], Iterable[Record]], ddl: str = TABLE
+    partial: DataFrame,
+    finish: Callable[[int, np.ndarray, np.ndarray], Iterable[Record]],
+    ddl: str = TABLE,
+    grouped: Callable[[np.ndarray], Groups] = _HashedGroups,
 ) -> DataFrame:
-    """Make a table of `partial_sums`. `finish` turns a partition's number, keys and sums into each `table_row`."""
+    """Make a table of `partial_sums` of one width. `finish` turns a partition's number, keys and sums into its rows."""
     schema = arrow_schema(ddl)
 
-    def summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        groups = _Groups(_sent_keys(rows)[0], _WITHIN_PART)
-        return groups.distinct(), groups.sums(_unpack_all(rows["values"].to_pylist())[0])
+    def summed(rows: list[Record]) -> tuple[np.ndarray, np.ndarray]:
+        groups = grouped(_sent_keys(rows)[0])
+        sums = groups.sums(unpack_all(row["values"] for row in rows)[0])
+        return groups.distinct(), sums
 
     def merge(group: tuple, rows: pa.Table) -> pa.Table:
-        width, part = (field.as_py() for field in group)
-        finished = [row | {"width": width, "part": part} for row in finish(part, *summed(rows))]
+        reuse_freed_arrays()
+        part, (keys, sums) = group[0].as_py(), summed(rows.to_pylist())
+        finished = [row | {"width": len(keys), "part": part} for row in finish(part, keys, sums)]
         return pa.Table.from_pylist(finished, schema)
 
     return partial.groupBy(*PARTITION).applyInArrow(merge, ddl)
@@ -255,9 +296,9 @@ def _values_of(wanted: np.ndarray, stored: list[Record], fields: Sequence[int])
         likely = np.flatnonzero(may_be_wanted.take(slots(own)))
         keys.append(columns(own, likely))
         values.append(unpack(row["values"])[0].take(likely))
-    groups = _Groups(_side_by_side(keys), _WITHIN_PART)
-    asked, *known = np.split(groups.numbers(), offsets_of([own.shape[1] for own in keys])[1:-1])
-    by_group = np.zeros((len(fields), len(groups)), np.result_type(np.int32, *values))
+    groups = _HashedGroups(_side_by_side(keys)).numbers()
+    asked, *known = np.split(groups, offsets_of([own.shape[1] for own in keys])[1:-1])
+    by_group = np.zeros((len(fields), groups.max() + 1), np.result_type(np.int32, *values))
     for row, numbers, own in zip(stored, known, values, strict=True):
         by_group[fields.index(row["field"])][numbers] = own
     return columns(by_group, asked)
@@ -265,52 +306,91 @@ def _values_of(wanted: np.ndarray, stored: list[Record], fields: Sequence[int])
 
 def look_up(
     blocks: DataFrame,
+    column: str,
     table: DataFrame,
     parts: int,
     fields: Sequence[int],
-    keys_of: Callable[[Record], Iterable[np.ndarray]],
-    finish: Callable[[Record, list[np.ndarray], list[np.ndarray]], Iterable[Record]],
+    finish: Callable[[Record, np.ndarray], Iterable[Record]],
+    ddl: str,
+) -> DataFrame:
+    """Fetch from a hashed `table` the values of the keys that are packed in a `column` of `blocks`.
+
+    `finish` gets a row and a matrix of the `fields`, which are 0 where the table has none. It returns rows of `ddl`.
+    """
+
+    def questions(block: Record) -> list[Groups]:
+        return [_HashedGroups(unpack(block[column]), parts)]
+
+    def values_of(wanted: np.ndarray, stored: list[Record]) -> np.ndarray:
+        return _values_of(wanted, stored, fields)
+
+    def spread(block: Record, asked: list[Groups], found: list[np.ndarray]) -> Iterable[Record]:
+        return finish(block, columns(found[0], asked[0].numbers()))
+
+    entries = table.where(F.col("field").isin(*fields))
+    return exchange(blocks, [column], questions, Source(entries, len(fields), values_of), spread, ddl)
+
+
+class Source(NamedTuple):
+    """A table, and how to read so many `fields` of some keys from its rows of their partition and width."""
+
+    table: DataFrame
+    fields: int
+    values_of: Callable[[np.ndarray, list[Record]], np.ndarray]
+
+
+def exchange(
+    blocks: DataFrame,
+    needed: Sequence[str],
+    questions: Callable[[Record], Iterable[Groups]],
+    source: Source,
+    finish: Callable[[Record, list[Groups], list[np.ndarray]], Iterable[Record]],
     ddl: str,
 ) -> DataFrame:
-    """Fetch from `table` the values of the keys that each row of `blocks`, named by its `block`, asks for.
+    """Fetch from `source` the values of the keys that each row of `blocks`, named by its `block`, asks for.
 
-    `keys_of` gives a row's keys, one matrix per width. `finish` gets the row, those matrices and for each a matrix of
-    the `fields`, which are 0 where the table has none. It returns rows of `ddl`.
+    `questions` makes a row's groups of keys from its `needed` columns. `finish` gets the whole row, those groups and
+    for each a matrix with the values of its distinct keys. It returns rows of `ddl`.
     """
-    request_ddl = "width int, part int, block bigint, keys binary"
-    answer_ddl = "block bigint, width int, part int, values binary"
+    table, fields, values_of = source
+    request_ddl = "width int, part bigint, block bigint, question int, keys binary"
+    answer_ddl = "block bigint, question int, part bigint, values binary"
     request_schema, answer_schema, schema = map(arrow_schema, (request_ddl, answer_ddl, ddl))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in records(batches):
-            for keys in keys_of(block):
-                requests = [row | {"block": block["block"]} for row, _ in _Groups(keys, _ACROSS_PARTS).by_part(parts)]
+            for number, groups in enumerate(questions(block)):
+                requests = [row | {"block": block["block"], "question": number} for row, _ in groups.by_part()]
                 yield pa.RecordBatch.from_pylist(requests, request_schema)
 
-    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(requests):
-            return answer_schema.empty_table()
-        wanted, bounds = _sent_keys(requests)
-        answers = list(_pack_ranges(_values_of(wanted, stored.to_pylist(), fields), pairwise(bounds)))
-        return requests.select(["block", "width", "part"]).append_column("values", pa.array(answers, pa.binary()))
+    def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
+        reuse_freed_arrays()
+        asked, stored, answers = requests.to_pylist(), entries.to_pylist(), []
+        for width in {row["width"] for row in asked}:
+            own = [row for row in asked if row["width"] == width]
+            wanted, bounds = _sent_keys(own)
+            packed = pack_ranges(values_of(wanted, [row for row in stored if row["width"] == width]), pairwise(bounds))
+            answers += [row | {"values": values} for row, values in zip(own, packed, strict=True)]
+        return pa.Table.from_pylist(answers, answer_schema)
 
     def gather(answers: pa.Table, asking: pa.Table) -> pa.Table:
+        reuse_freed_arrays()
         (block,) = asking.to_pylist()
-        answered, asked, found = sorted(answers.to_pylist(), key=lambda row: row["part"]), list(keys_of(block)), []
-        for keys in asked:
-            pieces = [row["values"] for row in answered if row["width"] == len(keys)]
-            values = _unpack_all(pieces)[0] if pieces else np.zeros((len(fields), 0), np.int32)
-            found.append(columns(values, _Groups(keys, _ACROSS_PARTS).numbers()))
+        answered, asked, found = sorted(answers.to_pylist(), key=lambda row: row["part"]), list(questions(block)), []
+        for number in range(len(asked)):
+            pieces = [row["values"] for row in answered if row["question"] == number]
+            found.append(unpack_all(pieces)[0] if pieces else np.zeros((fields, 0), np.int32))
         return pa.Table.from_pylist(list(finish(block, asked, found)), schema)
 
-    requests = blocks.mapInArrow(ask, request_ddl).groupBy(*PARTITION)
-    entries = table.where(F.col("field").isin(*fields)).select(*PARTITION, "field", "keys", "values")
+    requests = blocks.select("block", *needed).mapInArrow(ask, request_ddl).groupBy(*PARTITION)
+    entries = table.select(*arrow_schema(TABLE).names)
     answers = requests.cogroup(entries.groupBy(*PARTITION)).applyInArrow(answer, answer_ddl)
     return answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(gather, ddl)
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     """The rows of Arrow batches, converted one at a time because each may be large."""
+    reuse_freed_arrays()
     for batch in batches:
         for number in range(len(batch)):
             yield from batch.slice(number, 1).to_pylist()

@@ -35,7 +35,7 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a Katz model, for which a tenth of them are held out."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _fold(10) == 0
-    model = KatzModel.fit(docs.where(~held_out))
+    model = KatzModel.fit(docs, where=~held_out)
     train_tokens = F.lit(model.estimator.tokens).cast("bigint").alias("train_tokens")
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deedmart.llm import partitioned
 from deedmart.llm.language_model import KatzModel
+from deedmart.llm.ordered import SortedGroups, values_at
 from deedmart.storage.scratch import Workspace
 from tests.builders import recorded_writes
 from tests.llm.corpus import by_id, documents, words_of
@@ -157,3 +158,30 @@ def test_keys_that_share_a_hash_are_still_counted_apart(monkeypatch):
         found = map(tuple, partitioned.unpack_keys(row["keys"]).T)
         counted += zip(found, partitioned.unpack(row["values"])[0], strict=True)
     assert sorted(counted) == sorted(Counter(map(tuple, keys.T)).items())
+
+
+def test_texts_are_split_once_and_a_frequent_context_is_spread_over_ranges(spark):
+    texts = [*zipf_texts(40, 7), *(" ".join(f"of the n{n * k % 97}" for k in range(30)) for n in range(40)), "no id"]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [*enumerate(texts[:-1]), (None, texts[-1])])
+    docs = docs.mapInArrow(counted, docs.schema)
+    model = KatzModel.fit(docs, task_tokens=300, where=F.col("doc_id") % 4 != 0)
+    scored = {row.doc_id: row.score for row in model.score(docs, waves=1).collect()}
+    expected = TextbookKatz([text for number, text in enumerate(texts[:-1]) if number % 4], 3, 1)
+    assert [scored[number] for number in [*range(80), None]] == pytest.approx(list(map(expected.score, texts)))
+    assert reads.value == len(texts)
+    assert max(partitioned.unpack(row["values"]).sum() for row in model.counts.where("width = 3").collect()) < 600
+
+
+@pytest.mark.parametrize("largest", [9, 2**20, 2**30, 2**62])
+def test_sorted_keys_of_any_size_are_counted_and_found_exactly(largest):
+    keys = np.random.default_rng(2).choice([0, 1, 2, largest - 1, largest], size=(3, 300))
+    groups, expected = SortedGroups(keys[:, :100]), Counter(map(tuple, keys.T[:100]))
+    assert list(map(tuple, groups.distinct().T)) == sorted(expected)
+    assert values_at(keys, groups.distinct(), groups.sums(None))[0].tolist() == [expected[tuple(key)] for key in keys.T]
