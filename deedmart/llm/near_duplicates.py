@@ -1,7 +1,8 @@
 """Classes of near-duplicate documents, by a multi-index Hamming join of MinHash signatures.
 
 Documents with equal shingle sets are first reduced to one. The signatures of the rest meet in the buckets of
-`MinHashScheme.keys`, pairs within the Hamming distance become candidates, and full sets confirm them.
+`MinHashScheme.keys`, pairs within the Hamming distance become candidates, and full sets confirm them. The many
+buckets that hold much the same documents are merged first, so that those documents meet once and not in each.
 
 Only pairs that would join two classes matter, so a bucket's pairs are never all listed. The search goes in three
 steps, each on the buckets that still span several classes: a bucket's most central member meets all others; every
@@ -110,10 +111,10 @@ def _shared_keys(signatures: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 
 def _bucket_members(signatures: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
-    """(`key`, `doc_id`, `centrality`) for the keys that several documents have.
+    """(`key`, `doc_id`) for the keys that several documents have, with the bucket's `centre` and `size`.
 
-    Of buckets with the same members only the first is kept. A document's centrality is the total size of its
-    buckets, which is greatest for the text that its group was copied from.
+    Of buckets with the same members only the first is kept. The centre is the member whose buckets have the greatest
+    total size, which is usually the text that its group was copied from.
     """
 
     @releasing_memory
@@ -126,9 +127,31 @@ def _bucket_members(signatures: DataFrame, scheme: MinHashScheme, workspace: Wor
     shared = workspace.store(_shared_keys(signatures, scheme))
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
     members = workspace.store(keys.join(broadcast_if_small(shared), "key").select("key", "doc_id", centrality))
-    buckets = members.groupBy("key").agg(F.expr("bit_xor(xxhash64(doc_id)) AS digest"), F.min("doc_id").alias("first"))
-    distinct = workspace.store(buckets.groupBy("digest", "first").agg(F.min("key").alias("key")))
-    return workspace.supersede(members, members.join(broadcast_if_small(distinct), "key", "left_semi"))
+    buckets = members.groupBy("key").agg(
+        F.expr("bit_xor(xxhash64(doc_id)) AS digest"),
+        F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"),
+        F.count("*").alias("size"),
+    )
+    distinct = buckets.groupBy("digest", "centre", "size").agg(F.min("key").alias("key")).drop("digest")
+    return workspace.supersede(members, join_lookup(members.drop("centrality"), workspace.store(distinct), ["key"]))
+
+
+def _merged_buckets(members: DataFrame, workspace: Workspace) -> DataFrame:
+    """Make one bucket of all those with the same centre, wherever it has fewer pairs than they have together.
+
+    Documents that shared a bucket still do. The merged bucket takes the first of the keys, so it never leaves a pair
+    to an earlier probe whose bucket it has absorbed.
+    """
+    around = members.groupBy("centre").agg(
+        F.min("key").alias("merged_key"),
+        F.count_distinct("doc_id").alias("merged_size"),
+        F.expr("sum(double(size)) AS pairs"),
+    )
+    merges = workspace.store(around.where("pow(merged_size, 2) < pairs").drop("pairs"))
+    moved = join_lookup(members, merges, ["centre"], "left").selectExpr(
+        "coalesce(merged_key, key) AS key", "doc_id", "centre", "coalesce(merged_size, size) AS size"
+    )
+    return workspace.supersede(members, moved.distinct())
 
 
 def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -148,10 +171,10 @@ def _shingle_sets(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 def _classes(signatures: DataFrame, texts: DataFrame, scheme: MinHashScheme, workspace: Workspace) -> DataFrame:
     """(`doc_id`, `component_id`) for the documents that have a link."""
-    members = _bucket_members(signatures, scheme, workspace)
+    members = _merged_buckets(_bucket_members(signatures, scheme, workspace), workspace)
     sets = workspace.store(_shingle_sets(_among(texts, members), scheme))
     signatures = workspace.store(_among(signatures, members))
-    roles = _around_centres(members, workspace)
+    roles = _around_centres(members)
     pairs = _candidates(roles, signatures.withColumn("shareable", F.col("n_shingles")), scheme, nearest_only=False)
     classes = smallest_reachable(workspace.store(_confirmed(pairs, sets, scheme)), workspace)
 
@@ -170,11 +193,9 @@ def _classes(signatures: DataFrame, texts: DataFrame, scheme: MinHashScheme, wor
     return classes
 
 
-def _around_centres(members: DataFrame, workspace: Workspace) -> DataFrame:
+def _around_centres(members: DataFrame) -> DataFrame:
     """The members in their first roles: each is a class of its own, and the most central of a bucket asks."""
-    centre = F.max(F.struct("centrality", "doc_id"))["doc_id"]
-    centres = members.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("size"))
-    return join_lookup(members, workspace.store(centres), ["key"]).selectExpr(
+    return members.selectExpr(
         "key", "doc_id", "doc_id AS component_id", "size", "1L AS askers", "doc_id = centre AS asks"
     )
 
@@ -182,7 +203,7 @@ def _around_centres(members: DataFrame, workspace: Workspace) -> DataFrame:
 def _unsettled(members: DataFrame, classes: DataFrame, workspace: Workspace) -> DataFrame:
     """The members of buckets that span several classes. Those outside their bucket's largest class ask."""
     labelled = members.select("key", "doc_id").join(broadcast_if_small(classes), "doc_id", "left")
-    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = workspace.store(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
     buckets = (
         labelled.groupBy("key", "component_id")
         .count()
@@ -194,7 +215,7 @@ def _unsettled(members: DataFrame, classes: DataFrame, workspace: Workspace) ->
         )
     )
     roles = labelled.join(broadcast_if_small(workspace.store(buckets.where("askers > 0"))), "key")
-    return workspace.store(roles.withColumn("asks", F.expr("component_id != largest")).drop("largest"))
+    return workspace.supersede(labelled, roles.withColumn("asks", F.expr("component_id != largest")).drop("largest"))
 
 
 def _shareable(members: DataFrame, sets: DataFrame, workspace: Workspace) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedmart.llm import near_duplicates
 from deedmart.llm.minhash import MinHashScheme
 from deedmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from deedmart.session import local_frame
 from deedmart.storage.scratch import Workspace
 from tests.builders import recorded_writes, rows_through
 from tests.llm.corpus import by_id, documents, edited, prose, words_of
@@ -108,3 +109,32 @@ def test_bucket_members_are_narrowed_to_the_possible_partners_only_once(spark, m
         near_duplicate_classes(documents(spark, borderline_texts()))
     narrowed = [rows_through(one.rows, r".*Join \[doc_id.*LeftSemi") for one in writes if "key" in one.rows.columns]
     assert np.count_nonzero(narrowed) == 1
+
+
+def test_near_copies_are_not_labelled_once_for_every_key_they_share(spark, monkeypatch):
+    monkeypatch.setattr(Workspace, "release", lambda *frames: None)
+    # Made-up copies, of which those with most edits lie on both sides of the threshold and keep the buckets unsettled.
+    generator, base = random.Random(2), prose(150, 2)
+    copies = [edited(base, generator.sample(range(150), 1 + copy % 5), f"c{copy}x") for copy in range(300)]
+    texts = [" ".join(words) for words in copies]
+    with recorded_writes() as writes:
+        classes = near_duplicate_classes(documents(spark, texts))
+    assert by_id(classes) == brute_force(texts)
+    of_buckets = [one.rows for one in writes if {"askers", "component_id"} & set(one.rows.columns)]
+    labelled = [rows_through(rows, r".*Join \[doc_id.*LeftOuter") for rows in of_buckets]
+    assert 0 < max(labelled) < 10 * len(texts)
+    assert np.count_nonzero(labelled) <= 3
+
+
+def test_buckets_are_merged_only_where_that_saves_pairs(spark, either_scale):
+    overlapping = {10: [1, 2, 3], 11: [1, 2, 4], 12: [1, 3, 4]}
+    sharing_only_the_centre = {20: [5, 4, 6], 21: [5, 7, 8]}
+
+    def members(buckets):
+        return sorted((key, doc_id, ids[0], len(ids)) for key, ids in buckets.items() for doc_id in ids)
+
+    schema = "key bigint, doc_id bigint, centre bigint, size bigint"
+    separate = local_frame(spark, members(overlapping | sharing_only_the_centre), schema)
+    with Workspace(spark) as workspace:
+        merged = near_duplicates._merged_buckets(separate, workspace).collect()
+    assert sorted(merged) == members({10: [1, 2, 3, 4]} | sharing_only_the_centre)
