@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedmart.errors import StorageError
 from deedmart.models.staging import STAGING_VIEW, staging_query
@@ -31,7 +32,8 @@ def catalog_statements(warehouse: Warehouse) -> list[str]:
         statements.append(f"CREATE VIEW {STAGING} AS {staging_query(f'parquet.`{quoted}`')}")
     for name in reversed(edition):
         folder = warehouse.tables[name].location(version=edition[name]).replace("\\", r"\\").replace("'", r"\'")
-        statements.append(f"CREATE TABLE marts.{name} USING parquet LOCATION '{folder}'")
+        columns = StructType.fromJson(edition[name].schema).toNullable().toDDL()
+        statements.append(f"CREATE TABLE marts.{name} ({columns}) USING parquet LOCATION '{folder}'")
     return statements
 
 
@@ -53,14 +55,13 @@ def publish_edition(warehouse: Warehouse, source: str, exports: str) -> DataFram
     spark = warehouse.spark
     warehouse.load(source)
     register(warehouse)
-    export_star(warehouse, exports)
-    relations = {STAGING: None} | {f"marts.{name}": f"{exports}/{name}" for name in MARTS}
+    manifest = export_star(warehouse, exports).collect()
+    relations = {STAGING: None} | {f"marts.{export.table_name}": export.row_count for export in manifest}
     found = concurrently(spark, *[partial(_observed, spark, *relation) for relation in relations.items()])
     return local_frame(spark, found, "relation string, row_count bigint, total_price double, exported_rows bigint")
 
 
-def _observed(spark: SparkSession, relation: str, export: str | None) -> tuple[str, int, float | None, int | None]:
+def _observed(spark: SparkSession, relation: str, exported: int | None) -> tuple[str, int, float | None, int | None]:
     rows = spark.table(relation)
     total = F.sum("valeur_fonciere") if "valeur_fonciere" in rows.columns else F.lit(None)
-    exported = export and spark.read.parquet(export, recursiveFileLookup=True).count()
     return relation, *rows.agg(F.count("*"), total).first(), exported

@@ -19,8 +19,8 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 
 
 def read_export(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
-    """One exported mart, read back with its own types."""
-    return spark.read.options(**_READ_OPTIONS[file_format]).load(folder, file_format, schema)
+    """One exported mart, subfolders included, read back with its own types."""
+    return spark.read.options(**_READ_OPTIONS[file_format]).load(folder, file_format, schema, recursiveFileLookup=True)
 
 
 def export_star(warehouse: Warehouse, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -34,19 +34,22 @@ def export_star(warehouse: Warehouse, folder: str, file_format: str = "parquet")
     marts = warehouse.star().marts
     aside = f"{files.absolute(folder)}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def write(name: str) -> tuple[str, str | None, int, int]:
-        target = f"{aside}/new/{name}"
-        marts[name].write.options(**WRITE_OPTIONS[file_format]).save(target, file_format)
+    def write(name: str) -> None:
+        marts[name].write.options(**WRITE_OPTIONS[file_format]).save(f"{aside}/new/{name}", file_format)
+
+    def read_back(name: str) -> tuple[str, str | None, int, int]:
+        target = f"{folder}/{name}"
         written = files.entries(target, "part-*")
         header = files.first_line(written[0].path) if file_format == "csv" else None
         rows = read_export(spark, target, file_format, marts[name].schema).count()
         return name, header, rows, sum(entry.size for entry in written)
 
-    manifest = concurrently(spark, *[partial(write, name) for name in marts])
+    concurrently(spark, *[partial(write, name) for name in marts])
     for name in marts:
         if files.exists(f"{folder}/{name}"):
             files.move(f"{folder}/{name}", f"{aside}/replaced/{name}")
     for name in reversed(marts):
         files.move(f"{aside}/new/{name}", f"{folder}/{name}")
+    manifest = concurrently(spark, *[partial(read_back, name) for name in marts])
     report = local_frame(spark, manifest, "table_name string, header string, row_count bigint, size_bytes bigint")
     return report if file_format == "csv" else report.drop("header")

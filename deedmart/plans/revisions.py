@@ -48,6 +48,10 @@ def _stacked(rows: DataFrame, more: DataFrame) -> DataFrame:
     return rows.unionByName(more, allowMissingColumns=True)
 
 
+def _parts_of(rows: DataFrame) -> set[str]:
+    return {part for (part,) in rows.select(F.expr(_PART)).distinct().collect()}
+
+
 class LineStore:
     """Raw lines stored with one part per extract year, into which releases are merged.
 
@@ -88,11 +92,13 @@ class LineStore:
         newer = _newer_versions(revisions, self.table.read([_VERSIONS]))
         if newer.isEmpty():
             return
-        stored = self.table.read()
-        long_transfers = HotKeys(stored, ["id_mutation"])
+        long_transfers = HotKeys(self.table.read(), ["id_mutation"])
         added = _stacked(version_lines(revisions, newer), newer.select("id_mutation", "revised_at"))
-        removed = join_lookup(stored, newer, ["id_mutation"], "left_semi", long_transfers)
-        touched = {part for (part,) in _stacked(removed, added).select(F.expr(_PART)).distinct().collect()}
+        touched = _parts_of(_stacked(self.table.read([]), added))
+        # A part that gains rows is rewritten anyway, so only the others are searched for rows to remove.
+        if others := self.table.current().parts.keys() - touched:
+            removed = join_lookup(self.table.read(others), newer, ["id_mutation"], "left_semi", long_transfers)
+            touched |= _parts_of(removed)
         kept = without_keys(self.table.read(touched), newer, ["id_mutation"], long_transfers)
         self._rewrite(touched, _stacked(kept, added))
 

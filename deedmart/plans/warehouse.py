@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedmart.errors import MissingInputError
 from deedmart.models.dimensions import commune_dimension, date_dimension, type_dimension
@@ -24,6 +25,13 @@ from deedmart.storage.table import Table, Version
 _FROM_FACT = {DATES: date_dimension, TYPES: type_dimension}
 
 
+def _first_and_last_sales(fact: DataFrame) -> DataFrame:
+    """The keys of each property type's first and last sale: they give the fact's whole calendar and all its types."""
+    ends = fact.groupBy("type_bien_key").agg(F.array(F.min("date_key"), F.max("date_key")).alias("ends"))
+    keys = ends.select("type_bien_key", F.explode("ends").alias("date_key"))
+    return local_frame(fact.sparkSession, keys.collect(), keys.schema).coalesce(1)
+
+
 @dataclass(frozen=True)
 class Build:
     """The outcome of a build: the star as built, whether published or not, and the result of its checks."""
@@ -124,8 +132,9 @@ class Warehouse:
         fact, communes = concurrently(
             self.spark, lambda: store(FACT, fact_sales(lines, rules)), lambda: store(COMMUNES, commune_dimension(lines))
         )
+        sold = _first_and_last_sales(fact)
         dates, types = concurrently(
-            self.spark, lambda: store(DATES, date_dimension(fact)), lambda: store(TYPES, type_dimension(fact))
+            self.spark, lambda: store(DATES, date_dimension(sold)), lambda: store(TYPES, type_dimension(sold))
         )
         return StoredStar(fact, communes, dates, types, lambda: lines, rules), drafts
 

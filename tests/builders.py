@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.types import StructType
 
 from deedmart.models.staging import stage_lines
@@ -142,6 +143,30 @@ def recorded_writes() -> Iterator[list[Write]]:
         yield writes
 
 
+@contextmanager
+def recorded_scans() -> Iterator[Counter]:
+    """Count, for each file, the scans of it in the plans that the job inside runs."""
+    scans = Counter()
+
+    def recording(action):
+        def run(owner, *arguments, **options):
+            rows = owner._df if isinstance(owner, DataFrameWriter) else owner
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    scans.update(list(leaf.relation().inputFiles()))
+            return action(owner, *arguments, **options)
+
+        return run
+
+    actions = {ClassicDataFrame: ("collect", "count", "isEmpty"), DataFrameWriter: ("parquet", "save")}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield scans
+
+
 def rows_through(rows: DataFrame, operator: str, metric: str = "numOutputRows") -> int:
     """Run `rows`, and add up a count over the operators whose description matches a pattern."""
 

@@ -7,7 +7,16 @@ from deedmart.models.staging import stage_lines
 from deedmart.plans.revisions import LineStore, fact_changes, refresh_fact, roll_window
 from deedmart.storage.table import Table
 from deedmart.streaming.streams import REVISION_SCHEMA
-from tests.builders import bag, line, raw_frame, recorded_writes, revision, star_of, stopped_before_publishing
+from tests.builders import (
+    bag,
+    line,
+    raw_frame,
+    recorded_scans,
+    recorded_writes,
+    revision,
+    star_of,
+    stopped_before_publishing,
+)
 
 START = [
     *[line(name) for name in ("corrected", "withdrawn", "restored", "doubled", "republished", None)],
@@ -57,6 +66,16 @@ def test_releases_give_the_same_lines_in_any_order_and_when_replayed(spark, stor
     assert store.table.current().parts["2023"] == untouched_year
 
 
+def test_a_merge_reads_a_year_that_gains_lines_once_and_still_clears_the_others(spark, store):
+    (gaining,) = store.table.read(["2021"]).inputFiles()
+    with recorded_scans() as scans:
+        store.merge(releases(spark, 8, 9))
+    assert scans[gaining] == 1
+    assert store.years() == [2021, 2023, 2026]
+    kept = bag(store.lines(), "id_mutation")
+    assert [kept[(name,)] for name in ("corrected", "doubled", "withdrawn", None)] == [1, 2, 0, 1]
+
+
 def test_a_stopped_merge_replaces_nothing(spark, store):
     before = bag(store.lines())
     with stopped_before_publishing("lines"):

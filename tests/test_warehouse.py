@@ -12,7 +12,7 @@ from deedmart.models.fact import fact_sales
 from deedmart.models.rules import THRESHOLDS, Rules
 from deedmart.models.star import COMMUNES, DATES, FACT, MARTS, TYPES
 from deedmart.plans import queries
-from deedmart.plans.catalog import publish_edition
+from deedmart.plans.catalog import catalog_statements, publish_edition
 from deedmart.plans.export import export_star, read_export
 from deedmart.plans.quarantine import quarantine_incomplete_sales
 from deedmart.plans.refresh import refresh_warehouse, refreshed_sales, validate_each_extract
@@ -30,6 +30,7 @@ from tests.builders import (
     deliver,
     line,
     raw_frame,
+    recorded_scans,
     recorded_writes,
     shuffled_rows,
     star_of,
@@ -241,6 +242,33 @@ def test_sql_and_the_export_folder_show_only_the_current_edition(spark, tmp_path
     assert spark.newSession().table("marts.fct_mutation").count() == 2
 
 
+def test_publishing_reads_the_fact_and_its_export_no_more_often_than_needed(spark, tmp_path, warehouse):
+    source, exports = write_lines(spark, tmp_path / "lines", BOUNDARY_LINES), str(tmp_path / "exports")
+    with recorded_scans() as scans:
+        publish_edition(warehouse, source, exports)
+    # Once for its two dimensions, once for the export and once by its published name.
+    assert {scans[path] for path in warehouse.star().fact.inputFiles()} == {3}
+    assert sum(count for path, count in scans.items() if exports in path) == len(MARTS)
+    assert f"marts.{FACT} (mutation_key STRING," in catalog_statements(warehouse)[-1]
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [
+        [],
+        [line("undated", day=None, commune=None), line(None), *[line("twice", kind="Appartement")] * 2],
+        [line("undated", day="soon"), *[line(day, day=day, kind="Appartement") for day in ("2019-12-31", "2022-1-1")]],
+    ],
+    ids=["empty", "no dated sale", "an undated type"],
+)
+def test_published_marts_equal_the_models_on_odd_lines(spark, tmp_path, warehouse, lines):
+    report = publish_edition(warehouse, write_lines(spark, tmp_path / "lines", lines), str(tmp_path / "exports"))
+    exported = column_by(report, "relation", "exported_rows")
+    for name, model in star_of(spark, lines).marts.items():
+        published, rows = spark.table(f"marts.{name}"), bag(model)
+        assert (published.dtypes, bag(published), exported[f"marts.{name}"]) == (model.dtypes, rows, rows.total())
+
+
 @pytest.mark.parametrize("moves", [1, 4, 6, 7])
 def test_a_stopped_export_never_mixes_editions_or_passes_for_complete(spark, tmp_path, warehouse, monkeypatch, moves):
     exports, move, allowed = tmp_path / "exports", Files.move, iter(range(moves))
