nearest_comparables: reread only the sales near a cell's edge

Symptom: After searching each grid cell, the job scanned the whole stored result five times.
Evidence: On 3.4 million lines each scan read 756,030 rows. Only 53,280 of them have to look into another cell, and only the last scan needs them all.
Fix: The result is stored in four parts, by what each row still needs, without a sort or a shuffle. Each later step reads only its own parts.
Effect: at 1 GB of input CPU 1149 -> 802 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.20 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4575 -> 4267 s, shuffle 10.96 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 36.84 -> 15.79 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1221 -> 1169 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.20 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -26,7 +26,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from deedmart.operators.joins import join_lookup
 from deedmart.operators.sizing import fits_broadcast
-from deedmart.storage.scratch import checkpointed
+from deedmart.storage.scratch import checkpointed, scratch_path
+from deedmart.storage.table import Table
 
 EARTH_RADIUS_M = 6_371_000
 # The widest cells span at least this many search radii, so that few of their spots lie near an edge.
@@ -51,6 +52,9 @@ _AXES = {
     "y": f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude))",
     "z": f"{EARTH_RADIUS_M} * sin(radians(latitude))",
 }
+# Searched spots are stored in parts, so that each later step reads only those that it needs. A spot goes to the first
+# that fits: it asks other cells, it may have more points than it lists, other cells may ask for it, or it is done.
+_ASKING, _FULL, _OFFERED, _DONE = "asking", "full", "offered", "done"
 
 
 @dataclass(frozen=True)
@@ -76,21 +80,28 @@ def nearest_earlier(points: DataFrame, search: Search) -> DataFrame:
     """
     spots = checkpointed(_spots(points.dropna(subset=_SPOT), search.count))
     levels = _levels(spots, search)
-    searched = _located(checkpointed(_search_own_cells(spots, levels, search)))
-    depth = F.least(*[F.expr(f"side / 2 - abs({axis} - (cell_{axis} + 0.5d) * side)") for axis in _AXES])
+    depth = F.least(*[F.expr(f"side / 2 - abs({_AXES[axis]} - (cell_{axis} + 0.5d) * side)") for axis in _AXES])
     reach = F.expr(f"coalesce(get(found, {search.count - 1}).chord, {search.radius_m}d) + {MARGIN_M}d")
-    searched = searched.withColumns({"depth": depth, "reach": reach})
-
-    at_edge = searched.where("depth <= reach")
+    # Only a spot with a full list of items can have more points than it lists.
+    is_full = F.size("items") == search.count
+    # A chord, a reach and an offer each add one margin to the radius.
+    may_be_asked = depth < search.radius_m + 4 * MARGIN_M
+    part = F.when(depth <= reach, _ASKING).when(is_full, _FULL).when(may_be_asked, _OFFERED).otherwise(_DONE)
+    searched = Table(points.sparkSession, scratch_path(points.sparkSession, "searched"))
+    searched.replace(_search_own_cells(spots, levels, search), part)
+
+    at_edge = _located(searched.read([_ASKING])).withColumn("reach", reach)
+    near_edge = _located(searched.read([_ASKING, _FULL, _OFFERED])).withColumn("depth", depth)
     nearest = f"if(more IS NULL, found, slice(sort_array(concat(found, more)), 1, {search.count})) AS found"
-    completed = at_edge.join(_search_other_cells(at_edge, searched, levels, search), _SPOT, "left")
+    completed = at_edge.join(_search_other_cells(at_edge, near_edge, levels, search), _SPOT, "left")
     completed = checkpointed(completed.selectExpr(*_SPOT, "items", nearest))
-    answered = searched.where("depth > reach").select(*completed.columns).union(completed)
 
-    # Only a spot with a full list of items can have more points than it lists.
-    is_full = F.size("items") == search.count
-    listed = answered.where(~is_full).select(F.explode("items").alias("item"), "found")
-    unlisted = join_lookup(points, checkpointed(answered.where(is_full).drop("items")), _SPOT).select("item", "found")
+    def answered(*parts: str) -> DataFrame:
+        return searched.read(parts).select(*completed.columns).union(completed)
+
+    listed = answered(_OFFERED, _DONE).where(~is_full).select(F.explode("items").alias("item"), "found")
+    full = checkpointed(answered(_FULL).where(is_full).drop("items"))
+    unlisted = join_lookup(points, full, _SPOT).select("item", "found")
     return (
         listed.union(unlisted)
         .select("item", F.posexplode("found"))

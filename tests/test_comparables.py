@@ -1,12 +1,14 @@
 """The nearest comparables of real sales, against measuring every pair."""
 
 import numpy as np
+import pytest
 
 from deedmart.definitions import sql_definition
 from deedmart.operators.neighbours import Search, nearest_earlier
 from deedmart.reports.queries import nearest_comparables
+from deedmart.session import local_frame
 from deedmart.storage.scratch import checkpointed
-from tests.builders import recorded_writes, shuffled_rows
+from tests.builders import bag, recorded_writes, rows_through, shuffled_rows
 from tests.comparison import run_sql
 
 
@@ -40,3 +42,24 @@ def test_a_dense_town_shuffles_fewer_rows_than_it_finds_pairs(spark):
     with recorded_writes() as writes:
         found = checkpointed(nearest_earlier(checkpointed(town), Search(count=5, radius_m=2000.0, max_age_days=365)))
     assert sum(shuffled_rows(write.rows) for write in writes) < found.count() == 5 * (6000 - 20)
+
+
+def test_points_far_from_the_edge_of_their_cell_are_read_once_after_the_search(spark):
+    town = spark.range(2000, numPartitions=2).selectExpr(
+        "id AS item", "'a' AS kind", "id % 300 AS day", "2 + rand(1) / 2 AS longitude", "48 + rand(7) / 2 AS latitude"
+    )
+    points = checkpointed(town)
+    with recorded_writes() as writes:
+        checkpointed(nearest_earlier(points, Search(count=5, radius_m=500.0, max_age_days=365)))
+    # Four whole passes: to form spots, to size cells, to search them and to give the answers.
+    assert 4 * 2000 < sum(rows_through(write.rows, "FileScan") for write in writes) < 5 * 2000
+
+
+@pytest.mark.parametrize("place", [(2.1, 48.1), (0.0, 0.0)], ids=["inside a cell", "at its edge"])
+def test_repeated_and_incomplete_points_and_none_at_all(spark, place):
+    rows = [(0, "a", 1, *place), *[(item, "a", 2, *place) for item in (1, 1, 2, 3)]]
+    rows += [(4, None, 2, *place), (5, "a", None, *place), (6, "a", 2, None, None)]
+    points = checkpointed(local_frame(spark, rows, "item int, kind string, day int, longitude double, latitude double"))
+    search = Search(count=2, radius_m=1000.0, max_age_days=365)
+    assert bag(nearest_earlier(points, search)) == {(1, 1, 0, 0.0): 2, (2, 1, 0, 0.0): 1, (3, 1, 0, 0.0): 1}
+    assert nearest_earlier(points.where("item > 3"), search).isEmpty()
