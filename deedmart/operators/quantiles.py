@@ -54,10 +54,13 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quantile) -> DataFrame:
+def aggregate(
+    rows: DataFrame, by: Sequence[str], group_count: int | None = None, /, **measures: Column | Quantile
+) -> DataFrame:
     """Like `groupBy(*by).agg(...)`, where a measure is an aggregate column or a `Quantile`.
 
-    `rows` is read several times, so it should come from stored or checkpointed data.
+    `rows` is read several times, so it should come from stored or checkpointed data. Giving the exact `group_count`
+    saves the pass that gathers small groups when every group turns out to be large.
     """
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     others = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
@@ -70,7 +73,7 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: Column | Quanti
 
     selected = _select_ranks(_values(keyed, quantiles), large.select("_group", F.inline("_ranges")), quantiles)
     narrowed = large.join(selected, "_group", "left").select(*[f"_group.{name}" for name in by], *measures)
-    if not by:
+    if not by or (group_count and large.count() == group_count):
         return narrowed
     small = join_lookup(keyed, large, ["_group"], "left_anti")
     return narrowed.unionByName(_sort_each_group(small, by, others, quantiles).select(*by, *measures))

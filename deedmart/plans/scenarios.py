@@ -45,6 +45,11 @@ def _is_sale(rules: Rules) -> Column:
     return (F.col("surface_bati") > rules.surface_bati_min) & ~second_counts & rules.has_plausible_unit_price()
 
 
+def _extremes(column: str) -> Column:
+    """Aggregate the lowest and the highest value, null counting as lowest. Bounds that hold for both hold for all."""
+    return F.array(F.when(F.count(column) == F.count("*"), F.min(column)), F.max(column))
+
+
 def rebuild_with_rules(
     lines: DataFrame, rule_sets: DataFrame, facts: Table, index: Table, defaults: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -73,20 +78,24 @@ def rebuild_with_rules(
     )
     # A few facts are written from where their candidates lie. Many are gathered first, or their files would be tiny.
     draft = facts.draft(sales if fact_count <= MAX_OPEN_PARTS else sales.hint("rebalance", "fact_id"), F.col("fact_id"))
-    stored = facts.read(version=draft)
-    if not check_bounds(join_lookup(stored, distinct, ["fact_id"]), row_rules).isEmpty():
-        raise CheckFailedError("A rebuilt fact has prices outside its own bounds")
-    facts.publish(draft)
-    index.publish(index_draft)
 
     figures = aggregate(
-        stored,
+        facts.read(version=draft),
         ["fact_id"],
+        len(draft.parts),
         sale_count=F.count("*"),
         shared=F.count_if("in_default"),
         total_price=F.sum("valeur_fonciere"),
         median_prix_m2=median("prix_m2"),
+        extreme_prices=_extremes("prix_m2"),
     )
+    figures = checkpointed(figures)
+    extremes = figures.select("fact_id", F.explode("extreme_prices").alias("prix_m2"))
+    if not check_bounds(join_lookup(extremes, distinct, ["fact_id"]), row_rules).isEmpty():
+        raise CheckFailedError("A rebuilt fact has prices outside its own bounds")
+    facts.publish(draft)
+    index.publish(index_draft)
+
     return (
         listed.join(figures, "fact_id", "left")
         .fillna(0, ["sale_count", "shared"])

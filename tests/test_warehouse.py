@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedmart.datasets import LINES, table_path
-from deedmart.errors import MissingInputError
+from deedmart.errors import CheckFailedError, MissingInputError
 from deedmart.models.fact import fact_sales
 from deedmart.models.rules import THRESHOLDS, Rules
 from deedmart.models.star import COMMUNES, DATES, FACT, MARTS, TYPES
@@ -18,7 +18,7 @@ from deedmart.plans.quarantine import quarantine_incomplete_sales
 from deedmart.plans.refresh import refresh_warehouse, refreshed_sales, validate_each_extract
 from deedmart.plans.scenarios import rebuild_with_rules
 from deedmart.plans.warehouse import Warehouse
-from deedmart.session import local_frame
+from deedmart.session import MAX_GROUP_ROWS, local_frame, unless_set
 from deedmart.sources.deliveries import LandingFolder
 from deedmart.sources.raw_table import ingest_extracts
 from deedmart.storage.files import Files
@@ -196,6 +196,35 @@ def test_any_number_of_alike_rule_sets_share_their_facts(spark, rule_tables):
     assert bag(rule_tables[1].read(), "fact_id") == {(0,): 6668, (2,): 3333}
 
 
+@pytest.mark.parametrize(("sale_count", "passes"), [(25, 3), (4, 4)], ids=["all large", "one small"])
+def test_large_facts_are_checked_and_measured_in_few_passes(spark, rule_tables, sale_count, passes):
+    lines = star_of(spark, [line(str(number), str(100_000 + 100 * number)) for number in range(1, 31)]).lines
+    rule_sets = local_frame(spark, [(1, None, None, None), (2, None, None, 1000.0 + sale_count)], RULE_SETS)
+    with unless_set(spark, {MAX_GROUP_ROWS: "20"}), recorded_scans() as scans:
+        report = bag(rebuild_with_rules(lines, rule_sets, *rule_tables), "rule_set_id", "sale_count", "median_prix_m2")
+    assert report == {(1, 30, 1015.5): 1, (2, sale_count, 1000 + (sale_count + 1) / 2): 1}
+    assert {scans[path] for path in rule_tables[0].read().inputFiles()} == {passes}
+
+
+@pytest.mark.parametrize("price", [299.0, 3001.0, None, math.nan])
+def test_one_stored_price_outside_the_overridden_bounds_publishes_nothing(spark, rule_tables, monkeypatch, price):
+    facts, draft = rule_tables[0], rule_tables[0].draft
+    # A made-up fault: one sale's price is corrupted on its way to the table.
+    corrupted = F.when(F.col("id_mutation") == "plain", price).otherwise(F.col("prix_m2"))
+    monkeypatch.setattr(facts, "draft", lambda rows, part: draft(rows.withColumn("prix_m2", corrupted), part))
+    rule_sets = local_frame(spark, [(1, None, None, 3000.0)], RULE_SETS)
+    with pytest.raises(CheckFailedError):
+        rebuild_with_rules(star_of(spark, BOUNDARY_LINES).lines, rule_sets, *rule_tables)
+    assert not any(table.exists() for table in rule_tables)
+
+
+@pytest.mark.parametrize("lines", [[], [line(None), line("twice"), line("twice"), line("no price", None)]])
+def test_every_rule_set_is_reported_when_the_lines_hold_no_sale(spark, rule_tables, lines):
+    rule_sets = local_frame(spark, [(1, None, None, None), (2, 0.0, 0.0, math.inf)], RULE_SETS)
+    report = rebuild_with_rules(star_of(spark, lines).lines, rule_sets, *rule_tables)
+    assert bag(report) == {(1, 0, 0, 0, None, None): 1, (2, 0, 0, 0, None, None): 1}
+
+
 def test_queries_that_read_a_stored_warehouse_leave_it_alone(spark, tmp_path):
     data_dir, output = str(tmp_path), str(tmp_path / "output")
     readers = [queries.control_figures, queries.check_suite, queries.export_star_parquet, queries.export_star_csv]
